@@ -1,0 +1,86 @@
+"""Sales files whose column order differs from file to file, given as one row per CSV record.
+
+`records` has `file_id`, `record_id` and `record_text`. A file's lowest `record_id` is its header.
+Records are parsed where they lie, so one huge file is spread over as many tasks as any other data.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparekeep.functions.csv_fields import field_value, has_unclosed_quote, split_record
+from sparekeep.operators.joins import lookup
+from sparekeep.quality.lines import LOADED, REJECTED
+from sparekeep.settings import SALE_HEADERS
+
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+
+
+def read_headers(records: DataFrame, mapping: Mapping[str, str] = SALE_HEADERS) -> DataFrame:
+    """Per file: its header's `width`, and in `places` where each mapped field stands, or null."""
+    text = F.col("text")
+    headers = records.groupBy("file_id").agg(
+        F.min("record_id").alias("header_id"),
+        F.regexp_replace(F.min_by("record_text", "record_id"), _BYTE_ORDER_MARK, "").alias("text"),
+    )
+    headers = headers.withColumns(
+        {
+            "names": F.transform(split_record(text), field_value),
+            "header_cut_off": has_unclosed_quote(text),
+        }
+    )
+    places = [
+        F.nullifzero(F.array_position("names", header)).cast("int").alias(field)
+        for header, field in mapping.items()
+    ]
+    return headers.select(
+        "file_id",
+        "header_id",
+        "header_cut_off",
+        (F.size("names") + F.col("header_cut_off").cast("int")).alias("width"),
+        F.struct(*places).alias("places"),
+        (F.size(F.array_except(F.lit(list(mapping)), "names")) > 0).alias("lacks_column"),
+    )
+
+
+def bind_records(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """The non-empty records after each header, with their mapped fields as untrimmed text.
+
+    A record with an unclosed quote or too many fields has a `defect`, and nulls for its fields.
+    """
+    text = F.col("record_text")
+    defect = F.when(has_unclosed_quote(text), "unclosed_quote").when(
+        F.size("fields") > F.col("width"), "too_many_fields"
+    )
+    values = [
+        F.when(F.isnull("defect"), field_value(F.try_element_at("fields", f"places.{name}"))).alias(
+            name
+        )
+        for name in headers.schema["places"].dataType.names
+    ]
+    return (
+        lookup(records.where(text != ""), headers, "file_id", spread_by="record_id", how="inner")
+        .where(F.col("record_id") != F.col("header_id"))
+        .withColumn("fields", split_record(text))
+        .withColumn("defect", defect)
+        .select("record_id", "file_id", *values, "defect", "record_text")
+    )
+
+
+def file_statuses(headers: DataFrame, checked: DataFrame) -> DataFrame:
+    """Each file's `status` and `record_count`, from its bound records after `check_sales`."""
+    findings = checked.groupBy("file_id").agg(
+        F.count("*").alias("records"),
+        F.bool_or(F.isnotnull("defect")).alias("has_defect"),
+        F.bool_or(F.col("outcome") == REJECTED).alias("has_bad_value"),
+    )
+    status = (
+        F.when(F.col("lacks_column"), "missing_column")
+        .when(F.col("header_cut_off") | F.col("has_defect"), "malformed")
+        .when(F.col("has_bad_value"), "invalid")
+        .otherwise(LOADED)
+    )
+    return headers.join(findings, "file_id", "left").select(
+        "file_id", status.alias("status"), F.zeroifnull("records").alias("record_count")
+    )
