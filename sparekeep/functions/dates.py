@@ -41,11 +41,11 @@ class Period(NamedTuple):
 
     def holds(self, column: str = "sale_date") -> Column:
         """Whether a date column lies in the period."""
-        return F.col(column).between(self.first, self.last)
+        return F.col(column).between(_literal(self.first), _literal(self.last))
 
     def day_number(self, column: str = "sale_date") -> Column:
         """The position of a date column in the period, from 1."""
-        return F.datediff(column, F.lit(self.first)) + 1
+        return F.datediff(column, _literal(self.first)) + 1
 
 
 def month_ends(year: int) -> list[date]:
@@ -66,3 +66,8 @@ def clock_seconds(moment: str) -> Column:
     """Whole seconds since 1970-01-01 on the wall clock, for a timestamp without a time zone."""
     day = F.unix_date(F.col(moment).cast("date")).cast("long")
     return day * SECONDS_PER_DAY + F.hour(moment) * 3600 + F.minute(moment) * 60 + F.second(moment)
+
+
+def _literal(day: date) -> Column:
+    # `lit` refuses or shifts days before 1583, and a mistyped year can put such a day in the data.
+    return F.expr(f"DATE '{day.isoformat()}'")

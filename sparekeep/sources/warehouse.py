@@ -3,10 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparekeep import schemas
+from sparekeep.functions.dates import Period
 from sparekeep.sources.location import Location
 from sparekeep.sources.scratch import scratch_folder
 from sparekeep.sources.table import Partitioning, Table
@@ -60,7 +60,6 @@ class Warehouse:
 
     def sales_between(self, first: date, last: date | None = None) -> DataFrame:
         """The sales from `first` on, through `last` if given, reading only those months."""
-        start, end = month_partition(first), month_partition(last or date.max)
-        sales = self.sales.read(lambda month: start <= month <= end)
-        sales = sales.where(F.col("sale_date") >= first)
-        return sales.where(F.col("sale_date") <= last) if last else sales
+        period = Period(first, last or date.max)
+        start, end = map(month_partition, period)
+        return self.sales.read(lambda month: start <= month <= end).where(period.holds())

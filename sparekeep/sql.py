@@ -7,16 +7,17 @@ the statement of that name, as a subquery.
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+_STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _INCLUDE = re.compile(r"\$([a-z_]+)")
 
 
+def has_sql(name: str) -> bool:
+    return name in _STATEMENTS
+
+
 def sql_for(name: str) -> str:
     """The self-contained statement called `name`."""
-    path = next(_PACKAGE.glob(f"*/sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"no SQL statement is called {name!r}")
-    return expand_includes(path.read_text(encoding="utf-8"))
+    return expand_includes(_STATEMENTS[name].read_text(encoding="utf-8"))
 
 
 def expand_includes(statement: str) -> str:
