@@ -117,7 +117,7 @@ def demand_matrix(sales: DataFrame) -> DataFrame:
     A cell is null where the day doesn't exist or lies outside the calendar.
     """
     cells = [
-        f"CASE WHEN {day} BETWEEN from_day AND to_day THEN coalesce(sold[{day}], 0) END d{day:02}"
+        f"IF(from_day <= {day} AND {day} <= to_day, coalesce(sold[{day}], 0), NULL) AS d{day:02}"
         for day in range(1, 32)
     ]
     return _month_sheets(sales).selectExpr("part_id", "sale_month", *cells)

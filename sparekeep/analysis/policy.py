@@ -22,7 +22,7 @@ from sparekeep.analysis.demand import (
     with_demand_stats,
 )
 from sparekeep.functions.dates import Period
-from sparekeep.functions.numeric import without_float_noise
+from sparekeep.functions.numeric import count_true, without_float_noise
 from sparekeep.operators.frames import constant_frame, rows_of
 from sparekeep.operators.pareto import CLASSES, pareto
 from sparekeep.schemas import INVENTORY_POLICY
@@ -66,11 +66,18 @@ def policy_snapshots(
     The windows overlap, but the sales are read once: days that belong to the same windows are
     summed first, and only those sums are copied to each window.
     """
-    windows = [Period(replace(settings, as_of=day).window_start, day) for day in sorted(set(dates))]
-    serves = F.array_compact(F.array(*[F.when(window.holds(), window.last) for window in windows]))
-    daily = daily_demand(sales.where(Period(windows[0].first, windows[-1].last).holds()))
-    segments = demand_moments(daily.withColumn("serves", serves), by=["serves"])
-    moments = combine_moments(segments.withColumn("as_of", F.explode("serves")), by=["as_of"])
+    ends = sorted(set(dates))
+    starts = [replace(settings, as_of=day).window_start for day in ends]
+    day = F.col("sale_date")
+    daily = daily_demand(sales.where(Period(starts[0], ends[-1]).holds())).withColumns(
+        {
+            "begun": count_true(day >= start for start in starts),
+            "ended": count_true(day > end for end in ends),
+        }
+    )
+    open_windows = F.slice(F.lit(ends), F.col("ended") + 1, F.col("begun") - F.col("ended"))
+    segments = demand_moments(daily, by=["begun", "ended"])
+    moments = combine_moments(segments.withColumn("as_of", F.explode(open_windows)), by=["as_of"])
     return policy_from_moments(moments, parts, settings, by=["as_of"])
 
 

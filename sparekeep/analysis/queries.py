@@ -15,6 +15,8 @@ from sparekeep.analysis import (
     lead_time_demand,
     patterns,
     policy,
+    purchasing,
+    report,
     returns,
     stock,
     suppliers,
@@ -22,12 +24,29 @@ from sparekeep.analysis import (
 )
 from sparekeep.functions.dates import Period
 from sparekeep.settings import PolicySettings
+from sparekeep.sources.scratch import materialize
 from sparekeep.sources.snapshot import LAST_LOAD, Snapshot
 
 
+def trailing_window(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
+    """The window's sale lines, with the columns that the policy reads."""
+    sales = demand.analysis_window(Snapshot(spark, folder).sales(), PolicySettings(as_of))
+    return sales.select("part_id", "sale_date", "quantity", "line_total")
+
+
+def sales_date_bounds(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
+    """The first and last day of the calendar that demand is averaged over."""
+    return demand.date_bounds(trailing_window(spark, folder, as_of))
+
+
+def part_totals(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
+    """Net quantity and revenue of every part sold in the window."""
+    return classes.part_totals(trailing_window(spark, folder, as_of))
+
+
 def abc_classify(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
     """Rank, running revenue, cumulative share and ABC class of every part sold in the window."""
-    return classes.classify_parts(_window_sales(Snapshot(spark, folder), as_of))
+    return classes.classify_parts(trailing_window(spark, folder, as_of))
 
 
 def abc_summary(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
@@ -37,14 +56,14 @@ def abc_summary(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> Da
 
 def abc_by_category(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
     """Classes within each category, so that a small category's key parts show too."""
-    shop = Snapshot(spark, folder)
-    return classes.classify_within_category(_window_sales(shop, as_of), shop.parts())
+    parts = Snapshot(spark, folder).parts()
+    return classes.classify_within_category(trailing_window(spark, folder, as_of), parts)
 
 
 def abc_by_margin(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
     """Classes by revenue, gross margin and frequency, to find parts that revenue underrates."""
-    shop = Snapshot(spark, folder)
-    return classes.classify_by_margin(_window_sales(shop, as_of), shop.parts())
+    parts = Snapshot(spark, folder).parts()
+    return classes.classify_by_margin(trailing_window(spark, folder, as_of), parts)
 
 
 def abc_migration(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
@@ -59,13 +78,13 @@ def abc_xyz(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFr
 
 def supplier_abc(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
     """Suppliers on the Pareto curve, each with its highest-earning part."""
-    shop = Snapshot(spark, folder)
-    return classes.classify_suppliers(_window_sales(shop, as_of), shop.parts())
+    parts = Snapshot(spark, folder).parts()
+    return classes.classify_suppliers(trailing_window(spark, folder, as_of), parts)
 
 
 def approx_abc_classes(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
     """Classes from two approximate cut-off values, for catalogs too large to rank often."""
-    return classes.approximate_classes(_window_sales(Snapshot(spark, folder), as_of))
+    return classes.approximate_classes(trailing_window(spark, folder, as_of))
 
 
 def cycle_count_sample(
@@ -83,35 +102,65 @@ def dead_stock(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> Dat
 
 def daily_demand(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
     """Net quantity and value per part and selling day in the window."""
-    return demand.daily_demand(_window_sales(Snapshot(spark, folder), as_of))
+    return demand.daily_demand(trailing_window(spark, folder, as_of))
 
 
 def sales_calendar(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
     """The shop's sales on every day of the window's calendar, closed days included."""
-    return demand.sales_calendar(_window_sales(Snapshot(spark, folder), as_of))
+    return demand.sales_calendar(trailing_window(spark, folder, as_of))
 
 
 def fill_demand_gaps(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
     """A dense daily series for every part sold in the window."""
-    return demand.fill_demand_gaps(_window_sales(Snapshot(spark, folder), as_of))
+    return demand.fill_demand_gaps(trailing_window(spark, folder, as_of))
 
 
 def demand_matrix(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
     """The window's daily demand as one row per part and month, for spreadsheets."""
-    return demand.demand_matrix(_window_sales(Snapshot(spark, folder), as_of))
+    return demand.demand_matrix(trailing_window(spark, folder, as_of))
 
 
 def demand_stats(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
     """Mean and deviation of each part's daily demand in the window, idle days counted as zero."""
-    return policy.demand_stats(_window_sales(Snapshot(spark, folder), as_of))
+    return policy.demand_stats(trailing_window(spark, folder, as_of))
+
+
+def demand_stats_dense(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
+    """The same mean and deviation taken from the gap-filled series, as a cross-check."""
+    return demand.dense_series_stats(fill_demand_gaps(spark, folder, as_of))
+
+
+def lead_time_lookup(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
+    """Each sold part's totals, with the lead time that the policy assumes for it."""
+    return policy.with_lead_time(part_totals(spark, folder, as_of), Snapshot(spark, folder).parts())
+
+
+def label_parts(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
+    """The unrounded policy with each part's code and description, for people to read."""
+    shop = Snapshot(spark, folder)
+    return report.label_parts(_current_policy(shop, as_of), shop.parts())
+
+
+def top_class_a(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
+    """The policy of the 20 highest-valued parts of class A, which must never run out."""
+    shop = Snapshot(spark, folder)
+    rows = materialize(_current_policy(shop, as_of))
+    return report.top_of_class(rows, shop.parts(), "A", report.CLASS_A_LISTED)
+
+
+def top_class_c(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
+    """The policy of the 30 highest-valued parts of class C, the first to consider buying less."""
+    shop = Snapshot(spark, folder)
+    rows = materialize(_current_policy(shop, as_of))
+    return report.top_of_class(rows, shop.parts(), "C", report.CLASS_C_LISTED)
 
 
 def reorder_points_by_service_level(
     spark: SparkSession, folder: str, as_of: date = LAST_LOAD
 ) -> DataFrame:
     """Safety stock and reorder point of every sold part at 90%, 95% and 99% service."""
-    shop = Snapshot(spark, folder)
-    return policy.reorder_points_by_service_level(_window_sales(shop, as_of), shop.parts())
+    parts = Snapshot(spark, folder).parts()
+    return policy.reorder_points_by_service_level(trailing_window(spark, folder, as_of), parts)
 
 
 def stock_budget(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
@@ -208,11 +257,11 @@ def stock_on_hand(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) ->
 def purchase_list(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
     """What to buy: parts whose stock and open orders are down to their reorder point."""
     shop = Snapshot(spark, folder)
-    return stock.purchase_list(
+    return purchasing.purchase_list(
         policy.rounded(_current_policy(shop, as_of)),
         shop.parts(),
         stock_on_hand(spark, folder, as_of),
-        stock.stock_on_order(shop.deliveries(), as_of),
+        purchasing.stock_on_order(shop.deliveries(), as_of),
     )
 
 
@@ -222,6 +271,37 @@ def stock_ageing(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> D
     return stock.stock_ageing(stock_on_hand(spark, folder, as_of), deliveries, as_of)
 
 
+def order_quantities(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
+    """How much of each part to order at a time, balancing ordering against holding costs."""
+    shop = Snapshot(spark, folder)
+    return purchasing.economic_order_quantities(demand_stats(spark, folder, as_of), shop.parts())
+
+
+def lead_time_risk(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
+    """Reorder points that allow for real, varying delivery times, beside the policy's."""
+    shop = Snapshot(spark, folder)
+    stats = demand_stats(spark, folder, as_of)
+    return purchasing.reorder_points_for_real_lead_times(stats, shop.parts(), shop.deliveries())
+
+
+def overdue_deliveries(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
+    """Open purchase lines that have taken longer than their supplier nearly ever does."""
+    return purchasing.overdue_deliveries(Snapshot(spark, folder).deliveries(), as_of)
+
+
+def excess_stock(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
+    """Stock beyond the reorder point and half a year of demand, and the money in it."""
+    shop = Snapshot(spark, folder)
+    on_hand = stock_on_hand(spark, folder, as_of)
+    return stock.excess_stock(on_hand, _current_policy(shop, as_of), shop.parts())
+
+
+def stock_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each part's shelf counts have strayed from the books, and what that cost."""
+    shop = Snapshot(spark, folder)
+    return stock.stock_shrinkage(shop.stock_counts(), shop.deliveries(), shop.sales(), shop.parts())
+
+
 def supplier_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     """Each supplier's real delivery times against the seven days that the policy assumes."""
     return suppliers.supplier_lead_times(Snapshot(spark, folder).deliveries())
@@ -244,9 +324,5 @@ def maintenance_due(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -
     return workshop.maintenance_due(shop.sales(), shop.service_orders(), as_of)
 
 
-def _window_sales(shop: Snapshot, as_of: date) -> DataFrame:
-    return demand.analysis_window(shop.sales(), PolicySettings(as_of))
-
-
 def _current_policy(shop: Snapshot, as_of: date) -> DataFrame:
     return policy.inventory_policy(shop.sales(), shop.parts(), PolicySettings(as_of))

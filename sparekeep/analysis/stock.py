@@ -1,11 +1,11 @@
-"""Stock on the shelves: how much there is, what to buy, and how long it has been lying there."""
+"""Stock on the shelves: how much there is, how old it is, and how much is surplus or lost."""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparekeep.functions.numeric import or_zero, total
+from sparekeep.functions.numeric import or_zero, ratio, total, without_float_noise
 from sparekeep.operators.frames import union_all
 from sparekeep.operators.joins import lookup
 from sparekeep.operators.ordering import with_running_totals
@@ -14,13 +14,11 @@ from sparekeep.sources.scratch import materialize
 
 
 def stock_movements(deliveries: DataFrame, sales: DataFrame) -> DataFrame:
-    """Receipts and sale lines as one list of `(part_id, day, received, sold)`."""
-    return union_all(
-        [
-            deliveries.selectExpr("part_id", "received_on AS day", "quantity AS received"),
-            sales.selectExpr("part_id", "sale_date AS day", "quantity AS sold"),
-        ]
-    )
+    """Receipts and sale lines as one list of `(line_id, part_id, day, received, sold)`."""
+    receipts = deliveries.select("delivery_id", "part_id", "received_on", "quantity")
+    issues = sales.select("sale_id", "part_id", "sale_date", "quantity")
+    keys = ("line_id", "part_id", "day")
+    return union_all([receipts.toDF(*keys, "received"), issues.toDF(*keys, "sold")])
 
 
 def stock_on_hand(
@@ -30,62 +28,24 @@ def stock_on_hand(
 
     A count includes its own day's movements. Parts that were never counted get no row.
     """
-    latest = (
+    latest = materialize(
         counts.dropna()
         .where(F.col("counted_on") <= as_of)
         .groupBy("part_id")
         .agg(F.max(F.struct("counted_on", "count_id", "counted_quantity")).alias("count"))
         .select("part_id", "count.counted_on", "count.counted_quantity")
     )
-    daily = (
-        stock_movements(deliveries, sales)
-        .where(F.col("day") <= as_of)
-        .groupBy("part_id", "day")
+    movements = stock_movements(deliveries, sales).where(F.col("day") <= as_of)
+    since_count = (
+        lookup(movements, latest, "part_id", spread_by="line_id", how="inner")
+        .where(F.col("day") > F.col("counted_on"))
+        .groupBy("part_id")
         .agg(F.sum("received").alias("received"), F.sum("sold").alias("sold"))
     )
-    since_count = (daily["part_id"] == latest["part_id"]) & (daily["day"] > latest["counted_on"])
-    on_hand = F.col("counted_quantity") + F.col("received") - F.col("sold")
-    return (
-        latest.join(daily, since_count, "left")
-        .groupBy(latest["part_id"], "counted_on", "counted_quantity")
-        .agg(total("received").alias("received"), total("sold").alias("sold"))
-        .withColumn("on_hand", on_hand.cast(TOTAL))
-    )
-
-
-def stock_on_order(deliveries: DataFrame, as_of: date) -> DataFrame:
-    """Per part, the quantity ordered by `as_of` and not yet received then."""
-    received_on = F.col("received_on")
-    is_open = (F.col("ordered_on") <= as_of) & (received_on.isNull() | (received_on > as_of))
-    return deliveries.where(is_open).groupBy("part_id").agg(total("quantity").alias("on_order"))
-
-
-def purchase_list(
-    policy: DataFrame, parts: DataFrame, on_hand: DataFrame, on_order: DataFrame
-) -> DataFrame:
-    """The parts whose stock and open orders are down to their reorder point in the stored policy.
-
-    `order_quantity` is the fewest whole units that lift them above it. Inactive parts are skipped.
-    """
-    shortfall = F.col("reorder_point") - F.col("on_hand") - F.col("on_order")
-    order_quantity = (F.floor(shortfall) + 1).cast("long")
-    return (
-        parts.where(F.coalesce("active", F.lit(True)))
-        .join(policy, "part_id")
-        .join(on_hand, "part_id")
-        .join(on_order, "part_id", "left")
-        .withColumn("on_order", or_zero("on_order"))
-        .where(shortfall >= 0)
-        .select(
-            "part_id",
-            "supplier",
-            "abc_class",
-            "reorder_point",
-            "on_hand",
-            "on_order",
-            order_quantity.alias("order_quantity"),
-            (order_quantity * F.col("unit_cost")).cast(TOTAL).alias("order_value"),
-        )
+    received, sold = or_zero("received"), or_zero("sold")
+    on_hand = (F.col("counted_quantity") + received - sold).cast(TOTAL)
+    return latest.join(since_count, "part_id", "left").withColumns(
+        {"received": received, "sold": sold, "on_hand": on_hand}
     )
 
 
@@ -126,3 +86,68 @@ def stock_ageing(
         or_zero("old_value").alias("old_value"),
         "oldest_receipt",
     )
+
+
+def excess_stock(
+    on_hand: DataFrame, policy: DataFrame, parts: DataFrame, cover_days: int = 180
+) -> DataFrame:
+    """Parts holding whole units beyond their reorder point plus `cover_days` of mean demand.
+
+    All the stock of a part without net demand is excess, and its `days_of_cover` is null.
+    """
+    demand = F.when(F.col("mean_daily_demand") > 0, F.col("mean_daily_demand"))
+    needed = F.zeroifnull(F.zeroifnull("reorder_point") + demand * cover_days)
+    excess = F.floor(without_float_noise(F.col("on_hand") - needed)).cast("long")
+    return (
+        on_hand.join(policy, "part_id", "left")
+        .join(parts, "part_id", "left")
+        .where(excess > 0)
+        .select(
+            "part_id",
+            "abc_class",
+            "on_hand",
+            ratio("on_hand", demand).alias("days_of_cover"),
+            excess.alias("excess_quantity"),
+            (excess * F.col("unit_cost")).cast(TOTAL).alias("excess_value"),
+        )
+    )
+
+
+def stock_shrinkage(
+    counts: DataFrame, deliveries: DataFrame, sales: DataFrame, parts: DataFrame
+) -> DataFrame:
+    """Per part counted on two days or more, how the counts compare with the books.
+
+    Each count is checked against the one before it plus the movements in between. A positive
+    `missing_quantity` is stock that vanished; `absolute_error` doesn't let errors cancel out.
+    """
+    counted = (
+        counts.dropna()
+        .groupBy("part_id", F.col("counted_on").alias("day"))
+        .agg(F.max_by("counted_quantity", "count_id").alias("counted"))
+    )
+    days = (
+        union_all([stock_movements(deliveries, sales), counted])
+        .dropna(subset=["part_id", "day"])
+        .groupBy("part_id", "day")
+        .agg((total("received") - total("sold")).alias("change"), F.max("counted").alias("counted"))
+    )
+    # A count less all movements so far stays the same from count to count while the books are right.
+    by_day = Window.partitionBy("part_id").orderBy("day")
+    missing = F.col("missing")
+    return (
+        days.withColumn("opening", F.col("counted") - F.sum("change").over(by_day))
+        .dropna(subset="opening")
+        .withColumn("missing", F.lag("opening").over(by_day) - F.col("opening"))
+        .dropna(subset="missing")
+        .groupBy("part_id")
+        .agg(
+            F.count("*").alias("counts_checked"),
+            F.count_if(missing == 0).alias("counts_right"),
+            total(missing).alias("missing_quantity"),
+            total(F.abs(missing)).alias("absolute_error"),
+        )
+        .join(parts.select("part_id", "unit_cost"), "part_id", "left")
+        .withColumn("missing_value", (F.col("missing_quantity") * F.col("unit_cost")).cast(TOTAL))
+        .drop("unit_cost")
+    )

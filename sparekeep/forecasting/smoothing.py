@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sparekeep.analysis.demand import daily_demand
 from sparekeep.analysis.patterns import weekly_demand
 from sparekeep.functions.dates import Period
-from sparekeep.functions.numeric import ratio, total
+from sparekeep.functions.numeric import ratio, squared, total
 
 SMOOTHING_WEIGHTS = (0.05, 0.1, 0.2, 0.3, 0.5)
 
@@ -58,41 +58,54 @@ def smoothed_forecast(
     Idle and net-negative weeks count as zero. The level starts at the mean of the first four
     weeks. Of equally good weights the lowest wins.
     """
-    quantity = F.greatest("quantity", F.lit(0))
-    entry = F.struct("week", quantity.cast("double"))
-    scored_weeks = F.sequence(F.lit(_WARM_UP_WEEKS + 1), F.lit(weeks), F.lit(1))
-    series = (
+    week, quantity = F.col("week"), F.greatest("quantity", F.lit(0))
+    sale = F.when(week > _WARM_UP_WEEKS, F.struct(week, quantity.cast("double").alias("demand")))
+    fits = (
         weekly_demand(sales, through, weeks)
         .groupBy("part_id")
         .agg(
-            F.map_from_entries(F.collect_list(entry)).alias("sold"),
-            ratio(total(quantity, F.col("week") <= _WARM_UP_WEEKS), _WARM_UP_WEEKS).alias("start"),
+            ratio(total(quantity, week <= _WARM_UP_WEEKS), _WARM_UP_WEEKS).alias("start"),
+            F.sort_array(F.collect_list(sale)).alias("sales"),
         )
-        .withColumn("demands", F.transform(scored_weeks, lambda week: F.col("sold")[week]))
+        .withColumn("alpha", F.explode(F.lit(list(alphas))))
+        .select("part_id", "alpha", _smoothed(weeks).alias("fit"))
     )
-    fitted = series.withColumn("fits", F.transform(F.lit(sorted(alphas)), _smooth)).withColumn(
-        "least_error", F.array_min("fits.squared_error")
-    )
-    tied = F.col("least_error") * (1 + _TIE_TOLERANCE)
-    best = F.slice(F.filter("fits", lambda fit: fit["squared_error"] <= tied), 1, 1)
-    return fitted.select("part_id", F.inline(best)).select(
-        "part_id",
-        "alpha",
-        F.col("level").alias("weekly_forecast"),
-        F.sqrt(F.col("squared_error") / (weeks - _WARM_UP_WEEKS)).alias("rmse"),
+    error = F.col("fit.squared_error")
+    return (
+        fits.withColumn("least_error", F.min(error).over(Window.partitionBy("part_id")))
+        .where(error <= F.col("least_error") * (1 + _TIE_TOLERANCE))
+        .groupBy("part_id")
+        .agg(F.min("alpha").alias("alpha"), F.min_by("fit", "alpha").alias("fit"))
+        .select(
+            "part_id",
+            "alpha",
+            F.col("fit.level").alias("weekly_forecast"),
+            F.sqrt(error / (weeks - _WARM_UP_WEEKS)).alias("rmse"),
+        )
     )
 
 
-def _smooth(alpha: Column) -> Column:
-    """The final level and summed squared error of smoothing `demands` from the level `start`."""
+def _smoothed(last_week: int) -> Column:
+    """The final level and summed squared error of smoothing `sales` from `start` with `alpha`.
 
-    def state(level: Column, squared_error: Column) -> Column:
-        return F.struct(
-            alpha.alias("alpha"), level.alias("level"), squared_error.alias("squared_error")
-        )
+    Over idle weeks the level just decays, so each run of them is taken in a single step.
+    """
+    alpha = F.col("alpha")
+
+    def state(week: Column, level: Column, squared_error: Column) -> Column:
+        return F.struct(week.alias("week"), level.alias("level"), squared_error.alias("squared_error"))
 
-    def step(so_far: Column, demand: Column) -> Column:
-        error = F.coalesce(demand, F.lit(0.0)) - so_far["level"]
-        return state(so_far["level"] + alpha * error, so_far["squared_error"] + error * error)
+    def idle_through(before: Column, week: Column | int) -> tuple[Column, Column]:
+        kept = F.pow(1 - alpha, week - before["week"])
+        errors = squared(before["level"]) * (1 - squared(kept)) / (alpha * (2 - alpha))
+        return before["level"] * kept, before["squared_error"] + errors
 
-    return F.aggregate("demands", state(F.col("start"), F.lit(0.0)), step)
+    def take_sale(before: Column, sale: Column) -> Column:
+        level, squared_error = idle_through(before, sale["week"] - 1)
+        error = sale["demand"] - level
+        return state(sale["week"], level + alpha * error, squared_error + squared(error))
+
+    first = state(F.lit(_WARM_UP_WEEKS), F.col("start"), F.lit(0.0))
+    return F.aggregate(
+        "sales", first, take_sale, lambda last: state(F.lit(last_week), *idle_through(last, last_week))
+    )

@@ -15,11 +15,12 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 
 def split_record(record: Column) -> Column:
     """The record's fields as written, quotes included, up to any field that never closes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
 
 
 def has_unclosed_quote(record: Column) -> Column:
-    return ~record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return record.contains('"') & ~record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
 def field_value(field: Column) -> Column:

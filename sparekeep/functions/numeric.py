@@ -1,5 +1,7 @@
 """Sums, ratios, spreads and rounding that stay exact for as long as they can."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -25,6 +27,11 @@ def total(amount: Operand, where: Column | None = None) -> Column:
     return or_zero(F.sum(amount if where is None else F.when(where, amount)))
 
 
+def count_true(conditions: Iterable[Column]) -> Column:
+    """How many of the conditions hold on the row."""
+    return sum(condition.cast("int") for condition in conditions)
+
+
 def ratio(numerator: Operand, denominator: Operand) -> Column:
     """The quotient as a double, null for a zero denominator.
 

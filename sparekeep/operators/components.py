@@ -9,12 +9,11 @@ from sparekeep.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges `(left, right)`, one row `(node, component)` per node; a component is one of its
-    nodes.
+    """For edges `(left, right)`, each `node` and its `component`, which is one of the nodes in it.
 
-    Each pass merges every node into the neighbour that comes first in a pseudo-random order. That
-    removes a constant share of the nodes, so even a long chain needs only logarithmically many
-    passes, and no task ever holds a whole component.
+    Each pass merges every node into a nearby one that comes early in a pseudo-random order. That
+    collapses a star at once and shortens a chain by more than half, so the number of passes is
+    logarithmic, and no task ever holds a whole component.
     """
     edges = materialize(edges.select("left", "right"))
     merges: list[DataFrame] = []
@@ -47,18 +46,15 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    # The first pass goes by id, which settles at once any group that is linked to its lowest id.
-    def priority(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed)) if seed else F.col(node)
+    """Each node's first neighbour, or that neighbour's own first neighbour if it comes earlier."""
 
-    best = F.min_by("neighbour", priority("neighbour")).alias("best")
-    component = F.when(priority("best") < priority("node"), F.col("best")).otherwise(F.col("node"))
-    return (
-        both_directions(edges)
-        .groupBy("node")
-        .agg(best)
-        .select("node", component.alias("component"))
-    )
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    firsts = both_directions(edges).groupBy("node").agg(F.min_by("neighbour", rank("neighbour")))
+    hops = lookup(firsts.toDF("node", "near"), firsts.toDF("near", "far"), "near", spread_by="node")
+    component = F.when(rank("far") < rank("near"), F.col("far")).otherwise(F.col("near"))
+    return hops.select("node", component.alias("component"))
 
 
 def _edges_between(edges: DataFrame, merged: DataFrame) -> DataFrame:

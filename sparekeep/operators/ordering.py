@@ -7,6 +7,7 @@ slice and group. The cuts affect only the balance, never the result.
 `order` must leave no ties within a group.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -88,12 +89,12 @@ def with_row_numbers(rows: DataFrame, name: str, order: Order, after: int = 0) -
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    # One row per slice, so no more rows than there are shuffle partitions.
-    slices = placed.groupBy("_slice").agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
-    last_number = F.sum("rows").over(Window.orderBy("_slice")) + after
-    shifts = slices.select("_slice", (last_number - F.col("last")).alias("_shift"))
-    return (
-        placed.join(F.broadcast(shifts), "_slice", "left")
-        .withColumn(name, F.col("_place") + F.col("_shift"))
-        .drop("_slice", "_place", "_shift")
-    )
+    # One row per slice comes back, so no more rows than there are shuffle partitions.
+    slices = sorted(placed.groupBy("_slice").agg(F.count("*"), F.max("_place")).collect())
+    shifts, last_number = {}, after
+    for index, count, last_place in slices:
+        last_number += count
+        shifts[index] = last_number - last_place
+    by_slice = [shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)]
+    shift = F.from_json(F.lit(json.dumps(by_slice)), "array<bigint>")[F.col("_slice")]
+    return placed.withColumn(name, F.col("_place") + shift).drop("_slice", "_place")

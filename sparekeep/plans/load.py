@@ -6,6 +6,7 @@ Each function returns the number of extract lines per outcome.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from sparekeep.quality.lines import (
     is_loaded,
 )
 from sparekeep.sources.extract import Extract
-from sparekeep.sources.scratch import scratch_scope
+from sparekeep.sources.scratch import materialize, scratch_scope
 from sparekeep.sources.table import Table
 from sparekeep.sources.warehouse import Warehouse
 
@@ -55,14 +56,13 @@ def load_parts(
     load_id = load_id or new_load_id()
     if finished := _committed_outcomes(warehouse.parts, load_id):
         return finished
-    checked = _with_keys(check_parts(extract.part_lines()), warehouse.parts, "part_id")
+    checked = materialize(check_parts(extract.part_lines()))
     if strict:
         _refuse_rejected(checked)
     stored_again = checked.where(is_loaded()).join(warehouse.parts.read(), "part_code", "semi")
     refuse_any(stored_again.select("line_no", "part_code"), "Some codes are stored already")
-    outcomes = count_outcomes(checked, PART_OUTCOMES)
-    _commit(checked, warehouse.parts, warehouse.quarantined_parts, load_id, outcomes)
-    return outcomes
+    quarantine(warehouse.quarantined_parts, checked.where(~is_loaded()), load_id)
+    return _append(warehouse.parts, "part_id", checked, PART_OUTCOMES, load_id)
 
 
 @scratch_scope()
@@ -77,18 +77,12 @@ def load_sales(
     load_id = load_id or new_load_id()
     if finished := _committed_outcomes(warehouse.sales, load_id):
         return finished
-    lines = check_sales(extract.sale_lines(), warehouse.parts.read(), extract.layout.date_formats)
-    checked = _with_keys(lines, warehouse.sales, "sale_id")
+    parts = warehouse.parts.read()
+    checked = materialize(check_sales(extract.sale_lines(), parts, extract.layout.date_formats))
     if strict:
         _refuse_rejected(checked)
-    outcomes = count_outcomes(checked, SALE_OUTCOMES)
-    _commit(checked, warehouse.sales, warehouse.quarantined_sales, load_id, outcomes)
-    return outcomes
-
-
-def _with_keys(checked: DataFrame, table: Table, key: str) -> DataFrame:
-    # Lines that don't load sort last, so they leave no gaps, and all lines are checked only once.
-    return with_row_numbers(checked, key, [~is_loaded(), "line_no"], after=highest_key(table, key))
+    quarantine(warehouse.quarantined_sales, checked.where(~is_loaded()), load_id)
+    return _append(warehouse.sales, "sale_id", checked, SALE_OUTCOMES, load_id)
 
 
 def _refuse_rejected(checked: DataFrame) -> None:
@@ -100,10 +94,14 @@ def _committed_outcomes(table: Table, load_id: str) -> Outcomes | None:
     return table.properties().get(f"load {load_id}")
 
 
-def _commit(
-    checked: DataFrame, table: Table, rejects: Table, load_id: str, outcomes: Outcomes
-) -> None:
-    # The table goes last because its commit is what marks the load as finished.
-    quarantine(rejects, checked.where(~is_loaded()), load_id)
-    table.append(checked.where(is_loaded()), {f"load {load_id}": outcomes})
+def _append(
+    table: Table, key: str, checked: DataFrame, possible: Sequence[str], load_id: str
+) -> Outcomes:
+    """Key and commit the loadable lines. This marks the load as finished, so it must come last."""
+    outcomes = count_outcomes(checked, possible)
+    columns = [name for name in table.schema.names if name != key]
+    loaded = checked.where(is_loaded()).select("line_no", *columns)
+    keyed = with_row_numbers(loaded, key, ["line_no"], after=highest_key(table, key))
+    table.append(keyed, {f"load {load_id}": outcomes})
     log.info("Loaded %s: %s", table.location, outcomes)
+    return outcomes

@@ -53,13 +53,11 @@ def duplicate_part_groups(parts: DataFrame, sales: DataFrame) -> DataFrame:
     Entries are linked by a like code or a like description, through chains of any length. A group
     is named by its lowest part id.
     """
-    signs = parts.select(
-        "part_id",
-        rows_of(
-            {"kind": "code", "text": code_key("part_code")},
-            {"kind": "description", "text": description_key("description")},
-        ),
-    ).dropna()
+    each_sign = rows_of(
+        {"kind": "code", "text": code_key("part_code")},
+        {"kind": "description", "text": description_key("description")},
+    )
+    signs = materialize(parts.select("part_id", each_sign).dropna())
     shared = (
         signs.groupBy("kind", "text")
         .agg(F.min("part_id").alias("left"), F.count("*").alias("parts"))

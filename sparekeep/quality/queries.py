@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparekeep.analysis.demand import analysis_window
 from sparekeep.functions.dates import Period
-from sparekeep.operators.frames import union_labelled
-from sparekeep.quality import catalog, constraints, extracts, stored
+from sparekeep.operators.frames import keep_first, union_labelled
+from sparekeep.quality import catalog, constraints, extracts, lines, stored
 from sparekeep.settings import PolicySettings
 from sparekeep.sources.snapshot import LAST_LOAD, Snapshot
 
@@ -21,6 +21,29 @@ def profile_extracts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def map_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales extract under the library's field names, to check a column mapping by eye."""
+    return Snapshot(spark, folder).sale_lines()
+
+
+def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog line that counts for each code: its first."""
+    coded = Snapshot(spark, folder).part_lines().dropna(subset="part_code")
+    return keep_first(coded.drop("lead_time_text"), "part_code", "line_no")
+
+
+def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The sale lines whose code is stored, each with its part's key."""
+    shop = Snapshot(spark, folder)
+    return lines.with_part_id(shop.sale_lines(), shop.parts()).dropna(subset="part_id")
+
+
+def conform_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale line's values and line total in the warehouse's types; null where invalid."""
+    typed = lines.with_sale_values(Snapshot(spark, folder).sale_lines())
+    return typed.drop("date_text", "quantity_text", "price_text")
+
+
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values in the extract columns that the warehouse requires."""
     shop = Snapshot(spark, folder)

@@ -53,18 +53,18 @@ def bind_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     defect = F.when(has_unclosed_quote(text), "unclosed_quote").when(
         F.size("fields") > F.col("width"), "too_many_fields"
     )
-    values = [
-        F.when(F.isnull("defect"), field_value(F.try_element_at("fields", f"places.{name}"))).alias(
-            name
-        )
-        for name in headers.schema["places"].dataType.names
-    ]
+    values = F.transform(
+        F.array("places.*"), lambda place: field_value(F.try_element_at("fields", place))
+    )
+    names = headers.schema["places"].dataType.names
     return (
         lookup(records.where(text != ""), headers, "file_id", spread_by="record_id", how="inner")
         .where(F.col("record_id") != F.col("header_id"))
         .withColumn("fields", split_record(text))
         .withColumn("defect", defect)
-        .select("record_id", "file_id", *values, "defect", "record_text")
+        .withColumn("values", F.when(F.isnull("defect"), values))
+        .withColumns({name: F.col("values")[index] for index, name in enumerate(names)})
+        .select("record_id", "file_id", *names, "defect", "record_text")
     )
 
 

@@ -8,5 +8,5 @@ WHERE column_name = 'data_venda' AND as_date IS NULL
    OR column_name IN ('custo', 'quantidade', 'valor_unit') AND amount IS NULL
 UNION ALL
 SELECT 'raw_sales', line_no, 'line_total', NULL, 'overflow'
-FROM $typed_sale_lines
+FROM $conform_types
 WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND line_total IS NULL
