@@ -41,10 +41,15 @@ def seasonal_profiles(sales: DataFrame, period: Period, min_lines: int = 24) ->
 def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Each part's k-means `cluster_id`, and the `distance` to that cluster's mean profile."""
     profiles = materialize(profiles).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    # KMeans fails unless its start finds k different profiles, so k is capped and the start is
+    # given one step per cluster.
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=40, predictionCol="cluster_id")
+        k_means = KMeans(
+            k=clusters, initSteps=clusters, maxIter=40, seed=seed, predictionCol="cluster_id"
+        )
         assigned = k_means.fit(profiles).transform(profiles)
 
     # The model's centres lag one step behind its last assignment, so the means are taken afresh.

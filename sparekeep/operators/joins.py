@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparekeep.functions.sketches import commonest
+from sparekeep.session import shuffle_tasks
 
 # Any key outside this many commonest ones holds under 0.2% of the rows, and is joined unsalted.
 _COMMONEST_KEYS = 512
@@ -30,7 +31,7 @@ def lookup(
     if rows.isStreaming:
         pieces = F.lit(_STREAM_SPREAD)
     else:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(rows.sparkSession)
         key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
         hot = _hot_values(rows, key_hash, tasks)
         if not hot:

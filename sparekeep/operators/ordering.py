@@ -13,21 +13,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparekeep.session import shuffle_tasks
 from sparekeep.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
 _PIECE = ["_slice", "_group"]
-
-
-def _sliced(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
-    # Spark samples the cuts anew on each evaluation, so the slices are stored before they are used
-    # twice. The group is a struct because structs with null fields still match in a join.
-    return materialize(
-        rows.repartitionByRange(*by, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_group": F.struct(*by) if by else F.lit(0)}
-        )
-    )
+_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 def with_running_totals(
@@ -38,27 +30,26 @@ def with_running_totals(
     `running_<name>` goes up to and including the row; `overall_<name>` covers the whole group.
     """
     sliced = _sliced(rows, order, by)
-    group = Window.partitionBy("_group")
-    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(_PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    pieces = Window.partitionBy("_group").orderBy("_slice")
+    earlier, everywhere = pieces.rowsBetween(_START, -1), pieces.rowsBetween(_START, _END)
     seams = (
         sliced.groupBy(_PIECE)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .select(
             *_PIECE,
-            *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in amounts],
-            *[F.sum(name).over(group).alias(f"overall_{name}") for name in amounts],
+            F.count("*").over(everywhere).alias("_pieces"),
+            F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts]).alias("_before"),
+            F.struct(*[F.sum(name).over(everywhere).alias(name) for name in amounts]).alias("_all"),
         )
+        .where(F.col("_pieces") > 1)
     )
-    running = {
-        f"running_{name}": F.sum(amount).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))
-        for name, amount in amounts.items()
-    }
-    return (
-        sliced.join(seams, _PIECE, "left")
-        .withColumns(running)
-        .drop(*_PIECE, *[f"_before_{name}" for name in amounts])
-    )
+    piece = Window.partitionBy(_PIECE).orderBy(*order)
+    sums = {}
+    for name, amount in amounts.items():
+        so_far, whole = (F.sum(amount).over(piece.rowsBetween(_START, end)) for end in (0, _END))
+        sums[f"running_{name}"] = so_far + F.zeroifnull(f"_before.{name}")
+        sums[f"overall_{name}"] = F.coalesce(f"_all.{name}", whole)
+    return _with_seams(sliced, seams).withColumns(sums).select(*rows.columns, *sums)
 
 
 def with_next_value(
@@ -66,20 +57,16 @@ def with_next_value(
 ) -> DataFrame:
     """Add `next_<column>`: the never-null column on the group's following row, null on its last."""
     sliced = _sliced(rows, order, by)
-    slices = Window.partitionBy("_group").orderBy("_slice")
-    # Only a slice's last group can go on in a later slice, which leaves one seam per slice at most.
+    pieces = Window.partitionBy("_group").orderBy("_slice")
     seams = (
         sliced.groupBy(_PIECE)
         .agg(F.min_by(column, F.struct(*order)).alias("_opening"))
-        .select(*_PIECE, F.lead("_opening").over(slices).alias("_across_seam"))
-        .where(F.col("_across_seam").isNotNull())
-    )
-    within_slice = F.lead(column).over(Window.partitionBy(_PIECE).orderBy(*order))
-    return (
-        sliced.join(F.broadcast(seams), _PIECE, "left")
-        .withColumn(f"next_{column}", F.coalesce(within_slice, "_across_seam"))
-        .drop(*_PIECE, "_across_seam")
+        .select(*_PIECE, F.lead("_opening").over(pieces).alias("_across"))
+        .where(F.isnotnull("_across"))
     )
+    within = F.lead(column).over(Window.partitionBy(_PIECE).orderBy(*order))
+    following = F.coalesce(within, "_across").alias(f"next_{column}")
+    return _with_seams(sliced, seams).select(*rows.columns, following)
 
 
 def with_row_numbers(rows: DataFrame, name: str, order: Order, after: int = 0) -> DataFrame:
@@ -96,5 +83,26 @@ def with_row_numbers(rows: DataFrame, name: str, order: Order, after: int = 0) -
         last_number += count
         shifts[index] = last_number - last_place
     by_slice = [shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)]
+    # As JSON the list reaches the JVM in one call instead of one per element.
     shift = F.from_json(F.lit(json.dumps(by_slice)), "array<bigint>")[F.col("_slice")]
     return placed.withColumn(name, F.col("_place") + shift).drop("_slice", "_place")
+
+
+def _sliced(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
+    # Spark samples the cuts anew on each evaluation, so the slices are stored before they are used
+    # twice. The group is a struct because structs with null fields still match in a join.
+    return materialize(
+        rows.repartitionByRange(*by, *order).withColumns(
+            {"_slice": F.spark_partition_id(), "_group": F.struct(*by) if by else F.lit(0)}
+        )
+    )
+
+
+def _with_seams(sliced: DataFrame, seams: DataFrame) -> DataFrame:
+    """Give each slice a task of its own, and join the seams to the pieces that have one.
+
+    Only a slice's first and last group can reach into other slices, so there are at most two seams
+    per shuffle partition to broadcast.
+    """
+    tasks = shuffle_tasks(sliced.sparkSession)
+    return sliced.repartitionById(tasks, F.col("_slice")).join(F.broadcast(seams), _PIECE, "left")

@@ -165,7 +165,7 @@ def _csv_records(rng, raw_sales):
 
     def file(columns, lines, *last_records):
         rows = [dict(zip(SALE_HEADERS, line)) for line in lines]
-        header = rng.choice(["", "﻿"]) + ",".join(map(field, columns))
+        header = rng.choice(["", "\ufeff"]) + ",".join(map(field, columns))
         body = [",".join(field(row.get(name, "x")) for name in columns) for row in rows]
         return [header, *body, *last_records]
 

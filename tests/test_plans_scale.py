@@ -1,0 +1,54 @@
+"""Properties of the physical plans that large data depends on."""
+
+from datetime import date
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from sparekeep import PolicySettings
+from sparekeep.analysis.policy import inventory_policy
+from sparekeep.registry import named_queries
+from sparekeep.sources.snapshot import Snapshot
+
+SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the intermediate results that a query writes on its way."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def test_the_policy_scans_the_sales_once_pruned_and_filtered(spark, shop_folder, written_plans):
+    shop = Snapshot(spark, shop_folder)
+    policy = inventory_policy(shop.sales(), shop.parts(), PolicySettings(date(2025, 12, 31)))
+    lines = "\n".join([*written_plans, plan_of(policy)]).splitlines()
+    (scan,) = [line for line in lines if "FileScan" in line and "line_total" in line]
+    assert "GreaterThanOrEqual(sale_date,2024-12-31)" in scan
+    assert not any(unused in scan for unused in ("sale_id", "unit_price", "order_ref"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stock_budget", "fill_demand_gaps", "lift_wait_by_part", "match_returns", "repair_orphan_codes"],
+)
+def test_no_cross_join_python_or_global_window(
+    spark, cluster_like, awkward_folder, written_plans, name
+):
+    final = plan_of(named_queries()[name](spark, awkward_folder))
+    lines = "\n".join([*written_plans, final]).splitlines()
+    assert not [line for line in lines if any(operator in line for operator in SLOW_OPERATORS)]
+    for line, child in zip(lines, lines[1:]):
+        if "Exchange SinglePartition" in line:
+            assert "keys=[]" in child, "only a one-row aggregate may gather in one task"
