@@ -61,11 +61,11 @@ def combine_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def with_demand_stats(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `calendar_days`, `mean_daily_demand` and `std_daily_demand` to `demand_moments`.
 
-    Each group of `by` has its own calendar. `moments` are read twice.
+    `by` tells apart a few analysis periods, each with its own calendar. `moments` are read twice.
     """
     days = days_spanned(F.min("first_day"), F.max("last_day")).alias("calendar_days")
     if by:
-        moments = moments.join(moments.groupBy(*by).agg(days), list(by))
+        moments = moments.join(F.broadcast(moments.groupBy(*by).agg(days)), list(by))
     else:
         moments = moments.withColumn("calendar_days", moments.agg(days).scalar())
     return moments.withColumns(

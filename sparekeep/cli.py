@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparekeep.errors import SparekeepError
 from sparekeep.functions.dates import month_ends
-from sparekeep.plans import export, load, merge, publish, runs
+from sparekeep.plans import export, files, load, merge, publish, runs
 from sparekeep.registry import named_queries
 from sparekeep.session import build_session
 from sparekeep.settings import ExtractLayout, PolicySettings
 from sparekeep.sources.databases import CatalogDatabase, JdbcDatabase, ParquetFolder
 from sparekeep.sources.extract import Extract
+from sparekeep.sources.records import file_paths, read_records
 from sparekeep.sources.warehouse import Warehouse
 
 _ROWS_SHOWN = 40
@@ -53,6 +54,14 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(load.load_warehouse(warehouse, extract, args.load_id, args.strict)))
 
 
+def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the counters' sales files, each all or nothing."""
+    warehouse, layout = Warehouse(spark, args.warehouse), ExtractLayout(**args.layout)
+    records = read_records(spark, args.files)
+    loads = files.load_files_strictly(warehouse, records, layout.sale_columns, layout.date_formats)
+    _show(file_paths(spark, args.files).join(loads, "file_id").orderBy("loaded_rows", "path"))
+
+
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the policy and write the report."""
     publish.analyse(Warehouse(spark, args.warehouse), _settings(args))
@@ -120,6 +129,7 @@ def _json_file(path: str) -> dict:
 _ARGUMENTS = {
     "source": {"help": "folder of Parquet tables, catalog:<database>, or a JDBC URL"},
     "extract": {"help": "folder of the CSV extracts"},
+    "files": {"help": "folder of sales CSV files"},
     "warehouse": {"help": "location of the warehouse"},
     "snapshot": {"help": "folder that holds the tables as <name>.parquet"},
     "deliveries": {"help": "Parquet table of purchase lines"},
@@ -140,6 +150,7 @@ _LOAD = ("extract", "warehouse", "--layout", "--load-id", "--strict")
 _COMMANDS = {
     "export": (_export, ("source", "extract", "--tables", "--jdbc")),
     "load": (_load, _LOAD),
+    "load-files": (_load_files, ("files", "warehouse", "--layout")),
     "analyse": (_analyse, ("warehouse", *_POLICY)),
     "run": (_run, (*_LOAD, *_POLICY)),
     "refresh": (_refresh, ("extract", "warehouse", "--layout", *_POLICY)),

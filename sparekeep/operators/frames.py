@@ -16,8 +16,13 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def map_columns(raw: DataFrame, mapping: Mapping[str, str], fields: Sequence[str]) -> DataFrame:
-    """An extract's `line_no` and text `fields`, taken from the columns that `mapping` names.
+def map_columns(
+    raw: DataFrame,
+    mapping: Mapping[str, str],
+    fields: Sequence[str],
+    keep: Sequence[str] = ("line_no",),
+) -> DataFrame:
+    """The columns in `keep`, and the text `fields` taken from the columns that `mapping` names.
 
     Empty text becomes null, as does every field that nothing maps to. Other columns are dropped.
     """
@@ -33,7 +38,7 @@ def map_columns(raw: DataFrame, mapping: Mapping[str, str], fields: Sequence[str
             return F.lit(None).cast("string")
         return null_if_empty(column_named(sources[field]))
 
-    return raw.select("line_no", *[text(field).alias(field) for field in fields])
+    return raw.select(*keep, *[text(field).alias(field) for field in fields])
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from sparekeep.functions.numeric import or_zero
 from sparekeep.operators.joins import lookup
 from sparekeep.plans.steps import new_load_id, quarantine
-from sparekeep.quality.lines import LOADED, check_sales, is_loaded
-from sparekeep.quality.records import bind_records, file_statuses, read_headers
+from sparekeep.quality.lines import LOADED, REJECTED, check_sales, is_loaded
 from sparekeep.settings import ISO_DATE, SALE_HEADERS
+from sparekeep.sources.records import bind_records, read_headers
 from sparekeep.sources.scratch import materialize
 from sparekeep.sources.warehouse import Warehouse
 
@@ -45,7 +45,7 @@ def load_files_strictly(
     headers = materialize(read_headers(records, mapping))
     lines = bind_records(records, headers).drop("record_text")
     checked = materialize(check_sales(lines, warehouse.parts.read(), date_formats, "record_id"))
-    files = materialize(file_statuses(headers, checked))
+    files = materialize(_file_statuses(headers, checked))
 
     stored_files = table.read().select("file_id").distinct()
     accepted = files.where(F.col("status") == LOADED).join(stored_files, "file_id", "anti")
@@ -61,3 +61,21 @@ def load_files_strictly(
         F.zeroifnull("rows").alias("loaded_rows"),
         or_zero("value").alias("loaded_value"),
     )
+
+
+def _file_statuses(headers: DataFrame, checked: DataFrame) -> DataFrame:
+    """Each file's `status` and `record_count`, from its bound records after `check_sales`."""
+    findings = checked.groupBy("file_id").agg(
+        F.count("*").alias("records"),
+        F.bool_or(F.isnotnull("defect")).alias("has_defect"),
+        F.bool_or(F.col("outcome") == REJECTED).alias("has_bad_value"),
+    )
+    status = (
+        F.when(F.col("lacks_column"), "missing_column")
+        .when(F.col("header_cut_off") | F.col("has_defect"), "malformed")
+        .when(F.col("has_bad_value"), "invalid")
+        .otherwise(LOADED)
+    )
+    return headers.join(findings, "file_id", "left").select(
+        "file_id", status.alias("status"), F.zeroifnull("records").alias("record_count")
+    )

@@ -10,7 +10,8 @@ from sparekeep.operators.frames import rows_of
 from sparekeep.operators.joins import lookup
 from sparekeep.sources.scratch import materialize
 
-_ANY_CHARACTER = "?"
+# Longer codes are cut into longer pieces, which keeps the work linear in their length.
+_MAX_PIECES = 32
 
 
 def suggest_parts(sale_lines: DataFrame, parts: DataFrame, part_lines: DataFrame) -> DataFrame:
@@ -85,30 +86,31 @@ def _fold(code: str) -> Column:
 def _within_one_edit(typed: DataFrame, stored: DataFrame) -> DataFrame:
     """Every pair of a `typed` and a `stored` code at a `distance` of 0 or 1.
 
-    Both sides are spelled out as patterns with at most one wildcard and joined on those. A pattern
-    fits no more stored codes than there are letters and digits, however alike the codes are.
+    One edit spoils one piece of a stored code and leaves the text before and after it intact, so
+    both sides are joined on those surroundings. For codes of ordinary length a piece is a single
+    character, and no more stored codes share its surroundings than there are letters and digits.
     """
-    typed_patterns = F.concat(
-        _edits("typed", removed=1, inserted=_ANY_CHARACTER),
-        _edits("typed", removed=0, inserted=_ANY_CHARACTER),
-        _edits("typed", removed=1, inserted=""),
-    )
-    stored_patterns = F.array_append(
-        _edits("stored", removed=1, inserted=_ANY_CHARACTER), F.xxhash64("stored")
-    )
+    length = F.length("typed")
+    possible_lengths = F.sequence(F.greatest(length - 1, F.lit(1)), length + 1)
+    typed = typed.withColumn("length", F.explode(possible_lengths))
+    stored = stored.withColumn("length", F.length("stored"))
     return (
-        typed.withColumn("pattern", F.explode(F.array_distinct(typed_patterns)))
-        .join(stored.withColumn("pattern", F.explode(stored_patterns)), "pattern")
-        .drop("pattern")
+        _with_surroundings(typed, "typed")
+        .join(_with_surroundings(stored, "stored"), "surroundings")
+        .drop("surroundings")
         .distinct()
         .withColumn("distance", F.levenshtein("typed", "stored", threshold=1))
         .where(F.col("distance") >= 0)
     )
 
 
-def _edits(code: str, removed: int, inserted: str) -> Column:
-    """Hashes of the code with `removed` characters exchanged for `inserted`, at every position."""
-    positions = F.sequence(F.lit(1), F.length(code) + 1 - removed)
-    return F.transform(
-        positions, lambda position: F.xxhash64(F.overlay(code, F.lit(inserted), position, removed))
+def _with_surroundings(codes: DataFrame, code: str) -> DataFrame:
+    """One row per piece of a stored code of that `length`, with a hash of the text around it."""
+    length, start = F.col("length"), F.col("start")
+    size = F.ceil(length / _MAX_PIECES).cast("int")
+    around = F.xxhash64(length, start, F.left(code, start), F.right(code, length - start - size))
+    return (
+        codes.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, size)))
+        .withColumn("surroundings", around)
+        .drop("length", "start")
     )

@@ -96,7 +96,12 @@ def with_sale_values(lines: DataFrame, date_formats: Sequence[str] = (ISO_DATE,)
 
 
 def _with_outcome(lines: DataFrame, *rules: tuple[Column, str, str]) -> DataFrame:
-    """Apply the first rule `(condition, outcome, reason)` that fits each line."""
+    """Apply the first rule `(condition, outcome, reason)` that fits each line.
+
+    Before any of them, a line is rejected if the CSV reader found a `defect` in it.
+    """
+    if "defect" in lines.columns:
+        rules = ((F.isnotnull("defect"), REJECTED, F.col("defect")), *rules)
     outcomes = [F.when(condition, outcome) for condition, outcome, _ in rules]
     reasons = [F.when(condition, reason) for condition, _, reason in rules]
     return lines.withColumns(

@@ -3,12 +3,12 @@
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparekeep.errors import SourceError
 from sparekeep.sources.location import Location
-from sparekeep.sources.scratch import materialize
+from sparekeep.sources.numbering import with_line_numbers
+from sparekeep.sources.records import TOO_MANY_FIELDS
 
 # Quotes are escaped by doubling, a backslash is plain text and outer spaces belong to the value.
 _DIALECT = {
@@ -28,45 +28,25 @@ def read_csv(spark: SparkSession, path: str, options: Mapping[str, str] | None =
     Nothing is inferred, so `007` and `NA` stay as written; only an empty field is null. A file
     whose header differs from the others' fails the read instead of being bound by position.
     """
-    if not Location(spark, path).exists():
-        raise SourceError(f"There is no extract at {path}.")
+    Location(spark, path).require()
     return spark.read.options(**{**_READ_OPTIONS, **(options or {})}).csv(path)
 
 
 def read_numbered_csv(
     spark: SparkSession, path: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Like `read_csv`, with a `line_no` that counts the records from 1 through all files.
+    """Like `read_csv`, with each record's `line_no`, and a `defect` if it has too many fields.
 
-    Files follow each other by name. The text is parsed once, into a scratch table, so the later
-    passes of a load are cheap and all see the same rows.
+    Spark would drop such fields silently, though they mean that the others have shifted.
     """
-    records = materialize(
-        read_csv(spark, path, options).select(
-            "*",
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_position"),
-        )
-    )
-    # One row per file split, a list that Spark already had to hold in memory to plan the scan.
-    splits = records.groupBy("_split").agg(
-        F.count("*").alias("records"), F.max("_position").alias("last_position")
-    )
-    so_far = Window.orderBy(_name_order(F.col("_split.file_path")), "_split")
-    shifts = splits.select(
-        "_split", (F.sum("records").over(so_far) - F.col("last_position")).alias("_shift")
-    )
-    return (
-        records.join(F.broadcast(shifts), "_split")
-        .withColumn("line_no", F.col("_position") + F.col("_shift"))
-        .drop("_split", "_position", "_shift")
-    )
-
-
-def _name_order(path: Column) -> Column:
-    """A sort key that pads the numbers in a name, so that `sales-2` precedes `sales-10`."""
-    padded = F.regexp_replace(path, "[0-9]+", "0" * 12 + "$0")
-    return F.regexp_replace(padded, "0*([0-9]{12,})", "$1")
+    schema = read_csv(spark, path, options).schema
+    width = len(schema)
+    dialect = {**_READ_OPTIONS, **(options or {})}
+    reader = spark.read.schema(schema.add("_misfit", "string")).options(**dialect)
+    records = with_line_numbers(reader.csv(path, columnNameOfCorruptRecord="_misfit"))
+    one_wider = ", ".join(f"field_{index} string" for index in range(width + 1))
+    surplus = F.from_csv("_misfit", one_wider, dialect)[f"field_{width}"]
+    return records.withColumn("defect", F.when(surplus != "", TOO_MANY_FIELDS)).drop("_misfit")
 
 
 def write_csv(rows: DataFrame, folder: str | Location, name: str) -> str:

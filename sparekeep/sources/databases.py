@@ -26,8 +26,7 @@ class ParquetFolder:
 
     def table_names(self) -> list[str]:
         folder = Location(self.spark, self.folder)
-        if not folder.exists():
-            raise SourceError(f"The source folder {folder} does not exist.")
+        folder.require()
         names = folder.names()
         return [name.removesuffix(".parquet") for name in names if name.endswith(".parquet")]
 

@@ -4,11 +4,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparekeep.errors import SourceError
 from sparekeep.operators.frames import map_columns
 from sparekeep.schemas import PART_FIELDS, SALE_FIELDS
 from sparekeep.settings import ExtractLayout
 from sparekeep.sources.csv import read_numbered_csv
 from sparekeep.sources.location import Location
+from sparekeep.sources.records import bind_records, read_headers, read_records
+from sparekeep.sources.scratch import materialize
 
 
 class Extract:
@@ -30,5 +33,17 @@ class Extract:
         return self._lines(self.layout.sales_file, self.layout.sale_columns, SALE_FIELDS)
 
     def _lines(self, name: str, mapping: Mapping[str, str], fields: Sequence[str]) -> DataFrame:
-        records = read_numbered_csv(self.spark, (self.folder / name).uri, self.layout.csv_options)
-        return map_columns(records, mapping, fields)
+        path = (self.folder / name).uri
+        if self.layout.by_record:
+            records = self._bound_records(path, mapping)
+        else:
+            records = read_numbered_csv(self.spark, path, self.layout.csv_options)
+        return map_columns(records, mapping, fields, keep=["line_no", "defect"])
+
+    def _bound_records(self, path: str, mapping: Mapping[str, str]) -> DataFrame:
+        records = materialize(read_records(self.spark, path))
+        headers = materialize(read_headers(records, mapping))
+        if not headers.where("lacks_column").isEmpty():
+            raise SourceError(f"A file of {path} lacks one of the columns {list(mapping)}.")
+        bound = bind_records(records, headers).select("record_id", "defect", *mapping.values())
+        return bound.toDF("line_no", "defect", *mapping)

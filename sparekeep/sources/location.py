@@ -4,6 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from sparekeep.errors import SourceError
+
 
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
@@ -20,7 +22,7 @@ class Location:
 
     @cached_property
     def hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def file_system(self):
@@ -32,6 +34,10 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def require(self) -> None:
+        if not self.exists():
+            raise SourceError(f"The input {self} does not exist.")
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
@@ -43,6 +49,11 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self) -> str | None:
+        """The entry that sorts last, found without bringing a long listing over from the JVM."""
+        in_name_order = self.file_system.globStatus((self / "*").hadoop_path)
+        return in_name_order[-1].getPath().getName() if in_name_order else None
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)
         try:

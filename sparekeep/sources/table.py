@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparekeep.errors import CommitConflict, SourceError
+from sparekeep.errors import CommitConflict
 from sparekeep.operators.frames import conform, empty_frame
 from sparekeep.sources.location import Location
 
@@ -89,6 +89,19 @@ class Table:
         values = rows.select(self.partitioning.value()).distinct()
         return {value for (value,) in values.collect()}
 
+    def unused_folders(self) -> list[str]:
+        """Data that was replaced or never committed, for a retention job to expire.
+
+        The folder of a write that is still running is listed too.
+        """
+        in_use = {folder.path for folder in self._current().folders}
+        written = [f"data/{name}" for name in (self.location / "data").names()]
+        if self.partitioning:
+            written = [
+                f"{path}/{name}" for path in written for name in (self.location / path).names()
+            ]
+        return [(self.location / path).uri for path in written if path not in in_use]
+
     def create(self) -> None:
         """Commit an empty table unless there is one already."""
         if not self.exists():
@@ -97,8 +110,7 @@ class Table:
     def adopt(self, parquet_path: str) -> None:
         """Start the table as a copy of existing Parquet data, sharing its files."""
         source = Location(self.spark, parquet_path)
-        if not source.exists():
-            raise SourceError(f"There is no Parquet data at {source}.")
+        source.require()
         self._commit(_Version(), [_Folder(source.absolute_uri())])
 
     def append(self, rows: DataFrame, properties: Properties | None = None) -> None:
@@ -144,10 +156,10 @@ class Table:
 
     def _current(self) -> _Version:
         versions = self.location / "versions"
-        names = versions.names()
-        if not names:
+        newest = versions.last_name()
+        if newest is None:
             return _Version()
-        stored = json.loads((versions / names[-1]).read_text())
+        stored = json.loads((versions / newest).read_text())
         folders = [_Folder(*folder) for folder in stored["folders"]]
         return _Version(stored["number"], folders, stored["properties"])
 
@@ -155,10 +167,9 @@ class Table:
         self, base: _Version, folders: list[_Folder], properties: Properties | None = None
     ) -> None:
         version = _Version(base.number + 1, folders, {**base.properties, **(properties or {})})
-        versions = self.location / "versions"
-        draft = versions / f"_{uuid.uuid4().hex}"
+        draft = self.location / f"_draft-{uuid.uuid4().hex}"
         draft.write_text(json.dumps(vars(version)))
         try:
-            draft.move_to(versions / f"{version.number:010d}.json")
+            draft.move_to(self.location / f"versions/{version.number:010d}.json")
         except FileExistsError as error:
             raise CommitConflict(f"{self.location} was changed by another writer.") from error

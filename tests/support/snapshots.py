@@ -36,6 +36,7 @@ AWKWARD_DATES = [
     *["03/04/2026", "31/02/2026", "12/22/25 00:00:00", "13/01/26", "02/29/00", "__/__/____"],
 ]
 _AWKWARD_CODES = ["007", "7", "NA", "null", " K-1", "k-1", "K 1", "--", "000", "ÁB", "A", "B", "AA"]
+_LONG_CODE = "".join(map(str, range(1, 60)))
 _NAMES = [None, "", " ", "Freios", "FREIOS", "Freios ", "Injeção", "INJEÇÃO", "Injecao", "Motor"]
 _PART_COUNT = 160
 _HOT_PART, _HOT_ORDER, _UNKNOWN_PART = 20, "hot", 9_000_000_000
@@ -87,7 +88,8 @@ def _day(rng):
 
 
 def _parts(rng):
-    codes = _AWKWARD_CODES + [f"K-{number}" for number in range(_PART_COUNT - len(_AWKWARD_CODES))]
+    codes = [*_AWKWARD_CODES, _LONG_CODE]
+    codes += [f"K-{number}" for number in range(_PART_COUNT - len(codes))]
     return [
         (
             part_id,
@@ -142,6 +144,11 @@ def _raw_sales(rng, parts, sales):
     ]
     rows += [(codes[_HOT_PART], "2025-12-20", "1.001", "10", "")] * 300
     strange_codes = [None, "", "N-3", "N-7", "k1", "K-1 ", "0007", "K-1X", "K", "ZZZZ", "**", "C"]
+    rows += [
+        (_LONG_CODE[:at] + typed + _LONG_CODE[at + lost :], None, None, None, None)
+        for at in (0, 3, 4, 50, 107, 108, 109)
+        for typed, lost in (("X", 0), ("X", 1), ("", 1), ("XX", 2))
+    ]
     for _ in range(600):
         day = date(2025, 12, 15) + timedelta(days=rng.randrange(200))
         rows.append(

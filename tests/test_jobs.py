@@ -95,6 +95,14 @@ def test_a_strict_load_writes_nothing_if_a_line_is_invalid(warehouse, extract):
     assert warehouse.location.names() == ["dim_part", "quarantined_parts"]
 
 
+@pytest.mark.parametrize("by_record", [False, True])
+def test_a_record_with_shifted_fields_is_rejected(spark, warehouse, extract, tmp_path, by_record):
+    (tmp_path / "VENDAS.csv").write_text(SALES + "007,2026-01-08,1,12,50,C\n007,2026-01-09,1,4\n")
+    load.load_warehouse(warehouse, Extract(spark, tmp_path, ExtractLayout(by_record=by_record)))
+    assert stored_sales(warehouse) == [*LOADED_SALES, (4, 1, "4.00")]
+    assert ("too_many_fields",) in plain(warehouse.quarantined_sales.read(), "reason")
+
+
 def test_another_layout_loads_strictly_despite_unknown_codes(spark, warehouse, tmp_path):
     (tmp_path / "items").write_text("sku;name;days\nK;Óleo;12\n", encoding="latin-1")
     (tmp_path / "till").write_text("sku;on;n;each\nK;03/04/2026;2;5\nk;never;2;5\n")

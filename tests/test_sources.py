@@ -1,5 +1,6 @@
 """Tables, CSV files, databases and scratch space."""
 
+import random
 from datetime import date
 from pathlib import Path
 from unittest.mock import MagicMock
@@ -13,6 +14,7 @@ from sparekeep.plans.export import export_tables
 from sparekeep.plans.merge import replace_sales_month
 from sparekeep.sources.csv import read_csv, read_numbered_csv, write_csv
 from sparekeep.sources.databases import CatalogDatabase, JdbcDatabase, ParquetFolder
+from sparekeep.sources.records import file_paths, read_records
 from sparekeep.sources.scratch import materialize, scratch_folder, scratch_scope
 from sparekeep.sources.table import Partitioning, Table
 from tests.support.frames import frame, plain, sales_frame
@@ -81,6 +83,8 @@ def test_one_month_is_replaced_and_read_without_the_others(spark, warehouse):
     replace_sales_month(warehouse, sales_frame(spark, [(1, day, 2) for day in days]), date(2025, 12, 9))
     dropped = before - set(warehouse.sales.read().inputFiles())
     assert {Path(file).parent.name for file in dropped} == {"month=2025-12-01"}
+    (unused,) = warehouse.sales.unused_folders()
+    assert all(unused in file for file in dropped)
 
     window = warehouse.sales_between(date(2025, 11, 30))
     assert plain(window, "sale_date", "quantity") == [("2025-11-30", "1.00"), ("2025-12-01", "2.00")]
@@ -89,13 +93,13 @@ def test_one_month_is_replaced_and_read_without_the_others(spark, warehouse):
 
 @pytest.mark.parametrize("columns", [["text"], ["text", "id"], ["id", "text"]])
 def test_csv_round_trip_is_exact(spark, tmp_path, columns):
-    texts = [*AWKWARD_TEXTS, None, "007", "x" * 100_000]
+    texts = [*AWKWARD_TEXTS, None, "007", "\0a\0", "\u2028", "x" * 100_000]
     rows = frame(spark, "id string, text string", [(str(i), text) for i, text in enumerate(texts)])
     path = write_csv(rows.select(columns), tmp_path, "rows.csv")
     assert plain(read_csv(spark, path)) == plain(rows, *columns)
 
 
-@pytest.mark.parametrize("header", ["﻿A,B", '﻿"A","B"', "A,B"])
+@pytest.mark.parametrize("header", ["\ufeffA,B", '\ufeff"A","B"', "A,B"])
 def test_csv_from_windows_tools(spark, tmp_path, header):
     (tmp_path / "x.csv").write_bytes(f"{header}\r\n1,é\r\n".encode())
     assert plain(read_csv(spark, str(tmp_path / "x.csv")), "A", "B") == [("1", "é")]
@@ -109,6 +113,19 @@ def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
     assert plain(lines, "line_no", "N") == [(number, str(number)) for number in range(1, 950)]
 
 
+def test_records_with_line_breaks_survive_any_split(spark, tmp_path):
+    kinds = ["1,2", '"a\r\nb",2', '1/2",x', '"ends\n",y', '"a\n\n""b""\nc","d\ne"', "", '"",""']
+    files = {name: random.Random(name).choices(kinds, k=150) for name in ("a.csv", "b.csv")}
+    files["a.csv"].append('"cut off')
+    for name, records in files.items():
+        (tmp_path / name).write_bytes("".join(f"{record}\r\n" for record in records).encode())
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        records = read_records(spark, str(tmp_path))
+    named = records.join(file_paths(spark, str(tmp_path)), "file_id")
+    found = [(Path(row[1]).name, row[2]) for row in plain(named, "record_id", "path", "record_text")]
+    assert found == [(name, record) for name, records in files.items() for record in records]
+
+
 def test_files_with_different_headers_are_never_bound_by_position(spark, tmp_path):
     (tmp_path / "1.csv").write_text("A,B\n1,2\n")
     (tmp_path / "2.csv").write_text("B,A\n2,1\n")
