@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparekeep.functions.aggregates import commonest, distinct_sketch
 from sparekeep.functions.dates import month_of
 from sparekeep.functions.numeric import total
-from sparekeep.functions.sketches import commonest, distinct_sketch
 from sparekeep.operators.frames import union_all
 from sparekeep.operators.joins import lookup
 

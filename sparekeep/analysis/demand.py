@@ -6,9 +6,10 @@ included. Returns are negative lines and net off.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparekeep.functions.aggregates import collect_map
 from sparekeep.functions.dates import days_spanned, month_of
 from sparekeep.functions.numeric import or_zero, ratio, sample_deviation, squared, total
 from sparekeep.settings import PolicySettings
@@ -138,14 +139,13 @@ def _month_sheets(sales: DataFrame) -> DataFrame:
     `from_day` and `to_day` bound the month's days that lie in the calendar. Dense results expand
     these rows after the last shuffle, so the zeros never cross the network.
     """
-    entry = F.struct(F.dayofmonth("sale_date"), "quantity")
     per_part = (
         daily_demand(sales)
         .repartition("part_id")
         .groupBy("part_id", month_of("sale_date").alias("sale_month"))
-        .agg(_collect_map(entry).alias("sold"))
+        .agg(collect_map(F.dayofmonth("sale_date"), "quantity").alias("sold"))
         .groupBy("part_id")
-        .agg(_collect_map(F.struct("sale_month", "sold")).alias("months"))
+        .agg(collect_map("sale_month", "sold").alias("months"))
         .withColumn("calendar", date_bounds(sales).select(F.struct("*")).scalar())
     )
     first, last = F.col("calendar.first_day"), F.col("calendar.last_day")
@@ -157,7 +157,3 @@ def _month_sheets(sales: DataFrame) -> DataFrame:
         F.dayofmonth(F.greatest("sale_month", first)).alias("from_day"),
         F.dayofmonth(F.least(F.last_day("sale_month"), last)).alias("to_day"),
     )
-
-
-def _collect_map(entry: Column) -> Column:
-    return F.map_from_entries(F.collect_list(entry))

@@ -36,7 +36,7 @@ def run_demand(sales: DataFrame, parts: DataFrame, period: Period) -> DataFrame:
         ),
     )
     in_order = Window.partitionBy("part_id").orderBy("start")
-    # Demand is back at zero after the last change, so that row also takes the runs before the first.
+    # Demand is zero after the last change, so that row also takes the runs before the first.
     wrap_around = past_last_start + F.first("start").over(in_order) - 1
     next_start = F.coalesce(F.lead("start").over(in_order), wrap_around)
     return changes.select(

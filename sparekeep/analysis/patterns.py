@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparekeep.analysis.demand import daily_demand
+from sparekeep.functions.aggregates import collect_map
 from sparekeep.functions.dates import Period, days_spanned
 from sparekeep.functions.numeric import or_zero, ratio, sample_deviation, scatter, squared, total
 from sparekeep.functions.text import label
@@ -92,7 +93,7 @@ def category_seasonality(sales: DataFrame, parts: DataFrame, period: Period) ->
         .agg(total("quantity").alias("quantity"))
     )
     categories = monthly.groupBy("category").agg(
-        F.map_from_entries(F.collect_list(F.struct("month_no", "quantity"))).alias("by_month"),
+        collect_map("month_no", "quantity").alias("by_month"),
         ratio(F.sum("quantity"), period.days).alias("overall_demand"),
     )
     month_days = Counter(day.month for day in period.dates())

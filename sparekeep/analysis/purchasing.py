@@ -120,15 +120,18 @@ def overdue_deliveries(deliveries: DataFrame, as_of: date) -> DataFrame:
     """
     usual = supplier_lead_times(deliveries.where(F.col("received_on") <= as_of))
     limits = materialize(usual.select("supplier", F.col("p95_days").alias("usual_days")))
-    open_lines = deliveries.where(_is_open(as_of)).withColumns(
-        {"supplier": label("supplier"), "days_open": F.datediff(F.lit(as_of), "ordered_on")}
+    open_lines = deliveries.where(_is_open(as_of)).select(
+        "delivery_id",
+        "part_id",
+        label("supplier").alias("supplier"),
+        "ordered_on",
+        "quantity",
+        F.datediff(F.lit(as_of), "ordered_on").alias("days_open"),
     )
     return (
         lookup(open_lines, limits, "supplier", spread_by="delivery_id", how="inner")
         .where(F.col("days_open") > F.col("usual_days"))
-        .select(
-            "delivery_id", "part_id", "supplier", "ordered_on", "quantity", "days_open", "usual_days"
-        )
+        .select(*open_lines.columns, "usual_days")
     )
 
 

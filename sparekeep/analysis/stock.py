@@ -132,7 +132,7 @@ def stock_shrinkage(
         .groupBy("part_id", "day")
         .agg((total("received") - total("sold")).alias("change"), F.max("counted").alias("counted"))
     )
-    # A count less all movements so far stays the same from count to count while the books are right.
+    # While the books are right, a count less all movements so far always comes to the same.
     by_day = Window.partitionBy("part_id").orderBy("day")
     missing = F.col("missing")
     return (

@@ -10,7 +10,7 @@ from sparekeep.settings import DEFAULT_LEAD_TIME_DAYS
 
 
 def delivery_days() -> Column:
-    """Days from ordering to receipt; null if a date is missing or they are the wrong way round."""
+    """Days from ordering to receipt; null if a date is missing or the receipt comes first."""
     days = F.datediff("received_on", "ordered_on")
     return F.when(days >= 0, days)
 

@@ -141,7 +141,7 @@ _ARGUMENTS = {
     "--load-id": {"help": "name of the load; give a stopped load's name to finish it"},
     "--strict": {"action": "store_true", "help": "refuse a table that has any invalid line"},
     "--as-of": {"type": date.fromisoformat, "help": "date of the analysis, as YYYY-MM-DD"},
-    "--window-days": {"type": int, "default": PolicySettings.window_days, "help": "days of history"},
+    "--window-days": {"type": int, "default": PolicySettings.window_days, "help": "days analysed"},
     "--z": {"type": float, "default": PolicySettings.z, "help": "service-level factor"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
 }

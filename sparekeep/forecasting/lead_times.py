@@ -36,7 +36,9 @@ def predict_lead_times(deliveries: DataFrame, cutoff: date) -> DataFrame:
 
     orders = lookup(lines.where(F.col("ordered_on") > cutoff), suppliers, "supplier", "delivery_id")
     level = F.coalesce(
-        F.col("supplier_level") + F.zeroifnull("part_drift"), "part_level", known.agg(median).scalar()
+        F.col("supplier_level") + F.zeroifnull("part_drift"),
+        "part_level",
+        known.agg(median).scalar(),
     )
     days = F.greatest(F.coalesce(F.expm1(level), F.lit(DEFAULT_LEAD_TIME_DAYS)), F.lit(0))
     return lookup(orders, parts, "part_id", spread_by="delivery_id").select(

@@ -134,6 +134,8 @@ def _selling_days(sales: DataFrame, signs: DataFrame) -> DataFrame:
     sold = sales.where(F.col("quantity") > 0).selectExpr("part_id", "sale_date AS day", "quantity")
     part = Window.partitionBy("part_id")
     by_day = part.orderBy(F.unix_date("day"))
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    lately = by_day.rangeBetween(-_RESTOCK_DAYS, 0)
     missing_on = F.when(F.col("missing"), F.col("day"))
     return (
         union_all([sold, signs])
@@ -146,10 +148,8 @@ def _selling_days(sales: DataFrame, signs: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "last_missing_ever": F.max(missing_on).over(part),
-                "last_missing_before": F.max(missing_on).over(
-                    by_day.rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                "just_restocked": F.bool_or("restocked").over(by_day.rangeBetween(-_RESTOCK_DAYS, 0)),
+                "last_missing_before": F.max(missing_on).over(earlier),
+                "just_restocked": F.bool_or("restocked").over(lately),
             }
         )
         .where(F.isnotnull("quantity"))

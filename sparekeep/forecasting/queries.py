@@ -38,7 +38,7 @@ def smoothed_demand(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -
 def demand_forecast(
     spark: SparkSession, folder: str, as_of: date = LAST_LOAD, held_out_days: int = 28
 ) -> DataFrame:
-    """The last four weeks' demand as forecast beforehand, beside the outcome and the yearly mean."""
+    """The last four weeks as forecast beforehand, beside the outcome and the flat yearly mean."""
     cutoff = as_of - timedelta(days=held_out_days)
     forecasts = forecast_demand(Snapshot(spark, folder).sales(), cutoff, held_out_days)
     errors = evaluation.absolute_errors(forecasts, "actual", model="forecast", baseline="baseline")

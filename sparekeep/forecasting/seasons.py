@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparekeep.functions.aggregates import collect_map
 from sparekeep.functions.dates import Period
 from sparekeep.functions.numeric import or_zero, ratio, squared, total
 from sparekeep.sources.scratch import materialize
@@ -14,27 +15,23 @@ _MONTHS = 12
 
 def seasonal_profiles(sales: DataFrame, period: Period, min_lines: int = 24) -> DataFrame:
     """For parts with `min_lines` selling lines, the `profile` of twelve monthly quantity shares."""
-    entry = F.struct("month_no", "quantity")
-    months = F.sequence(F.lit(1), F.lit(_MONTHS))
+    profile = F.transform(
+        F.sequence(F.lit(1), F.lit(_MONTHS)),
+        lambda month: ratio(or_zero(F.col("by_month")[month]), "sold"),
+    )
     return (
         sales.where(period.holds() & (F.col("quantity") > 0))
         .groupBy("part_id", F.month("sale_date").alias("month_no"))
         .agg(total("quantity").alias("quantity"), F.count("*").alias("lines"))
         .groupBy("part_id")
         .agg(
-            F.map_from_entries(F.collect_list(entry)).alias("by_month"),
+            collect_map("month_no", "quantity").alias("by_month"),
             F.min_by("month_no", F.struct(-F.col("quantity"), "month_no")).alias("peak_month"),
             F.sum("quantity").alias("sold"),
             F.sum("lines").alias("lines"),
         )
         .where(F.col("lines") >= min_lines)
-        .select(
-            "part_id",
-            "peak_month",
-            F.transform(months, lambda month: ratio(or_zero(F.col("by_month")[month]), "sold")).alias(
-                "profile"
-            ),
-        )
+        .select("part_id", "peak_month", profile.alias("profile"))
     )
 
 

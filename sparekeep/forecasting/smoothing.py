@@ -92,8 +92,9 @@ def _smoothed(last_week: int) -> Column:
     """
     alpha = F.col("alpha")
 
-    def state(week: Column, level: Column, squared_error: Column) -> Column:
-        return F.struct(week.alias("week"), level.alias("level"), squared_error.alias("squared_error"))
+    def state(week: Column | int, level: Column, squared_error: Column) -> Column:
+        fields = {"week": week, "level": level, "squared_error": squared_error}
+        return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 
     def idle_through(before: Column, week: Column | int) -> tuple[Column, Column]:
         kept = F.pow(1 - alpha, week - before["week"])
@@ -105,7 +106,8 @@ def _smoothed(last_week: int) -> Column:
         error = sale["demand"] - level
         return state(sale["week"], level + alpha * error, squared_error + squared(error))
 
-    first = state(F.lit(_WARM_UP_WEEKS), F.col("start"), F.lit(0.0))
-    return F.aggregate(
-        "sales", first, take_sale, lambda last: state(F.lit(last_week), *idle_through(last, last_week))
-    )
+    def finish(before: Column) -> Column:
+        return state(last_week, *idle_through(before, last_week))
+
+    first = state(_WARM_UP_WEEKS, F.col("start"), F.lit(0.0))
+    return F.aggregate("sales", first, take_sale, finish)

@@ -1,17 +1,22 @@
-"""Fixed-size summaries that tasks build on their own and merge afterwards."""
+"""Aggregates of bounded size, which tasks build on their own and merge afterwards."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def collect_map(key: Column | str, value: Column | str) -> Column:
+    """A map of the group's rows. Keys must be unique and few, like the days of a month."""
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+
 def distinct_sketch(column: str) -> Column:
-    """Aggregate: a HyperLogLog sketch of the non-null values, with a standard error of 0.8%."""
+    """A HyperLogLog sketch of the non-null values, with a standard error of 0.8%."""
     # Values are hashed first because the sketch itself skips empty text.
     return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), 14)
 
 
 def commonest(value: Column | str, listed: int, tracked: int = 10_000) -> Column:
-    """Aggregate: `(item, count)` of the `listed` commonest values.
+    """`(item, count)` of the `listed` commonest values.
 
     A count errs by less than 3 / `tracked` of all rows.
     """

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparekeep.functions.sketches import commonest
+from sparekeep.functions.aggregates import commonest
 from sparekeep.session import shuffle_tasks
 
 # Any key outside this many commonest ones holds under 0.2% of the rows, and is joined unsalted.

@@ -110,9 +110,8 @@ def _not_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
         lookup(lines.select("*", identity), stored_copies, "identity", "line_no").drop("identity")
     )
     # Only the lines that are stored at all need to know which copy they are.
-    copies = with_running_totals(
-        matched.where(F.isnotnull("stored_copies")), {"copies": F.lit(1)}, ["line_no"], _SALE_IDENTITY
-    )
+    known = matched.where(F.isnotnull("stored_copies"))
+    copies = with_running_totals(known, {"copies": F.lit(1)}, ["line_no"], by=_SALE_IDENTITY)
     surplus = copies.where(F.col("running_copies") > F.col("stored_copies"))
     unknown = matched.where(F.isnull("stored_copies"))
     return unknown.select(lines.columns).unionByName(surplus.select(lines.columns))

@@ -81,8 +81,8 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_to_policy(spark: SparkSession, folder: str, as_of: date = LAST_EXTRACT) -> DataFrame:
     """The policy that a first run publishes from the two extracts alone."""
-    warehouse = Warehouse.temporary(spark)
-    runs.load_and_analyse(warehouse, Snapshot(spark, folder).export_extract(), PolicySettings(as_of))
+    warehouse, extract = Warehouse.temporary(spark), Snapshot(spark, folder).export_extract()
+    runs.load_and_analyse(warehouse, extract, PolicySettings(as_of))
     labelled = label_parts(warehouse.policy.read(), warehouse.parts.read())
     return labelled.select("part_id", "part_code", *POLICY_COLUMNS[1:])
 

@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparekeep.functions.aggregates import distinct_sketch
 from sparekeep.functions.dates import Period
 from sparekeep.functions.numeric import total
 from sparekeep.functions.parsing import line_total, looks_numeric, parse_amount, parse_date
-from sparekeep.functions.sketches import distinct_sketch
 from sparekeep.functions.text import null_if_empty
 from sparekeep.operators.frames import column_named, constant_frame, rows_of, union_labelled
 from sparekeep.quality.constraints import orphans

@@ -86,9 +86,10 @@ def with_part_id(lines: DataFrame, parts: DataFrame, row_id: str = "line_no") ->
 
 def with_sale_values(lines: DataFrame, date_formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
     """Add `sale_date`, `quantity`, `unit_price` and `line_total`; each is null unless valid."""
+    readings = [parse_date(F.col("date_text"), date_format) for date_format in date_formats]
     return lines.withColumns(
         {
-            "sale_date": F.coalesce(*[parse_date(F.col("date_text"), form) for form in date_formats]),
+            "sale_date": F.coalesce(*readings),
             "quantity": parse_amount(F.col("quantity_text")),
             "unit_price": parse_amount(F.col("price_text")),
         }

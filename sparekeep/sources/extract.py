@@ -15,7 +15,7 @@ from sparekeep.sources.scratch import materialize
 
 
 class Extract:
-    """A folder with a catalog extract and a sales extract. Nothing is read until it is asked for."""
+    """A folder with a catalog extract and a sales extract. Each is read when it is asked for."""
 
     def __init__(
         self, spark: SparkSession, folder: str | Location, layout: ExtractLayout | None = None

@@ -28,7 +28,8 @@ AWKWARD_TEXTS = [
 ]
 AWKWARD_NUMBERS = [
     *[None, "", " ", " 2 ", "0", "-0", "007.50", "1.005", "-1.005", "0.004", "2." + "4" * 60],
-    *["1,5", "1e3", "+1", ".5", "5.", "NaN", "2\n", "\t2", "٣", "9999999999.995", "1" * 45, "999999"],
+    *["1,5", "1e3", "+1", ".5", "5.", "NaN", "2\n", "\t2", "٣"],
+    *["9999999999.995", "1" * 45, "999999"],
 ]
 AWKWARD_DATES = [
     *[None, "", " ", " 2026-01-05 ", "2026-03-08 02:30:00", "2026-01-05 24:00:00", "2026-02-30"],
@@ -38,6 +39,7 @@ AWKWARD_DATES = [
 _AWKWARD_CODES = ["007", "7", "NA", "null", " K-1", "k-1", "K 1", "--", "000", "ÁB", "A", "B", "AA"]
 _LONG_CODE = "".join(map(str, range(1, 60)))
 _NAMES = [None, "", " ", "Freios", "FREIOS", "Freios ", "Injeção", "INJEÇÃO", "Injecao", "Motor"]
+_STAGES = [None, "queued", "working", "working", "waiting", "waiting", "Waiting", "done"]
 _PART_COUNT = 160
 _HOT_PART, _HOT_ORDER, _UNKNOWN_PART = 20, "hot", 9_000_000_000
 
@@ -219,11 +221,11 @@ def _service_orders(rng):
 def _lift_events(rng):
     def event():
         clock_change = rng.choice([datetime(2025, 3, 9), datetime(2025, 11, 2)])
-        offset = timedelta(minutes=30 * rng.randint(-20, 70), microseconds=rng.choice([0, 0, 999_999]))
+        offset = timedelta(seconds=1800 * rng.randint(-20, 70) + rng.choice([0, 0, 0.999999]))
         return (
             _mostly(rng, f"O{rng.randrange(60)}", [_HOT_ORDER] * 8 + [None, ""], 0.4),
             rng.choice([None, 1, 1, 1, 2]),
-            rng.choice([None, "queued", "working", "working", "waiting", "waiting", "Waiting", "done"]),
+            rng.choice(_STAGES),
             _mostly(rng, _part_id(rng), [None]),
             _mostly(rng, clock_change + offset, [None], 0.05),
         )

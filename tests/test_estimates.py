@@ -9,7 +9,8 @@ from sparekeep.analysis import classes, queries
 from sparekeep.analysis.dashboards import estimate_fast_movers
 from sparekeep.operators.pareto import approximate_pareto
 from sparekeep.quality.queries import profile_extracts
-from sparekeep.sql import sql_for
+from sparekeep.registry import named_queries
+from sparekeep.sql import has_sql, sql_for
 from tests.support.duck import run_sql
 from tests.support.frames import frame, plain
 
@@ -55,16 +56,19 @@ def test_approximate_classes_when_values_crowd_together(spark, values):
 
 def test_distinct_orders_and_parts(spark, folder):
     statement = f"""
-        SELECT months.*, count(DISTINCT order_ref) AS year_orders, count(DISTINCT part_id) AS year_parts
+        SELECT months.*, count(DISTINCT order_ref) AS year_orders,
+               count(DISTINCT part_id) AS year_parts
         FROM (SELECT category, sale_month, count(*) AS line_count,
-                     count(DISTINCT order_ref) AS month_orders, count(DISTINCT part_id) AS month_parts
+                     count(DISTINCT order_ref) AS month_orders,
+                     count(DISTINCT part_id) AS month_parts
               FROM {LINES} GROUP BY ALL) AS months
         JOIN {LINES} AS lines ON lines.category IS NOT DISTINCT FROM months.category
          AND date_diff('month', lines.sale_month, months.sale_month) BETWEEN 0 AND 11
         GROUP BY ALL
     """
     exact = keyed(run_sql(folder, statement), "category", "sale_month")
-    estimates = keyed(queries.approx_distinct_orders(spark, folder).toArrow(), "category", "sale_month")
+    months = queries.approx_distinct_orders(spark, folder)
+    estimates = keyed(months.toArrow(), "category", "sale_month")
     assert estimates.keys() == exact.keys()
     for key, row in estimates.items():
         assert row["line_count"] == exact[key]["line_count"]
@@ -80,7 +84,8 @@ def test_line_value_quantiles(spark, folder):
     for key, row in estimates.items():
         totals = exact[key]["totals"]
         count = len(totals)
-        assert (row["line_count"], row["min_value"], row["max_value"]) == (count, min(totals), max(totals))
+        assert row["line_count"] == count
+        assert (row["min_value"], row["max_value"]) == (min(totals), max(totals))
         for name, quantile in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
             assert sum(value < row[name] for value in totals) <= (quantile + 0.002) * count + 1
             assert sum(value <= row[name] for value in totals) >= (quantile - 0.002) * count - 1
@@ -122,3 +127,10 @@ def test_cycle_counts_follow_the_rates_and_the_seed(spark):
         assert abs(sum(row[1] == abc_class for row in drawn) - expected) <= 4 * sqrt(expected)
     assert drawn == plain(classes.cycle_count_sample(classified.repartition(3), seed=1))
     assert drawn != plain(classes.cycle_count_sample(classified, seed=2))
+
+
+@pytest.mark.parametrize("name", [name for name in named_queries() if not has_sql(name)])
+def test_estimates_cope_with_empty_tables(spark, empty_folder, name):
+    one_row_per_column = 10
+    expected = one_row_per_column if name == "profile_extracts" else 0
+    assert len(named_queries()[name](spark, empty_folder).collect()) == expected

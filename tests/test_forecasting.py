@@ -71,7 +71,7 @@ def test_lead_times_beat_the_default(spark, shop_folder):
     lines = queries.predict_lead_time(spark, shop_folder)
     known_columns = """
         SELECT delivery_id,
-               CASE WHEN received_on >= ordered_on THEN (received_on - ordered_on)::INT END AS actual_days
+               if(received_on >= ordered_on, received_on - ordered_on, NULL)::INT AS actual_days
         FROM deliveries WHERE ordered_on > DATE '2025-06-30'
     """
     assert_matches_sql(lines.drop("predicted_days"), shop_folder, known_columns)
@@ -97,32 +97,36 @@ def test_categories_agree_with_those_given(spark, shop_folder):
     known_columns = """
         SELECT codigo AS part_code, nullif(lower(trim(categoria, ' ')), '') AS given_category
         FROM raw_parts ANTI JOIN dim_part ON codigo = part_code
-        QUALIFY line_no = min(line_no) OVER (PARTITION BY codigo) AND codigo <> '' AND descricao <> ''
+        QUALIFY line_no = min(line_no) OVER (PARTITION BY codigo)
+            AND codigo <> '' AND descricao <> ''
     """
     assert_matches_sql(proposals.drop("predicted_category"), shop_folder, known_columns)
-    assert evaluation.agreement(proposals, "given_category", "predicted_category")["agreement"] >= 0.8
+    quality = evaluation.agreement(proposals, "given_category", "predicted_category")
+    assert quality["agreement"] >= 0.8
 
 
 def test_a_category_comes_from_the_description_alone(spark):
-    stored = [(1, "A", "Correia longa", "Belts "), (2, "B", "Óleo", "oils"), (3, "C", "Graxa", "OILS")]
+    stored = [(1, "A", "Correia", "Belts "), (2, "B", "Óleo", "oils"), (3, "C", "Graxa", "OILS")]
     new = [("N1", "CORREIA curta", "Oils"), ("N2", "unheard of", "Belts"), ("N3", "1/2")]
     lines = lines_frame(spark, schemas.PART_FIELDS, new)
     proposals = propose_categories(frame(spark, schemas.DIM_PART, stored), lines)
-    assert plain(proposals) == [("N1", "oils", "belts"), ("N2", "belts", "oils"), ("N3", None, "oils")]
+    expected = [("N1", "oils", "belts"), ("N2", "belts", "oils"), ("N3", None, "oils")]
+    assert plain(proposals) == expected
     unlabelled = propose_categories(parts_frame(spark, [7]), lines)
     assert plain(unlabelled, "predicted_category") == [(None,)] * 3
 
 
 def test_seasonal_clusters_are_tight_and_their_distances_true(spark, shop_folder):
-    shares = ", ".join(f"sum(if(month(sale_date) = {m}, quantity, 0))::DOUBLE" for m in range(1, 13))
+    sums = ", ".join(f"sum(if(month(sale_date) = {month}, quantity, 0))" for month in range(1, 13))
     statement = f"""
-        SELECT part_id, [{shares}] AS months FROM fact_sales
+        SELECT part_id, [{sums}]::DOUBLE[] AS months FROM fact_sales
         WHERE quantity > 0 AND year(sale_date) IN (2024, 2025)
         GROUP BY part_id HAVING count(*) >= 24 ORDER BY part_id
     """
     exact = run_sql(shop_folder, statement).to_pydict()
     profiles = np.array(exact["months"]) / np.sum(exact["months"], axis=1, keepdims=True)
-    ids, peaks, groups, distances = map(np.array, zip(*plain(queries.seasonal_clusters(spark, shop_folder))))
+    clustered = plain(queries.seasonal_clusters(spark, shop_folder))
+    ids, peaks, groups, distances = map(np.array, zip(*clustered))
     assert list(ids) == exact["part_id"] and list(peaks) == list(profiles.argmax(axis=1) + 1)
     assert set(groups) == set(range(5))
 
@@ -135,7 +139,8 @@ def test_seasonal_clusters_are_tight_and_their_distances_true(spark, shop_folder
 
 def test_equal_profiles_share_a_cluster_when_there_are_too_few_shapes(spark):
     sales = sales_frame(spark, [(1, "2025-03-01", 1), (2, "2025-03-09", 8), (3, "2025-08-01", 1)])
-    first, second, third = plain(seasons.cluster_profiles(seasons.seasonal_profiles(sales, YEAR, 1)))
+    profiles = seasons.seasonal_profiles(sales, YEAR, min_lines=1)
+    first, second, third = plain(seasons.cluster_profiles(profiles))
     assert first[1:] == second[1:] == (3, first[2], 0.0) and third[2] != first[2]
 
 
@@ -155,7 +160,8 @@ def test_lost_demand_recovers_sales_that_were_hidden(spark):
 
     sales = sales_frame(spark, [line for line in wanted if not is_lost(*line)])
     stockouts = lost_demand.find_stockouts(sales, signs_from(spark), YEAR.last)
-    rows = sorted(lost_demand.correct_for_stockouts(sales, parts_frame(spark, []), stockouts).collect())
+    corrected = lost_demand.correct_for_stockouts(sales, parts_frame(spark, []), stockouts)
+    rows = sorted(corrected.collect())
     assert [row.stockouts for row in rows] == [1] * 20 + [0] * 20
     hidden = sum(line[2] for line in wanted if is_lost(*line))
     assert sum(row.lost_quantity for row in rows) == pytest.approx(hidden, rel=0.1)

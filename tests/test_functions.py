@@ -23,7 +23,8 @@ def assert_maps(spark, function, cases, kind="string"):
 
 
 def test_amounts_round_half_away_from_zero_and_refuse_anything_else(spark):
-    valid = {" 007.5 ": "7.50", "1.005": "1.01", "-1.005": "-1.01", "9999999999.994": "9999999999.99"}
+    valid = {" 007.5 ": "7.50", "1.005": "1.01", "-1.005": "-1.01"}
+    valid["9999999999.994"] = "9999999999.99"
     invalid = ["", "1,5", "1e3", "+1", ".5", "5.", "NaN", "2\n", "٣", "9999999999.995", "9" * 50]
     assert_maps(spark, parse_amount, valid | dict.fromkeys(invalid))
 

@@ -110,7 +110,12 @@ def test_another_layout_loads_strictly_despite_unknown_codes(spark, warehouse, t
         parts_file="items",
         sales_file="till",
         part_columns={"sku": "part_code", "name": "description", "days": "lead_time_text"},
-        sale_columns={"sku": "part_code", "on": "date_text", "n": "quantity_text", "each": "price_text"},
+        sale_columns={
+            "sku": "part_code",
+            "on": "date_text",
+            "n": "quantity_text",
+            "each": "price_text",
+        },
         date_formats=["yyyy-MM-dd", "dd/MM/yyyy"],
         csv_options={"sep": ";", "encoding": "ISO-8859-1"},
     )
@@ -137,7 +142,8 @@ def test_merging_parts_keeps_edits_and_is_repeatable(spark, warehouse):
     assert plain(actions) == [(1, "absent"), (2, "updated"), (3, "inserted")]
     actions = merge.merge_parts(warehouse, lines)
     assert plain(actions) == [(1, "absent"), (2, "unchanged"), (3, "unchanged")]
-    assert plain(warehouse.parts.read(), "part_id", "description", "unit_cost", "lead_time_days") == [
+    stored = warehouse.parts.read()
+    assert plain(stored, "part_id", "description", "unit_cost", "lead_time_days") == [
         (1, "Part 1", "1.00", 30),
         (2, "Renamed", None, None),
         (3, "New", None, 7),
@@ -152,9 +158,8 @@ def test_merging_refuses_a_dimension_with_a_repeated_key(spark, warehouse):
 
 
 def test_updating_lead_times_changes_no_other_column(spark, warehouse):
-    parts = parts_frame(spark, [7, None])
-    warehouse.parts.replace(parts)
-    lines = [(line, 1, None, "2025-01-01", day) for line, day in enumerate(["2025-01-03", "2025-01-04"])]
+    warehouse.parts.replace(parts_frame(spark, [7, None]))
+    lines = [(1, 1, None, "2025-01-01", "2025-01-03"), (2, 1, None, "2025-01-01", "2025-01-04")]
     merge.update_lead_times(warehouse, frame(spark, schemas.DELIVERIES, lines))
     assert plain(warehouse.parts.read()) == plain(parts_frame(spark, [3, None]))
 
@@ -178,12 +183,14 @@ def test_a_corrected_file_loads_without_doubling_the_others(spark, warehouse):
 
 def test_only_a_successful_run_with_sales_replaces_policy_and_report(spark, warehouse):
     warehouse.parts.replace(parts_frame(spark, [7, 7]))
-    warehouse.sales.replace(sales_frame(spark, [(1, "2025-01-10", 1, 80), (2, "2026-01-10", 1, 20)]))
+    sales = sales_frame(spark, [(1, "2025-01-10", 1, 80), (2, "2026-01-10", 1, 20)])
+    warehouse.sales.replace(sales)
     new_year = PolicySettings(date(2026, 1, 1))
     assert publish.analyse(warehouse, new_year)
     published, written = plain(warehouse.policy.read()), reports(warehouse)
     assert len({row[-1] for row in published} - {None}) == 1
-    assert "| P1 | Part 1 | R$ 80.00 | 80.0% | 0.2 un |\n\n## Class C" in written["abc_report_2026-01-01.md"]
+    (report,) = written.values()
+    assert "| P1 | Part 1 | R$ 80.00 | 80.0% | 0.2 un |\n\n## Class C" in report
 
     with crashing_at("inventory_policy"):
         publish.analyse(warehouse, SETTINGS)

@@ -1,33 +1,40 @@
-"""Every named query against its SQL statement, on ordinary, awkward and empty tables."""
+"""Every exact query against its SQL statement, on ordinary, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from sparekeep.registry import named_queries
 from sparekeep.sql import has_sql, sql_for
 from tests.support.duck import assert_matches_sql
+from tests.support.sessions import CLUSTER_LIKE, configured
 
 QUERIES = named_queries()
-EXACT = [name for name in QUERIES if has_sql(name)]
-ESTIMATED = [name for name in QUERIES if not has_sql(name)]
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_shop_tables(spark, shop_folder, name):
-    assert_matches_sql(QUERIES[name](spark, shop_folder), shop_folder, sql_for(name))
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_awkward_tables(spark, cluster_like, awkward_folder, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_folder), awkward_folder, sql_for(name))
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(QUERIES[name](spark, empty_folder), empty_folder, sql_for(name))
 
 
-@pytest.mark.parametrize("name", ESTIMATED)
-def test_estimates_cope_with_empty_tables(spark, empty_folder, name):
-    one_row_per_column = 10
-    expected = one_row_per_column if name == "profile_extracts" else 0
-    assert len(QUERIES[name](spark, empty_folder).collect()) == expected
+def compare(session, folder, name):
+    assert_matches_sql(QUERIES[name](session, folder), folder, sql_for(name))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, shop_folder, awkward_folder, empty_folder):
+    """The selected cases, started side by side: one small query leaves most cores idle."""
+    cluster_like = spark.newSession()
+    setups = {
+        "shop": (spark, shop_folder),
+        "awkward": (cluster_like, awkward_folder),
+        "empty": (spark, empty_folder),
+    }
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
+    with configured(cluster_like, CLUSTER_LIKE), ThreadPoolExecutor(5) as pool:
+        yield {
+            (tables, name): pool.submit(compare, *setups[tables], name) for tables, name in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
+@pytest.mark.parametrize("tables", ["shop", "awkward", "empty"])
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()

@@ -127,11 +127,13 @@ def test_itemsets_equal_brute_force(spark, narrow):
     members = frame(spark, "basket long, item long", rows)
 
     def frequent(*sizes):
-        counts = Counter(s for items in baskets for size in sizes for s in combinations(items, size))
+        counts = Counter(
+            subset for items in baskets for size in sizes for subset in combinations(items, size)
+        )
         return sorted((list(items), count) for items, count in counts.items() if count >= 3)
 
-    pairs = [([left, right], count) for left, right, count in plain(frequent_pairs(members, 3, narrow))]
-    assert pairs == frequent(2)
+    pairs = frequent_pairs(members, 3, narrow)
+    assert plain(pairs, F.array("left", "right"), "count") == frequent(2)
     assert plain(frequent_sets(members, 3, 4, narrow)) == frequent(3, 4)
 
 
@@ -147,7 +149,7 @@ def test_keep_first_keeps_the_whole_row_with_its_nulls(spark):
 
 
 def test_map_columns_binds_by_exact_name(spark):
-    raw = frame(spark, "line_no long, `CÓD. PEÇA` string, OBS string", [(1, "", "x"), (2, " ", "y")])
+    raw = frame(spark, "line_no long, `CÓD. PEÇA` string, OBS string", [(1, "", "x"), (2, " ")])
     mapped = map_columns(raw, {"CÓD. PEÇA": "code"}, ["code", "note"])
     assert plain(mapped) == [(1, None, None), (2, " ", None)]
     with pytest.raises(SourceError, match="CODE"):

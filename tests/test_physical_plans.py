@@ -41,7 +41,13 @@ def test_the_policy_scans_the_sales_once_pruned_and_filtered(spark, shop_folder,
 
 @pytest.mark.parametrize(
     "name",
-    ["stock_budget", "fill_demand_gaps", "lift_wait_by_part", "match_returns", "repair_orphan_codes"],
+    [
+        "stock_budget",
+        "fill_demand_gaps",
+        "lift_wait_by_part",
+        "match_returns",
+        "repair_orphan_codes",
+    ],
 )
 def test_no_cross_join_python_or_global_window(
     spark, cluster_like, awkward_folder, written_plans, name

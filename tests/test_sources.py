@@ -80,14 +80,15 @@ def test_one_month_is_replaced_and_read_without_the_others(spark, warehouse):
     days = ["2025-10-31", "2025-11-01", "2025-11-30", "2025-12-01"]
     warehouse.sales.replace(sales_frame(spark, [(1, day, 1) for day in days]))
     before = set(warehouse.sales.read().inputFiles())
-    replace_sales_month(warehouse, sales_frame(spark, [(1, day, 2) for day in days]), date(2025, 12, 9))
+    corrected = sales_frame(spark, [(1, day, 2) for day in days])
+    replace_sales_month(warehouse, corrected, date(2025, 12, 9))
     dropped = before - set(warehouse.sales.read().inputFiles())
     assert {Path(file).parent.name for file in dropped} == {"month=2025-12-01"}
     (unused,) = warehouse.sales.unused_folders()
     assert all(unused in file for file in dropped)
 
     window = warehouse.sales_between(date(2025, 11, 30))
-    assert plain(window, "sale_date", "quantity") == [("2025-11-30", "1.00"), ("2025-12-01", "2.00")]
+    assert plain(window, "sale_date", "quantity") == [(days[2], "1.00"), (days[3], "2.00")]
     assert not any("2025-10" in file for file in window.inputFiles())
 
 
@@ -122,7 +123,8 @@ def test_records_with_line_breaks_survive_any_split(spark, tmp_path):
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         records = read_records(spark, str(tmp_path))
     named = records.join(file_paths(spark, str(tmp_path)), "file_id")
-    found = [(Path(row[1]).name, row[2]) for row in plain(named, "record_id", "path", "record_text")]
+    in_order = plain(named, "record_id", "path", "record_text")
+    found = [(Path(path).name, text) for _, path, text in in_order]
     assert found == [(name, record) for name, records in files.items() for record in records]
 
 
@@ -155,7 +157,8 @@ def test_export_lists_a_catalog_database(spark, tmp_path):
 
 
 def test_missing_sources_are_named(spark, tmp_path):
-    for source in (ParquetFolder(spark, str(tmp_path / "nowhere")), CatalogDatabase(spark, "nowhere")):
+    folder = ParquetFolder(spark, str(tmp_path / "nowhere"))
+    for source in (folder, CatalogDatabase(spark, "nowhere")):
         with pytest.raises(SourceError, match="nowhere"):
             export_tables(source, str(tmp_path))
 

@@ -73,7 +73,8 @@ def test_a_replayed_batch_is_not_added_twice(spark, deliver):
 def test_a_batch_rewrites_only_the_months_that_it_touches(spark, deliver):
     first = sales_frame(spark, [(1, "2025-01-05", 1), (1, "2025-02-05", 1)])
     before = deliver(first, demand.daily_demand_job).inputFiles()
-    after = deliver(sales_frame(spark, [(2, "2025-02-06", 1)]), demand.daily_demand_job).inputFiles()
+    second = sales_frame(spark, [(2, "2025-02-06", 1)])
+    after = deliver(second, demand.daily_demand_job).inputFiles()
     assert [Path(file).parent.name for file in set(before) & set(after)] == ["month=2025-01-01"]
 
 
@@ -81,11 +82,13 @@ def test_weekly_totals_survive_a_crash(spark, deliver):
     with crashing_at("weekly_revenue"):
         deliver(sales_frame(spark, [(1, "2025-01-30", 1)]), demand.weekly_revenue_job)
     weeks = deliver(sales_frame(spark, [(9, "2025-01-28", 1)]), demand.weekly_revenue_job)
-    assert [count for _, count in plain(weeks, "period_end", "line_count")] == [1, 1] + [2] * 5 + [1, 1]
+    counts = [count for _, count in plain(weeks, "period_end", "line_count")]
+    assert counts == [1, 1, 2, 2, 2, 2, 2, 1, 1]
 
 
 def test_the_first_catalog_line_wins_even_if_it_arrives_last(spark, deliver):
-    deliver(lines_frame(spark, schemas.PART_FIELDS, [("K", "Later", "Belts")], 9), ingest.catalog_job)
+    later = lines_frame(spark, schemas.PART_FIELDS, [("K", "Later", "Belts")], first_line_no=9)
+    deliver(later, ingest.catalog_job)
     catalog = deliver(lines_frame(spark, schemas.PART_FIELDS, [("K", "First")]), ingest.catalog_job)
     assert plain(catalog) == [("K", 1, "First", None, None, None, 2)]
 
@@ -102,7 +105,8 @@ def test_the_policy_moves_for_parts_that_a_batch_does_not_mention(spark, deliver
 
 
 def test_late_lines_move_and_withdraw_an_alert(spark, deliver):
-    watched = frame(spark, "part_id long, reorder_point decimal(9,2), on_hand decimal(9,2)", [(1, 5, 10)])
+    columns = "part_id long, reorder_point decimal(9,2), on_hand decimal(9,2)"
+    watched = frame(spark, columns, [(1, 5, 10)])
 
     def sell(line_no, day, quantity):
         lines = sale_lines(spark, line_no, ("P1", day, quantity, "1"))
@@ -122,7 +126,8 @@ def test_a_late_event_splits_a_wait_and_repeats_change_nothing(spark, deliver):
 
     waiting = (1, "A", 1, "waiting", 7, "2025-10-31 23:00:00")
     assert board_after(waiting) == [("waiting", 7, 1, 0)]
-    assert board_after((3, "A", 1, "done", None, "2025-11-01 01:00:00")) == [("done", None, 2, 7200)]
+    done = (3, "A", 1, "done", None, "2025-11-01 01:00:00")
+    assert board_after(done) == [("done", None, 2, 7200)]
     late = (2, "A", 1, "working", None, "2025-10-31 23:10:00")
     assert board_after(late, waiting) == [("done", None, 3, 600)]
     assert board_after((4,)) == [("done", None, 3, 600)]
