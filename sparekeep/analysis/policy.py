@@ -76,9 +76,10 @@ def policy_snapshots(
         }
     )
     open_windows = F.slice(F.lit(ends), F.col("ended") + 1, F.col("begun") - F.col("ended"))
-    segments = demand_moments(daily, by=["begun", "ended"])
+    # With a part's days in one task, neither the sums nor their copies need another shuffle.
+    segments = demand_moments(daily.repartition("part_id"), by=["begun", "ended"])
     moments = combine_moments(segments.withColumn("as_of", F.explode(open_windows)), by=["as_of"])
-    return policy_from_moments(moments, parts, settings, by=["as_of"])
+    return policy_from_moments(materialize(moments), parts, settings, by=["as_of"])
 
 
 def policy_changes(old: DataFrame, new: DataFrame, parts: DataFrame) -> DataFrame:

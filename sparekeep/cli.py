@@ -56,7 +56,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the counters' sales files, each all or nothing."""
-    warehouse, layout = Warehouse(spark, args.warehouse), ExtractLayout(**args.layout)
+    warehouse, layout = _stored_warehouse(spark, args), ExtractLayout(**args.layout)
     records = read_records(spark, args.files)
     loads = files.load_files_strictly(warehouse, records, layout.sale_columns, layout.date_formats)
     _show(file_paths(spark, args.files).join(loads, "file_id").orderBy("loaded_rows", "path"))
@@ -64,7 +64,7 @@ def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the policy and write the report."""
-    publish.analyse(Warehouse(spark, args.warehouse), _settings(args))
+    publish.analyse(_stored_warehouse(spark, args), _settings(args))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,13 +84,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the policy as it stood at every month end of a year."""
     settings = PolicySettings(window_days=args.window_days, z=args.z)
-    publish.backfill_history(Warehouse(spark, args.warehouse), month_ends(args.year), settings)
+    publish.backfill_history(_stored_warehouse(spark, args), month_ends(args.year), settings)
 
 
 def _lead_times(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the dimension's lead times with observed delivery times."""
     deliveries = spark.read.parquet(args.deliveries)
-    changes = merge.update_lead_times(Warehouse(spark, args.warehouse), deliveries)
+    changes = merge.update_lead_times(_stored_warehouse(spark, args), deliveries)
     _show(changes.groupBy("basis").count().orderBy("basis"))
 
 
@@ -107,6 +107,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(rows)
 
 
+def _stored_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.location.require()
+    return warehouse
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> Extract:
     return Extract(spark, args.extract, ExtractLayout(**args.layout))
 

@@ -49,11 +49,14 @@ def find_stockouts(
     as_of: date,
     max_chance: float = 1e-4,
     max_chance_if_confirmed: float = 0.01,
+    max_days: int = 120,
 ) -> DataFrame:
     """Pauses too long for chance at the part's pace around then, each with its `lost_quantity`.
 
     A pause is `confirmed` if the part was seen missing during it or a delivery ended it. One that
     is still running on `as_of` must be confirmed, since the part may simply have been dropped.
+    For the same reason a pause is no stock-out if it lasts over `max_days`, or over twice as long
+    as the selling that set the pace.
     """
     part = Window.partitionBy("part_id").orderBy("day")
     around = part.rowsBetween(-_NEIGHBOURS, _NEIGHBOURS + 1)
@@ -79,7 +82,8 @@ def find_stockouts(
     # The chance of so long a wait, allowing for the pace being known from a few gaps only.
     chance = F.pow(ratio(normal_days, normal_days + days), normal_gaps)
     limit = F.when(F.col("confirmed"), max_chance_if_confirmed).when(F.col("ended"), max_chance)
-    return pauses.where((days > 0) & (chance <= limit)).select(
+    is_plausible = days.between(1, F.least(normal_days * 2, F.lit(max_days)))
+    return pauses.where(is_plausible & (chance <= limit)).select(
         "part_id",
         "first_day",
         "last_day",

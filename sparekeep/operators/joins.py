@@ -11,6 +11,9 @@ from sparekeep.session import shuffle_tasks
 # Any key outside this many commonest ones holds under 0.2% of the rows, and is joined unsalted.
 _COMMONEST_KEYS = 512
 
+# Keys are counted on this share of the rows. That decides only what is salted, never the result.
+_SAMPLED_SHARE = 0.05
+
 # A stream can't be counted ahead, so each of its keys is spread over this many tasks.
 _STREAM_SPREAD = 8
 
@@ -49,6 +52,7 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 
 def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
-    """The values that would fill more than one of `tasks` tasks, from one pass with a sketch."""
-    row_count, counts = rows.agg(F.count("*"), commonest(value, _COMMONEST_KEYS)).first()
+    """The values that would fill more than one of `tasks` tasks, going by a sample."""
+    sample = rows.select(value.alias("value")).sample(_SAMPLED_SHARE, seed=0)
+    row_count, counts = sample.agg(F.count("*"), commonest("value", _COMMONEST_KEYS)).first()
     return [item for item, count in counts if count * tasks > row_count]

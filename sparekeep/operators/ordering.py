@@ -8,7 +8,7 @@ slice and group. The cuts affect only the balance, never the result.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,21 +71,34 @@ def with_next_value(
 
 def with_row_numbers(rows: DataFrame, name: str, order: Order, after: int = 0) -> DataFrame:
     """Add the column `name`, which counts from `after` + 1 in `order` without gaps."""
-    placed = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    # One row per slice comes back, so no more rows than there are shuffle partitions.
-    slices = sorted(placed.groupBy("_slice").agg(F.count("*"), F.max("_place")).collect())
-    shifts, last_number = {}, after
-    for index, count, last_place in slices:
-        last_number += count
-        shifts[index] = last_number - last_place
-    by_slice = [shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)]
-    # As JSON the list reaches the JVM in one call instead of one per element.
-    shift = F.from_json(F.lit(json.dumps(by_slice)), "array<bigint>")[F.col("_slice")]
-    return placed.withColumn(name, F.col("_place") + shift).drop("_slice", "_place")
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return number_blocks(in_order, name, F.spark_partition_id(), int, after)
+
+
+def number_blocks(
+    rows: DataFrame, name: str, block: Column, sort_key: Callable, after: int = 0
+) -> DataFrame:
+    """Number rows that already lie together and in order within each `block`, without a shuffle.
+
+    One count per block is collected and ordered by `sort_key`, so a block must be something that
+    Spark keeps a list of anyway, such as a partition or a file split.
+    """
+    marks = {
+        "_block": block,
+        "_task": F.spark_partition_id(),
+        "_place": F.monotonically_increasing_id(),
+    }
+    placed = materialize(rows.withColumns(marks))
+    label = F.xxhash64("_block").cast("string")
+    blocks = placed.groupBy("_block", "_task").agg(label, F.count("*"), F.max("_place")).collect()
+
+    shifts = [{} for _ in range(max((row["_task"] for row in blocks), default=0) + 1)]
+    for _, task, key, count, last_place in sorted(blocks, key=lambda row: sort_key(row["_block"])):
+        after += count
+        shifts[task][key] = after - last_place
+    # As JSON the shifts reach the JVM in one call instead of one per element.
+    by_task = F.from_json(F.lit(json.dumps(shifts)), "array<map<string, bigint>>")
+    return placed.withColumn(name, F.col("_place") + by_task[F.col("_task")][label]).drop(*marks)
 
 
 def _sliced(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:

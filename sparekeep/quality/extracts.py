@@ -47,10 +47,9 @@ def profile(extract: DataFrame) -> DataFrame:
 def number_check(column: str) -> dict:
     """A check for `type_violations`: the column holds amounts."""
     text = column_named(column)
-    problem = F.when(~looks_numeric(text), "not_a_number").when(
-        parse_amount(text).isNull(), "overflow"
-    )
-    return {"column_name": column, "raw_text": text, "problem": F.when(text != "", problem)}
+    is_bad = (text != "") & parse_amount(text).isNull()
+    problem = F.when(looks_numeric(text), "overflow").otherwise("not_a_number")
+    return {"column_name": column, "raw_text": text, "problem": F.when(is_bad, problem)}
 
 
 def date_check(column: str, date_format: str = ISO_DATE) -> dict:

@@ -18,26 +18,33 @@ from sparekeep.sources.scratch import materialize
 def audit(parts: DataFrame, sales: DataFrame, as_of: date) -> DataFrame:
     """One row per rule, with the number of rows that break it and the lowest id among them."""
     quantity, price = F.col("quantity"), F.col("unit_price")
-    part_rules = {
-        "negative_lead_time": F.col("lead_time_days") < 0,
-        "missing_cost": F.isnull("unit_cost"),
-        "never_sold": F.isnull("matched"),
-    }
-    sale_rules = {
-        "orphan": F.isnull("matched"),
+    line_rules = {
         "wrong_line_total": ~F.col("line_total").eqNullSafe(line_total(quantity, price)),
         "future_date": F.col("sale_date") > as_of,
         "negative_quantity": quantity < 0,
+    }
+    price_rules = {
+        "orphan": F.isnull("matched"),
         "price_not_positive": price <= 0,
         "below_cost": price < F.col("unit_cost"),
         "inactive_sold": ~F.col("active"),
     }
-    matched = F.lit(True).alias("matched")
-    sold = sales.select("part_id").distinct().select("part_id", matched)
-    catalog = parts.select("part_id", "unit_cost", "active", matched)
-    return _tally(parts.join(sold, "part_id", "left"), part_rules, "part_id").unionByName(
-        _tally(lookup(sales, catalog, "part_id", spread_by="sale_id"), sale_rules, "sale_id")
+    part_rules = {
+        "negative_lead_time": F.col("lead_time_days") < 0,
+        "missing_cost": F.isnull("unit_cost"),
+        "never_sold": F.isnull("matched"),
+    }
+    # Lines that no rule can tell apart are counted together before they meet the dimension.
+    alike = (
+        sales.withColumns(line_rules)
+        .groupBy("part_id", "unit_price", *line_rules)
+        .agg(F.count("*").alias("rows"), F.min("sale_id").alias("id"))
+        .join(parts.withColumn("matched", F.lit(True)), "part_id", "left")
     )
+    sold = sales.select("part_id").distinct().withColumn("matched", F.lit(True))
+    catalog = parts.join(sold, "part_id", "left").selectExpr("*", "1 AS rows", "part_id AS id")
+    sale_rules = {name: F.col(name) for name in line_rules} | price_rules
+    return _tally(catalog, part_rules).unionByName(_tally(alike, sale_rules))
 
 
 def repeated_sale_lines(sales: DataFrame) -> DataFrame:
@@ -94,15 +101,15 @@ def price_outliers(sales: DataFrame, factor: int = 4, min_lines: int = 5) -> Dat
     )
 
 
-def _tally(rows: DataFrame, rules: Mapping[str, Column], row_id: str) -> DataFrame:
-    """Evaluate all rules in one pass over `rows`."""
+def _tally(groups: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Evaluate all rules in one pass over groups, each with its count of `rows` and lowest `id`."""
     findings = [
         {
             "rule_name": name,
-            "rows_checked": F.count("*"),
-            "violations": F.count_if(broken),
-            "first_id": F.min(F.when(broken, F.col(row_id))),
+            "rows_checked": F.zeroifnull(F.sum("rows")),
+            "violations": F.zeroifnull(F.sum(F.when(broken, F.col("rows")))),
+            "first_id": F.min(F.when(broken, F.col("id"))),
         }
         for name, broken in rules.items()
     ]
-    return rows.select(rows_of(*findings))
+    return groups.select(rows_of(*findings))

@@ -1,36 +1,23 @@
 """File order, which a DataFrame forgets, turned into a column."""
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from sparekeep.sources.scratch import materialize
+from sparekeep.operators.ordering import number_blocks
 
 
 def with_line_numbers(scan: DataFrame) -> DataFrame:
     """Add a `line_no` that counts the rows of a file scan from 1 through all its files.
 
-    Files follow each other by name. They are parsed once, into a scratch table, so later passes are
-    cheap and all see the same rows. The rows themselves are not shuffled.
+    Files follow each other by name, with `sales-2` before `sales-10`. They are parsed once, into a
+    scratch table, so later passes are cheap and all see the same rows.
     """
-    rows = materialize(
-        scan.select(
-            "*",
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_place"),
-        )
-    )
-    # One row per file split, a list that Spark already had to hold in memory to plan the scan.
-    splits = rows.groupBy("_split").agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
-    last_line_no = F.sum("rows").over(Window.orderBy(_name_order("_split.file_path"), "_split"))
-    shifts = splits.select("_split", (last_line_no - F.col("last")).alias("_shift"))
-    return (
-        rows.join(F.broadcast(shifts), "_split", "left")
-        .withColumn("line_no", F.col("_place") + F.col("_shift"))
-        .drop("_split", "_place", "_shift")
-    )
-
-
-def _name_order(path: str) -> Column:
-    """A sort key that pads the numbers in a name, so that `sales-2` precedes `sales-10`."""
-    padded = F.regexp_replace(path, "[0-9]+", "0" * 12 + "$0")
-    return F.regexp_replace(padded, "0*([0-9]{12,})", "$1")
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return number_blocks(scan, "line_no", split, _split_order)
+
+
+def _split_order(split: Row) -> tuple[str, str, int]:
+    padded = re.sub("[0-9]+", lambda number: number.group().zfill(20), split.file_path)
+    return padded, split.file_path, split.file_block_start

@@ -101,6 +101,7 @@ class Snapshot:
         return f"{self.folder}/{name}.parquet"
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
+        Location(self.spark, self._path(name)).require()
         return self.spark.read.schema(schema).parquet(self._path(name))
 
 

@@ -186,6 +186,12 @@ def test_a_short_or_unfinished_pause_needs_evidence(spark):
     assert plain(stockouts, "part_id", "lost_quantity") == [(2, 7.0), (3, 7.0), (5, 17.0)]
 
 
+def test_two_short_bursts_are_not_one_long_stockout(spark):
+    bursts = [(1, date(2025, month, day), 1) for month in (2, 5) for day in range(1, 7)]
+    stockouts = lost_demand.find_stockouts(sales_frame(spark, bursts), signs_from(spark), YEAR.last)
+    assert stockouts.isEmpty()
+
+
 def signs_from(spark, counts=(), deliveries=(), events=()):
     return lost_demand.shortage_signs(
         frame(spark, schemas.STOCK_COUNTS, counts),
