@@ -14,6 +14,8 @@ from sparekeep.functions.dates import days_spanned, month_of
 from sparekeep.functions.numeric import or_zero, ratio, sample_deviation, squared, total
 from sparekeep.settings import PolicySettings
 
+_MONTH_DAYS = range(1, 32)
+
 
 def analysis_window(sales: DataFrame, settings: PolicySettings) -> DataFrame:
     """The sales that the policy looks at."""
@@ -104,12 +106,8 @@ def sales_calendar(sales: DataFrame) -> DataFrame:
 
 def fill_demand_gaps(sales: DataFrame) -> DataFrame:
     """A quantity for every sold part on every day of the calendar, 0 where it didn't sell."""
-    days = _month_sheets(sales).withColumn("day", F.explode(F.sequence("from_day", "to_day")))
-    return days.select(
-        "part_id",
-        F.date_add("sale_month", F.col("day") - 1).alias("sale_date"),
-        or_zero(F.col("sold")[F.col("day")]).alias("quantity"),
-    )
+    days = _month_sheets(sales).select("*", F.posexplode("quantities").alias("offset", "quantity"))
+    return days.select("part_id", F.date_add("first_day", "offset").alias("sale_date"), "quantity")
 
 
 def demand_matrix(sales: DataFrame) -> DataFrame:
@@ -117,11 +115,9 @@ def demand_matrix(sales: DataFrame) -> DataFrame:
 
     A cell is null where the day doesn't exist or lies outside the calendar.
     """
-    cells = [
-        f"IF(from_day <= {day} AND {day} <= to_day, coalesce(sold[{day}], 0), NULL) AS d{day:02}"
-        for day in range(1, 32)
-    ]
-    return _month_sheets(sales).selectExpr("part_id", "sale_month", *cells)
+    sheets = _month_sheets(sales).withColumn("from_day", F.dayofmonth("first_day"))
+    cells = [f"get(quantities, {day} - from_day) AS d{day:02}" for day in _MONTH_DAYS]
+    return sheets.selectExpr("part_id", "sale_month", *cells)
 
 
 def dense_series_stats(series: DataFrame) -> DataFrame:
@@ -134,26 +130,28 @@ def dense_series_stats(series: DataFrame) -> DataFrame:
 
 
 def _month_sheets(sales: DataFrame) -> DataFrame:
-    """Per sold part and calendar month, a map `sold` from day of month to quantity.
+    """Per sold part and month, the `quantities` of its days in the calendar, from `first_day` on.
 
-    `from_day` and `to_day` bound the month's days that lie in the calendar. Dense results expand
-    these rows after the last shuffle, so the zeros never cross the network.
+    The zeros are filled in after the last shuffle, so they never cross the network.
     """
+    whole_month = ", ".join(f"coalesce(sold[{day}], 0)" for day in _MONTH_DAYS)
     per_part = (
         daily_demand(sales)
         .repartition("part_id")
         .groupBy("part_id", month_of("sale_date").alias("sale_month"))
         .agg(collect_map(F.dayofmonth("sale_date"), "quantity").alias("sold"))
+        .withColumn("days", F.expr(f"array({whole_month})"))
         .groupBy("part_id")
-        .agg(collect_map("sale_month", "sold").alias("months"))
+        .agg(collect_map("sale_month", "days").alias("months"))
         .withColumn("calendar", date_bounds(sales).select(F.struct("*")).scalar())
     )
-    first, last = F.col("calendar.first_day"), F.col("calendar.last_day")
-    months = F.sequence(month_of(first), last, F.expr("INTERVAL 1 MONTH"))
+    month, start, end = map(F.col, ("sale_month", "calendar.first_day", "calendar.last_day"))
+    months = F.sequence(month_of(start), end, F.expr("INTERVAL 1 MONTH"))
+    days = F.coalesce(F.col("months")[month], F.array_repeat(F.lit(0), len(_MONTH_DAYS)))
+    first, last = F.greatest(month, start), F.least(F.last_day(month), end)
     return per_part.withColumn("sale_month", F.explode(months)).select(
         "part_id",
-        "sale_month",
-        F.col("months")[F.col("sale_month")].alias("sold"),
-        F.dayofmonth(F.greatest("sale_month", first)).alias("from_day"),
-        F.dayofmonth(F.least(F.last_day("sale_month"), last)).alias("to_day"),
+        month,
+        first.alias("first_day"),
+        F.slice(days, F.dayofmonth(first), F.datediff(last, first) + 1).alias("quantities"),
     )

@@ -13,7 +13,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparekeep.session import shuffle_tasks
 from sparekeep.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -43,7 +42,7 @@ def with_running_totals(
         )
         .where(F.col("_pieces") > 1)
     )
-    piece = Window.partitionBy(_PIECE).orderBy(*order)
+    piece = Window.partitionBy(_PIECE).orderBy("_place")
     sums = {}
     for name, amount in amounts.items():
         so_far, whole = (F.sum(amount).over(piece.rowsBetween(_START, end)) for end in (0, _END))
@@ -53,18 +52,18 @@ def with_running_totals(
 
 
 def with_next_value(
-    rows: DataFrame, column: str, order: Sequence[str], by: Sequence[str] = ()
+    rows: DataFrame, column: str, order: Order, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add `next_<column>`: the never-null column on the group's following row, null on its last."""
     sliced = _sliced(rows, order, by)
     pieces = Window.partitionBy("_group").orderBy("_slice")
     seams = (
         sliced.groupBy(_PIECE)
-        .agg(F.min_by(column, F.struct(*order)).alias("_opening"))
+        .agg(F.min_by(column, "_place").alias("_opening"))
         .select(*_PIECE, F.lead("_opening").over(pieces).alias("_across"))
         .where(F.isnotnull("_across"))
     )
-    within = F.lead(column).over(Window.partitionBy(_PIECE).orderBy(*order))
+    within = F.lead(column).over(Window.partitionBy(_PIECE).orderBy("_place"))
     following = F.coalesce(within, "_across").alias(f"next_{column}")
     return _with_seams(sliced, seams).select(*rows.columns, following)
 
@@ -102,13 +101,16 @@ def number_blocks(
 
 
 def _sliced(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
-    # Spark samples the cuts anew on each evaluation, so the slices are stored before they are used
-    # twice. The group is a struct because structs with null fields still match in a join.
-    return materialize(
-        rows.repartitionByRange(*by, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_group": F.struct(*by) if by else F.lit(0)}
-        )
-    )
+    """The rows with their `_slice`, their `_place` in the order, and their `_group`."""
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    # The group is a struct because structs with null fields still match in a join.
+    marks = {
+        "_slice": F.spark_partition_id(),
+        "_place": F.monotonically_increasing_id(),
+        "_group": F.struct(*by) if by else F.lit(0),
+    }
+    # Spark samples the cuts anew on each evaluation, so they are stored before being used twice.
+    return materialize(in_order.withColumns(marks))
 
 
 def _with_seams(sliced: DataFrame, seams: DataFrame) -> DataFrame:
@@ -117,5 +119,5 @@ def _with_seams(sliced: DataFrame, seams: DataFrame) -> DataFrame:
     Only a slice's first and last group can reach into other slices, so there are at most two seams
     per shuffle partition to broadcast.
     """
-    tasks = shuffle_tasks(sliced.sparkSession)
+    tasks = max(len(sliced.inputFiles()), sliced.sparkSession.sparkContext.defaultParallelism)
     return sliced.repartitionById(tasks, F.col("_slice")).join(F.broadcast(seams), _PIECE, "left")

@@ -24,9 +24,3 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
-
-
-def shuffle_tasks(spark: SparkSession) -> int:
-    """How many partitions a shuffle starts with, before small ones are merged."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
