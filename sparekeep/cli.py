@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparekeep import schemas
 from sparekeep.errors import SparekeepError
 from sparekeep.functions.dates import month_ends
 from sparekeep.plans import export, files, load, merge, publish, runs
@@ -21,9 +22,23 @@ from sparekeep.sources.databases import CatalogDatabase, JdbcDatabase, ParquetFo
 from sparekeep.sources.extract import Extract
 from sparekeep.sources.records import file_paths, read_records
 from sparekeep.sources.warehouse import Warehouse
+from sparekeep.streaming.demand import daily_demand_job, policy_job, weekly_revenue_job
+from sparekeep.streaming.ingest import catalog_job, sales_load_job
+from sparekeep.streaming.job import read_inbox
+from sparekeep.streaming.workshop import lift_board_job
 
 _ROWS_SHOWN = 40
 
+# Each table that a stream can maintain on its own: the schema of the arriving files, and the job.
+_STREAMS = {
+    "live_sales": (schemas.SALE_LINES, sales_load_job),
+    "live_catalog": (schemas.PART_LINES, catalog_job),
+    "daily_demand": (schemas.FACT_SALES, daily_demand_job),
+    "live_policy": (schemas.FACT_SALES, policy_job),
+    "weekly_revenue": (schemas.FACT_SALES, weekly_revenue_job),
+    "lift_board": (schemas.LIFT_EVENTS, lift_board_job),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
@@ -94,6 +109,18 @@ def _lead_times(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(changes.groupBy("basis").count().orderBy("basis"))
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current from the Parquet files that arrive in a folder."""
+    schema, make_job = _STREAMS[args.table]
+    options = {"settings": _settings(args)} if make_job is policy_job else {}
+    rows, warehouse = read_inbox(spark, args.inbox, schema), _stored_warehouse(spark, args)
+    job = make_job(rows, warehouse, **options)
+    if args.every:
+        job.start(processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
     query = named_queries()[args.name]
@@ -140,6 +167,8 @@ _ARGUMENTS = {
     "snapshot": {"help": "folder that holds the tables as <name>.parquet"},
     "deliveries": {"help": "Parquet table of purchase lines"},
     "year": {"type": int},
+    "table": {"choices": _STREAMS},
+    "inbox": {"help": "folder in which the files arrive"},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "--tables": {"nargs": "+", "help": "tables to export (default: all)"},
     "--jdbc": {"type": _json_file, "default": {}, "help": "JSON file of JdbcDatabase fields"},
@@ -149,6 +178,7 @@ _ARGUMENTS = {
     "--as-of": {"type": date.fromisoformat, "help": "date of the analysis, as YYYY-MM-DD"},
     "--window-days": {"type": int, "default": PolicySettings.window_days, "help": "days analysed"},
     "--z": {"type": float, "default": PolicySettings.z, "help": "service-level factor"},
+    "--every": {"help": "keep running, with batches this far apart, such as '1 minute'"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
 }
 _POLICY = ("--as-of", "--window-days", "--z")
@@ -162,6 +192,7 @@ _COMMANDS = {
     "refresh": (_refresh, ("extract", "warehouse", "--layout", *_POLICY)),
     "history": (_history, ("warehouse", "year", "--window-days", "--z")),
     "lead-times": (_lead_times, ("deliveries", "warehouse")),
+    "stream": (_stream, ("table", "inbox", "warehouse", "--every", *_POLICY)),
     "query": (_query, ("name", "snapshot", "--as-of", "--output")),
 }
 

@@ -8,6 +8,7 @@ purely it belongs to a category. The model is a table, so any vocabulary fits.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparekeep.functions.numeric import ratio
 from sparekeep.functions.text import label
 from sparekeep.operators.frames import keep_first
 from sparekeep.operators.joins import lookup
@@ -24,7 +25,9 @@ def propose_categories(parts: DataFrame, part_lines: DataFrame) -> DataFrame:
     extract says, for comparison; the model never sees it.
     """
     examples = parts.select(label("category").alias("name"), "description").dropna()
-    commonest = examples.groupBy("name").count().agg(_winner("count")).scalar()
+    sizes = materialize(examples.groupBy("name").agg(F.count("*").alias("size")))
+    votes = materialize(_learn_votes(examples, sizes))
+    commonest = sizes.agg(_winner("size")).scalar()
     new_words = materialize(
         keep_first(part_lines.where(F.isnotnull("part_code")), "part_code", "line_no")
         .join(parts, "part_code", "anti")
@@ -32,7 +35,7 @@ def propose_categories(parts: DataFrame, part_lines: DataFrame) -> DataFrame:
         .select("part_code", label("category").alias("given_category"), _each_word("description"))
     )
     return (
-        lookup(new_words, materialize(learn_votes(examples)), "word", spread_by="part_code")
+        lookup(new_words, votes, "word", spread_by="part_code")
         .groupBy("part_code", "given_category", "name")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("part_code", "given_category")
@@ -40,16 +43,27 @@ def propose_categories(parts: DataFrame, part_lines: DataFrame) -> DataFrame:
     )
 
 
-def learn_votes(examples: DataFrame) -> DataFrame:
-    """Each `word`'s `vote` for each category `name`, from examples `(name, description)`."""
+def _learn_votes(examples: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each `word`'s `vote` for each category `name` that it makes likelier than it is anyway.
+
+    Only the share above the category's base rate counts, or every filler word would vote for the
+    largest category.
+    """
     # The extra 1 keeps a word that was seen only once from being certain.
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + 1)
-    # Decimals add up the same in any order, so ties always break the same way.
-    vote = F.pow(share, _SHARPNESS).cast("decimal(12,11)")
-    return (
+    shares = (
         examples.select("name", _each_word("description"))
         .groupBy("word", "name")
         .count()
+        .withColumn("share", share)
+    )
+    rates = sizes.withColumn("base_rate", F.col("size") / sizes.agg(F.sum("size")).scalar())
+    gain = ratio(F.col("share") - F.col("base_rate"), 1 - F.col("base_rate"))
+    # Decimals add up the same in any order, so ties always break the same way.
+    vote = F.pow(gain, _SHARPNESS).cast("decimal(12,11)")
+    return (
+        lookup(shares, rates, "name", spread_by="word")
+        .where(gain > 0)
         .select("word", "name", vote.alias("vote"))
     )
 

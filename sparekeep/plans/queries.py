@@ -15,8 +15,10 @@ from sparekeep.functions.dates import month_ends
 from sparekeep.operators.frames import rows_of
 from sparekeep.plans import export, files, load, merge, publish, runs
 from sparekeep.plans.steps import highest_key
-from sparekeep.settings import PolicySettings
+from sparekeep.schemas import SALE_FIELDS
+from sparekeep.settings import ExtractLayout, PolicySettings
 from sparekeep.sources.databases import ParquetFolder
+from sparekeep.sources.extract import Extract
 from sparekeep.sources.scratch import materialize, scratch_folder
 from sparekeep.sources.snapshot import LAST_EXTRACT, LAST_LOAD, LEGACY_TABLES, Snapshot
 from sparekeep.sources.warehouse import Warehouse
@@ -51,6 +53,13 @@ def export_tables(spark: SparkSession, folder: str) -> DataFrame:
     return export.export_tables(source, scratch_folder(spark).uri, LEGACY_TABLES)
 
 
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales extract after a trip through CSV files, with the reader that splits large files."""
+    exported = Snapshot(spark, folder).export_extract(parts=False)
+    extract = Extract(spark, exported.folder, ExtractLayout(by_record=True))
+    return extract.sale_lines().select(*SALE_FIELDS, "defect")
+
+
 def load_parts(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension after a first load of the catalog extract."""
     warehouse = Warehouse.temporary(spark)

@@ -96,6 +96,10 @@ POLICY_HISTORY = table_schema(
 PART_FIELDS = ("part_code", "description", "category", "supplier", "cost_text", "lead_time_text")
 SALE_FIELDS = ("part_code", "date_text", "quantity_text", "price_text", "order_ref")
 
+# Extract lines under the library's field names, still as text.
+PART_LINES = table_schema(line_no=LONG, **dict.fromkeys(PART_FIELDS, TEXT))
+SALE_LINES = table_schema(line_no=LONG, **dict.fromkeys(SALE_FIELDS, TEXT))
+
 
 def _quarantine_schema(fields: Collection[str]) -> StructType:
     return table_schema(

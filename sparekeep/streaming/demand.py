@@ -59,6 +59,7 @@ def weekly_revenue_job(sales: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep `weekly_revenue` at each category's sales over the seven days ending on every day.
 
     There are only categories × days of these totals, so Spark's state store holds them.
+    Categories are those of the dimension when the job starts.
     """
     table = warehouse.table("weekly_revenue", WEEKLY_REVENUE, by_month("period_end"))
     categories = warehouse.parts.read().select("part_id", "category")

@@ -16,6 +16,7 @@ def read_inbox(
     spark: SparkSession, folder: str | Location, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under `folder`, as a stream."""
+    Location(spark, str(folder)).require()
     return (
         spark.readStream.schema(schema)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)

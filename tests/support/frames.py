@@ -58,9 +58,8 @@ def parts_frame(spark, lead_times):
     return frame(spark, schemas.DIM_PART, rows)
 
 
-def lines_frame(spark, fields, lines, first_line_no=1):
+def lines_frame(spark, schema, lines, first_line_no=1):
     """Extract lines from tuples of text."""
-    schema = schemas.table_schema(line_no=schemas.LONG, **dict.fromkeys(fields, schemas.TEXT))
     return frame(spark, schema, [(no, *line) for no, line in enumerate(lines, first_line_no)])
 
 

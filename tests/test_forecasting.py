@@ -108,7 +108,7 @@ def test_categories_agree_with_those_given(spark, shop_folder):
 def test_a_category_comes_from_the_description_alone(spark):
     stored = [(1, "A", "Correia", "Belts "), (2, "B", "Óleo", "oils"), (3, "C", "Graxa", "OILS")]
     new = [("N1", "CORREIA curta", "Oils"), ("N2", "unheard of", "Belts"), ("N3", "1/2")]
-    lines = lines_frame(spark, schemas.PART_FIELDS, new)
+    lines = lines_frame(spark, schemas.PART_LINES, new)
     proposals = propose_categories(frame(spark, schemas.DIM_PART, stored), lines)
     expected = [("N1", "oils", "belts"), ("N2", "belts", "oils"), ("N3", None, "oils")]
     assert plain(proposals) == expected
@@ -116,6 +116,15 @@ def test_a_category_comes_from_the_description_alone(spark):
     assert plain(unlabelled, "predicted_category") == [(None,)] * 3
 
 
+def test_filler_words_do_not_vote_for_the_largest_category(spark):
+    filler = "lado esquerdo linha leve em aço"
+    kinds = [("Disco", "brakes")] * 18 + [("Correia", "belts")] * 2
+    stored = [(key, f"P{key}", f"{noun} {filler}", name) for key, (noun, name) in enumerate(kinds)]
+    lines = lines_frame(spark, schemas.PART_LINES, [("N", f"Correia {filler}")])
+    proposals = propose_categories(frame(spark, schemas.DIM_PART, stored), lines)
+    assert plain(proposals, "predicted_category") == [("belts",)]
+
+
 def test_seasonal_clusters_are_tight_and_their_distances_true(spark, shop_folder):
     sums = ", ".join(f"sum(if(month(sale_date) = {month}, quantity, 0))" for month in range(1, 13))
     statement = f"""

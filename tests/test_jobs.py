@@ -137,7 +137,7 @@ def test_a_nightly_refresh_can_stop_at_any_stage(warehouse, extract):
 
 def test_merging_parts_keeps_edits_and_is_repeatable(spark, warehouse):
     warehouse.parts.replace(parts_frame(spark, [30, None]))
-    lines = lines_frame(spark, schemas.PART_FIELDS, [("N", "New"), ("P2", "Renamed")])
+    lines = lines_frame(spark, schemas.PART_LINES, [("N", "New"), ("P2", "Renamed")])
     actions = merge.merge_parts(warehouse, lines)
     assert plain(actions) == [(1, "absent"), (2, "updated"), (3, "inserted")]
     actions = merge.merge_parts(warehouse, lines)
@@ -153,7 +153,7 @@ def test_merging_parts_keeps_edits_and_is_repeatable(spark, warehouse):
 def test_merging_refuses_a_dimension_with_a_repeated_key(spark, warehouse):
     warehouse.parts.replace(frame(spark, schemas.DIM_PART, [(1, "A", "a"), (1, "B", "b")]))
     with pytest.raises(LoadRefused, match="part_id"):
-        merge.merge_parts(warehouse, lines_frame(spark, schemas.PART_FIELDS, [("C", "c")]))
+        merge.merge_parts(warehouse, lines_frame(spark, schemas.PART_LINES, [("C", "c")]))
     assert warehouse.parts.read().count() == 2
 
 

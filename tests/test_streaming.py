@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from sparekeep import PolicySettings, schemas
+from sparekeep.cli import main
 from sparekeep.streaming import demand, ingest, workshop
 from sparekeep.streaming.job import read_inbox
 from tests.support.crashes import crashing_at
@@ -44,7 +45,7 @@ def dying_after_the_sink(make_job):
 
 
 def sale_lines(spark, first_line_no, *lines):
-    return lines_frame(spark, schemas.SALE_FIELDS, lines, first_line_no)
+    return lines_frame(spark, schemas.SALE_LINES, lines, first_line_no)
 
 
 def test_every_line_ends_up_once_in_table_or_quarantine(spark, warehouse, deliver):
@@ -87,9 +88,9 @@ def test_weekly_totals_survive_a_crash(spark, deliver):
 
 
 def test_the_first_catalog_line_wins_even_if_it_arrives_last(spark, deliver):
-    later = lines_frame(spark, schemas.PART_FIELDS, [("K", "Later", "Belts")], first_line_no=9)
+    later = lines_frame(spark, schemas.PART_LINES, [("K", "Later", "Belts")], first_line_no=9)
     deliver(later, ingest.catalog_job)
-    catalog = deliver(lines_frame(spark, schemas.PART_FIELDS, [("K", "First")]), ingest.catalog_job)
+    catalog = deliver(lines_frame(spark, schemas.PART_LINES, [("K", "First")]), ingest.catalog_job)
     assert plain(catalog) == [("K", 1, "First", None, None, None, 2)]
 
 
@@ -131,3 +132,13 @@ def test_a_late_event_splits_a_wait_and_repeats_change_nothing(spark, deliver):
     late = (2, "A", 1, "working", None, "2025-10-31 23:10:00")
     assert board_after(late, waiting) == [("done", None, 3, 600)]
     assert board_after((4,)) == [("done", None, 3, 600)]
+
+
+def test_command_line_catches_up_and_stops(spark, warehouse, tmp_path):
+    warehouse.create()
+    inbox = str(tmp_path / "inbox")
+    sales_frame(spark, [(1, "2020-01-01", 1), (2, "2025-12-01", 1)]).write.parquet(inbox)
+    arguments = ["stream", "live_policy", inbox, warehouse.location.uri, "--as-of", "2026-01-01"]
+    assert main(arguments) == 0
+    policy = warehouse.table("live_policy", demand.LIVE_POLICY).read()
+    assert plain(policy) == [(2, "1.00", "C", 7.0)]
