@@ -1,15 +1,13 @@
 """How good predictions turned out to be. A measure is None where there is nothing to measure."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparekeep.functions.numeric import Operand, as_column, ratio, squared
+from sparekeep.functions.numeric import Operand, as_column, squared
 
 Measures = dict[str, float | None]
 
-# Probabilities that agree to this many decimals count as tied, which bounds the ranking's size.
-_RANKING_DECIMALS = 4
-
 
 def absolute_errors(rows: DataFrame, actual: str, **predictions: Operand) -> Measures:
     """The mean absolute error of each named prediction, over the rows whose outcome is known."""
@@ -28,20 +26,13 @@ def agreement(rows: DataFrame, given: str, predicted: str) -> Measures:
 
 def probability_quality(rows: DataFrame, happened: str, probability: str) -> Measures:
     """The area under the ROC curve, and the mean squared error beside the best constant's."""
-    yes, no = F.col("yes"), F.col("no")
-    levels = (
-        rows.groupBy(F.round(probability, _RANKING_DECIMALS).alias("level"))
-        .agg(
-            F.count_if(happened).cast("double").alias("yes"),
-            F.count_if(~F.col(happened)).cast("double").alias("no"),
-            F.sum(squared(F.col(probability) - F.col(happened).cast("int"))).alias("error"),
-        )
-        .withColumn("outranked", F.sum(no).over(Window.orderBy("level")) - no / 2)
-    )
-    pairs, count = F.sum(yes) * F.sum(no), F.sum(yes + no)
-    measures = levels.agg(
-        ratio(F.sum(yes * F.col("outranked")), pairs).alias("roc_area"),
-        ratio(F.sum("error"), count).alias("squared_error"),
-        ratio(pairs, squared(count)).alias("constant_squared_error"),
-    )
-    return measures.first().asDict()
+    scored = rows.withColumn("label", F.col(happened).cast("double"))
+    error, constant_error = scored.agg(
+        F.avg(squared(F.col(probability) - F.col("label"))), F.var_pop("label")
+    ).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability)
+    return {
+        "roc_area": evaluator.evaluate(scored) if constant_error else None,
+        "squared_error": error,
+        "constant_squared_error": constant_error,
+    }

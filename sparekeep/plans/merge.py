@@ -16,6 +16,7 @@ from sparekeep.quality.lines import check_parts, check_sales, is_loaded
 from sparekeep.schemas import FACT_SALES
 from sparekeep.settings import ISO_DATE
 from sparekeep.sources.scratch import materialize
+from sparekeep.sources.table import Table
 from sparekeep.sources.warehouse import Warehouse, month_partition
 
 # The extract owns the first group of dimension columns; the warehouse's users edit the second.
@@ -80,8 +81,7 @@ def merge_sales(
     """
     checked = materialize(check_sales(lines, warehouse.parts.read(), date_formats))
     valid = checked.where(is_loaded()).select("line_no", "line_total", *_SALE_IDENTITY)
-    first, last = valid.agg(F.min("sale_date"), F.max("sale_date")).first()
-    unseen = _not_stored(valid, warehouse.sales_between(first, last)) if first else valid
+    unseen = _not_stored(valid, _stored_on_same_days(warehouse.sales, valid))
     after = highest_key(warehouse.sales, "sale_id")
     appended = with_row_numbers(unseen, "sale_id", ["line_no"], after)
     quarantine(warehouse.quarantined_sales, checked.where(~is_loaded()), load_id or new_load_id())
@@ -102,6 +102,14 @@ def replace_sales_month(warehouse: Warehouse, sales: DataFrame, day_in_month: da
     warehouse.sales.replace_partitions(sales.where(month.holds()), {month_partition(month.first)})
 
 
+def _stored_on_same_days(table: Table, lines: DataFrame) -> DataFrame:
+    """Going by days, not by their range, keeps one mistyped year from pulling in all history."""
+    months = table.partitions_of(lines)
+    # The calendar bounds this list.
+    days = lines.select("sale_date").distinct()
+    return table.read(lambda month: month in months).join(F.broadcast(days), "sale_date", "semi")
+
+
 def _not_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
     # As a struct, two lines without an order number still match.
     identity = F.struct(*_SALE_IDENTITY).alias("identity")

@@ -45,33 +45,30 @@ Revenue: {summary[2]}
 @scratch_scope()
 def analyse(warehouse: Warehouse, settings: PolicySettings, currency: str = CURRENCY) -> bool:
     """Publish the policy and write the report; return False, changing nothing, without sales."""
-    policy = materialize(current_policy(warehouse, settings))
-    if not publish_policy(warehouse, policy):
+    if not _has_sales(warehouse, settings):
         return False
+    policy = materialize(current_policy(warehouse, settings))
+    _store(warehouse, policy)
     lines = report_lines(policy, warehouse.parts.read(), settings, currency)
     write_report(lines, warehouse.reports, settings.as_of)
     return True
 
 
+@scratch_scope()
+def publish_policy(warehouse: Warehouse, settings: PolicySettings) -> bool:
+    """Like `analyse`, without the report."""
+    if not _has_sales(warehouse, settings):
+        return False
+    _store(warehouse, current_policy(warehouse, settings))
+    return True
+
+
 def current_policy(warehouse: Warehouse, settings: PolicySettings) -> DataFrame:
     """The unrounded policy over the stored tables, reading only the window's months."""
     sales = warehouse.sales_between(settings.window_start, settings.until)
     return inventory_policy(sales, warehouse.parts.read(), settings)
 
 
-def publish_policy(warehouse: Warehouse, policy: DataFrame) -> bool:
-    """Replace the policy table, all or nothing, stamping every row with the time of the run.
-
-    An empty policy most likely means a load is missing, so it leaves the old one in place.
-    """
-    if policy.isEmpty():
-        log.warning("No sales in the window; the published policy stays as it is")
-        return False
-    warehouse.policy.replace(rounded(policy).withColumn("updated_at", F.localtimestamp()))
-    log.info("Published %s", warehouse.policy.location)
-    return True
-
-
 def write_report(lines: DataFrame, folder: Location, as_of: date) -> Location | None:
     """Write `report_lines`, a few dozen at most, as the Markdown file of that date, if any."""
     sections = defaultdict(list)
@@ -102,3 +99,17 @@ def backfill_history(
     sales = warehouse.sales_between(earliest.window_start, max(dates))
     snapshots = policy_snapshots(sales, warehouse.parts.read(), dates, earliest)
     warehouse.policy_history.replace_partitions(snapshots, {day.isoformat() for day in dates})
+
+
+def _has_sales(warehouse: Warehouse, settings: PolicySettings) -> bool:
+    """An empty window most likely means that a load is missing, so it must not wipe the policy."""
+    if warehouse.sales_between(settings.window_start, settings.until).isEmpty():
+        log.warning("No sales in the window; the published policy stays as it is")
+        return False
+    return True
+
+
+def _store(warehouse: Warehouse, policy: DataFrame) -> None:
+    """Replace the policy table, all or nothing, stamping every row with the time of the run."""
+    warehouse.policy.replace(rounded(policy).withColumn("updated_at", F.localtimestamp()))
+    log.info("Published %s", warehouse.policy.location)

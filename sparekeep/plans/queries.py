@@ -27,7 +27,7 @@ from sparekeep.sources.warehouse import Warehouse
 def inventory_policy(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
     """The published class, daily demand, safety stock and reorder point of every sold part."""
     warehouse = Snapshot(spark, folder).working_copy()
-    publish.publish_policy(warehouse, publish.current_policy(warehouse, PolicySettings(as_of)))
+    publish.publish_policy(warehouse, PolicySettings(as_of))
     return warehouse.policy.read().select(POLICY_COLUMNS)
 
 
@@ -116,7 +116,7 @@ def nightly_refresh(
     """How each part's class and reorder point move when the extracts are merged in."""
     shop = Snapshot(spark, folder)
     warehouse = shop.working_copy()
-    publish.publish_policy(warehouse, publish.current_policy(warehouse, PolicySettings(last_run)))
+    publish.publish_policy(warehouse, PolicySettings(last_run))
     return runs.nightly_refresh(warehouse, shop.export_extract(), PolicySettings(as_of))
 
 

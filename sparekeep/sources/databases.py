@@ -67,6 +67,7 @@ class JdbcDatabase:
     split_columns: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
     batch_rows: int = 10_000
+    name_quote: str = '"'
 
     def table_names(self) -> list[str]:
         tables = self._reader().load(dbtable="information_schema.tables")
@@ -75,10 +76,11 @@ class JdbcDatabase:
 
     def read(self, name: str) -> DataFrame:
         """The table; filters and column choices on the result are pushed to the database."""
-        table, column = f"{self.schema}.{name}", self.split_columns.get(name)
+        table, column = self._quoted(self.schema, name), self.split_columns.get(name)
         ranges = {}
         if column:
-            bounds = f"SELECT min({column}) AS low, max({column}) AS high FROM {table}"
+            quoted = self._quoted(column)
+            bounds = f"SELECT min({quoted}) AS low, max({quoted}) AS high FROM {table}"
             low, high = self._reader().load(query=bounds).first()
             if low is not None:
                 ranges = {
@@ -97,6 +99,11 @@ class JdbcDatabase:
         """Empty the table, keeping its definition and indexes, and then `append`."""
         self._write(name, rows, "overwrite")
 
+    def _quoted(self, *names: str) -> str:
+        """Legacy table names tend to hold capitals and spaces."""
+        quote = self.name_quote
+        return ".".join(quote + name.replace(quote, quote * 2) + quote for name in names)
+
     def _reader(self) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": self.batch_rows, **self.options}
         return self.spark.read.format("jdbc").options(**options)
@@ -104,7 +111,7 @@ class JdbcDatabase:
     def _write(self, name: str, rows: DataFrame, mode: str) -> None:
         options = {
             "url": self.url,
-            "dbtable": f"{self.schema}.{name}",
+            "dbtable": self._quoted(self.schema, name),
             "batchsize": self.batch_rows,
             "numPartitions": self.connections,
             "truncate": True,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparekeep.errors import CommitConflict
+from sparekeep.errors import CommitConflict, SourceError
 from sparekeep.operators.frames import conform, empty_frame
 from sparekeep.sources.location import Location
 
@@ -59,6 +59,8 @@ class Table:
         schema: StructType,
         partitioning: Partitioning | None = None,
     ) -> None:
+        if set(str(path)) & set("*?[]{}"):
+            raise SourceError(f"Spark would take the table location {path} for a pattern.")
         self.spark = spark
         self.location = Location(spark, str(path))
         self.schema = schema

@@ -150,6 +150,16 @@ def test_merging_parts_keeps_edits_and_is_repeatable(spark, warehouse):
     ]
 
 
+def test_merging_sales_appends_only_surplus_copies(spark, warehouse):
+    warehouse.parts.replace(parts_frame(spark, [7]))
+    warehouse.sales.replace(sales_frame(spark, [(1, "2025-03-01", 1), (1, "2026-01-05", 1)]))
+    texts = [("P1", "2026-01-05", "1.00", "1")] * 3 + [("P1", "0026-01-05", "1", "1")]
+    lines = lines_frame(spark, schemas.SALE_LINES, texts)
+    appended = merge.merge_sales(warehouse, lines)
+    assert plain(appended, "line_no", "sale_id") == [(2, 3), (3, 4), (4, 5)]
+    assert merge.merge_sales(warehouse, lines).isEmpty()
+
+
 def test_merging_refuses_a_dimension_with_a_repeated_key(spark, warehouse):
     warehouse.parts.replace(frame(spark, schemas.DIM_PART, [(1, "A", "a"), (1, "B", "b")]))
     with pytest.raises(LoadRefused, match="part_id"):

@@ -67,6 +67,11 @@ def test_adopted_files_are_shared_but_never_changed(spark, table, tmp_path):
     assert (table.read().count(), sorted(source.iterdir())) == (2, files)
 
 
+def test_a_location_that_looks_like_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(SourceError, match="pattern"):
+        Table(spark, tmp_path / "copy[1]", IDS)
+
+
 def test_partition_names_may_hold_any_text(spark, tmp_path):
     table = Table(spark, tmp_path, IDS, Partitioning("label", "concat('a/b: 5% *', id)"))
     table.append(spark.range(3))
@@ -170,7 +175,11 @@ def test_database_reads_are_split_by_the_bounds_of_a_column():
     # The address is made up for the test.
     JdbcDatabase(session, "jdbc:example:shop", split_columns={"sales": "id"}).read("sales")
     load.assert_called_with(
-        dbtable="public.sales", partitionColumn="id", lowerBound=3, upperBound=900, numPartitions=16
+        dbtable='"public"."sales"',
+        partitionColumn="id",
+        lowerBound=3,
+        upperBound=900,
+        numPartitions=16,
     )
 
 
@@ -178,8 +187,9 @@ def test_database_replace_keeps_the_table_definition():
     rows = MagicMock()
     # The address is made up for the test.
     JdbcDatabase(MagicMock(), "jdbc:example:shop", batch_rows=500).replace("policy", rows)
-    wanted = {"mode": "overwrite", "truncate": True, "batchsize": 500, "dbtable": "public.policy"}
-    assert rows.write.save.call_args.kwargs.items() >= wanted.items()
+    wanted = {"mode": "overwrite", "truncate": True, "batchsize": 500}
+    options = rows.write.save.call_args.kwargs
+    assert options.items() >= wanted.items() and options["dbtable"] == '"public"."policy"'
 
 
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
