@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sparekeep.functions.aggregates import collect_map
 from sparekeep.functions.dates import days_spanned, month_of
 from sparekeep.functions.numeric import or_zero, ratio, sample_deviation, squared, total
+from sparekeep.operators.tasks import spread_for_expansion
 from sparekeep.settings import PolicySettings
 
 _MONTH_DAYS = range(1, 32)
@@ -136,8 +137,7 @@ def _month_sheets(sales: DataFrame) -> DataFrame:
     """
     whole_month = ", ".join(f"coalesce(sold[{day}], 0)" for day in _MONTH_DAYS)
     per_part = (
-        daily_demand(sales)
-        .repartition("part_id")
+        spread_for_expansion(daily_demand(sales), "part_id")
         .groupBy("part_id", month_of("sale_date").alias("sale_month"))
         .agg(collect_map(F.dayofmonth("sale_date"), "quantity").alias("sold"))
         .withColumn("days", F.expr(f"array({whole_month})"))

@@ -25,6 +25,7 @@ from sparekeep.functions.dates import Period
 from sparekeep.functions.numeric import count_true, without_float_noise
 from sparekeep.operators.frames import constant_frame, rows_of
 from sparekeep.operators.pareto import CLASSES, pareto
+from sparekeep.operators.tasks import spread_for_expansion
 from sparekeep.schemas import INVENTORY_POLICY
 from sparekeep.settings import DEFAULT_LEAD_TIME_DAYS, SERVICE_LEVELS, PolicySettings
 from sparekeep.sources.scratch import materialize
@@ -77,7 +78,7 @@ def policy_snapshots(
     )
     open_windows = F.slice(F.lit(ends), F.col("ended") + 1, F.col("begun") - F.col("ended"))
     # With a part's days in one task, neither the sums nor their copies need another shuffle.
-    segments = demand_moments(daily.repartition("part_id"), by=["begun", "ended"])
+    segments = demand_moments(spread_for_expansion(daily, "part_id"), by=["begun", "ended"])
     moments = combine_moments(segments.withColumn("as_of", F.explode(open_windows)), by=["as_of"])
     return policy_from_moments(materialize(moments), parts, settings, by=["as_of"])
 

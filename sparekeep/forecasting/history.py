@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sparekeep.analysis.demand import daily_demand
 from sparekeep.functions.dates import Period
+from sparekeep.operators.tasks import spread_for_expansion
 
 LOOKBACK_DAYS = 365
 
@@ -26,8 +27,7 @@ def histories(sales: DataFrame, origins: Sequence[date], horizon_days: int) -> G
     last = max(origins) + timedelta(days=horizon_days)
     # Days are shuffled before they are copied to each origin, so that the copies stay in place.
     return (
-        daily_demand(sales.where(Period(first, last).holds()))
-        .repartition("part_id")
+        spread_for_expansion(daily_demand(sales.where(Period(first, last).holds())), "part_id")
         .withColumn("origin", F.explode(F.lit(list(origins))))
         .withColumn("age", F.datediff("origin", "sale_date"))
         .where(F.col("age").between(-horizon_days, LOOKBACK_DAYS - 1))

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparekeep.functions.aggregates import commonest
+from sparekeep.operators.tasks import shuffle_tasks
 
 # Any key outside this many commonest ones holds under 0.2% of the rows, and is joined unsalted.
 _COMMONEST_KEYS = 512
@@ -33,7 +34,7 @@ def lookup(
     if rows.isStreaming:
         pieces = F.lit(_STREAM_SPREAD)
     else:
-        tasks = _shuffle_tasks(rows.sparkSession)
+        tasks = shuffle_tasks(rows.sparkSession)
         key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
         hot = _hot_values(rows, key_hash, tasks)
         if not hot:
@@ -55,9 +56,3 @@ def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
     sample = rows.select(value.alias("value")).sample(_SAMPLED_SHARE, seed=0)
     row_count, counts = sample.agg(F.count("*"), commonest("value", _COMMONEST_KEYS)).first()
     return [item for item, count in counts if count * tasks > row_count]
-
-
-def _shuffle_tasks(spark: SparkSession) -> int:
-    """How many partitions a shuffle starts with, before small ones are merged."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
