@@ -16,6 +16,14 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """`name`, lengthened until none of the frames has a column called so."""
+    taken = {column.lower() for rows in frames for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_columns(
     raw: DataFrame,
     mapping: Mapping[str, str],

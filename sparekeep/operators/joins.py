@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparekeep.functions.aggregates import commonest
+from sparekeep.operators.frames import unused_name
 from sparekeep.operators.tasks import shuffle_tasks
 
 # Any key outside this many commonest ones holds under 0.2% of the rows, and is joined unsalted.
@@ -40,9 +41,10 @@ def lookup(
         if not hot:
             return rows.join(table, keys, how)
         pieces = F.when(key_hash.isin(hot), tasks).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    salt = unused_name("salt", rows, table)
+    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), pieces))
+    replicated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(replicated, [*keys, salt], how).drop(salt)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

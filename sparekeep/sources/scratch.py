@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sparekeep.errors import SparekeepError
 from sparekeep.sources.location import Location
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -56,7 +58,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike `checkpoint()`, Parquet lets later steps prune columns and tells the planner the true
     size.
     """
+    return store(rows, scratch_folder(rows.sparkSession))
+
+
+def store(rows: DataFrame, folder: Location) -> DataFrame:
+    """Write `rows` to a new folder and read them from there.
+
+    The shuffle files behind them are released at once, not at some later garbage collection, so a
+    job of many steps needs the disk of its largest step only.
+    """
     spark = rows.sparkSession
-    folder = scratch_folder(spark).uri
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.mode("append").parquet(folder.uri)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder.uri)
