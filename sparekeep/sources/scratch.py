@@ -62,16 +62,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame, folder: Location) -> DataFrame:
-    """Write `rows` to a new folder and read them from there.
+    """Write `rows` to a new folder and read them from there."""
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.mode("append").parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of a write when it ends, not at a later garbage collection.
 
-    The shuffle files behind them are released at once, not at some later garbage collection, so a
-    job of many steps needs the disk of its largest step only.
+    A job of many steps then needs the disk of its largest step only.
     """
-    spark = rows.sparkSession
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.mode("append").parquet(folder.uri)
+        yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
