@@ -36,6 +36,14 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
+def runs_within(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs of marked elements that stay inside one list."""
+    continues = np.zeros(len(marked) + 1, bool)
+    continues[1:-1] = marked[1:] & marked[:-1]
+    continues[offsets] = False
+    return np.flatnonzero(marked & ~continues[:-1]), np.flatnonzero(marked & ~continues[1:]) + 1
+
+
 def portions(offsets: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive lists that hold at most `limit` elements together; a longer list comes alone."""
     first = 0

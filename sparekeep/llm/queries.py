@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from sparekeep.llm import mixing
 from sparekeep.llm.decontamination import with_contamination
+from sparekeep.llm.jaccard import near_duplicate_groups
 from sparekeep.llm.language import fit_language_model, with_language
+from sparekeep.llm.line_runs import remove_repeated_lines
 from sparekeep.llm.neighbours import nearest_neighbours
+from sparekeep.llm.repeats import remove_repeats
 from sparekeep.llm.sharding import ShardMap, with_positions
 from sparekeep.llm.token_counts import TokenCountCache, Vocabulary
 from sparekeep.sources.scratch import materialize, scratch_folder
@@ -76,6 +79,34 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the runs of two or more lines that stand earlier in the corpus."""
+    return remove_repeated_lines(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "text",
+        "n_lines",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        "longest_repeat",
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, linked by five-word shingles with a Jaccard similarity of 0.8."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one holds."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document, repeats counted."""
     docs = read_table(spark, folder, "documents")

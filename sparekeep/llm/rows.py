@@ -1,15 +1,33 @@
 """Adding results to a caller's rows, whatever other columns these have."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparekeep.operators.frames import unused_name
 from sparekeep.operators.joins import lookup
+from sparekeep.sources.scratch import scratch_folder, scratch_scope, store
+
+# The document key. `variant` hashes the text, to tell rows apart that share an id.
+DOCUMENT = ["doc_id", "variant"]
 
 
 def document_key() -> Column:
-    """Tells documents apart even if they share an id. Repeated rows have the same key."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("variant"))
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("variant"))
+
+
+def document_texts(docs: DataFrame) -> DataFrame:
+    """Only the document key and the text."""
+    return docs.select(document_key().alias("key"), "text").select("key.*", "text")
+
+
+def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of `compute`, and free the scratch space that it used on the way."""
+    target = scratch_folder(spark)
+    with scratch_scope():
+        return store(compute(), target)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from sparekeep.llm.arrays import offsets_of, portions, ranges, scramble, strings_at
+from sparekeep.llm.arrays import offsets_of, portions, ranges, runs_within, scramble, strings_at
 from sparekeep.llm.rows import with_fields
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -91,11 +91,7 @@ class Texts:
     def words(self, splitting: bytes) -> Words:
         """The words that one of the `SPLIT_AT_` tables leaves."""
         data = np.frombuffer(self.data.tobytes().translate(splitting) + b" " * 8, np.uint8)
-        inside = data != 32
-        continues = np.concatenate([[False], inside[1:] & inside[:-1]])
-        continues[self.offsets] = False
-        starts = np.flatnonzero(inside & ~continues)
-        ends = np.flatnonzero(inside[:-1] & ~continues[1:]) + 1
+        starts, ends = runs_within(data != 32, self.offsets)
         return Words(_hash_strings(data, starts, ends), np.searchsorted(starts, self.offsets))
 
 
