@@ -14,7 +14,7 @@ from sparekeep.forecasting.history import (
     in_horizon,
     within_last,
 )
-from sparekeep.forecasting.linear import MIN_EXAMPLES, LinearModel
+from sparekeep.forecasting.linear import LinearModel, ridge_penalty
 from sparekeep.functions.numeric import ratio, total
 from sparekeep.sources.scratch import materialize
 
@@ -67,12 +67,13 @@ def _examples(sales: DataFrame, origins: list[date], horizon_days: int) -> DataF
 
 def _fit_mean(known: DataFrame) -> LinearModel:
     count, outcomes_vary = known.agg(F.count("*"), F.min("actual") < F.max("actual")).first()
-    if count < MIN_EXAMPLES or not outcomes_vary:
+    if not outcomes_vary:
+        log.warning("No two of %d examples differ in outcome; forecasting the yearly mean", count)
         return LinearModel({"baseline": 1.0})
     # Weighting by inverse variance keeps the few best sellers from deciding the fit alone.
     variance = (F.greatest(*_PACES, F.lit(0.0)) + 1) * (F.col("typical_sale") + 1)
     regression = LinearRegression(
-        labelCol="actual", weightCol="weight", fitIntercept=False, regParam=1e-3
+        labelCol="actual", weightCol="weight", fitIntercept=False, regParam=ridge_penalty(count)
     )
     return LinearModel.fit(regression, known.withColumn("weight", 1 / variance), _FEATURES)
 

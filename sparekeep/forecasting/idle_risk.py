@@ -15,7 +15,7 @@ from sparekeep.forecasting.history import (
     in_horizon,
     within_last,
 )
-from sparekeep.forecasting.linear import MIN_EXAMPLES, LinearModel
+from sparekeep.forecasting.linear import LinearModel, ridge_penalty
 from sparekeep.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -57,8 +57,11 @@ def _examples(sales: DataFrame, origins: list[date], horizon_days: int) -> DataF
 
 def _fit(known: DataFrame) -> LinearModel:
     count, idle = known.agg(F.count("*"), F.count_if("went_idle")).first()
-    if count < MIN_EXAMPLES or idle in (0, count):
+    if idle in (0, count):
+        log.warning("No two of %d examples differ in outcome; all parts get the same risk", count)
         return LinearModel({}, intercept=math.log((idle + 1) / (count - idle + 1)))
-    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-8)
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=ridge_penalty(count), tol=1e-8
+    )
     labelled = known.withColumn("label", F.col("went_idle").cast("double"))
     return LinearModel.fit(regression, labelled, _FEATURES)

@@ -8,13 +8,15 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples than this, a fit would mostly learn noise.
-MIN_EXAMPLES = 50
-
 # Later digits of a weight depend on the order in which tasks happened to finish.
 _STABLE_DIGITS = 6
 
 
+def ridge_penalty(examples: int) -> float:
+    """Strong enough to keep a handful of examples from being fitted exactly; it fades with more."""
+    return 1e-3 + 1 / examples
+
+
 @dataclass(frozen=True)
 class LinearModel:
     weights: Mapping[str, float]

@@ -49,14 +49,16 @@ def find_stockouts(
     as_of: date,
     max_chance: float = 1e-4,
     max_chance_if_confirmed: float = 0.01,
-    max_days: int = 120,
+    doubt_after_days: int = 120,
 ) -> DataFrame:
     """Pauses too long for chance at the part's pace around then, each with its `lost_quantity`.
 
     A pause is `confirmed` if the part was seen missing during it or a delivery ended it. One that
     is still running on `as_of` must be confirmed, since the part may simply have been dropped.
-    For the same reason a pause is no stock-out if it lasts over `max_days`, or over twice as long
-    as the selling that set the pace.
+    For the same reason an unconfirmed pause is `doubtful` if it lasts over `doubt_after_days`, or
+    over twice as long as the selling that set the pace.
+
+    Pass the whole sales history, and `clip` the result to the period of interest.
     """
     part = Window.partitionBy("part_id").orderBy("day")
     around = part.rowsBetween(-_NEIGHBOURS, _NEIGHBOURS + 1)
@@ -82,30 +84,46 @@ def find_stockouts(
     # The chance of so long a wait, allowing for the pace being known from a few gaps only.
     chance = F.pow(ratio(normal_days, normal_days + days), normal_gaps)
     limit = F.when(F.col("confirmed"), max_chance_if_confirmed).when(F.col("ended"), max_chance)
-    is_plausible = days.between(1, F.least(normal_days * 2, F.lit(max_days)))
-    return pauses.where(is_plausible & (chance <= limit)).select(
+    is_long = days > F.least(normal_days * 2, F.lit(doubt_after_days))
+    return pauses.where((days > 0) & (chance <= limit)).select(
         "part_id",
         "first_day",
         "last_day",
         days.alias("days"),
         "confirmed",
+        (is_long & ~F.col("confirmed")).alias("doubtful"),
         (days * ratio("nearby_quantity", normal_days)).alias("lost_quantity"),
     )
 
 
+def clip(stockouts: DataFrame, start: date) -> DataFrame:
+    """The part of each stock-out from `start` on, with its share of the lost quantity."""
+    first_day = F.greatest("first_day", F.lit(start))
+    days = days_spanned(first_day, "last_day")
+    lost_quantity = F.col("lost_quantity") * days / F.col("days")
+    return stockouts.where(days > 0).withColumns(
+        {"first_day": first_day, "days": days, "lost_quantity": lost_quantity}
+    )
+
+
 def correct_for_stockouts(
     sales: DataFrame, parts: DataFrame, stockouts: DataFrame, z: float = SERVICE_LEVELS[95]
 ) -> DataFrame:
     """Each sold part's demand and reorder point, as recorded and as corrected.
 
     The corrected mean includes the lost quantity, and the corrected deviation leaves out the days
-    without stock. A part that never ran out keeps its figures.
+    without stock. A part that never ran out keeps its figures. Doubtful pauses are shown in columns
+    of their own, for a buyer to judge, and correct nothing.
     """
+    doubtful = F.col("doubtful")
     losses = stockouts.groupBy("part_id").agg(
-        F.count("*").alias("stockouts"),
+        F.count_if(~doubtful).alias("stockouts"),
         F.count_if("confirmed").alias("confirmed_stockouts"),
-        F.sum("days").alias("stockout_days"),
-        F.sum("lost_quantity").alias("lost_quantity"),
+        F.sum(F.when(~doubtful, F.col("days"))).alias("stockout_days"),
+        F.sum(F.when(~doubtful, F.col("lost_quantity"))).alias("lost_quantity"),
+        F.count_if(doubtful).alias("doubtful_pauses"),
+        F.sum(F.when(doubtful, F.col("days"))).alias("doubtful_days"),
+        F.sum(F.when(doubtful, F.col("lost_quantity"))).alias("doubtful_quantity"),
     )
     stats = with_demand_stats(materialize(demand_moments(daily_demand(sales))))
     recorded = (

@@ -88,8 +88,11 @@ def seasonal_clusters(spark: SparkSession, folder: str, as_of: date = LAST_LOAD)
 
 def lost_demand_estimate(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
     """Each sold part's demand and reorder point, corrected for what its stock-outs cost."""
-    shop = Snapshot(spark, folder)
-    sales = analysis_window(shop.sales(), PolicySettings(as_of))
+    shop, settings = Snapshot(spark, folder), PolicySettings(as_of)
     signs = lost_demand.shortage_signs(shop.stock_counts(), shop.deliveries(), shop.lift_events())
-    stockouts = lost_demand.find_stockouts(sales, signs, as_of)
-    return lost_demand.correct_for_stockouts(sales, shop.parts(), stockouts)
+    stockouts = lost_demand.find_stockouts(shop.sales(), signs, as_of)
+    return lost_demand.correct_for_stockouts(
+        analysis_window(shop.sales(), settings),
+        shop.parts(),
+        lost_demand.clip(stockouts, settings.window_start),
+    )

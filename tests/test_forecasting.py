@@ -67,6 +67,20 @@ def test_without_history_the_models_fall_back_to_plain_guesses(spark):
     assert plain(predict_idle_risk(sales, CUTOFF)) == [(1, True, 0.5)]
 
 
+@pytest.mark.parametrize("examples", [2, 49, 50])
+def test_few_examples_are_fitted_like_many(spark, examples):
+    def sales(horizon_days):
+        origin = CUTOFF - timedelta(horizon_days)
+        lines = [(key, origin - timedelta(9), 1) for key in range(examples)]
+        lines += [(key, day, 9) for key in range(0, examples, 2) for day in (origin, CUTOFF)]
+        return sales_frame(spark, lines)
+
+    risks = dict(plain(predict_idle_risk(sales(90), CUTOFF), "part_id", "risk"))
+    assert risks[0] < risks[1]
+    (busy,) = forecast_demand(sales(28), CUTOFF).where("part_id = 0").collect()
+    assert busy.forecast > 2 * busy.baseline
+
+
 def test_lead_times_beat_the_default(spark, shop_folder):
     lines = queries.predict_lead_time(spark, shop_folder)
     known_columns = """
@@ -197,8 +211,10 @@ def test_a_short_or_unfinished_pause_needs_evidence(spark):
 
 def test_two_short_bursts_are_not_one_long_stockout(spark):
     bursts = [(1, date(2025, month, day), 1) for month in (2, 5) for day in range(1, 7)]
-    stockouts = lost_demand.find_stockouts(sales_frame(spark, bursts), signs_from(spark), YEAR.last)
-    assert stockouts.isEmpty()
+    sales = sales_frame(spark, bursts)
+    stockouts = lost_demand.find_stockouts(sales, signs_from(spark), YEAR.last)
+    corrected = lost_demand.correct_for_stockouts(sales, parts_frame(spark, []), stockouts)
+    assert plain(corrected, "stockouts", "lost_quantity", "doubtful_pauses") == [(0, 0, 1)]
 
 
 def signs_from(spark, counts=(), deliveries=(), events=()):
