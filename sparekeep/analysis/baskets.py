@@ -9,8 +9,8 @@ from sparekeep.operators.components import (
     connected_components,
     with_component_totals,
 )
+from sparekeep.operators.frames import rows_of
 from sparekeep.operators.itemsets import frequent_pairs, frequent_sets
-from sparekeep.operators.joins import lookup
 from sparekeep.sources.scratch import materialize
 
 
@@ -21,15 +21,20 @@ def parts_sold_together(sales: DataFrame, min_orders: int = 5) -> DataFrame:
     many times likelier that is than for any order.
     """
     members = _order_members(sales)
-    pairs = both_directions(frequent_pairs(members, min_orders))
+    left, right = (
+        F.struct(F.col(end).alias("id"), F.col(f"{end}_support").alias("orders"))
+        for end in ("left", "right")
+    )
+    both_ways = rows_of({"part": left, "companion": right}, {"part": right, "companion": left})
     all_orders = members.agg(F.count_distinct("basket")).scalar()
-    confidence = ratio("count", "node_orders")
-    return _with_order_counts(pairs, members, "node", "neighbour").select(
-        F.col("node").alias("part_id"),
-        F.col("neighbour").alias("companion_id"),
+    confidence = ratio("count", "part.orders")
+    pairs = frequent_pairs(members, min_orders).select("count", both_ways)
+    return pairs.select(
+        F.col("part.id").alias("part_id"),
+        F.col("companion.id").alias("companion_id"),
         F.col("count").alias("shared_orders"),
         confidence.alias("confidence"),
-        (confidence * ratio(all_orders, "neighbour_orders")).alias("lift"),
+        (confidence * ratio(all_orders, "companion.orders")).alias("lift"),
     )
 
 
@@ -39,10 +44,8 @@ def part_families(sales: DataFrame, min_orders: int = 3, min_share_pct: int = 10
     Two parts are linked if they share `min_orders` orders, and these make up `min_share_pct`
     percent of each one's own. A family is named by its lowest part id.
     """
-    members = _order_members(sales)
-    pairs = _with_order_counts(frequent_pairs(members, min_orders), members, "left", "right")
-    is_link = F.col("count") * 100 >= F.greatest("left_orders", "right_orders") * min_share_pct
-    links = materialize(pairs.where(is_link).select("left", "right"))
+    pairs = frequent_pairs(_order_members(sales), min_orders, min_share_pct=min_share_pct)
+    links = materialize(pairs.select("left", "right"))
     families = with_component_totals(
         connected_components(links),
         "node",
@@ -65,10 +68,3 @@ def service_kits(sales: DataFrame, min_orders: int = 5, max_size: int = 4) -> Da
 def _order_members(sales: DataFrame) -> DataFrame:
     sold = sales.where((F.col("quantity") > 0) & F.col("order_ref").isNotNull())
     return materialize(sold.select("order_ref", "part_id").distinct().toDF("basket", "item"))
-
-
-def _with_order_counts(pairs: DataFrame, members: DataFrame, one: str, other: str) -> DataFrame:
-    """Add the number of orders of the parts in the columns `one` and `other`."""
-    orders = members.groupBy("item").count()
-    pairs = lookup(materialize(pairs), orders.toDF(one, f"{one}_orders"), one, spread_by=other)
-    return lookup(pairs, orders.toDF(other, f"{other}_orders"), other, spread_by=one)

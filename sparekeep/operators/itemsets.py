@@ -8,7 +8,7 @@ Held-back baskets are then only probed for pairs that met elsewhere, so no count
 `members` has one distinct row `(basket, item)` per item in a basket, and is read several times.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparekeep.operators.components import both_directions
@@ -19,10 +19,19 @@ from sparekeep.sources.scratch import materialize
 # Up to this many items, pairing a basket directly is cheaper than probing it later.
 NARROW_BASKET = 128
 
+_PAIR = ["left", "right", "left_support", "right_support"]
 
-def frequent_pairs(members: DataFrame, min_count: int, narrow: int = NARROW_BASKET) -> DataFrame:
-    """`(left, right, count)` for the items `left` < `right` that share `min_count` baskets."""
-    return _frequent(_meetings(members, min_count, narrow), ["left", "right"], min_count)
+
+def frequent_pairs(
+    members: DataFrame, min_count: int, narrow: int = NARROW_BASKET, min_share_pct: int = 0
+) -> DataFrame:
+    """The items `left` < `right` that share `min_count` baskets, and that `count`.
+
+    The shared baskets must also make up `min_share_pct` percent of each item's own, whose numbers
+    are `left_support` and `right_support`.
+    """
+    pairs = _frequent(_meetings(members, min_count, narrow, min_share_pct), _PAIR, min_count)
+    return pairs.where(_is_share(F.col("count"), min_share_pct))
 
 
 def frequent_sets(
@@ -31,22 +40,24 @@ def frequent_sets(
     """`(items, count)` for the sets of 3 to `max_size` items that share `min_count` baskets.
 
     Sets grow one item at a time, from two frequent sets of one basket that differ in their last
-    item only.
+    item only, and only if those last items are a frequent pair themselves.
     """
     if max_size < 3:
         raise ValueError(f"max_size must be at least 3, got {max_size}")
-    meetings = _meetings(members, min_count, narrow)
-    pairs = materialize(_frequent(meetings, ["left", "right"], min_count))
+    ends = ["left", "right"]
+    meetings = materialize(_meetings(members, min_count, narrow).select("basket", *ends))
+    pairs = materialize(_frequent(meetings, ends, min_count))
     items = ["item_1", "item_2"]
-    found = lookup(meetings, _quiet_end_first(pairs), ["left", "right"], "basket", how="inner")
+    found = lookup(meetings, _quiet_end_first(pairs), ends, "basket", how="inner")
 
     levels = []
     while len(items) < max_size:
-        found = materialize(found.select("basket", *items))
         *stem, last = items
+        siblings = materialize(found.select("basket", *stem, F.col(last).alias("item")))
+        joined = _pair_up_in_tiles(siblings, ["basket", *stem], narrow)
         items = [*items, f"item_{len(items) + 1}"]
-        siblings = found.withColumnRenamed(last, items[-1])
-        grown = found.join(siblings, ["basket", *stem]).where(F.col(last) < F.col(items[-1]))
+        candidates = joined.join(pairs, ends, "semi")
+        grown = materialize(candidates.select("basket", *stem, *ends).toDF("basket", *items))
         frequent = _frequent(grown, items, min_count)
         if len(items) < max_size:
             frequent = materialize(frequent)
@@ -55,6 +66,10 @@ def frequent_sets(
     return union_all(levels)
 
 
+def _is_share(baskets: Column, percent: int) -> Column:
+    return baskets * 100 >= F.greatest("left_support", "right_support") * percent
+
+
 def _frequent(found: DataFrame, items: list[str], min_count: int) -> DataFrame:
     return found.groupBy(items).count().where(F.col("count") >= min_count)
 
@@ -80,12 +95,21 @@ def _quiet_end_first(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(members: DataFrame, min_count: int, narrow: int) -> DataFrame:
-    """Rows `(basket, left, right)`, complete for every pair that can reach `min_count`."""
+def _meetings(members: DataFrame, min_count: int, narrow: int, min_share_pct: int = 0) -> DataFrame:
+    """Rows of `basket` and a pair, complete for every pair that can reach both thresholds.
+
+    Two items share no more baskets than the rarer one has. So rare items are dropped before any
+    pairing, and a very common item meets only those that are nearly as common.
+    """
+    supports = members.groupBy("item").agg(F.count("*").alias("support"))
+    supports = materialize(supports.where(F.col("support") >= min_count))
+    members = materialize(lookup(members, supports, "item", spread_by="basket", how="inner"))
+    possible = _is_share(F.least("left_support", "right_support"), min_share_pct)
+
     widths = members.groupBy("basket").agg(F.count("*").alias("width"))
     wide = materialize(widths.where(F.col("width") > narrow))
     if wide.isEmpty():
-        return _pair_up(members, members, ["basket"])
+        return _pair_up(members, members, ["basket"]).where(possible)
 
     in_narrow = lookup(members, wide, "basket", spread_by="item", how="anti")
     in_wide = materialize(lookup(members, wide, "basket", spread_by="item", how="inner"))
@@ -93,35 +117,32 @@ def _meetings(members: DataFrame, min_count: int, narrow: int) -> DataFrame:
     widest_first = Window.partitionBy("item").orderBy(F.desc("width"), "basket")
     ranked = in_wide.withColumn("rank", F.row_number().over(widest_first))
     held = materialize(ranked.where(F.col("rank") < min_count).select("basket", "item"))
+    offered = materialize(in_wide.drop("width").join(held, ["basket", "item"], "anti"))
 
-    met = _pair_up(in_narrow, in_narrow, ["basket"]).unionByName(
-        _pair_up_in_tiles(in_wide.join(held, ["basket", "item"], "anti"), narrow)
-    )
+    met = _pair_up(in_narrow, in_narrow, ["basket"])
+    met = materialize(met.unionByName(_pair_up_in_tiles(offered, ["basket"], narrow)).where(possible))
     return met.unionByName(_probe_held_baskets(met, held, in_wide, min_count))
 
 
 def _pair_up(lefts: DataFrame, rights: DataFrame, on: list[str]) -> DataFrame:
-    return (
-        lefts.withColumnRenamed("item", "left")
-        .join(rights.withColumnRenamed("item", "right"), on)
-        .where(F.col("left") < F.col("right"))
-        .select("basket", "left", "right")
-    )
-
-
-def _pair_up_in_tiles(members: DataFrame, tile_side: int) -> DataFrame:
-    """Pair what is left of the wide baskets, in square tiles that spread over all tasks."""
-    members = materialize(members.select("basket", "item"))
-    bands = members.groupBy("basket").agg(F.ceil(F.count("*") / tile_side).alias("bands"))
-    banded = lookup(members, bands, "basket", spread_by="item").select(
-        "basket",
-        "item",
-        F.pmod(F.xxhash64("item"), F.col("bands")),
-        F.explode(F.sequence(F.lit(0), F.col("bands") - 1)),
+    lefts = lefts.withColumnsRenamed({"item": "left", "support": "left_support"})
+    rights = rights.withColumnsRenamed({"item": "right", "support": "right_support"})
+    return lefts.join(rights, on).where(F.col("left") < F.col("right"))
+
+
+def _pair_up_in_tiles(members: DataFrame, on: list[str], tile_side: int) -> DataFrame:
+    """Pair the items of each group; a wide one in square tiles that spread over all tasks."""
+    wide = members.groupBy(on).agg(F.ceil(F.count("*") / tile_side).alias("bands"))
+    wide = materialize(wide.where(F.col("bands") > 1))
+    bands = F.coalesce("bands", F.lit(1))
+    banded = lookup(members, wide, on, spread_by="item").select(
+        *members.columns,
+        F.pmod(F.xxhash64("item"), bands),
+        F.explode(F.sequence(F.lit(0), bands - 1)),
     )
-    lefts = banded.toDF("basket", "item", "row", "column")
-    rights = banded.toDF("basket", "item", "column", "row")
-    return _pair_up(lefts, rights, ["basket", "row", "column"])
+    lefts = banded.toDF(*members.columns, "row", "column")
+    rights = banded.toDF(*members.columns, "column", "row")
+    return _pair_up(lefts, rights, [*on, "row", "column"]).drop("row", "column")
 
 
 def _probe_held_baskets(
@@ -129,12 +150,12 @@ def _probe_held_baskets(
 ) -> DataFrame:
     """The meetings that pairs in `met` missed because one of the two held the basket back."""
     held_by_item = held.groupBy("item").agg(F.collect_list("basket"))
-    pairs = materialize(met.groupBy("left", "right").count())
+    pairs = materialize(met.groupBy(_PAIR).count())
     pairs = lookup(pairs, held_by_item.toDF("left", "left_held"), "left", "right", how="inner")
     pairs = lookup(pairs, held_by_item.toDF("right", "right_held"), "right", "left", how="inner")
     unseen = F.array_union("left_held", "right_held")
     probes = pairs.where(F.col("count") + F.size(unseen) >= min_count).select(
-        F.explode(unseen).alias("basket"), "left", "right"
+        F.explode(unseen).alias("basket"), *_PAIR
     )
     for end in ("left", "right"):
         probes = probes.join(in_wide.withColumnRenamed("item", end), ["basket", end], "semi")
