@@ -87,25 +87,38 @@ def reorder_points_for_real_lead_times(
     """Reorder points that cover the spread of each part's delivery times as well as of its demand.
 
     The policy takes the lead time as fixed, which leaves a part with an erratic supplier short.
-    `stats` are `demand_stats`; parts with fewer than `min_deliveries` timed lines are left out.
+    Every part of `stats`, which are `demand_stats`, gets a row. Its `basis` is the first to have
+    `min_deliveries` timed lines: the part's `own`, its `supplier`'s, or else the `policy`'s figure.
     """
-    observed = (
-        deliveries.withColumn("days", delivery_days())
-        .groupBy("part_id")
-        .agg(
-            F.count("days").alias("delivery_count"),
-            F.avg("days").alias("mean_days"),
-            F.zeroifnull(F.stddev_samp("days")).alias("std_days"),
-        )
-        .where(F.col("delivery_count") >= min_deliveries)
-    )
-    demand, days = F.col("mean_daily_demand"), F.col("mean_days")
-    variance = days * squared("std_daily_demand") + squared(demand * F.col("std_days"))
+    timed = deliveries.withColumns({"days": delivery_days(), "supplier": label("supplier")})
+
+    def times(basis: str, count: Column, mean: Column, deviation: Column) -> Column:
+        return F.struct(
+            F.lit(basis).alias("basis"),
+            count.cast("long").alias("delivery_count"),
+            mean.cast("double").alias("mean_days"),
+            F.zeroifnull(deviation).alias("std_days"),
+        ).alias(f"by_{basis}")
+
+    def observed(key: str, basis: str) -> DataFrame:
+        figures = times(basis, F.count("days"), F.avg("days"), F.stddev_samp("days"))
+        is_enough = F.col(f"by_{basis}.delivery_count") >= min_deliveries
+        return timed.groupBy(key).agg(figures).where(is_enough)
+
+    suppliers = parts.select("part_id", label("supplier").alias("supplier"))
+    by_supplier = materialize(observed("supplier", "supplier"))
+    assumed = F.when(F.col("lead_time_days") >= 0, F.col("lead_time_days"))
+    by_policy = times("policy", F.lit(0), assumed, F.lit(0.0))
+    demand, days = F.col("mean_daily_demand"), F.col("times.mean_days")
+    variance = days * squared("std_daily_demand") + squared(demand * F.col("times.std_days"))
     return (
         with_reorder_point(with_lead_time(stats, parts), z)
-        .join(observed, "part_id")
+        .join(observed("part_id", "own"), "part_id", "left")
+        .join(lookup(suppliers, by_supplier, "supplier", spread_by="part_id"), "part_id", "left")
+        .withColumn("times", F.coalesce("by_own", "by_supplier", by_policy))
         .select(
-            *observed.columns,
+            "part_id",
+            "times.*",
             F.col("reorder_point").alias("policy_reorder_point"),
             (demand * days + z * F.sqrt(variance)).alias("reorder_point"),
         )
@@ -116,10 +129,11 @@ def overdue_deliveries(deliveries: DataFrame, as_of: date) -> DataFrame:
     """Lines open on `as_of` for longer than 95% of their supplier's earlier deliveries took.
 
     Open lines count as stock to come, so a forgotten one keeps its part off the purchase list.
-    Lines of suppliers without a timed delivery are left out.
+    A line without a supplier, or of one without a timed delivery, is held against all deliveries.
     """
-    usual = supplier_lead_times(deliveries.where(F.col("received_on") <= as_of))
-    limits = materialize(usual.select("supplier", F.col("p95_days").alias("usual_days")))
+    received = deliveries.where(F.col("received_on") <= as_of)
+    limits = materialize(supplier_lead_times(received).select("supplier", "p95_days"))
+    pooled = supplier_lead_times(received.withColumn("supplier", F.lit("all")))
     open_lines = deliveries.where(_is_open(as_of)).select(
         "delivery_id",
         "part_id",
@@ -129,7 +143,8 @@ def overdue_deliveries(deliveries: DataFrame, as_of: date) -> DataFrame:
         F.datediff(F.lit(as_of), "ordered_on").alias("days_open"),
     )
     return (
-        lookup(open_lines, limits, "supplier", spread_by="delivery_id", how="inner")
+        lookup(open_lines, limits, "supplier", spread_by="delivery_id")
+        .withColumn("usual_days", F.coalesce("p95_days", pooled.agg(F.max("p95_days")).scalar()))
         .where(F.col("days_open") > F.col("usual_days"))
         .select(*open_lines.columns, "usual_days")
     )

@@ -302,6 +302,19 @@ def stock_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
     return stock.stock_shrinkage(shop.stock_counts(), shop.deliveries(), shop.sales(), shop.parts())
 
 
+def inventory_turnover(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
+    """How fast each part's stock turned over in the year, what it tied up, and its empty days."""
+    shop = Snapshot(spark, folder)
+    return stock.inventory_turnover(
+        shop.stock_counts(),
+        shop.deliveries(),
+        shop.sales(),
+        shop.parts(),
+        abc_classify(spark, folder, as_of),
+        Period(date(as_of.year, 1, 1), as_of),
+    )
+
+
 def supplier_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     """Each supplier's real delivery times against the seven days that the policy assumes."""
     return suppliers.supplier_lead_times(Snapshot(spark, folder).deliveries())

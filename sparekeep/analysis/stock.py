@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparekeep.functions.dates import Period, days_spanned
 from sparekeep.functions.numeric import or_zero, ratio, total, without_float_noise
 from sparekeep.operators.frames import union_all
 from sparekeep.operators.joins import lookup
@@ -93,15 +94,17 @@ def excess_stock(
 ) -> DataFrame:
     """Parts holding whole units beyond their reorder point plus `cover_days` of mean demand.
 
-    All the stock of a part without net demand is excess, and its `days_of_cover` is null.
+    All the stock of a part without net demand is excess, and its `days_of_cover` is null. A part
+    that sells but has no reorder point is listed with a null excess if it holds more than the cover.
     """
     demand = F.when(F.col("mean_daily_demand") > 0, F.col("mean_daily_demand"))
     needed = F.zeroifnull(F.zeroifnull("reorder_point") + demand * cover_days)
-    excess = F.floor(without_float_noise(F.col("on_hand") - needed)).cast("long")
+    at_most = F.floor(without_float_noise(F.col("on_hand") - needed)).cast("long")
+    excess = F.when(demand.isNull() | F.isnotnull("reorder_point"), at_most)
     return (
         on_hand.join(policy, "part_id", "left")
         .join(parts, "part_id", "left")
-        .where(excess > 0)
+        .where(at_most > 0)
         .select(
             "part_id",
             "abc_class",
@@ -121,22 +124,10 @@ def stock_shrinkage(
     Each count is checked against the one before it plus the movements in between. A positive
     `missing_quantity` is stock that vanished; `absolute_error` doesn't let errors cancel out.
     """
-    counted = (
-        counts.dropna()
-        .groupBy("part_id", F.col("counted_on").alias("day"))
-        .agg(F.max_by("counted_quantity", "count_id").alias("counted"))
-    )
-    days = (
-        union_all([stock_movements(deliveries, sales), counted])
-        .dropna(subset=["part_id", "day"])
-        .groupBy("part_id", "day")
-        .agg((total("received") - total("sold")).alias("change"), F.max("counted").alias("counted"))
-    )
-    # While the books are right, a count less all movements so far always comes to the same.
     by_day = Window.partitionBy("part_id").orderBy("day")
     missing = F.col("missing")
     return (
-        days.withColumn("opening", F.col("counted") - F.sum("change").over(by_day))
+        _stock_days(counts, deliveries, sales)
         .dropna(subset="opening")
         .withColumn("missing", F.lag("opening").over(by_day) - F.col("opening"))
         .dropna(subset="missing")
@@ -151,3 +142,79 @@ def stock_shrinkage(
         .withColumn("missing_value", (F.col("missing_quantity") * F.col("unit_cost")).cast(TOTAL))
         .drop("unit_cost")
     )
+
+
+def inventory_turnover(
+    counts: DataFrame,
+    deliveries: DataFrame,
+    sales: DataFrame,
+    parts: DataFrame,
+    classified: DataFrame,
+    period: Period,
+) -> DataFrame:
+    """Each counted part's mean stock in a period, how often it turns over, and the money in it.
+
+    A part is tracked from its first count on, and each day's stock is what `stock_on_hand` would
+    give; negative stock counts as none. Only days on which something happened are looked at, each
+    standing for the quiet days that follow it.
+    """
+    by_day = Window.partitionBy("part_id").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(period.last))
+    on_hand, days = F.col("on_hand"), F.col("days")
+    turns = ratio("sold_quantity", "mean_stock") * 365 / F.col("tracked_days")
+    return (
+        _stock_days(counts, deliveries, sales)
+        .where(F.col("day") <= period.last)
+        .withColumns(
+            {
+                "on_hand": F.last("opening", ignorenulls=True).over(by_day) + F.col("moved"),
+                "days": days_spanned(F.greatest("day", F.lit(period.first)), until),
+            }
+        )
+        .where(on_hand.isNotNull() & (days > 0))
+        .groupBy("part_id")
+        .agg(
+            F.sum(days).alias("tracked_days"),
+            F.sum(F.when(on_hand <= 0, days).otherwise(0)).alias("empty_days"),
+            ratio(total(on_hand.cast(TOTAL) * days, on_hand > 0), F.sum(days)).alias("mean_stock"),
+            total("sold", period.holds("day")).alias("sold_quantity"),
+        )
+        .join(classified.select("part_id", "abc_class"), "part_id", "left")
+        .join(parts.select("part_id", "unit_cost"), "part_id", "left")
+        .select(
+            "part_id",
+            "abc_class",
+            "tracked_days",
+            "empty_days",
+            "mean_stock",
+            "sold_quantity",
+            turns.alias("yearly_turns"),
+            (F.col("mean_stock") * F.col("unit_cost")).alias("tied_capital"),
+        )
+    )
+
+
+def _stock_days(counts: DataFrame, deliveries: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each part's days with a count or a movement: what it `sold`, and all that has `moved` so far.
+
+    On a day with a count, `opening` is that count less `moved`. While the books are right, it
+    always comes to the same.
+    """
+    counted = (
+        counts.dropna()
+        .groupBy("part_id", F.col("counted_on").alias("day"))
+        .agg(F.max_by("counted_quantity", "count_id").alias("counted"))
+    )
+    by_day = Window.partitionBy("part_id").orderBy("day")
+    return (
+        union_all([stock_movements(deliveries, sales), counted])
+        .dropna(subset=["part_id", "day"])
+        .groupBy("part_id", "day")
+        .agg(
+            total("received").alias("received"),
+            total("sold").alias("sold"),
+            F.max("counted").alias("counted"),
+        )
+        .withColumn("moved", F.sum(F.col("received") - F.col("sold")).over(by_day))
+        .withColumn("opening", F.col("counted") - F.col("moved"))
+    )
