@@ -18,9 +18,11 @@ from sparekeep.plans import export, files, load, merge, publish, runs
 from sparekeep.registry import named_queries
 from sparekeep.session import build_session
 from sparekeep.settings import ExtractLayout, PolicySettings
+from sparekeep.sources.csv import write_csv
 from sparekeep.sources.databases import CatalogDatabase, JdbcDatabase, ParquetFolder
 from sparekeep.sources.extract import Extract
 from sparekeep.sources.records import file_paths, read_records
+from sparekeep.sources.scratch import materialize
 from sparekeep.sources.warehouse import Warehouse
 from sparekeep.streaming.demand import daily_demand_job, policy_job, weekly_revenue_job
 from sparekeep.streaming.ingest import catalog_job, sales_load_job
@@ -53,14 +55,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export a legacy system's tables as CSV extracts."""
+    """Export a legacy system's tables as CSV extracts, with a manifest of their columns."""
     if args.source.startswith("jdbc:"):
         source = JdbcDatabase(spark, args.source, **args.jdbc)
     elif args.source.startswith("catalog:"):
         source = CatalogDatabase(spark, args.source.removeprefix("catalog:"))
     else:
         source = ParquetFolder(spark, args.source)
-    _show(export.export_tables(source, args.extract, args.tables))
+    manifest = materialize(export.export_tables(source, args.extract, args.tables))
+    _show(manifest, whole=write_csv(manifest, f"{args.extract}/manifest", "columns.csv"))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,9 +75,31 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the counters' sales files, each all or nothing."""
     warehouse, layout = _stored_warehouse(spark, args), ExtractLayout(**args.layout)
-    records = read_records(spark, args.files)
-    loads = files.load_files_strictly(warehouse, records, layout.sale_columns, layout.date_formats)
-    _show(file_paths(spark, args.files).join(loads, "file_id").orderBy("loaded_rows", "path"))
+    loads = files.load_files_strictly(
+        warehouse,
+        read_records(spark, args.files, **layout.csv_options),
+        layout.sale_columns,
+        layout.date_formats,
+        layout.sep,
+        file_paths(spark, args.files),
+    )
+    _show(loads.groupBy("status").count().orderBy("status"))
+    print("The command file-status lists every file.")
+
+
+def _file_status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List what became of every sales file that was ever offered, one JSON line each."""
+    loads = _stored_warehouse(spark, args).file_loads.read().orderBy("offered_at", "path")
+    for row in loads.drop("file_id", "content").toLocalIterator():
+        print(json.dumps(row.asDict(), default=str))
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the policy table of a relational database by the published policy."""
+    policy = _stored_warehouse(spark, args).policy.read()
+    if policy.isEmpty():
+        raise SparekeepError("There is no published policy; run analyse first.")
+    JdbcDatabase(spark, args.url, **args.jdbc).replace("inventory_policy", policy)
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,7 +137,7 @@ def _lead_times(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
     schema, make_job = _STREAMS[args.table]
-    options = {"settings": _settings(args)} if make_job is policy_job else {}
+    options = {"settings": lambda: _settings(args)} if make_job is policy_job else {}
     rows, warehouse = read_inbox(spark, args.inbox, schema), _stored_warehouse(spark, args)
     job = make_job(rows, warehouse, **options)
     if args.every:
@@ -148,8 +173,11 @@ def _settings(args: argparse.Namespace) -> PolicySettings:
     return PolicySettings(args.as_of or date.today(), args.window_days, args.z)
 
 
-def _show(rows: DataFrame) -> None:
+def _show(rows: DataFrame, whole: str | None = None) -> None:
+    """Print the first rows, and where the `whole` result has been written."""
     rows.show(_ROWS_SHOWN, truncate=False)
+    if whole:
+        print(f"All rows are in {whole}")
 
 
 def _json_file(path: str) -> dict:
@@ -166,6 +194,7 @@ _ARGUMENTS = {
     "warehouse": {"help": "location of the warehouse"},
     "snapshot": {"help": "folder that holds the tables as <name>.parquet"},
     "deliveries": {"help": "Parquet table of purchase lines"},
+    "url": {"help": "JDBC URL of the database"},
     "year": {"type": int},
     "table": {"choices": _STREAMS},
     "inbox": {"help": "folder in which the files arrive"},
@@ -187,7 +216,9 @@ _COMMANDS = {
     "export": (_export, ("source", "extract", "--tables", "--jdbc")),
     "load": (_load, _LOAD),
     "load-files": (_load_files, ("files", "warehouse", "--layout")),
+    "file-status": (_file_status, ("warehouse",)),
     "analyse": (_analyse, ("warehouse", *_POLICY)),
+    "publish": (_publish, ("warehouse", "url", "--jdbc")),
     "run": (_run, (*_LOAD, *_POLICY)),
     "refresh": (_refresh, ("extract", "warehouse", "--layout", *_POLICY)),
     "history": (_history, ("warehouse", "year", "--window-days", "--z")),

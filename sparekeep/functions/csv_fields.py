@@ -9,21 +9,41 @@ from pyspark.sql import functions as F
 
 from sparekeep.functions.text import null_if_empty
 
-# A field either opens with a quote, which must then close, or is plain text up to the next comma.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 
 
-def split_record(record: Column) -> Column:
+def split_record(record: Column, sep: str = ",") -> Column:
     """The record's fields as written, quotes included, up to any field that never closes."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
+    pattern = F.lit(rf"\G({_field(sep)}){_escaped(sep)}")
+    fields = F.regexp_extract_all(F.concat(record, F.lit(sep)), pattern, 1)
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, _escaped(sep)))
 
 
-def has_unclosed_quote(record: Column) -> Column:
-    return record.contains('"') & ~record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+def has_unclosed_quote(record: Column, sep: str = ",") -> Column:
+    whole = rf"\A{_field(sep)}(?:{_escaped(sep)}{_field(sep)})*+\z"
+    return record.contains('"') & ~record.rlike(whole)
+
+
+def can_continue_field(line: Column, sep: str = ",") -> Column:
+    """Whether a line makes sense after a line break inside a quoted field.
+
+    It does unless its first lone quote is followed by anything but a separator or the line's end.
+    """
+    return line.rlike(rf'\A{_INSIDE_QUOTES}(?:"?\z|"{_escaped(sep)})')
 
 
 def field_value(field: Column) -> Column:
     """The text of a field without its quoting; null if it is empty."""
     unquoted = F.regexp_replace(field, r'\A"|"(")|"\z', "$1")
     return null_if_empty(F.when(field.startswith('"'), unquoted).otherwise(field))
+
+
+def _field(sep: str) -> str:
+    """A field either opens with a quote, which must then close, or is plain text."""
+    return rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^{_escaped(sep)}]*+'
+
+
+def _escaped(sep: str) -> str:
+    if len(sep) != 1 or sep.isalnum() or sep in '"\r\n':
+        raise ValueError(f"a separator is one sign, such as a semicolon or a tab, got {sep!r}")
+    return "\\" + sep

@@ -7,8 +7,7 @@ slice and group. The cuts affect only the balance, never the result.
 `order` must leave no ties within a group.
 """
 
-import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,33 +70,25 @@ def with_next_value(
 def with_row_numbers(rows: DataFrame, name: str, order: Order, after: int = 0) -> DataFrame:
     """Add the column `name`, which counts from `after` + 1 in `order` without gaps."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return number_blocks(in_order, name, F.spark_partition_id(), int, after)
+    marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(in_order.withColumns(marks))
+    slices = placed.groupBy("_slice").agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
+    through = F.sum("rows").over(Window.orderBy("_slice"))
+    shifts = slices.select("_slice", (through - F.col("last") + after).alias("_shift"))
+    numbered = placed.join(F.broadcast(shifts), "_slice")
+    return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
-def number_blocks(
-    rows: DataFrame, name: str, block: Column, sort_key: Callable, after: int = 0
-) -> DataFrame:
-    """Number rows that already lie together and in order within each `block`, without a shuffle.
+def number_by_block(rows: DataFrame, name: str, block: str, order: str, after: int) -> DataFrame:
+    """Like `with_row_numbers`, for stored rows in which no `block` is too large for one task.
 
-    One count per block is collected and ordered by `sort_key`, so a block must be something that
-    Spark keeps a list of anyway, such as a partition or a file split.
+    Blocks follow each other in the order, so nothing has to be sampled or stored again. One count
+    per block is broadcast, so they must be few, like the splits of a file scan.
     """
-    marks = {
-        "_block": block,
-        "_task": F.spark_partition_id(),
-        "_place": F.monotonically_increasing_id(),
-    }
-    placed = materialize(rows.withColumns(marks))
-    label = F.xxhash64("_block").cast("string")
-    blocks = placed.groupBy("_block", "_task").agg(label, F.count("*"), F.max("_place")).collect()
-
-    shifts = [{} for _ in range(max((row["_task"] for row in blocks), default=0) + 1)]
-    for _, task, key, count, last_place in sorted(blocks, key=lambda row: sort_key(row["_block"])):
-        after += count
-        shifts[task][key] = after - last_place
-    # As JSON the shifts reach the JVM in one call instead of one per element.
-    by_task = F.from_json(F.lit(json.dumps(shifts)), "array<map<string, bigint>>")
-    return placed.withColumn(name, F.col("_place") + by_task[F.col("_task")][label]).drop(*marks)
+    through = F.sum("count").over(Window.orderBy(block))
+    starts = rows.groupBy(block).count().select(block, (through - F.col("count")).alias(name))
+    within = F.row_number().over(Window.partitionBy(block).orderBy(order))
+    return rows.join(F.broadcast(starts), block).withColumn(name, F.col(name) + within + after)
 
 
 def _sliced(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:

@@ -38,7 +38,8 @@ def export_tables(
         except Exception as error:
             raise ExportFailed(f"The export stopped at table {name}: {error}") from error
         log.info("Exported %s to %s", name, path)
-        manifests[name] = _count_fields(read_csv(rows.sparkSession, path), rows.dtypes)
+        written = read_csv(rows.sparkSession, path, rows.columns)
+        manifests[name] = _count_fields(written, rows.dtypes)
     return union_labelled("table_name", manifests)
 
 

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from sparekeep.functions.numeric import or_zero
 from sparekeep.operators.joins import lookup
-from sparekeep.plans.steps import new_load_id, quarantine
+from sparekeep.operators.ordering import with_row_numbers
+from sparekeep.plans.steps import new_load_id, quarantine, text_hash
 from sparekeep.quality.lines import LOADED, REJECTED, check_sales, is_loaded
 from sparekeep.settings import ISO_DATE, SALE_HEADERS
 from sparekeep.sources.records import bind_records, read_headers
 from sparekeep.sources.scratch import materialize
 from sparekeep.sources.warehouse import Warehouse
 
+_FILE = ["file_id", "content"]
+_POSTED = "file_sales version"
+
 
 def parse_records(
     warehouse: Warehouse,
@@ -34,39 +38,55 @@ def load_files_strictly(
     records: DataFrame,
     mapping: Mapping[str, str] = SALE_HEADERS,
     date_formats: Sequence[str] = (ISO_DATE,),
+    sep: str = ",",
+    paths: DataFrame | None = None,
 ) -> DataFrame:
     """Load each file all or nothing, and return what became of it.
 
     Lines with unknown codes are dropped, but a missing column, a broken record or one invalid line
-    of a known part refuses the whole file. A `file_id` that is stored already isn't loaded again,
-    so refused files can be corrected and the same batch offered once more.
+    of a known part refuses the whole file. A file that is stored already, with the same `file_id`
+    and content, isn't loaded again, so refused files can be corrected and the batch offered anew.
+
+    Lines go to `file_sales` and from there to the fact table. Every file's status is added to
+    `file_loads`, with its path if `file_paths` are given.
     """
     table = warehouse.file_sales
-    headers = materialize(read_headers(records, mapping))
-    lines = bind_records(records, headers).drop("record_text")
+    headers = materialize(read_headers(records, mapping, sep))
+    lines = bind_records(records, headers, sep).drop("record_text")
     checked = materialize(check_sales(lines, warehouse.parts.read(), date_formats, "record_id"))
     files = materialize(_file_statuses(headers, checked))
 
-    stored_files = table.read().select("file_id").distinct()
-    accepted = files.where(F.col("status") == LOADED).join(stored_files, "file_id", "anti")
-    table.append(lookup(checked.where(is_loaded()), accepted, "file_id", "record_id", how="semi"))
+    stored_files = table.read().select(_FILE).distinct()
+    accepted = files.where(F.col("status") == LOADED).join(stored_files, _FILE, "anti")
+    table.append(lookup(checked.where(is_loaded()), accepted, "file_id", "record_id", how="inner"))
+    _post_to_facts(warehouse)
 
-    stored = (
-        table.read()
-        .groupBy("file_id")
-        .agg(F.count("*").alias("rows"), F.sum("line_total").alias("value"))
-    )
-    return files.join(stored, "file_id", "left").select(
-        *files.columns,
-        F.zeroifnull("rows").alias("loaded_rows"),
-        or_zero("value").alias("loaded_value"),
+    stored = table.read().groupBy(_FILE).agg(F.count("*"), F.sum("line_total"))
+    loads = materialize(
+        files.join(stored.toDF(*_FILE, "rows", "value"), _FILE, "left").select(
+            *files.columns,
+            F.zeroifnull("rows").alias("loaded_rows"),
+            or_zero("value").alias("loaded_value"),
+        )
     )
+    named = loads.join(paths, "file_id", "left") if paths else loads.withColumn("path", F.lit(None))
+    warehouse.file_loads.append(named.withColumn("offered_at", F.localtimestamp()))
+    return loads.drop("content")
+
+
+def _post_to_facts(warehouse: Warehouse) -> None:
+    """Append what `file_sales` has gained. The fact table commits how far it has got with it."""
+    posted, version = warehouse.sales.properties().get(_POSTED, 0), warehouse.file_sales.version()
+    gained = warehouse.file_sales.read_between(posted, version)
+    keyed = with_row_numbers(gained, "sale_id", ["record_id", *_FILE], warehouse.sales.highest_key())
+    warehouse.sales.append(keyed, {_POSTED: version})
 
 
 def _file_statuses(headers: DataFrame, checked: DataFrame) -> DataFrame:
-    """Each file's `status` and `record_count`, from its bound records after `check_sales`."""
+    """Each file's `content`, `status` and `record_count`, from its records after `check_sales`."""
     findings = checked.groupBy("file_id").agg(
         F.count("*").alias("records"),
+        F.xxhash64(F.sum(text_hash(checked).cast("decimal(20,0)"))).alias("content"),
         F.bool_or(F.isnotnull("defect")).alias("has_defect"),
         F.bool_or(F.col("outcome") == REJECTED).alias("has_bad_value"),
     )
@@ -77,5 +97,5 @@ def _file_statuses(headers: DataFrame, checked: DataFrame) -> DataFrame:
         .otherwise(LOADED)
     )
     return headers.join(findings, "file_id", "left").select(
-        "file_id", status.alias("status"), F.zeroifnull("records").alias("record_count")
+        "file_id", "content", status.alias("status"), F.zeroifnull("records").alias("record_count")
     )

@@ -1,18 +1,25 @@
 """Append CSV extracts to the star schema.
 
-Each table is committed all or nothing, together with the load's id and counts. A load that stopped
-is finished by running it again under the same `load_id`; what it had committed is not repeated.
-Each function returns the number of extract lines per outcome.
+Each table is committed all or nothing, together with the load's id, its counts and a fingerprint of
+the extract. A load that stopped is finished by running it again under the same `load_id`; what it
+had committed is not repeated. Another extract under that id is refused. Each function returns the
+number of extract lines per outcome.
 """
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparekeep.operators.ordering import with_row_numbers
-from sparekeep.plans.steps import count_outcomes, highest_key, new_load_id, quarantine, refuse_any
+from sparekeep.errors import LoadRefused
+from sparekeep.operators.ordering import number_by_block
+from sparekeep.plans.steps import (
+    CheckedExtract,
+    Outcomes,
+    new_load_id,
+    quarantine,
+    refuse_any,
+    store_checked,
+)
 from sparekeep.quality.lines import (
     PART_OUTCOMES,
     REJECTED,
@@ -22,14 +29,12 @@ from sparekeep.quality.lines import (
     is_loaded,
 )
 from sparekeep.sources.extract import Extract
-from sparekeep.sources.scratch import materialize, scratch_scope
+from sparekeep.sources.scratch import scratch_scope
 from sparekeep.sources.table import Table
 from sparekeep.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Outcomes = dict[str, int]
-
 
 def load_warehouse(
     warehouse: Warehouse, extract: Extract, load_id: str | None = None, strict: bool = False
@@ -54,15 +59,15 @@ def load_parts(
     `strict`, so does any rejected line.
     """
     load_id = load_id or new_load_id()
-    if finished := _committed_outcomes(warehouse.parts, load_id):
+    checked = store_checked(check_parts(extract.part_lines()), PART_OUTCOMES)
+    if finished := _committed_outcomes(warehouse.parts, checked, load_id):
         return finished
-    checked = materialize(check_parts(extract.part_lines()))
     if strict:
         _refuse_rejected(checked)
-    stored_again = checked.where(is_loaded()).join(warehouse.parts.read(), "part_code", "semi")
+    stored_again = checked.lines.where(is_loaded()).join(warehouse.parts.read(), "part_code", "semi")
     refuse_any(stored_again.select("line_no", "part_code"), "Some codes are stored already")
-    quarantine(warehouse.quarantined_parts, checked.where(~is_loaded()), load_id)
-    return _append(warehouse.parts, "part_id", checked, PART_OUTCOMES, load_id)
+    quarantine(warehouse.quarantined_parts, checked.lines.where(~is_loaded()), load_id)
+    return _append(warehouse.parts, checked, warehouse.parts.highest_key(), load_id)
 
 
 @scratch_scope()
@@ -75,33 +80,33 @@ def load_sales(
     `strict`, an invalid line of a known part refuses the whole load.
     """
     load_id = load_id or new_load_id()
-    if finished := _committed_outcomes(warehouse.sales, load_id):
+    lines = check_sales(extract.sale_lines(), warehouse.parts.read(), extract.layout.date_formats)
+    checked = store_checked(lines, SALE_OUTCOMES)
+    if finished := _committed_outcomes(warehouse.sales, checked, load_id):
         return finished
-    parts = warehouse.parts.read()
-    checked = materialize(check_sales(extract.sale_lines(), parts, extract.layout.date_formats))
     if strict:
         _refuse_rejected(checked)
-    quarantine(warehouse.quarantined_sales, checked.where(~is_loaded()), load_id)
-    return _append(warehouse.sales, "sale_id", checked, SALE_OUTCOMES, load_id)
+    quarantine(warehouse.quarantined_sales, checked.lines.where(~is_loaded()), load_id)
+    return _append(warehouse.sales, checked, warehouse.sales.highest_key(), load_id)
 
 
-def _refuse_rejected(checked: DataFrame) -> None:
-    rejected = checked.where(F.col("outcome") == REJECTED)
-    refuse_any(rejected.select("line_no", "reason"), "A strict load takes no invalid lines")
+def _refuse_rejected(checked: CheckedExtract) -> None:
+    if checked.outcomes[REJECTED]:
+        rejected = checked.lines.where(F.col("outcome") == REJECTED)
+        refuse_any(rejected.select("line_no", "reason"), "A strict load takes no invalid lines")
 
 
-def _committed_outcomes(table: Table, load_id: str) -> Outcomes | None:
-    return table.properties().get(f"load {load_id}")
+def _committed_outcomes(table: Table, checked: CheckedExtract, load_id: str) -> Outcomes | None:
+    properties = table.properties()
+    if properties.get(f"extract {load_id}", checked.fingerprint) != checked.fingerprint:
+        raise LoadRefused(f"The load id {load_id} was used for another extract.")
+    return properties.get(f"load {load_id}")
 
 
-def _append(
-    table: Table, key: str, checked: DataFrame, possible: Sequence[str], load_id: str
-) -> Outcomes:
+def _append(table: Table, checked: CheckedExtract, after: int, load_id: str) -> Outcomes:
     """Key and commit the loadable lines. This marks the load as finished, so it must come last."""
-    outcomes = count_outcomes(checked, possible)
-    columns = [name for name in table.schema.names if name != key]
-    loaded = checked.where(is_loaded()).select("line_no", *columns)
-    keyed = with_row_numbers(loaded, key, ["line_no"], after=highest_key(table, key))
-    table.append(keyed, {f"load {load_id}": outcomes})
-    log.info("Loaded %s: %s", table.location, outcomes)
-    return outcomes
+    keyed = number_by_block(checked.lines.where(is_loaded()), table.key, "block", "line_no", after)
+    receipt = {f"load {load_id}": checked.outcomes, f"extract {load_id}": checked.fingerprint}
+    table.append(keyed, receipt)
+    log.info("Loaded %s: %s", table.location, checked.outcomes)
+    return checked.outcomes

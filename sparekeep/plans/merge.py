@@ -10,10 +10,16 @@ from sparekeep.analysis.suppliers import with_observed_lead_times
 from sparekeep.functions.dates import Period
 from sparekeep.operators.joins import lookup
 from sparekeep.operators.ordering import with_row_numbers, with_running_totals
-from sparekeep.plans.steps import highest_key, new_load_id, quarantine, refuse_any
+from sparekeep.plans.steps import quarantine, refuse_any, store_checked
 from sparekeep.quality.constraints import duplicate_keys
-from sparekeep.quality.lines import check_parts, check_sales, is_loaded
-from sparekeep.schemas import FACT_SALES
+from sparekeep.quality.lines import (
+    PART_OUTCOMES,
+    SALE_OUTCOMES,
+    check_parts,
+    check_sales,
+    is_loaded,
+)
+from sparekeep.schemas import FACT_SALES, SALE_COLUMNS
 from sparekeep.settings import ISO_DATE
 from sparekeep.sources.scratch import materialize
 from sparekeep.sources.table import Table
@@ -27,12 +33,17 @@ _EDITED_COLUMNS = ("lead_time_days", "active")
 _SALE_IDENTITY = ("part_id", "sale_date", "quantity", "unit_price", "order_ref")
 
 
-def merge_parts(warehouse: Warehouse, lines: DataFrame, load_id: str | None = None) -> DataFrame:
+def merge_id(fingerprint: str) -> str:
+    """A merge is named by its extract, so only the same extract again replaces its quarantine."""
+    return f"merge-{fingerprint}"
+
+
+def merge_parts(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Upsert catalog lines into the dimension, keeping stored keys, lead times and active flags.
 
     Returns each part's `action`: `inserted`, `updated`, `unchanged`, or `absent` from the extract.
     """
-    checked = materialize(check_parts(lines))
+    checked, _, fingerprint = store_checked(check_parts(lines), PART_OUTCOMES)
 
     def side(rows: DataFrame, name: str, key: str) -> DataFrame:
         catalog, edited = F.struct(*_CATALOG_COLUMNS), F.struct(*_EDITED_COLUMNS)
@@ -42,7 +53,7 @@ def merge_parts(warehouse: Warehouse, lines: DataFrame, load_id: str | None = No
         side(checked.where(is_loaded()), "fresh", "line_no"), "part_code", "full"
     )
     new_codes_first = [F.asc_nulls_first("part_id"), "line_no"]
-    after = highest_key(warehouse.parts, "part_id")
+    after = warehouse.parts.highest_key()
     stored, fresh = F.col("stored"), F.col("fresh")
     action = (
         F.when(stored.isNull(), "inserted")
@@ -63,28 +74,29 @@ def merge_parts(warehouse: Warehouse, lines: DataFrame, load_id: str | None = No
     )
     for key in ("part_id", "part_code"):
         refuse_any(duplicate_keys(merged, key), f"The merged dimension would repeat a {key}")
-    quarantine(warehouse.quarantined_parts, checked.where(~is_loaded()), load_id or new_load_id())
+    quarantine(warehouse.quarantined_parts, checked.where(~is_loaded()), merge_id(fingerprint))
     warehouse.parts.replace(merged)
     return merged.select("part_id", "action")
 
 
 def merge_sales(
-    warehouse: Warehouse,
-    lines: DataFrame,
-    date_formats: Sequence[str] = (ISO_DATE,),
-    load_id: str | None = None,
+    warehouse: Warehouse, lines: DataFrame, date_formats: Sequence[str] = (ISO_DATE,)
 ) -> DataFrame:
     """Append the sale lines that the fact table doesn't hold yet, and return them.
 
     If a line is stored s times, its first s copies in the extract are skipped and the rest are
     appended, so true repeats survive.
     """
-    checked = materialize(check_sales(lines, warehouse.parts.read(), date_formats))
-    valid = checked.where(is_loaded()).select("line_no", "line_total", *_SALE_IDENTITY)
-    unseen = _not_stored(valid, _stored_on_same_days(warehouse.sales, valid))
-    after = highest_key(warehouse.sales, "sale_id")
-    appended = with_row_numbers(unseen, "sale_id", ["line_no"], after)
-    quarantine(warehouse.quarantined_sales, checked.where(~is_loaded()), load_id or new_load_id())
+    checked = check_sales(lines, warehouse.parts.read(), date_formats)
+    checked, _, fingerprint = store_checked(checked, SALE_OUTCOMES)
+    quarantine(warehouse.quarantined_sales, checked.where(~is_loaded()), merge_id(fingerprint))
+    return append_unstored(warehouse, usable_sales(checked))
+
+
+def append_unstored(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The step of `merge_sales` that follows the checks; `lines` are typed already."""
+    unseen = unpaired(lines, on_same_days(warehouse.sales, lines), "line_no")
+    appended = with_row_numbers(unseen, "sale_id", ["line_no"], warehouse.sales.highest_key())
     warehouse.sales.append(appended)
     return appended.select("line_no", *FACT_SALES.names)
 
@@ -102,24 +114,32 @@ def replace_sales_month(warehouse: Warehouse, sales: DataFrame, day_in_month: da
     warehouse.sales.replace_partitions(sales.where(month.holds()), {month_partition(month.first)})
 
 
-def _stored_on_same_days(table: Table, lines: DataFrame) -> DataFrame:
-    """Going by days, not by their range, keeps one mistyped year from pulling in all history."""
+def usable_sales(checked: DataFrame) -> DataFrame:
+    return checked.where(is_loaded()).select("line_no", *SALE_COLUMNS)
+
+
+def on_same_days(table: Table, lines: DataFrame) -> DataFrame:
+    """The rows of a monthly table on the days that `lines` mention.
+
+    Going by days, not by their range, keeps one mistyped year from pulling in all history.
+    """
     months = table.partitions_of(lines)
     # The calendar bounds this list.
     days = lines.select("sale_date").distinct()
     return table.read(lambda month: month in months).join(F.broadcast(days), "sale_date", "semi")
 
 
-def _not_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
+def unpaired(sales: DataFrame, others: DataFrame, *order: str) -> DataFrame:
+    """The `sales` that are left when each of `others` takes the first equal one by `order`."""
     # As a struct, two lines without an order number still match.
     identity = F.struct(*_SALE_IDENTITY).alias("identity")
-    stored_copies = stored.groupBy(identity).agg(F.count("*").alias("stored_copies"))
+    partners = others.groupBy(identity).agg(F.count("*").alias("partners"))
     matched = materialize(
-        lookup(lines.select("*", identity), stored_copies, "identity", "line_no").drop("identity")
+        lookup(sales.select("*", identity), partners, "identity", order[-1]).drop("identity")
     )
-    # Only the lines that are stored at all need to know which copy they are.
-    known = matched.where(F.isnotnull("stored_copies"))
-    copies = with_running_totals(known, {"copies": F.lit(1)}, ["line_no"], by=_SALE_IDENTITY)
-    surplus = copies.where(F.col("running_copies") > F.col("stored_copies"))
-    unknown = matched.where(F.isnull("stored_copies"))
-    return unknown.select(lines.columns).unionByName(surplus.select(lines.columns))
+    # Only the sales that have a partner at all need to know which copy they are.
+    known = matched.where(F.isnotnull("partners"))
+    copies = with_running_totals(known, {"copies": F.lit(1)}, order, by=_SALE_IDENTITY)
+    surplus = copies.where(F.col("running_copies") > F.col("partners"))
+    unknown = matched.where(F.isnull("partners"))
+    return unknown.select(sales.columns).unionByName(surplus.select(sales.columns))

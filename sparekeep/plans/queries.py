@@ -11,14 +11,23 @@ from pyspark.sql import functions as F
 from sparekeep.analysis.dashboards import monthly_sales
 from sparekeep.analysis.policy import POLICY_COLUMNS
 from sparekeep.analysis.report import label_parts, report_lines
-from sparekeep.functions.dates import month_ends
+from sparekeep.functions.dates import Period, month_ends
 from sparekeep.operators.frames import rows_of
-from sparekeep.plans import export, files, load, merge, publish, runs
-from sparekeep.plans.steps import highest_key
+from sparekeep.plans import (
+    corrections,
+    duplicates,
+    export,
+    files,
+    load,
+    merge,
+    publish,
+    retry,
+    runs,
+)
+from sparekeep.quality.catalog import suggest_parts
 from sparekeep.schemas import SALE_FIELDS
-from sparekeep.settings import ExtractLayout, PolicySettings
+from sparekeep.settings import PolicySettings
 from sparekeep.sources.databases import ParquetFolder
-from sparekeep.sources.extract import Extract
 from sparekeep.sources.scratch import materialize, scratch_folder
 from sparekeep.sources.snapshot import LAST_EXTRACT, LAST_LOAD, LEGACY_TABLES, Snapshot
 from sparekeep.sources.warehouse import Warehouse
@@ -54,9 +63,8 @@ def export_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales extract after a trip through CSV files, with the reader that splits large files."""
-    exported = Snapshot(spark, folder).export_extract(parts=False)
-    extract = Extract(spark, exported.folder, ExtractLayout(by_record=True))
+    """The sales extract after a trip through CSV files."""
+    extract = Snapshot(spark, folder).export_extract(parts=False)
     return extract.sale_lines().select(*SALE_FIELDS, "defect")
 
 
@@ -71,7 +79,7 @@ def load_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that loading the sales extract appends to the stored fact table."""
     shop = Snapshot(spark, folder)
     warehouse = shop.working_copy()
-    last_stored = highest_key(warehouse.sales, "sale_id")
+    last_stored = warehouse.sales.highest_key()
     load.load_sales(warehouse, shop.export_extract(parts=False))
     return warehouse.sales.read().where(F.col("sale_id") > last_stored)
 
@@ -110,6 +118,32 @@ def merge_sales(spark: SparkSession, folder: str) -> DataFrame:
     return merge.merge_sales(shop.working_copy(), shop.sale_lines())
 
 
+def apply_sale_corrections(
+    spark: SparkSession, folder: str, as_of: date = LAST_EXTRACT, overlap_days: int = 14
+) -> DataFrame:
+    """The sales that an extract corrects, voids and adds; it starts before the last load ends."""
+    shop = Snapshot(spark, folder)
+    complete = Period(Period.ending(LAST_LOAD, overlap_days).first, as_of)
+    return corrections.apply_corrections(shop.working_copy(), shop.sale_lines(), complete)
+
+
+def reprocess_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of each quarantined sale line when it is retried after the catalog's merge."""
+    shop = Snapshot(spark, folder)
+    warehouse = shop.working_copy()
+    merge.merge_sales(warehouse, shop.sale_lines())
+    merge.merge_parts(warehouse, shop.part_lines())
+    suggestions = suggest_parts(shop.sale_lines(), shop.parts(), shop.part_lines())
+    return retry.retry_quarantine(warehouse, shop.sale_lines(), suggestions)
+
+
+def merge_duplicate_parts(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
+    """How values, classes and reorder points move when duplicate catalog entries become one."""
+    warehouse, settings = Snapshot(spark, folder).working_copy(), PolicySettings(as_of)
+    publish.publish_policy(warehouse, settings)
+    return duplicates.merge_duplicate_parts(warehouse, settings)
+
+
 def nightly_refresh(
     spark: SparkSession, folder: str, as_of: date = LAST_EXTRACT, last_run: date = LAST_LOAD
 ) -> DataFrame:

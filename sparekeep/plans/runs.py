@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from sparekeep.analysis.policy import policy_changes
-from sparekeep.plans.load import Outcomes, load_warehouse
+from sparekeep.plans.load import load_warehouse
 from sparekeep.plans.merge import merge_parts, merge_sales
 from sparekeep.plans.publish import analyse
+from sparekeep.plans.steps import Outcomes
 from sparekeep.settings import PolicySettings
 from sparekeep.sources.extract import Extract
 from sparekeep.sources.scratch import scratch_scope
@@ -31,10 +32,9 @@ def nightly_refresh(warehouse: Warehouse, extract: Extract, settings: PolicySett
     Each stage is all or nothing and harmless to repeat, so a stopped run is simply started again.
     """
     old_policy = warehouse.policy.read()
-    load_id = f"refresh-{settings.as_of}"
     warehouse.create()
     with scratch_scope():
-        merge_parts(warehouse, extract.part_lines(), load_id)
-        merge_sales(warehouse, extract.sale_lines(), extract.layout.date_formats, load_id)
+        merge_parts(warehouse, extract.part_lines())
+        merge_sales(warehouse, extract.sale_lines(), extract.layout.date_formats)
     analyse(warehouse, settings)
     return policy_changes(old_policy, warehouse.policy.read(), warehouse.parts.read())

@@ -2,33 +2,55 @@
 
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparekeep.errors import LoadRefused
+from sparekeep.schemas import PART_FIELDS, SALE_FIELDS
+from sparekeep.sources.scratch import materialize_measuring
 from sparekeep.sources.table import Table
 
 _EXAMPLES_SHOWN = 5
 
+Outcomes = dict[str, int]
+
+
+class CheckedExtract(NamedTuple):
+    """Stored lines with their outcomes, the number with each, and a hash of all their text."""
+
+    lines: DataFrame
+    outcomes: Outcomes
+    fingerprint: str
+
 
 def new_load_id() -> str:
     return uuid.uuid4().hex
 
 
-def highest_key(table: Table, key: str) -> int:
-    """The largest stored key, after which new ones continue; 0 for an empty table."""
-    return table.read().agg(F.zeroifnull(F.max(key))).first()[0]
+def store_checked(checked: DataFrame, outcomes: Sequence[str]) -> CheckedExtract:
+    """Write checked lines to scratch space once, and measure them on the way."""
+    counts = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in outcomes}
+    lines, found = materialize_measuring(checked, fingerprint=fingerprint(checked), **counts)
+    return CheckedExtract(lines, {name: found[name] for name in outcomes}, found["fingerprint"])
+
+
+def text_hash(lines: DataFrame) -> Column:
+    """A hash of what a line says, as it stood in the extract."""
+    names = [name for name in (*PART_FIELDS, *SALE_FIELDS, "record_text") if name in lines.columns]
+    return F.xxhash64(*[F.coalesce(name, F.lit("")) for name in names])
 
 
-def count_outcomes(checked: DataFrame, outcomes: Sequence[str]) -> dict[str, int]:
-    """The number of lines with each outcome, zeros included."""
-    counts = dict(checked.groupBy("outcome").count().collect())
-    return {outcome: counts.get(outcome, 0) for outcome in outcomes}
+def fingerprint(lines: DataFrame) -> Column:
+    """Aggregate: tells an extract from any other, however it was split into tasks."""
+    return F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("line_no", text_hash(lines)))))
 
 
 def quarantine(table: Table, lines: DataFrame, load_id: str) -> None:
     """Keep lines that didn't load. Running a load again replaces what it quarantined before."""
+    if "record_text" not in lines.columns:
+        lines = lines.withColumn("record_text", F.lit(None))
     table.replace_partitions(lines.withColumn("load_id", F.lit(load_id)), {load_id})
 
 

@@ -48,8 +48,8 @@ def suggest_parts(sale_lines: DataFrame, parts: DataFrame, part_lines: DataFrame
     )
 
 
-def duplicate_part_groups(parts: DataFrame, sales: DataFrame) -> DataFrame:
-    """Groups of catalog entries that are one part, with the revenue that they split between them.
+def duplicate_parts(parts: DataFrame) -> DataFrame:
+    """The `group_id` and `group_size` of catalog entries that are one part with others.
 
     Entries are linked by a like code or a like description, through chains of any length. A group
     is named by its lowest part id.
@@ -67,16 +67,17 @@ def duplicate_part_groups(parts: DataFrame, sales: DataFrame) -> DataFrame:
     # Linking each entry to the lowest one with the same text takes n links instead of n² pairs.
     links = lookup(signs, shared, ["kind", "text"], spread_by="part_id", how="inner")
     members = connected_components(links.withColumnRenamed("part_id", "right"))
+    totals = F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    return with_component_totals(members, "node", *totals).withColumnRenamed("node", "part_id")
+
+
+def duplicate_part_groups(parts: DataFrame, sales: DataFrame) -> DataFrame:
+    """The `duplicate_parts`, with the revenue that each group splits between its entries."""
     values = sales.groupBy("part_id").agg(F.sum("line_total").alias("part_value"))
-    valued = members.withColumnRenamed("node", "part_id").join(values, "part_id", "left")
-    groups = with_component_totals(
-        materialize(valued.withColumn("part_value", or_zero("part_value"))),
-        "part_id",
-        F.min("part_id").alias("group_id"),
-        F.count("*").alias("group_size"),
-        total("part_value").alias("group_value"),
-    )
-    return groups.select("part_id", "group_id", "group_size", "part_value", "group_value")
+    valued = duplicate_parts(parts).join(values, "part_id", "left")
+    valued = materialize(valued.withColumn("part_value", or_zero("part_value")))
+    totals = valued.groupBy("group_id").agg(total("part_value").alias("group_value"))
+    return lookup(valued, totals, "group_id", "part_id").select(*valued.columns, "group_value")
 
 
 def _fold(code: str) -> Column:

@@ -57,18 +57,44 @@ SALE_COLUMNS = {
     "order_ref": TEXT,
 }
 REQUIRED_SALE_COLUMNS = ("part_id", "sale_date", "quantity", "unit_price", "line_total")
+AMOUNT_COLUMNS = ("quantity", "unit_price", "line_total")
 
 FACT_SALES = table_schema(
     required=("sale_id", *REQUIRED_SALE_COLUMNS), sale_id=LONG, **SALE_COLUMNS
 )
 
-# Sales loaded file by file keep the file and record that they came from.
+# Sales loaded file by file keep the file and record that they came from. `content` hashes the
+# file's records, since a counter may use a name again.
 FILE_SALES = table_schema(
-    required=("file_id", "record_id", *REQUIRED_SALE_COLUMNS),
+    required=("file_id", "content", "record_id", *REQUIRED_SALE_COLUMNS),
     file_id=LONG,
+    content=LONG,
     record_id=LONG,
     **SALE_COLUMNS,
 )
+FILE_LOADS = table_schema(
+    file_id=LONG,
+    path=TEXT,
+    content=LONG,
+    status=TEXT,
+    record_count=LONG,
+    loaded_rows=LONG,
+    loaded_value=TOTAL,
+    offered_at=TIMESTAMP,
+)
+
+SALE_CHANGES = table_schema(
+    run=INT,
+    sale_id=LONG,
+    action=TEXT,
+    line_no=LONG,
+    part_id=LONG,
+    sale_date=DATE,
+    order_ref=TEXT,
+    **{f"{side}_{name}": AMOUNT for side in ("old", "new") for name in AMOUNT_COLUMNS},
+)
+
+PART_REDIRECTS = table_schema(part_id=LONG, part_code=TEXT, survivor_id=LONG)
 
 INVENTORY_POLICY = table_schema(
     required=("part_id",),
@@ -109,6 +135,7 @@ def _quarantine_schema(fields: Collection[str]) -> StructType:
         outcome=TEXT,
         reason=TEXT,
         **dict.fromkeys(fields, TEXT),
+        record_text=TEXT,
     )
 
 

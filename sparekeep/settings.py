@@ -62,11 +62,8 @@ class PolicySettings:
 class ExtractLayout:
     """How the legacy system names its extract files and columns, and how it writes dates.
 
-    Each file name may also be a folder of CSV files. `part_columns` may map a header to
-    `lead_time_text` as well. `csv_options`, such as `encoding` or `sep`, go to Spark's CSV reader,
-    which reads each file in one task and wants the same header in all.
-
-    `by_record` lifts both limits for comma-separated UTF-8 files, at the cost of a few more passes.
+    Each file name may also be a folder of CSV files, whose column order may differ. `part_columns`
+    may map a header to `lead_time_text` as well. `csv_options` may set `sep` and `encoding`.
     """
 
     parts_file: str = "PECAS.csv"
@@ -75,8 +72,11 @@ class ExtractLayout:
     sale_columns: Mapping[str, str] = field(default_factory=SALE_HEADERS.copy)
     date_formats: Sequence[str] = (ISO_DATE,)
     csv_options: Mapping[str, str] = field(default_factory=dict)
-    by_record: bool = False
 
     def __post_init__(self) -> None:
-        if self.by_record and self.csv_options:
-            raise ValueError("csv_options don't apply when reading by_record")
+        if not self.csv_options.keys() <= {"sep", "encoding"}:
+            raise ValueError(f"csv_options may set sep and encoding, got {dict(self.csv_options)}")
+
+    @property
+    def sep(self) -> str:
+        return self.csv_options.get("sep", ",")

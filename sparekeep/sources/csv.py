@@ -1,14 +1,13 @@
 """Header CSV files in which every field is text and survives a write and a read unchanged."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from sparekeep.schemas import TEXT
 from sparekeep.sources.location import Location
-from sparekeep.sources.numbering import with_line_numbers
-from sparekeep.sources.records import TOO_MANY_FIELDS
 
 # Quotes are escaped by doubling, a backslash is plain text and outer spaces belong to the value.
 _DIALECT = {
@@ -22,31 +21,16 @@ _READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
 _WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def read_csv(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """A CSV file, or a folder of files with one header, as text columns named by the header.
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """What `write_csv` wrote, as text columns. Naming the `columns` saves reading the header first.
 
     Nothing is inferred, so `007` and `NA` stay as written; only an empty field is null. A file
-    whose header differs from the others' fails the read instead of being bound by position.
+    whose header differs from the others' fails the read instead of being bound by position. Files
+    from other systems, which may be huge or broken, are for `records.read_records`.
     """
     Location(spark, path).require()
-    return spark.read.options(**{**_READ_OPTIONS, **(options or {})}).csv(path)
-
-
-def read_numbered_csv(
-    spark: SparkSession, path: str, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Like `read_csv`, with each record's `line_no`, and a `defect` if it has too many fields.
-
-    Spark would drop such fields silently, though they mean that the others have shifted.
-    """
-    schema = read_csv(spark, path, options).schema
-    width = len(schema)
-    dialect = {**_READ_OPTIONS, **(options or {})}
-    reader = spark.read.schema(schema.add("_misfit", "string")).options(**dialect)
-    records = with_line_numbers(reader.csv(path, columnNameOfCorruptRecord="_misfit"))
-    one_wider = ", ".join(f"field_{index} string" for index in range(width + 1))
-    surplus = F.from_csv("_misfit", one_wider, dialect)[f"field_{width}"]
-    return records.withColumn("defect", F.when(surplus != "", TOO_MANY_FIELDS)).drop("_misfit")
+    schema = columns and StructType([StructField(name, TEXT) for name in columns])
+    return spark.read.options(**_READ_OPTIONS).csv(path, schema)
 
 
 def write_csv(rows: DataFrame, folder: str | Location, name: str) -> str:

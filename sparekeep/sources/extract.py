@@ -3,19 +3,24 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparekeep.errors import SourceError
 from sparekeep.operators.frames import map_columns
 from sparekeep.schemas import PART_FIELDS, SALE_FIELDS
 from sparekeep.settings import ExtractLayout
-from sparekeep.sources.csv import read_numbered_csv
 from sparekeep.sources.location import Location
 from sparekeep.sources.records import bind_records, read_headers, read_records
-from sparekeep.sources.scratch import materialize
+from sparekeep.sources.scratch import materialize_measuring
 
 
 class Extract:
-    """A folder with a catalog extract and a sales extract. Each is read when it is asked for."""
+    """A folder with a catalog extract and a sales extract. Each is read when it is asked for.
+
+    Every non-empty record gives one row of text under the library's field names. `line_no` is the
+    line on which it starts, and rows with the same `block` come from the same split of a file. A
+    record that is cut off or too long has a `defect` and its `record_text` instead of fields.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str | Location, layout: ExtractLayout | None = None
@@ -25,25 +30,23 @@ class Extract:
         self.layout = layout or ExtractLayout()
 
     def part_lines(self) -> DataFrame:
-        """The catalog records as text under the library's field names, numbered in file order."""
         return self._lines(self.layout.parts_file, self.layout.part_columns, PART_FIELDS)
 
     def sale_lines(self) -> DataFrame:
-        """The sale records as text under the library's field names, numbered in file order."""
         return self._lines(self.layout.sales_file, self.layout.sale_columns, SALE_FIELDS)
 
     def _lines(self, name: str, mapping: Mapping[str, str], fields: Sequence[str]) -> DataFrame:
-        path = (self.folder / name).uri
-        if self.layout.by_record:
-            records = self._bound_records(path, mapping)
-        else:
-            records = read_numbered_csv(self.spark, path, self.layout.csv_options)
-        return map_columns(records, mapping, fields, keep=["line_no", "defect"])
-
-    def _bound_records(self, path: str, mapping: Mapping[str, str]) -> DataFrame:
-        records = materialize(read_records(self.spark, path))
-        headers = materialize(read_headers(records, mapping))
-        if not headers.where("lacks_column").isEmpty():
+        path, sep = (self.folder / name).uri, self.layout.sep
+        records = read_records(self.spark, path, **self.layout.csv_options)
+        headers, found = materialize_measuring(
+            read_headers(records.where("record_id = block"), mapping, sep),
+            incomplete=F.count_if("lacks_column"),
+        )
+        if found["incomplete"]:
             raise SourceError(f"A file of {path} lacks one of the columns {list(mapping)}.")
-        bound = bind_records(records, headers).select("record_id", "defect", *mapping.values())
-        return bound.toDF("line_no", "defect", *mapping)
+        broken_text = F.when(F.isnotnull("defect"), F.col("record_text"))
+        kept = ["line_no", "block", "defect", "record_text"]
+        bound = bind_records(records, headers, sep).select(
+            "record_id", "block", "defect", broken_text, *mapping.values()
+        )
+        return map_columns(bound.toDF(*kept, *mapping), mapping, fields, kept)

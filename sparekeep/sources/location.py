@@ -38,6 +38,10 @@ class Location:
         if not self.exists():
             raise SourceError(f"The input {self} does not exist.")
 
+    def size(self) -> int:
+        """The bytes of all files at or under this location."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 

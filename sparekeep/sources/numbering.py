@@ -1,23 +1,44 @@
 """File order, which a DataFrame forgets, turned into a column."""
 
-import re
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparekeep.operators.ordering import number_blocks
+from sparekeep.sources.scratch import materialize
 
 
-def with_line_numbers(scan: DataFrame) -> DataFrame:
-    """Add a `line_no` that counts the rows of a file scan from 1 through all its files.
+def with_positions(scan: DataFrame) -> DataFrame:
+    """Mark each row of a file scan with its file split and its place. Store the result once."""
+    return scan.withColumns(
+        {
+            "_path": F.col("_metadata.file_path"),
+            "_start": F.col("_metadata.file_block_start"),
+            "_place": F.monotonically_increasing_id(),
+        }
+    )
 
-    Files follow each other by name, with `sales-2` before `sales-10`. They are parsed once, into a
-    scratch table, so later passes are cheap and all see the same rows.
-    """
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return number_blocks(scan, "line_no", split, _split_order)
 
+def with_line_numbers(placed: DataFrame) -> DataFrame:
+    """Turn stored positions into a `line_no` that counts from 1 through all files.
 
-def _split_order(split: Row) -> tuple[str, str, int]:
-    padded = re.sub("[0-9]+", lambda number: number.group().zfill(20), split.file_path)
-    return padded, split.file_path, split.file_block_start
+    Files follow each other by name, with `sales-2` before `sales-10`. `block` is the first number
+    of the row's file split. The rows aren't shuffled; only one small row per split is broadcast.
+    """
+    split = F.xxhash64("_path", "_start").alias("_split")
+    through = F.sum("lines").over(Window.orderBy(_natural_order("_path"), "_path", "_start"))
+    splits = materialize(
+        placed.groupBy("_path", "_start")
+        .agg(F.count("*").alias("lines"), F.min("_place").alias("_first"))
+        .select(split, "_first", (through - F.col("lines") + 1).alias("block"))
+    )
+    return (
+        placed.select("*", split)
+        .join(F.broadcast(splits), "_split")
+        .withColumn("line_no", F.col("block") + F.col("_place") - F.col("_first"))
+        .drop("_path", "_start", "_place", "_split", "_first")
+    )
+
+
+def _natural_order(name: str) -> Column:
+    """The name with each number in it padded to twenty digits."""
+    padded = F.regexp_replace(name, "([0-9]+)", "0" * 20 + "$1")
+    return F.regexp_replace(padded, "0*([0-9]{20,})", "$1")

@@ -6,44 +6,67 @@ Records are parsed where they lie, so one huge file is spread over as many tasks
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparekeep.functions.csv_fields import field_value, has_unclosed_quote, split_record
+from sparekeep.functions.csv_fields import (
+    can_continue_field,
+    field_value,
+    has_unclosed_quote,
+    split_record,
+)
 from sparekeep.operators.joins import lookup
 from sparekeep.operators.ordering import with_running_totals
 from sparekeep.settings import SALE_HEADERS
 from sparekeep.sources.location import Location
-from sparekeep.sources.numbering import with_line_numbers
-from sparekeep.sources.scratch import materialize
+from sparekeep.sources.numbering import with_line_numbers, with_positions
+from sparekeep.sources.scratch import materialize, materialize_measuring
 
 UNCLOSED_QUOTE = "unclosed_quote"
 TOO_MANY_FIELDS = "too_many_fields"
 
+# The encodings that Spark decodes and in which a line feed can be found without reading from the
+# start of the file.
+ENCODINGS = ("UTF-8", "US-ASCII", "ISO-8859-1", "UTF-16LE", "UTF-16BE")
+
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
-def read_records(spark: SparkSession, path: str, max_lines: int = 1000) -> DataFrame:
-    """The `records` of UTF-8 CSV files, whose `file_id` is a hash of the file's path.
+def read_records(
+    spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8"
+) -> DataFrame:
+    """The `records` of CSV files. Every line of every file is in exactly one of them.
+
+    `file_id` is a hash of the file's path, `record_id` the line on which the record starts, and
+    `block` the first line of that file split.
 
     Spark's CSV reader can't split a file whose fields may hold line breaks. Here files are split
-    into lines, and the few records that span lines are put together again. A quote that stays open
-    beyond `max_lines` is taken as never closed.
+    into lines, and the few records that span lines are put together again. A quoted field goes on
+    for any number of lines, provided that it ends in a quote with a separator or the line's end
+    after it. Otherwise its first line was cut off, and stays a record of its own.
     """
+    if encoding.upper() not in ENCODINGS:
+        raise ValueError(f"the encoding must be one of {ENCODINGS}, got {encoding}")
     Location(spark, path).require()
-    scan = spark.read.text(path, lineSep="\n")
-    lines = with_line_numbers(scan.withColumn("file_id", F.xxhash64("_metadata.file_path")))
-    spanning = materialize(_multiline_records(lines, max_lines))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
-    rejoined = (
-        lines.join(spanning, "line_no")
-        .groupBy("file_id", "record_id")
-        .agg(F.array_join(in_order["value"], "\n").alias("value"))
-    )
-    single = lines.join(spanning, "line_no", "anti").withColumnRenamed("line_no", "record_id")
-    return single.unionByName(rejoined).select(
-        "record_id", "file_id", F.rtrim("value", F.lit("\r")).alias("record_text")
+    scan = with_positions(spark.read.options(encoding=encoding, lineSep="\n").text(path))
+    if encoding.upper() != "UTF-8":
+        scan = scan.withColumn("value", F.decode(F.col("value").cast("binary"), encoding))
+    placed, found = materialize_measuring(
+        scan, open_lines=F.count_if(has_unclosed_quote(F.col("value"), sep))
     )
+    lines = with_line_numbers(placed.withColumn("file_id", F.xxhash64("_path")))
+    if found["open_lines"]:
+        spanning = materialize(_multiline_records(lines, sep))
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
+        rejoined = (
+            lines.join(spanning, "line_no")
+            .groupBy("file_id", "first")
+            .agg(F.min("block").alias("block"), F.array_join(in_order["value"], "\n").alias("value"))
+            .withColumnRenamed("first", "line_no")
+        )
+        lines = lines.join(spanning, "line_no", "anti").unionByName(materialize(rejoined))
+    text = F.rtrim("value", F.lit("\r")).alias("record_text")
+    return lines.select(F.col("line_no").alias("record_id"), "file_id", "block", text)
 
 
 def file_paths(spark: SparkSession, path: str) -> DataFrame:
@@ -52,17 +75,19 @@ def file_paths(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.xxhash64("_metadata.file_path").alias("file_id"), "path")
 
 
-def read_headers(records: DataFrame, mapping: Mapping[str, str] = SALE_HEADERS) -> DataFrame:
+def read_headers(
+    records: DataFrame, mapping: Mapping[str, str] = SALE_HEADERS, sep: str = ","
+) -> DataFrame:
     """Per file: its header's `width`, and in `places` where each mapped field stands, or null."""
-    text = F.col("text")
+    text = F.coalesce("text", F.lit(""))
     headers = records.groupBy("file_id").agg(
         F.min("record_id").alias("header_id"),
         F.regexp_replace(F.min_by("record_text", "record_id"), _BYTE_ORDER_MARK, "").alias("text"),
     )
     headers = headers.withColumns(
         {
-            "names": F.transform(split_record(text), field_value),
-            "header_cut_off": has_unclosed_quote(text),
+            "names": F.transform(split_record(text, sep), field_value),
+            "header_cut_off": has_unclosed_quote(text, sep),
         }
     )
     places = [
@@ -79,49 +104,65 @@ def read_headers(records: DataFrame, mapping: Mapping[str, str] = SALE_HEADERS)
     )
 
 
-def bind_records(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """The non-empty records after each header, with their mapped fields as untrimmed text.
+def bind_records(records: DataFrame, headers: DataFrame, sep: str = ",") -> DataFrame:
+    """The non-empty records after each header, with their mapped fields added as untrimmed text.
 
     A record with an unclosed quote or too many fields has a `defect`, and nulls for its fields.
     """
     text = F.col("record_text")
-    defect = F.when(has_unclosed_quote(text), UNCLOSED_QUOTE).when(
+    defect = F.when(has_unclosed_quote(text, sep), UNCLOSED_QUOTE).when(
         F.size("fields") > F.col("width"), TOO_MANY_FIELDS
     )
-    values = F.transform(
-        F.array("places.*"), lambda place: field_value(F.try_element_at("fields", place))
-    )
-    names = headers.schema["places"].dataType.names
+    written = {
+        name: F.when(F.isnull("defect"), F.try_element_at("fields", F.col("places")[name]))
+        for name in headers.schema["places"].dataType.names
+    }
     return (
         lookup(records.where(text != ""), headers, "file_id", spread_by="record_id", how="inner")
         .where(F.col("record_id") != F.col("header_id"))
-        .withColumn("fields", split_record(text))
+        .withColumn("fields", split_record(text, sep))
         .withColumn("defect", defect)
-        .withColumn("values", F.when(F.isnull("defect"), values))
-        .withColumns({name: F.col("values")[index] for index, name in enumerate(names)})
-        .select("record_id", "file_id", *names, "defect", "record_text")
+        .withColumns(written)
+        .withColumns({name: field_value(F.col(name)) for name in written})
+        .select(*records.columns, *written, "defect")
     )
 
 
-def _multiline_records(lines: DataFrame, max_lines: int) -> DataFrame:
-    """`(line_no, record_id)` for the lines of records that hold a line break.
+def _multiline_records(lines: DataFrame, sep: str) -> DataFrame:
+    """For each line of a record that holds a line break, `line_no` and the record's `first` line.
 
-    Such a record runs from one line with an odd number of quotes to the next. An odd line that
-    can't open a quoted field, like one with an inch mark, leaves none open, so pairing starts
-    afresh after it.
+    A line `opens` a field if it leaves one open when read as a record. Read as the rest of an open
+    field, it `closes` the record, or `breaks` because it can't be that rest. Nearly every line with
+    a quote settles whether a field is open after it, whatever came before. That cuts a file into
+    short runs, in which the other lines switch between open and closed.
     """
-    text, settles = F.col("value"), F.col("settles")
-    odd = lines.where(F.regexp_count(text, F.lit('"')) % 2 == 1).select(
-        "file_id", "line_no", (~has_unclosed_quote(text)).cast("int").alias("settles")
-    )
-    runs = with_running_totals(odd, {"settled": settles}, ["line_no"], by=["file_id"]).select(
-        "file_id", "line_no", (F.col("running_settled") - settles).alias("run")
+    text = F.rtrim("value", F.lit("\r"))
+    continues = can_continue_field(text, sep)
+    marks = lines.where(text.contains('"')).select(
+        "file_id",
+        "line_no",
+        has_unclosed_quote(text, sep).alias("opens"),
+        (continues & ~has_unclosed_quote(F.concat(F.lit('"'), text), sep)).alias("closes"),
+        (~continues).alias("breaks"),
     )
-    first, last = F.col("record_id"), F.col("last")
+    opens, closes, breaks = map(F.col, ("opens", "closes", "breaks"))
+    ends_run = (closes & ~opens).cast("int")
+    runs = with_running_totals(
+        marks.where(opens | closes | breaks), {"cuts": breaks.cast("int") + ends_run}, ["line_no"]
+    ).withColumn("run", F.col("running_cuts") - ends_run)
+
+    run = Window.partitionBy("file_id", "run").orderBy("line_no")
+    turn, is_open, ends = map(F.col, ("turn", "is_open", "ends"))
+    last_closed = F.last(F.when(~(opens & closes), turn - opens.cast("int")), ignorenulls=True)
     return (
-        with_running_totals(runs, {"lines": F.lit(1)}, ["line_no"], by=["file_id", "run"])
-        .groupBy("file_id", "run", F.ceil(F.col("running_lines") / 2))
-        .agg(F.min("line_no").alias("record_id"), F.max("line_no").alias("last"))
-        .where((last - first).between(1, max_lines - 1))
-        .select(F.explode(F.sequence(first, last)).alias("line_no"), first)
+        runs.withColumn("turn", F.row_number().over(run))
+        .withColumn("is_open", (turn - F.zeroifnull(last_closed.over(run))) % 2 == 1)
+        .withColumn("ends", closes & F.lag(is_open, 1, False).over(run))
+        .withColumn("ended_before", F.count_if(ends).over(run) - ends.cast("int"))
+        .groupBy("file_id", "run", "ended_before")
+        .agg(
+            F.min(F.when(is_open, F.col("line_no"))).alias("first"),
+            F.max(F.when(ends, F.col("line_no"))).alias("last"),
+        )
+        .select(F.explode(F.sequence("first", "last")).alias("line_no"), "first")
     )

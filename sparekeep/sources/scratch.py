@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from sparekeep.errors import SparekeepError
 from sparekeep.sources.location import Location
@@ -61,6 +61,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession))
 
 
+def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize`, with the values of `aggregates`, which cost no pass of their own."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 def store(rows: DataFrame, folder: Location) -> DataFrame:
     """Write `rows` to a new folder and read them from there."""
     with releasing_shuffles(rows.sparkSession):

@@ -15,9 +15,10 @@ from sparekeep.sources.scratch import scratch_folder
 from sparekeep.sources.warehouse import Warehouse
 
 # The dates that the named queries assume unless they are given others: when the snapshot's
-# warehouse tables were last loaded, and when its extracts were taken.
+# warehouse tables were last loaded, when its extracts were taken, and when its files were fetched.
 LAST_LOAD = date(2025, 12, 31)
 LAST_EXTRACT = date(2026, 6, 30)
+LAST_FILES = date(2026, 7, 21)
 
 LEGACY_TABLES = ("raw_parts", "raw_sales", "deliveries", "stock_counts", "service_orders")
 

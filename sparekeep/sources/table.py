@@ -7,12 +7,12 @@ small file under `versions/` lists that folder. Written files are never changed
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,8 @@ from sparekeep.sources.location import Location
 
 Properties = Mapping[str, Any]
 
+_HIGHEST_KEY = "highest key"
+
 
 class Partitioning(NamedTuple):
     """Divides a table into one folder per value of a never-null SQL expression over its columns."""
@@ -49,7 +51,8 @@ class Table:
     """A table for any number of readers and one writer at a time.
 
     Each write may carry `properties`, which are committed together with its rows. Jobs use them to
-    recognise work that was finished before a restart.
+    recognise work that was finished before a restart. If the table has an integer `key`, its
+    highest value so far is committed too.
     """
 
     def __init__(
@@ -58,6 +61,7 @@ class Table:
         path: str | Location,
         schema: StructType,
         partitioning: Partitioning | None = None,
+        key: str | None = None,
     ) -> None:
         if set(str(path)) & set("*?[]{}"):
             raise SourceError(f"Spark would take the table location {path} for a pattern.")
@@ -65,26 +69,47 @@ class Table:
         self.location = Location(spark, str(path))
         self.schema = schema
         self.partitioning = partitioning
+        self.key = key
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        return self._current().number
 
     def properties(self) -> Properties:
         return self._current().properties
 
+    def is_stored_by_partition(self) -> bool:
+        """False for a table that has no partitioning or still holds adopted files."""
+        folders = self._current().folders
+        return bool(self.partitioning) and all(folder.partition is not None for folder in folders)
+
     def read(self, keep_partition: Callable[[str], bool] = lambda partition: True) -> DataFrame:
         """The rows committed so far; later writes don't change the returned frame.
 
         Folders of partitions that `keep_partition` turns down are not even listed.
         """
-        paths = [
-            (self.location / folder.path).uri if folder.path.startswith("data/") else folder.path
-            for folder in self._current().folders
-            if folder.partition is None or keep_partition(folder.partition)
-        ]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        folders = self._current().folders
+        return self._rows_in(
+            folder for folder in folders if folder.partition is None or keep_partition(folder.partition)
+        )
+
+    def read_between(self, after: int, through: int) -> DataFrame:
+        """The rows of the version `through` that were written since the version `after`."""
+        return self._rows_in({*self._version(through).folders} - {*self._version(after).folders})
+
+    def highest_key(self) -> int:
+        """The highest key ever stored, after which new ones continue; 0 if none. For the writer.
+
+        Only adopted files have to be read for this, and only once.
+        """
+        base = self._current()
+        if _HIGHEST_KEY in base.properties or not base.folders:
+            return base.properties.get(_HIGHEST_KEY, 0)
+        (highest,) = self.read().agg(F.zeroifnull(F.max(self.key))).first()
+        self._commit(base, base.folders, {_HIGHEST_KEY: highest})
+        return highest
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall into."""
@@ -116,39 +141,70 @@ class Table:
         self._commit(_Version(), [_Folder(source.absolute_uri())])
 
     def append(self, rows: DataFrame, properties: Properties | None = None) -> None:
-        base = self._current()
-        self._commit(base, base.folders + self._write(rows), properties)
+        base, written = self._write(rows)
+        self._commit(base, base.folders + written, properties)
 
     def replace(self, rows: DataFrame, properties: Properties | None = None) -> None:
-        base = self._current()
-        self._commit(base, self._write(rows), properties)
+        self._commit(*self._write(rows), properties)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], properties: Properties | None = None
     ) -> None:
         """Make `rows` the whole content of the named partitions and leave the others untouched."""
-        base = self._current()
-        if not self.partitioning or any(folder.partition is None for folder in base.folders):
+        if not self.is_stored_by_partition():
             raise ValueError(f"{self.location} is not stored by partition; replace() it first")
-        written = self._write(rows)
+        base, written = self._write(rows)
         strays = sorted({folder.partition for folder in written} - set(partitions))
         if strays:
             raise ValueError(f"rows fall outside the partitions being replaced: {strays}")
         kept = [folder for folder in base.folders if folder.partition not in partitions]
         self._commit(base, kept + written, properties)
 
-    def _write(self, rows: DataFrame) -> list[_Folder]:
+    def merge_small_writes(self, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the newest appends of an unpartitioned table as one, if they have piled up.
+
+        A folder is rewritten only once those after it are three times its size. So there are few
+        folders, and a row is rewritten only logarithmically often.
+        """
+        base = self._current()
+        sizes = [self._place(folder).size() for folder in base.folders]
+        for first, size in enumerate(sizes[:-1]):
+            if 3 * size <= sum(sizes[first + 1 :]):
+                _, merged = self._write(rewrite(self._rows_in(base.folders[first:])))
+                self._commit(base, base.folders[:first] + merged)
+                return
+
+    def _place(self, folder: _Folder) -> Location:
+        is_own = folder.path.startswith("data/")
+        return self.location / folder.path if is_own else Location(self.spark, folder.path)
+
+    def _rows_in(self, folders: Iterable[_Folder]) -> DataFrame:
+        paths = [self._place(folder).uri for folder in folders]
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame) -> tuple[_Version, list[_Folder]]:
+        """The version to commit on top of, which knows the new highest key, and the new folders."""
+        highest = self.highest_key() if self.key else None
+        base = self._current()
         path = f"data/{uuid.uuid4().hex}"
         target = self.location / path
         rows = conform(rows, self.schema)
-        if not self.partitioning:
-            self._save(rows, target)
-            return [_Folder(path)]
-        # Rebalancing gathers small partitions into few files and spreads a large one over tasks.
-        column = self.partitioning.name
-        rows = rows.withColumn(column, self.partitioning.value()).hint("rebalance", column)
+        column = self.partitioning.name if self.partitioning else None
+        if column:
+            # Rebalancing gathers small partitions into few files and spreads a large one out.
+            rows = rows.withColumn(column, self.partitioning.value()).hint("rebalance", column)
+        if self.key:
+            keys = Observation()
+            rows = rows.observe(keys, F.zeroifnull(F.max(self.key)).alias("highest"))
         self._save(rows, target, column)
-        return [
+        if self.key:
+            highest = max(highest, keys.get["highest"])
+            base = _Version(base.number, base.folders, {**base.properties, _HIGHEST_KEY: highest})
+        if not column:
+            return base, [_Folder(path)]
+        return base, [
             _Folder(f"{path}/{name}", unquote(name.removeprefix(f"{column}=")))
             for name in target.names()
         ]
@@ -157,11 +213,13 @@ class Table:
         rows.write.parquet(target.uri, partitionBy=partition_by)
 
     def _current(self) -> _Version:
-        versions = self.location / "versions"
-        newest = versions.last_name()
-        if newest is None:
+        newest = (self.location / "versions").last_name() or "0"
+        return self._version(int(newest.removesuffix(".json")))
+
+    def _version(self, number: int) -> _Version:
+        if not number:
             return _Version()
-        stored = json.loads((versions / newest).read_text())
+        stored = json.loads((self.location / f"versions/{number:010d}.json").read_text())
         folders = [_Folder(*folder) for folder in stored["folders"]]
         return _Version(stored["number"], folders, stored["properties"])
 

@@ -9,7 +9,7 @@ from sparekeep import schemas
 from sparekeep.functions.dates import Period
 from sparekeep.sources.location import Location
 from sparekeep.sources.scratch import scratch_folder
-from sparekeep.sources.table import Partitioning, Table
+from sparekeep.sources.table import Partitioning, Properties, Table
 
 BY_LOAD = Partitioning("load", "load_id")
 
@@ -29,9 +29,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | Location) -> None:
         self.spark = spark
         self.location = Location(spark, str(location))
-        self.parts = self.table("dim_part", schemas.DIM_PART)
-        self.sales = self.table("fact_sales", schemas.FACT_SALES, by_month("sale_date"))
-        self.file_sales = self.table("file_sales", schemas.FILE_SALES, by_month("sale_date"))
+        self.parts = self.table("dim_part", schemas.DIM_PART, key="part_id")
+        self.sales = self.table("fact_sales", schemas.FACT_SALES, by_month("sale_date"), "sale_id")
+        self.file_sales = self.table("file_sales", schemas.FILE_SALES)
+        self.file_loads = self.table("file_loads", schemas.FILE_LOADS)
+        self.sale_changes = self.table(
+            "sale_changes", schemas.SALE_CHANGES, Partitioning("applied_in", "run")
+        )
+        self.part_redirects = self.table("part_redirects", schemas.PART_REDIRECTS)
         self.policy = self.table("inventory_policy", schemas.INVENTORY_POLICY)
         self.policy_history = self.table(
             "policy_history", schemas.POLICY_HISTORY, Partitioning("snapshot", "as_of")
@@ -49,9 +54,13 @@ class Warehouse:
         return cls(spark, scratch_folder(spark))
 
     def table(
-        self, name: str, schema: StructType, partitioning: Partitioning | None = None
+        self,
+        name: str,
+        schema: StructType,
+        partitioning: Partitioning | None = None,
+        key: str | None = None,
     ) -> Table:
-        return Table(self.spark, self.location / name, schema, partitioning)
+        return Table(self.spark, self.location / name, schema, partitioning, key)
 
     def create(self) -> None:
         """Create the dimension, the fact table and the policy table where they are missing."""
@@ -63,3 +72,19 @@ class Warehouse:
         period = Period(first, last or date.max)
         start, end = map(month_partition, period)
         return self.sales.read(lambda month: start <= month <= end).where(period.holds())
+
+    def exchange_sales(
+        self, outgoing: DataFrame, incoming: DataFrame, properties: Properties | None = None
+    ) -> None:
+        """Remove sales by `sale_id` and add others, all or nothing, rewriting only their months."""
+
+        def exchanged(stored: DataFrame) -> DataFrame:
+            return stored.join(outgoing.select("sale_id"), "sale_id", "anti").unionByName(incoming)
+
+        if not self.sales.is_stored_by_partition():
+            self.sales.replace(exchanged(self.sales.read()), properties)
+            return
+        days = outgoing.select("sale_date").union(incoming.select("sale_date"))
+        months = self.sales.partitions_of(days)
+        stored = self.sales.read(lambda month: month in months)
+        self.sales.replace_partitions(exchanged(stored), months, properties)

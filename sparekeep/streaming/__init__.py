@@ -3,4 +3,7 @@
 Lines turn up months late and must still count, so no job uses a watermark. State that grows with
 the data lives in the output tables instead of the state store, and every table remembers the last
 batch that it took, which makes each job exactly-once across restarts.
+
+A batch writes only the keys that it changes, so read a maintained table through its `..._table`
+function, which combines those writes.
 """

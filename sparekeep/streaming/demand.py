@@ -1,85 +1,121 @@
 """Demand, revenue, policy and alerts that follow the sales as they arrive."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from sparekeep.analysis.demand import analysis_window, daily_demand, demand_moments
+from sparekeep.analysis.demand import analysis_window, combine_moments, daily_demand, demand_moments
 from sparekeep.analysis.policy import policy_from_moments
-from sparekeep.functions.numeric import total
-from sparekeep.operators.joins import lookup
 from sparekeep.quality.lines import check_sales, is_loaded
 from sparekeep.schemas import DATE, DOUBLE, LONG, TEXT, TOTAL, table_schema
 from sparekeep.settings import PolicySettings
 from sparekeep.sources.scratch import materialize
-from sparekeep.sources.table import Table
-from sparekeep.sources.warehouse import Warehouse, by_month
+from sparekeep.sources.warehouse import Warehouse
 from sparekeep.streaming.job import StreamJob
-from sparekeep.streaming.sinks import fold_once, upsert
+from sparekeep.streaming.sinks import FoldedTable, adding_up, has_taken, keeping_latest
 
 DAILY_DEMAND = table_schema(
     part_id=LONG, sale_date=DATE, quantity=TOTAL, sales_value=TOTAL, line_count=LONG
 )
+DEMAND_MOMENTS = table_schema(
+    part_id=LONG,
+    total_quantity=TOTAL,
+    total_value=TOTAL,
+    squares=DecimalType(38, 4),
+    selling_days=LONG,
+    first_day=DATE,
+    last_day=DATE,
+)
 LIVE_POLICY = table_schema(part_id=LONG, total_value=TOTAL, abc_class=TEXT, reorder_point=DOUBLE)
 WEEKLY_REVENUE = table_schema(
     category=TEXT, period_end=DATE, line_count=LONG, quantity=TOTAL, sales_value=TOTAL
 )
-REORDER_ALERTS = table_schema(part_id=LONG, reorder_point=TOTAL, alert_date=DATE, stock_left=TOTAL)
+REORDER_ALERTS = table_schema(
+    part_id=LONG, reorder_point=TOTAL, alert_date=DATE, stock_left=TOTAL, batch_id=LONG
+)
+
+
+def daily_demand_table(warehouse: Warehouse, name: str = "daily_demand") -> FoldedTable:
+    stored = warehouse.table(name, DAILY_DEMAND)
+    return FoldedTable(stored, "part_id", adding_up("part_id", "sale_date"))
+
+
+def weekly_revenue_table(warehouse: Warehouse) -> FoldedTable:
+    stored = warehouse.table("weekly_revenue", WEEKLY_REVENUE)
+    return FoldedTable(stored, "period_end", adding_up("category", "period_end"))
+
+
+def reorder_alerts_table(warehouse: Warehouse) -> FoldedTable:
+    """An alert that was withdrawn is stored without a date."""
+    return FoldedTable(
+        warehouse.table("reorder_alerts", REORDER_ALERTS),
+        "part_id",
+        keeping_latest("part_id", "batch_id"),
+        lambda alerts: alerts.where(F.isnotnull("alert_date")).drop("batch_id"),
+    )
 
 
 def daily_demand_job(sales: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep `daily_demand` at each part's totals per day; a late line corrects its own day."""
-    table = _demand_table(warehouse, "daily_demand")
+    table = daily_demand_table(warehouse)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        fold_once(table, _as_demand(batch), _add_up_days, batch_id)
+        table.fold(_as_demand(batch), batch_id)
 
     return StreamJob(sales, apply_batch, table)
 
 
-def policy_job(sales: DataFrame, warehouse: Warehouse, settings: PolicySettings) -> StreamJob:
+def policy_job(
+    sales: DataFrame, warehouse: Warehouse, settings: PolicySettings | Callable[[], PolicySettings]
+) -> StreamJob:
     """Republish `live_policy` after every batch.
 
-    One sale shifts every part's share and can lengthen the calendar, so the whole policy is worked
-    out again, though from the maintained daily totals rather than from the sale lines.
+    One sale shifts every part's share and can lengthen the calendar, so all parts are ranked again,
+    from one maintained row of sums each. If `settings` is a function, it is asked for every batch,
+    which lets the window slide; the sums are rebuilt from the daily totals whenever it has.
     """
-    days = _demand_table(warehouse, "live_policy_days")
+    days = daily_demand_table(warehouse, "live_policy_days")
+    stored_moments = warehouse.table("live_policy_moments", DEMAND_MOMENTS)
+    moments = FoldedTable(stored_moments, "part_id", combine_moments)
     table = warehouse.table("live_policy", LIVE_POLICY)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        fold_once(days, _as_demand(batch), _add_up_days, batch_id)
-        moments = demand_moments(analysis_window(days.read(), settings))
-        table.replace(policy_from_moments(moments, warehouse.parts.read(), settings))
+        now = settings() if callable(settings) else settings
+        window = f"{now.window_start} to {now.until}"
+        same_window = stored_moments.properties().get("window") == window
+        changes = materialize(daily_demand(batch))
+        if same_window and not has_taken(days.stored, batch_id):
+            moments.fold(_moment_changes(analysis_window(changes, now), days), batch_id)
+            days.fold(changes, batch_id)
+        else:
+            days.fold(changes, batch_id)
+            rebuilt = demand_moments(analysis_window(days.read(), now))
+            moments.start_over(rebuilt, batch_id, {"window": window})
+        table.replace(policy_from_moments(moments.read(), warehouse.parts.read(), now))
 
-    return StreamJob(sales.where(F.col("sale_date") >= settings.window_start), apply_batch, table)
+    return StreamJob(sales, apply_batch, table)
 
 
 def weekly_revenue_job(sales: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep `weekly_revenue` at each category's sales over the seven days ending on every day.
 
-    There are only categories × days of these totals, so Spark's state store holds them.
-    Categories are those of the dimension when the job starts.
+    A batch is reduced to part-days before it meets the dimension, so no part is a hot key, and to
+    category-days before it is copied to its seven periods.
     """
-    table = warehouse.table("weekly_revenue", WEEKLY_REVENUE, by_month("period_end"))
-    categories = warehouse.parts.read().select("part_id", "category")
+    table = weekly_revenue_table(warehouse)
     # Periods are spelled out as dates because `window()` would tie them to the session's time zone.
     period_ends = F.array(*[F.date_add("sale_date", days) for days in range(7)])
-    totals = (
-        lookup(sales, categories, "part_id", spread_by="sale_id")
-        .withColumn("period_end", F.explode(period_ends))
-        .groupBy("category", "period_end")
-        .agg(
-            F.count("*").alias("line_count"),
-            total("quantity").alias("quantity"),
-            total("line_total").alias("sales_value"),
-        )
-    )
 
-    def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        upsert(table, materialize(changed), ["category", "period_end"])
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        categories = warehouse.parts.read().select("part_id", "category")
+        part_days = daily_demand(batch).join(categories, "part_id", "left").drop("part_id")
+        days = part_days.transform(adding_up("category", "sale_date"))
+        table.fold(days.withColumn("period_end", F.explode(period_ends)).drop("sale_date"), batch_id)
 
-    return StreamJob(totals, apply_batch, table, output_mode="update")
+    return StreamJob(sales, apply_batch, table)
 
 
 def reorder_alert_job(
@@ -90,34 +126,32 @@ def reorder_alert_job(
     `watched` holds each part's `reorder_point` and its `on_hand` at the end of `stock_date`;
     `lines` are extract lines. A late sale or return may move an alert or withdraw it.
     """
-    days = _demand_table(warehouse, "reorder_alert_days")
-    table = warehouse.table("reorder_alerts", REORDER_ALERTS)
+    days = daily_demand_table(warehouse, "reorder_alert_days")
+    table = reorder_alerts_table(warehouse)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         checked = check_sales(batch, warehouse.parts.read())
         sold = daily_demand(checked.where(is_loaded() & (F.col("sale_date") > stock_date)))
         changes = materialize(sold.join(watched, "part_id", "semi"))
-        fold_once(days, changes, _add_up_days, batch_id)
+        days.fold(changes, batch_id)
         moved = changes.select("part_id").distinct()
-        renewed = _first_alerts(days.read(), watched.join(moved, "part_id", "semi"))
-        table.replace(table.read().join(moved, "part_id", "anti").unionByName(renewed))
+        alerts = moved.join(_first_alerts(days.read_keys(moved), watched), "part_id", "left")
+        table.fold(alerts.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     return StreamJob(lines, apply_batch, table)
 
 
-def _demand_table(warehouse: Warehouse, name: str) -> Table:
-    return warehouse.table(name, DAILY_DEMAND, by_month("sale_date"))
-
-
 def _as_demand(sales: DataFrame) -> DataFrame:
     counted = sales.withColumns({"sales_value": F.col("line_total"), "line_count": F.lit(1)})
     return counted.select(DAILY_DEMAND.names)
 
 
-def _add_up_days(days: DataFrame) -> DataFrame:
-    return days.groupBy("part_id", "sale_date").agg(
-        *[F.sum(name).alias(name) for name in ("quantity", "sales_value", "line_count")]
-    )
+def _moment_changes(changes: DataFrame, days: FoldedTable) -> DataFrame:
+    """The moments of the changed days as they will be, and the negatives of those they had."""
+    before = materialize(days.read_keys(changes.select("part_id", "sale_date")))
+    after = demand_moments(days.combine(before.unionByName(changes)))
+    sums = ("total_quantity", "total_value", "squares", "selling_days")
+    return after.unionByName(demand_moments(before).withColumns({name: -F.col(name) for name in sums}))
 
 
 def _first_alerts(days: DataFrame, watched: DataFrame) -> DataFrame:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparekeep.operators.frames import keep_first
+from sparekeep.plans.merge import append_unstored, on_same_days, usable_sales
 from sparekeep.plans.steps import quarantine
 from sparekeep.quality.lines import check_sales, is_loaded
 from sparekeep.schemas import LONG, REQUIRED_SALE_COLUMNS, SALE_COLUMNS, TEXT, table_schema
 from sparekeep.settings import ISO_DATE
 from sparekeep.sources.scratch import materialize
-from sparekeep.sources.table import Partitioning
-from sparekeep.sources.warehouse import Warehouse
+from sparekeep.sources.warehouse import Warehouse, by_month
 from sparekeep.streaming.job import StreamJob
-from sparekeep.streaming.sinks import append_once, fold_once
+from sparekeep.streaming.sinks import FoldedTable, append_once
 
 LIVE_SALES = table_schema(
     required=("line_no", *REQUIRED_SALE_COLUMNS), line_no=LONG, **SALE_COLUMNS
@@ -29,40 +29,45 @@ LIVE_CATALOG = table_schema(
     rows_seen=LONG,
 )
 
-# Stored rows are found again by this rule, so it can't change for an existing table.
-_BY_CODE_HASH = Partitioning("bucket", "pmod(xxhash64(part_code), 16)")
+
+def live_catalog_table(warehouse: Warehouse) -> FoldedTable:
+    return FoldedTable(warehouse.table("live_catalog", LIVE_CATALOG), "part_code", _first_entries)
 
 
 def sales_load_job(
-    lines: DataFrame, warehouse: Warehouse, date_formats: Sequence[str] = (ISO_DATE,)
+    lines: DataFrame,
+    warehouse: Warehouse,
+    date_formats: Sequence[str] = (ISO_DATE,),
+    to_facts: bool = True,
 ) -> StreamJob:
     """Append each arriving sale line once, to `live_sales` or else to the quarantine.
 
-    Every batch is checked against the dimension as it is stored at that moment.
+    Every batch is checked against the dimension as it is stored at that moment. A loaded line that
+    is delivered again is skipped. With `to_facts`, the lines of each day that a batch mentions are
+    also merged into the fact table, which thus gains exactly the copies that it lacks.
     """
-    table = warehouse.table("live_sales", LIVE_SALES)
+    table = warehouse.table("live_sales", LIVE_SALES, by_month("sale_date"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(check_sales(batch, warehouse.parts.read(), date_formats))
+        checked = materialize(check_sales(batch.distinct(), warehouse.parts.read(), date_formats))
         quarantine(warehouse.quarantined_sales, checked.where(~is_loaded()), f"stream-{batch_id}")
-        append_once(table, checked.where(is_loaded()), batch_id)
+        usable = usable_sales(checked)
+        append_once(table, usable.join(on_same_days(table, usable), "line_no", "anti"), batch_id)
+        if to_facts:
+            append_unstored(warehouse, materialize(on_same_days(table, usable)))
 
     return StreamJob(lines, apply_batch, table)
 
 
 def catalog_job(lines: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep `live_catalog` at one row per code: the one first in file order, whenever it arrives."""
-    table = warehouse.table("live_catalog", LIVE_CATALOG, _BY_CODE_HASH)
+    table = live_catalog_table(warehouse)
     entries = (
         lines.where(F.isnotnull("part_code"))
         .withColumns({"first_line_no": F.col("line_no"), "rows_seen": F.lit(1)})
         .select(LIVE_CATALOG.names)
     )
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        fold_once(table, batch, _first_entries, batch_id)
-
-    return StreamJob(entries, apply_batch, table)
+    return StreamJob(entries, table.fold, table)
 
 
 def _first_entries(entries: DataFrame) -> DataFrame:

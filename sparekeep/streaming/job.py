@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from sparekeep.sources.location import Location
 from sparekeep.sources.scratch import scratch_scope
 from sparekeep.sources.table import Table
+from sparekeep.streaming.sinks import FoldedTable
 
 
 def read_inbox(
@@ -33,14 +34,12 @@ class StreamJob:
 
     rows: DataFrame
     apply_batch: Callable[[DataFrame, int], None]
-    output: Table
-    output_mode: str = "append"
+    output: Table | FoldedTable
 
     def start(self, **trigger) -> StreamingQuery:
         """Continue from the checkpoint, for instance with `processingTime="1 minute"`."""
         return (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._apply_and_tidy)
+            self.rows.writeStream.foreachBatch(self._apply_and_tidy)
             .option("checkpointLocation", (self.output.location / "checkpoint").uri)
             .trigger(**trigger)
             .start()

@@ -4,12 +4,15 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparekeep.analysis.policy import inventory_policy, rounded
 from sparekeep.analysis.stock import stock_on_hand
+from sparekeep.plans.files import load_files_strictly
+from sparekeep.plans.publish import publish_policy
 from sparekeep.settings import PolicySettings
 from sparekeep.sources.scratch import materialize
-from sparekeep.sources.snapshot import LAST_LOAD, Snapshot
+from sparekeep.sources.snapshot import LAST_FILES, LAST_LOAD, Snapshot
 from sparekeep.streaming import demand, ingest, workshop
 from sparekeep.streaming.replay import replay
 
@@ -17,7 +20,33 @@ from sparekeep.streaming.replay import replay
 def stream_load_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sale lines that load when the extract arrives as a stream of files."""
     shop = Snapshot(spark, folder)
-    return replay(shop.sale_lines(), ingest.sales_load_job, shop.working_copy())
+    job = partial(ingest.sales_load_job, to_facts=False)
+    return replay(shop.sale_lines(), job, shop.working_copy())
+
+
+def feeds_to_policy(spark: SparkSession, folder: str, as_of: date = LAST_FILES) -> DataFrame:
+    """The policy after streamed lines and the counters' files have joined the stored sales."""
+    shop, settings = Snapshot(spark, folder), PolicySettings(as_of)
+    warehouse = shop.working_copy()
+    last_stored = warehouse.sales.highest_key()
+    replay(shop.sale_lines(), ingest.sales_load_job, warehouse)
+    last_streamed = warehouse.sales.highest_key()
+    load_files_strictly(warehouse, shop.csv_records())
+    publish_policy(warehouse, settings)
+
+    sale_id = F.col("sale_id")
+    origins = (
+        warehouse.sales_between(settings.window_start)
+        .groupBy("part_id")
+        .agg(
+            F.count_if(sale_id <= last_stored).alias("stored_lines"),
+            F.count_if(sale_id.between(last_stored + 1, last_streamed)).alias("stream_lines"),
+            F.count_if(sale_id > last_streamed).alias("file_lines"),
+        )
+    )
+    return origins.join(warehouse.policy.read(), "part_id").select(
+        *origins.columns, "total_quantity", "total_value", "abc_class", "reorder_point"
+    )
 
 
 def stream_catalog(spark: SparkSession, folder: str) -> DataFrame:

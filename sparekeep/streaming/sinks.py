@@ -1,51 +1,88 @@
-"""Ways to apply a micro-batch to a table exactly once.
+"""Ways to apply a micro-batch to a table exactly once, at a cost that follows the batch's size.
 
 The batch number is committed with the rows, so a batch that is replayed after a crash is skipped.
-Upserts rewrite only the partitions that hold changed keys.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparekeep.sources.table import Table
+from sparekeep.operators.frames import conform
+from sparekeep.sources.location import Location
+from sparekeep.sources.table import Properties, Table
 
 _LAST_BATCH = "last batch"
 
+# Up to this many keys are pushed into a scan as a filter, which lets Parquet skip the other pages.
+_PUSHED_KEYS = 256
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def has_taken(table: Table, batch_id: int) -> bool:
+    return table.properties().get(_LAST_BATCH, -1) >= batch_id
+
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    if not _has_taken(table, batch_id):
+    if not has_taken(table, batch_id):
         table.append(rows, {_LAST_BATCH: batch_id})
 
 
-def fold_once(
-    table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
-) -> None:
-    """Upsert by letting `combine` reduce the stored rows and the `changes` to one row per key.
+@dataclass(frozen=True)
+class FoldedTable:
+    """A table that takes upserts by writing only the changed keys.
 
-    A key must always fall into the same partition. `changes` are read twice.
+    `combine` reduces any rows of the `stored` table to one per key, and readers apply it on the
+    fly. Small writes are merged as they pile up, so a key is never spread over many of them. Files
+    are sorted by the key column `sorted_by`. `visible` hides what readers have no use for.
     """
-    if _has_taken(table, batch_id):
-        return
-    touched = table.partitions_of(changes)
-    stored = table.read(lambda partition: partition in touched)
-    table.replace_partitions(combine(stored.unionByName(changes)), touched, {_LAST_BATCH: batch_id})
 
+    stored: Table
+    sorted_by: str
+    combine: Transform
+    visible: Transform = lambda rows: rows
 
-def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Let `changes`, which are read several times, replace the stored rows with the same keys.
+    @property
+    def location(self) -> Location:
+        return self.stored.location
 
-    Null keys match, and a row may move to another partition. Repeating this does no harm.
-    """
-    key = F.struct(*keys)
-    changed = changes.select(key.alias("_changed"))
-    is_changed = key == F.col("_changed")
-    outdated = table.read().join(changed, is_changed, "semi")
-    touched = table.partitions_of(outdated.unionByName(changes))
-    kept = table.read(lambda partition: partition in touched).join(changed, is_changed, "anti")
-    table.replace_partitions(kept.unionByName(changes), touched)
+    def read(self) -> DataFrame:
+        return self.visible(self._combined(self.stored.read()))
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with one of `keys`, whose columns include `sorted_by`."""
+        rows = self.stored.read()
+        values = keys.select(self.sorted_by).distinct().take(_PUSHED_KEYS + 1)
+        if len(values) <= _PUSHED_KEYS:
+            rows = rows.where(F.col(self.sorted_by).isin([value for (value,) in values]))
+        return self.visible(self._combined(rows.join(keys.distinct(), keys.columns, "semi")))
 
-def _has_taken(table: Table, batch_id: int) -> bool:
-    return table.properties().get(_LAST_BATCH, -1) >= batch_id
+    def fold(self, changes: DataFrame, batch_id: int) -> None:
+        append_once(self.stored, self._tidied(changes), batch_id)
+        self.stored.merge_small_writes(self._tidied)
+
+    def start_over(self, rows: DataFrame, batch_id: int, properties: Properties) -> None:
+        """Replace the content by `rows`, which cover everything through this batch."""
+        self.stored.replace(self._tidied(rows), {**properties, _LAST_BATCH: batch_id})
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return conform(self.combine(rows), self.stored.schema)
+
+    def _tidied(self, rows: DataFrame) -> DataFrame:
+        return self._combined(rows).sortWithinPartitions(self.sorted_by)
+
+
+def adding_up(*keys: str) -> Transform:
+    """Combine rows by summing all their other columns."""
+    return lambda rows: rows.groupBy(*keys).agg(
+        *[F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    )
+
+
+def keeping_latest(key: str, version: str) -> Transform:
+    """Combine rows by keeping the one with the highest `version`."""
+    return lambda rows: (
+        rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), version).alias("row")).select("row.*")
+    )

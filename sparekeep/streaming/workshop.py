@@ -1,15 +1,12 @@
 """The workshop board, kept current from repeated and out-of-order events."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sparekeep.analysis.workshop import lift_board
-from sparekeep.operators.joins import lookup
 from sparekeep.schemas import LIFT_EVENTS, LONG, TEXT, TIMESTAMP, table_schema
-from sparekeep.sources.scratch import materialize
-from sparekeep.sources.warehouse import Warehouse, by_month
+from sparekeep.sources.warehouse import Warehouse
 from sparekeep.streaming.job import StreamJob
-from sparekeep.streaming.sinks import append_once, upsert
+from sparekeep.streaming.sinks import FoldedTable, keeping_latest
 
 LIFT_BOARD = table_schema(
     order_ref=TEXT,
@@ -22,22 +19,24 @@ LIFT_BOARD = table_schema(
 )
 
 
+def lift_board_table(warehouse: Warehouse) -> FoldedTable:
+    # An order's row only changes when it gains an event, so the count tells which is newest.
+    newest = keeping_latest("order_ref", "event_count")
+    return FoldedTable(warehouse.table("lift_board", LIFT_BOARD), "order_ref", newest)
+
+
 def lift_board_job(events: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep `lift_board` at each order's stage and the time that it has lost waiting.
 
     A late event can split a wait that seemed settled, so events are logged, and each order that a
     batch mentions is worked out again from its whole history.
     """
-    log = warehouse.table("lift_event_log", LIFT_EVENTS)
-    board = warehouse.table("lift_board", LIFT_BOARD, by_month("stage_since"))
+    stored_log = warehouse.table("lift_event_log", LIFT_EVENTS)
+    log = FoldedTable(stored_log, "order_ref", lambda rows: rows.distinct())
+    board = lift_board_table(warehouse)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        append_once(log, batch, batch_id)
-        # Order numbers rise with time, so their range lets Parquet statistics skip most of the log.
-        lowest, highest = batch.agg(F.min("order_ref"), F.max("order_ref")).first()
-        recent = log.read().where(F.col("order_ref").between(lowest, highest))
-        orders = batch.select("order_ref").distinct()
-        history = lookup(recent, orders, "order_ref", spread_by="event_id", how="semi")
-        upsert(board, materialize(lift_board(history)), ["order_ref"])
+        log.fold(batch, batch_id)
+        board.fold(lift_board(log.read_keys(batch.select("order_ref"))), batch_id)
 
     return StreamJob(events, apply_batch, board)

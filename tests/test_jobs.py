@@ -72,15 +72,15 @@ def test_a_stopped_load_resumes_and_accounts_for_every_line(warehouse, extract):
     ]
     assert stored_sales(warehouse) == LOADED_SALES
     assert plain(warehouse.quarantined_parts.read(), "line_no", "reason") == [
-        (2, "repeated_code"),
-        (3, "invalid_cost"),
-        (4, "repeated_code"),
-        (6, "missing_code"),
+        (3, "repeated_code"),
+        (4, "invalid_cost"),
+        (5, "repeated_code"),
+        (8, "missing_code"),
     ]
     assert plain(warehouse.quarantined_sales.read(), "line_no", "reason", "date_text") == [
-        (2, "unknown_code", "2026-02-30"),
-        (4, "invalid_date", "2026-02-30"),
-        (5, "line_total_overflow", "2026-01-06"),
+        (3, "unknown_code", "2026-02-30"),
+        (5, "invalid_date", "2026-02-30"),
+        (6, "line_total_overflow", "2026-01-06"),
     ]
 
 
@@ -95,10 +95,10 @@ def test_a_strict_load_writes_nothing_if_a_line_is_invalid(warehouse, extract):
     assert warehouse.location.names() == ["dim_part", "quarantined_parts"]
 
 
-@pytest.mark.parametrize("by_record", [False, True])
-def test_a_record_with_shifted_fields_is_rejected(spark, warehouse, extract, tmp_path, by_record):
-    (tmp_path / "VENDAS.csv").write_text(SALES + "007,2026-01-08,1,12,50,C\n007,2026-01-09,1,4\n")
-    load.load_warehouse(warehouse, Extract(spark, tmp_path, ExtractLayout(by_record=by_record)))
+def test_a_record_with_shifted_fields_is_rejected(warehouse, extract, tmp_path):
+    shifted = "007,2026-01-08,1,12,50,C\n007,2026-01-05,1,12,50,\n"
+    (tmp_path / "VENDAS.csv").write_text(SALES + shifted + "007,2026-01-09,1,4\n")
+    load.load_warehouse(warehouse, extract)
     assert stored_sales(warehouse) == [*LOADED_SALES, (4, 1, "4.00")]
     assert ("too_many_fields",) in plain(warehouse.quarantined_sales.read(), "reason")
 

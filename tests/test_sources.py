@@ -12,7 +12,7 @@ from sparekeep import schemas
 from sparekeep.errors import CommitConflict, ExportFailed, SourceError, SparekeepError
 from sparekeep.plans.export import export_tables
 from sparekeep.plans.merge import replace_sales_month
-from sparekeep.sources.csv import read_csv, read_numbered_csv, write_csv
+from sparekeep.sources.csv import read_csv, write_csv
 from sparekeep.sources.databases import CatalogDatabase, JdbcDatabase, ParquetFolder
 from sparekeep.sources.records import file_paths, read_records
 from sparekeep.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -67,6 +67,16 @@ def test_adopted_files_are_shared_but_never_changed(spark, table, tmp_path):
     assert (table.read().count(), sorted(source.iterdir())) == (2, files)
 
 
+def test_small_appends_are_merged_but_a_large_one_is_left_alone(spark, table):
+    table.append(spark.range(100, 50_100, numPartitions=1))
+    (large,) = table.read().inputFiles()
+    for number in range(10):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        table.merge_small_writes(lambda rows: rows.coalesce(1))
+    assert large in table.read().inputFiles() and len(table.read().inputFiles()) < 7
+    assert table.read().count() == 50_010
+
+
 def test_a_location_that_looks_like_a_pattern_is_refused(spark, tmp_path):
     with pytest.raises(SourceError, match="pattern"):
         Table(spark, tmp_path / "copy[1]", IDS)
@@ -113,10 +123,10 @@ def test_csv_from_windows_tools(spark, tmp_path, header):
 
 def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
     for part, numbers in {"2": range(1, 40), "10": range(40, 900), "11": range(900, 950)}.items():
-        (tmp_path / f"sales-{part}.csv").write_text("N\n" + "\n".join(map(str, numbers)))
+        (tmp_path / f"sales-{part}.csv").write_text("\n".join(map(str, numbers)))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        lines = read_numbered_csv(spark, str(tmp_path), {"multiLine": "false"})
-    assert plain(lines, "line_no", "N") == [(number, str(number)) for number in range(1, 950)]
+        records = plain(read_records(spark, str(tmp_path)), "record_id", "record_text")
+    assert records == [(number, str(number)) for number in range(1, 950)]
 
 
 def test_records_with_line_breaks_survive_any_split(spark, tmp_path):

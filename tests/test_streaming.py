@@ -1,8 +1,7 @@
 """Streaming jobs under late lines, crashes and replayed batches."""
 
 from dataclasses import replace
-from datetime import date
-from pathlib import Path
+from datetime import date, timedelta
 
 import pytest
 
@@ -71,12 +70,43 @@ def test_a_replayed_batch_is_not_added_twice(spark, deliver):
     ]
 
 
-def test_a_batch_rewrites_only_the_months_that_it_touches(spark, deliver):
-    first = sales_frame(spark, [(1, "2025-01-05", 1), (1, "2025-02-05", 1)])
-    before = deliver(first, demand.daily_demand_job).inputFiles()
-    second = sales_frame(spark, [(2, "2025-02-06", 1)])
-    after = deliver(second, demand.daily_demand_job).inputFiles()
-    assert [Path(file).parent.name for file in set(before) & set(after)] == ["month=2025-01-01"]
+def test_streamed_lines_reach_the_fact_table_once(spark, warehouse, deliver):
+    warehouse.sales.replace(sales_frame(spark, [(1, "2026-01-05", 1, 2)] * 2))
+    line = ("P1", "2026-01-05", "1", "2")
+    deliver(sale_lines(spark, 3, line), ingest.sales_load_job)
+    with pytest.raises(Exception, match="simulated crash"):
+        deliver(sale_lines(spark, 1, line, line), dying_after_the_sink(ingest.sales_load_job))
+    deliver(sale_lines(spark, 1, line, line, line), ingest.sales_load_job)
+    assert plain(warehouse.sales.read(), "sale_id") == [(1,), (2,), (3,)]
+    assert main(["analyse", warehouse.location.uri, "--as-of", "2026-01-31"]) == 0
+    assert plain(warehouse.policy.read(), "total_value") == [("6.00",)]
+
+
+def sale_row(number):
+    return number, number % 50, date(2025, 1, 1) + timedelta(number % 300), 1, 1, 1
+
+
+def catalog_row(number):
+    return number, f"K{number % 2000}"
+
+
+def event_row(number):
+    return number, f"O{number % 2000}", 1, "working", None, "2025-01-01 10:00:00"
+
+
+@pytest.mark.parametrize(
+    ("make_job", "schema", "row"),
+    [
+        (demand.daily_demand_job, schemas.FACT_SALES, sale_row),
+        (ingest.catalog_job, schemas.PART_LINES, catalog_row),
+        (workshop.lift_board_job, schemas.LIFT_EVENTS, event_row),
+    ],
+)
+def test_one_late_line_writes_one_row_of_a_large_table(spark, deliver, make_job, schema, row):
+    before = deliver(frame(spark, schema, map(row, range(1, 5000))), make_job)
+    after = deliver(frame(spark, schema, [row(0)]), make_job)
+    assert after.count() == before.count() and after.exceptAll(before).count() == 1
+    assert spark.read.parquet(*set(after.inputFiles()) - set(before.inputFiles())).count() == 1
 
 
 def test_weekly_totals_survive_a_crash(spark, deliver):
@@ -105,6 +135,17 @@ def test_the_policy_moves_for_parts_that_a_batch_does_not_mention(spark, deliver
     assert sell(2, "2025-12-02", 2) == [(1, "A", 4.0), (2, "C", 1.0)]
 
 
+def test_the_policy_corrects_a_day_and_its_window_slides(spark, deliver):
+    def sell(today, *lines):
+        settings = PolicySettings(date(2026, 1, today), window_days=5, z=2**0.5)
+        policy = deliver(sales_frame(spark, lines), demand.policy_job, settings=lambda: settings)
+        return plain(policy, "part_id", "total_value", "reorder_point")
+
+    assert sell(3, (1, "2026-01-01", 1), (1, "2026-01-02", 1)) == [(1, "2.00", 1)]
+    assert sell(3, (1, "2026-01-01", 2)) == [(1, "4.00", pytest.approx(4))]
+    assert sell(9, (2, "2026-01-09", 5)) == [(2, "5.00", 5)]
+
+
 def test_late_lines_move_and_withdraw_an_alert(spark, deliver):
     columns = "part_id long, reorder_point decimal(9,2), on_hand decimal(9,2)"
     watched = frame(spark, columns, [(1, 5, 10)])
