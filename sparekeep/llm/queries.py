@@ -11,7 +11,8 @@ from sparekeep.llm.line_runs import remove_repeated_lines
 from sparekeep.llm.neighbours import nearest_neighbours
 from sparekeep.llm.repeats import remove_repeats
 from sparekeep.llm.sharding import ShardMap, with_positions
-from sparekeep.llm.token_counts import TokenCountCache, Vocabulary
+from sparekeep.llm.token_counts import TokenCountCache
+from sparekeep.llm.vocabulary import Vocabulary
 from sparekeep.sources.scratch import materialize, scratch_folder
 
 SHARDS = 8

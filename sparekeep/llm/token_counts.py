@@ -1,11 +1,6 @@
 """Token counts through a digest cache, so that no text is encoded twice by one tokenizer."""
 
-import hashlib
-import importlib.metadata
-import os
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from pathlib import Path
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,51 +9,11 @@ from pyspark.sql.types import StructType
 
 from sparekeep.llm.rows import attach
 from sparekeep.llm.texts import Texts, limit_arrow_batches
+from sparekeep.llm.vocabulary import Vocabulary
 from sparekeep.sources.location import Location
 from sparekeep.sources.scratch import materialize
 from sparekeep.sources.table import Table
 
-_LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """A tokenizer file's content, which is sent to the tasks, and the library that reads it."""
-
-    library: str
-    content: bytes
-
-    @staticmethod
-    def read(name: str, folder: str | None = None) -> "Vocabulary":
-        """A `.json` or `.model` file from `folder`, by default the one in `TOKENIZER_DIR`."""
-        path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-        if path.suffix not in _LIBRARIES:
-            raise ValueError(f"a tokenizer file ends in one of {list(_LIBRARIES)}, got {name}")
-        return Vocabulary(_LIBRARIES[path.suffix], path.read_bytes())
-
-    def version(self) -> str:
-        """A digest of all that decides a count: the file, the library and its release."""
-        release = f"{self.library} {importlib.metadata.version(self.library)}\n"
-        return hashlib.sha256(release.encode() + self.content).hexdigest()
-
-    def counter(self) -> Callable[[list[str]], list[int]]:
-        """Counts whole texts on one thread, without begin or end tokens, truncation or padding."""
-        if self.library == "sentencepiece":
-            from sentencepiece import SentencePieceProcessor
-
-            pieces = SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: list(map(len, pieces.encode(texts, num_threads=1)))
-
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_buffer(self.content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return lambda texts: [
-            len(tokens) for tokens in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ]
-
 
 class TokenCountCache:
     """Counts by tokenizer version and content digest, stored under `folder`.
@@ -111,9 +66,8 @@ def _encode(docs: DataFrame, misses: DataFrame, vocabulary: Vocabulary) -> DataF
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = vocabulary.counter()
         for batch in batches:
-            for rows in Texts.of(batch["text"]).portions():
-                counts = counter(batch["text"][rows].fill_null("").to_pylist())
-                yield pa.record_batch({"digest": batch["digest"][rows], "n_tokens": counts})
+            counts = counter(Texts.of(batch["text"]))
+            yield pa.record_batch({"digest": batch["digest"], "n_tokens": counts})
 
     limit_arrow_batches(docs.sparkSession)
     return (

@@ -1,11 +1,15 @@
 import os
+import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from sparekeep.llm import token_counts
-from sparekeep.llm.token_counts import TokenCountCache, Vocabulary
+from sparekeep.llm.texts import Texts
+from sparekeep.llm.token_counts import TokenCountCache
+from sparekeep.llm.vocabulary import Vocabulary
 from tests.llm.corpora import docs_frame, in_order, prose, with_clashing_columns
 
 DOCUMENTS = [
@@ -37,6 +41,18 @@ def test_counts_equal_the_libraries_and_are_kept_apart_by_tokenizer(spark, tmp_p
     assert cache.entries().count() == 2 * 4
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_counting_by_pieces_changes_no_count(name):
+    signs = [*"  \n\t\r,.!'sZ7é×中\xa0\x85\u2003\x1c\0", "'ll", "the", "<|endoftext|>"]
+    generator = random.Random(1)
+    texts = ["".join(generator.choices(signs, k=generator.randrange(12))) for _ in range(20_000)]
+    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{name}")
+    count = Vocabulary.read(name).counter()
+    for some in (texts[:9000], [""], texts[9000:]):
+        expected = library.encode_batch(some, add_special_tokens=False)
+        assert count(Texts.of(pa.array(some))).tolist() == list(map(len, expected))
+
+
 def test_only_misses_are_encoded(spark, tmp_path, monkeypatch, cluster_like):
     vocabulary, encode, encoded = Vocabulary.read("byte_bpe_50k.json"), token_counts._encode, []
 
