@@ -33,7 +33,7 @@ class CollisionCounting:
     projections: int = 64
     reach: float = 1.0
     growth: float = 1.2
-    margin: float = 0.7
+    margin: float = 0.9
     block_rows: int = 8192
     seed: int = 0
 
@@ -62,16 +62,17 @@ def nearest_neighbours(
     query_blocks, vector_blocks = (
         rows.count() // method.block_rows + 1 for rows in (queries, vectors)
     )
+    tasks = min(query_blocks * vector_blocks, shuffle_tasks(vectors.sparkSession))
 
     def dealt(rows: DataFrame, own: str, owned: int, other: str, others: int):
         """Each row lies in one block of its own side and meets every block of the other."""
-        cell = ["dimension", "query_block", "vector_block"]
+        cell = F.col("query_block").cast("long") * vector_blocks + F.col("vector_block")
         return (
             rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), owned).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-            .withColumn("dimension", F.size("embedding"))
-            .repartition(shuffle_tasks(rows.sparkSession), *cell)
-            .groupBy(*cell)
+            .withColumns({"task": (cell % tasks).cast("int"), "dimension": F.size("embedding")})
+            .repartitionById(tasks, F.col("task"))
+            .groupBy("task", "dimension", "query_block", "vector_block")
         )
 
     def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
@@ -106,7 +107,7 @@ class CollisionIndex:
         self.directions = _directions(self.points.shape[1], method)
         projected = self.directions @ self.points.T
         order = np.argsort(projected, axis=1)
-        self.rows = order.ravel()
+        self.rows = order.ravel().astype(np.min_scalar_type(len(ids)))
         # Shifted apart, the sorted arrays make one, so one search serves all projections.
         self.extent = math.sqrt(self.points.shape[1]) + 1
         self.shifts = 3 * self.extent * np.arange(method.projections)
@@ -134,14 +135,14 @@ class CollisionIndex:
             lower, higher = self._places(centres - reach), self._places(centres + reach)
             gained = zip(np.append(lower, high).tolist(), np.append(low, higher).tolist())
             entering = np.concatenate([self.rows[start:end] for start, end in gained])
-            collisions += np.bincount(entering, minlength=len(collisions))
+            np.add.at(collisions, entering, 1)
             low, high = lower, higher
 
             fresh = np.flatnonzero(unseen & (collisions >= self.method.threshold()))
             unseen[fresh] = False
             self.verified += len(fresh)
             # Summed row by row, equal vectors get equal scores wherever they lie.
-            exact = (self.vectors[fresh] * query).sum(axis=1)
+            exact = np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), query)
             ids, scores = _best(np.append(ids, self.ids[fresh]), np.append(scores, exact), count)
             needed = _chord(scores[-1] / norm / self.scale) if len(ids) == count else math.inf
             if needed <= radius:
@@ -198,7 +199,10 @@ def _directions(dimension: int, method: CollisionCounting) -> np.ndarray:
 
 def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The `count` distinct ids with the highest scores, in order."""
-    order = np.lexsort((ids, -scores))
+    order = np.argsort(-scores)
+    if len(np.unique(ids[order[:count]])) == count:
+        order = order[scores[order] >= scores[order[count - 1]]]
+    order = order[np.lexsort((ids[order], -scores[order]))]
     _, firsts = np.unique(ids[order], return_index=True)
     kept = order[np.sort(firsts)[:count]]
     return ids[kept], scores[kept]
