@@ -159,12 +159,12 @@ class JaccardJoin:
         )
 
         needed = self._rows.join(_ends(survivors), "node", "semi").select("node", "size", *DOCUMENT)
-        texts = self._texts.join(materialize(needed), DOCUMENT)
-        sets = with_shingles(texts, self._shingling).select("node", "size", "shingles")
+        texts = self._texts.join(_hashed(materialize(needed)), DOCUMENT)
+        sets = with_shingles(_one_row_per(texts, DOCUMENT), self._shingling)
         common = F.size(F.array_intersect("one.shingles", "other.shingles")).cast("long")
         jaccard = common / (F.col("one.size") + F.col("other.size") - common)
         return materialize(
-            _with_both_ends(survivors, materialize(_one_row_per(sets, F.col("node"))))
+            _with_both_ends(survivors, materialize(sets.select("node", "size", "shingles")))
             .where(self._reaches(common))
             .select("left", "right", jaccard.alias("jaccard"))
         )
@@ -186,7 +186,7 @@ def drop_near_duplicates(docs: DataFrame, shingling: Shingling = Shingling()) ->
     dropped = dropped.select(F.struct(*DOCUMENT).alias("key"), "component_id").distinct()
     keyed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
     kept = attach(keyed, F.col("document"), dropped).where(F.isnull("component_id"))
-    return _one_row_per(kept, F.col("document")).select("row.*")
+    return _one_row_per(kept, ["document"]).select("row.*")
 
 
 def _components(docs: DataFrame, shingling: Shingling) -> DataFrame:
@@ -200,10 +200,15 @@ def _ends(pairs: DataFrame) -> DataFrame:
 def _with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add the rows of `nodes` for `left` and `right`, as the structs `one` and `other`."""
     packed = nodes.select("node", F.struct(*nodes.drop("node").columns))
-    pairs = lookup(pairs, packed.toDF("left", "one"), "left", "right", "inner")
-    return lookup(pairs, packed.toDF("right", "other"), "right", "left", "inner")
+    pairs = lookup(_hashed(pairs), packed.toDF("left", "one"), "left", "right", "inner")
+    return pairs.join(_hashed(packed.toDF("right", "other")), "right")
 
 
-def _one_row_per(rows: DataFrame, key: Column) -> DataFrame:
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Ask for a shuffled hash join: wide rows aren't sorted, and nothing that grows is broadcast."""
+    return rows.hint("shuffle_hash")
+
+
+def _one_row_per(rows: DataFrame, key: list[str]) -> DataFrame:
     copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
     return rows.withColumn("copy", copy).where("copy = 1").drop("copy")
