@@ -8,14 +8,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparekeep.llm.arrays import (
     list_array,
     offsets_of,
     owners_of,
-    portions,
     ranges,
     run_starts,
     runs_within,
@@ -23,13 +22,14 @@ from sparekeep.llm.arrays import (
     window_starts,
 )
 from sparekeep.llm.rows import DOCUMENT, document_texts, stored_alone
-from sparekeep.llm.suffix_index import SuffixIndex, SuffixSampling
+from sparekeep.llm.suffix_index import PLACE, SuffixIndex, SuffixSampling, key_hashes
 from sparekeep.llm.texts import Texts, with_text_results
 from sparekeep.operators.joins import lookup
 from sparekeep.operators.tasks import shuffle_tasks
 from sparekeep.sources.scratch import materialize, scratch_folder
 
 _TEXT_PER_PARTITION = 16 << 20
+_SUFFIXES_PER_TASK = 1 << 16
 
 
 def remove_repeats(
@@ -38,7 +38,7 @@ def remove_repeats(
     """Index a whole corpus in `batches` of consecutive ids, then `remove_matches`."""
     spark = docs.sparkSession
 
-    def find_matches() -> DataFrame:
+    def find_places() -> DataFrame:
         doc_id = F.col("doc_id")
         shares = [(batch + 1) / batches for batch in range(batches)]
         size, cuts = docs.agg(
@@ -51,13 +51,16 @@ def remove_repeats(
             index.add(rest.where(doc_id <= cut))
             rest = docs.where(doc_id > cut)
         index.add(rest)
-        return index.matches()
+        return _places_per_document(index.matches(), _SUFFIXES_PER_TASK)
 
-    return remove_matches(docs, stored_alone(spark, find_matches), sampling.min_bytes)
+    return _remove_at(docs, stored_alone(spark, find_places), sampling, _SUFFIXES_PER_TASK)
 
 
 def remove_matches(
-    docs: DataFrame, matches: DataFrame, min_bytes: int, per_task: int = 1 << 16
+    docs: DataFrame,
+    matches: DataFrame,
+    sampling: SuffixSampling,
+    per_task: int = _SUFFIXES_PER_TASK,
 ) -> DataFrame:
     """Cut the windows out of `docs` that the `matches` of their `SuffixIndex` show to be repeats.
 
@@ -71,61 +74,101 @@ def remove_matches(
     A null text is empty. A row with a null id neither loses bytes nor makes others lose any. Rows
     that share an id don't count as earlier than each other.
     """
-    texts = document_texts(docs)
+    places = stored_alone(docs.sparkSession, lambda: _places_per_document(matches, per_task))
+    return _remove_at(docs, places, sampling, per_task)
+
+
+def _places_per_document(matches: DataFrame, per_task: int) -> DataFrame:
+    """Each document's matched `places`, in one row for ordinary and one for `crowded` keys."""
+    matches = materialize(matches)
+    crowded = materialize(matches.groupBy("key").count().where(F.col("count") > per_task))
+    return (
+        lookup(matches, crowded, "key", spread_by="doc_id")
+        .repartition("doc_id")
+        .groupBy("doc_id", F.isnotnull("count").alias("crowded"))
+        .agg(F.collect_set("place").alias("places"))
+    )
+
+
+def _remove_at(
+    docs: DataFrame, places: DataFrame, sampling: SuffixSampling, per_task: int
+) -> DataFrame:
+    # A text's rank among those of its id is nearly always 1, so unlike a hash it compresses away.
+    rank = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("variant"))
+    everything = document_texts(docs)
+    texts = everything.where(F.isnotnull("doc_id")).withColumn("variant", rank)
 
     def find_spans() -> DataFrame:
-        crowded = materialize(matches.groupBy("key").count().where(F.col("count") > per_task))
-        buckets = max(matches.count() // per_task + 1, shuffle_tasks(docs.sparkSession))
-        spans = (
-            _stretches(texts, lookup(matches, crowded, "key", "doc_id", "anti"), min_bytes)
-            .withColumn("key", F.pmod("key", buckets))
-            .groupBy("key")
-            .applyInArrow(
-                lambda stretches: _later_spans(stretches, min_bytes),
-                "doc_id long, variant long, start int, end int",
-            )
-        )
+        ordinary, crowded = places.where("NOT crowded"), places.where("crowded")
+        (suffixes,) = ordinary.agg(F.zeroifnull(F.sum(F.size("places")))).first()
+        buckets = max(suffixes // per_task, shuffle_tasks(docs.sparkSession))
+        spans = _spans_by_key(texts.join(ordinary, "doc_id"), sampling, buckets)
         if not crowded.isEmpty():
-            frequent = lookup(matches, crowded, "key", "doc_id", "semi")
-            spans = spans.union(_later_windows(_stretches(texts, frequent, min_bytes), min_bytes))
+            spans = spans.union(_spans_by_window(texts.join(crowded, "doc_id"), sampling))
         covering = F.collect_list(F.struct("start", "end")).alias("spans")
-        return spans.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(covering)
+        return spans.repartition("doc_id").groupBy(*DOCUMENT).agg(covering)
 
-    marked = texts.join(stored_alone(docs.sparkSession, find_spans), DOCUMENT, "left")
+    spans = stored_alone(docs.sparkSession, find_spans).withColumnRenamed("variant", "owner")
+    # Joined on the id alone, the texts keep the partitioning in which they were ranked.
+    is_own = (texts["doc_id"] == spans["doc_id"]) & (F.col("variant") - F.col("owner") == 0)
+    marked = texts.join(spans, is_own, "left").select(texts["doc_id"], "text", "spans")
+    marked = marked.unionByName(everything.where(F.isnull("doc_id")), allowMissingColumns=True)
     columns = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     cut = with_text_results(marked, _cut_out, columns, F.col("spans"))
     return cut.select("doc_id", "n_bytes", "removed", "kept")
 
 
-def _stretches(texts: DataFrame, matches: DataFrame, min_bytes: int) -> DataFrame:
-    """For each matched suffix, the `stretch` of text that its windows cover."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, owners = Texts.of(batch["text"]), batch["places"].value_parent_indices()
-            keys, starts, windows = batch["places"].flatten().flatten()
-            begins = texts.offsets[owners] + starts.to_numpy()
-            # A suffix may stem from another, longer text with the same id.
-            room = np.maximum(texts.offsets[1:][owners] - begins, 0)
-            lengths = np.minimum(windows.to_numpy() + min_bytes - 1, room)
-            for part in portions(offsets_of(lengths), 1 << 20):
-                data = texts.data[ranges(begins[part], lengths[part])]
-                yield pa.record_batch(
-                    {
-                        "key": keys[part],
-                        **{name: batch[name].take(owners[part]) for name in DOCUMENT},
-                        "start": starts[part],
-                        "stretch": Texts(data, offsets_of(lengths[part])).to_arrow(),
-                    }
-                )
-
-    places = F.collect_set(F.struct("key", "start", "windows")).alias("places")
-    per_document = matches.repartition("doc_id").groupBy("doc_id").agg(places)
-    return texts.join(per_document, "doc_id").mapInArrow(
-        read, "key int, doc_id long, variant long, start int, stretch binary"
+def _stretches(batch: pa.RecordBatch, sampling: SuffixSampling, buckets: int = 1) -> pa.RecordBatch:
+    """For each of the `places`, the `stretch` of text under its windows, sorted by its key's `bucket`."""
+    texts, owners = Texts.of(batch["text"]), batch["places"].value_parent_indices().to_numpy()
+    places = batch["places"].flatten().to_numpy().view(PLACE)
+    begins = texts.offsets[owners] + places["start"]
+    lengths = places["windows"].astype(np.int64) + sampling.min_bytes - 1
+    # A place may stem from another, longer text with the same id.
+    rows = np.flatnonzero(begins + lengths <= texts.offsets[owners + 1])
+    keys = strings_at(texts.data, f"S{sampling.key_bytes}")[(begins + places["lead"])[rows]]
+    bucket = (key_hashes(keys) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    rows = rows[order]
+    parts = np.array_split(rows, len(rows) // 4096 + 1)
+    data = np.concatenate([texts.data[ranges(begins[part], lengths[part])] for part in parts])
+    return pa.record_batch(
+        {
+            "bucket": bucket[order].astype(np.int64),
+            **{name: batch[name].take(owners[rows]) for name in DOCUMENT},
+            "start": places["start"][rows],
+            "stretch": Texts(data, offsets_of(lengths[rows])).to_arrow(),
+        }
     )
 
 
+def _spans_by_key(placed: DataFrame, sampling: SuffixSampling, buckets: int) -> DataFrame:
+    """Bring the stretches of a key together, in compressed parcels, and compare them there."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretches in (_stretches(batch, sampling, buckets) for batch in batches):
+            firsts = run_starts(stretches["bucket"].to_numpy()).tolist()
+            content = stretches.drop_columns("bucket")
+            parcels = [_parcel(content[at:end]) for at, end in zip(firsts, [*firsts[1:], None])]
+            bucket = stretches["bucket"].take(pa.array(firsts, pa.int64()))
+            yield pa.record_batch({"bucket": bucket, "parcel": pa.array(parcels, pa.binary())})
+
+    def compare(parcels: pa.Table) -> pa.Table:
+        opened = [pa.ipc.open_stream(parcel.as_buffer()).read_all() for parcel in parcels["parcel"]]
+        return _later_spans(pa.concat_tables(opened).combine_chunks(), sampling.min_bytes)
+
+    parcels = placed.mapInArrow(send, "bucket long, parcel binary").groupBy("bucket")
+    return parcels.applyInArrow(compare, "doc_id long, variant int, start int, end int")
+
+
+def _parcel(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
 def _later_spans(stretches: pa.Table, min_bytes: int) -> pa.Table:
     """The part of each stretch that is covered by windows of earlier documents.
 
@@ -161,8 +204,13 @@ def _held_earlier(strings: pa.Array, ids: np.ndarray) -> np.ndarray:
     return ids > smallest[codes]
 
 
-def _later_windows(stretches: DataFrame, min_bytes: int) -> DataFrame:
-    """The spans of `_later_spans`, one per window, by an aggregate that no key can overload."""
+def _spans_by_window(placed: DataFrame, sampling: SuffixSampling) -> DataFrame:
+    """Like `_spans_by_key`, with one span per window, by an aggregate that no key can overload."""
+    min_bytes = sampling.min_bytes
+    stretches = placed.mapInArrow(
+        lambda batches: (_stretches(batch, sampling) for batch in batches),
+        "bucket long, doc_id long, variant int, start int, stretch binary",
+    )
     shift, spare = F.col("shift"), F.octet_length("stretch") - min_bytes
     windows = (
         materialize(stretches.where(spare >= 0))

@@ -36,7 +36,11 @@ from sparekeep.sources.location import Location
 from sparekeep.sources.scratch import releasing_shuffles
 
 _PIECES = "partition int, role string, suffixes binary"
-_MATCHES = "key int, doc_id long, start int, windows int"
+_MATCHES = "key int, doc_id long, place long"
+
+# Where a suffix lies in its text, in eight bytes: it was picked by so many consecutive `windows`
+# from `start` on, and begins `lead` bytes after that.
+PLACE = np.dtype([("lead", "<u2"), ("windows", "<u2"), ("start", "<i4")])
 
 
 @dataclass(frozen=True)
@@ -51,9 +55,8 @@ class SuffixSampling:
             raise ValueError(f"need 8 <= key_bytes <= min_bytes < 65536, got {self}")
 
     def dtype(self) -> np.dtype:
-        """A suffix: its first bytes, and the consecutive `windows` from `start` that picked it."""
-        place = [("doc_id", "<i8"), ("start", "<i4"), ("windows", "<u2")]
-        return np.dtype([("key", f"S{self.key_bytes}"), *place])
+        """A suffix: its first bytes, its document and its `PLACE` there."""
+        return np.dtype([("key", f"S{self.key_bytes}"), ("doc_id", "<i8"), ("place", "<i8")])
 
     def suffixes(self, ids: np.ndarray, texts: Texts) -> np.ndarray:
         starts = window_starts(texts.offsets, self.min_bytes)
@@ -64,8 +67,10 @@ class SuffixSampling:
         suffixes = np.empty(len(firsts), self.dtype())
         suffixes["key"] = strings_at(texts.data, f"S{self.key_bytes}")[picked[firsts]]
         suffixes["doc_id"] = ids[owners]
-        suffixes["start"] = starts[firsts] - texts.offsets[owners]
-        suffixes["windows"] = np.diff(firsts, append=len(picked))
+        places = suffixes["place"].view(PLACE)
+        places["lead"] = picked[firsts] - starts[firsts]
+        places["windows"] = np.diff(firsts, append=len(picked))
+        places["start"] = starts[firsts] - texts.offsets[owners]
         return suffixes
 
 
@@ -133,7 +138,7 @@ class SuffixIndex:
                 made.file_system.delete(made.hadoop_path, True)
 
     def matches(self, since: int = 0) -> DataFrame:
-        """The suffixes that begin like another: `doc_id`, `start`, `windows` and a hash as `key`.
+        """The suffixes that begin like another: `doc_id`, `place`, and a hash as `key`.
 
         With `since`, only the keys that occur in the batches from that number on, counted from 0.
         A suffix may be listed more than once.
@@ -146,7 +151,11 @@ class SuffixIndex:
         return everything.join(recent.select("key").distinct(), "key") if since else everything
 
     def _read(self, batches: list[str], stored_as: str, role: str) -> DataFrame:
-        paths = [(self._folder / batch / f"role={stored_as}").uri for batch in batches]
+        folders = [self._folder / batch for batch in batches]
+        for folder in folders:
+            folder.require()
+        # The folder of a batch is empty if there was nothing to index yet.
+        paths = [(folder / f"role={stored_as}").uri for folder in folders if folder.names()]
         pieces = self._spark.read.schema("partition int, suffixes binary").parquet(*paths)
         return pieces.withColumn("role", F.lit(role))
 
@@ -171,8 +180,8 @@ class _Task:
             ids, texts = batch["doc_id"].to_numpy(), Texts.of(batch["text"])
             found = [self.sampling.suffixes(ids[rows], texts[rows]) for rows in texts.portions()]
             suffixes = self._joined(found)
-            suffixes, repeats = _one_per_key(suffixes.take(np.argsort(_key_hashes(suffixes))))
-            owners = ((_key_hashes(suffixes) >> 32) * self.partitions) >> 32
+            suffixes, repeats = _one_per_key(suffixes.take(np.argsort(key_hashes(suffixes["key"]))))
+            owners = ((key_hashes(suffixes["key"]) >> 32) * self.partitions) >> 32
             firsts = run_starts(owners)
             yield _pieces(owners[firsts], "new", suffixes, np.append(firsts, len(suffixes)))
             cuts = np.arange(0, len(repeats), 256)
@@ -213,10 +222,9 @@ class _Task:
                 suffixes = self._unpack(piece.as_buffer())
                 yield pa.record_batch(
                     {
-                        "key": _key_hashes(suffixes).astype(np.int32),
+                        "key": key_hashes(suffixes["key"]).astype(np.int32),
                         "doc_id": suffixes["doc_id"].copy(),
-                        "start": suffixes["start"].copy(),
-                        "windows": suffixes["windows"].astype(np.int32),
+                        "place": suffixes["place"].copy(),
                     }
                 )
 
@@ -257,9 +265,8 @@ def _one_per_key(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return suffixes.take(firsts), suffixes.compress(np.repeat(counts > 1, counts))
 
 
-def _key_hashes(suffixes: np.ndarray) -> np.ndarray:
-    width = suffixes.dtype["key"].itemsize
-    hashes = np.zeros(len(suffixes), np.uint64)
-    for offset in range(0, width, 8):
-        hashes = scramble(hashes + suffixes.getfield("<u8", min(offset, width - 8)))
+def key_hashes(keys: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(keys), np.uint64)
+    for offset in range(0, keys.itemsize, 8):
+        hashes = scramble(hashes + keys.getfield("<u8", min(offset, keys.itemsize - 8)))
     return hashes

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from sparekeep.llm.repeats import remove_matches, remove_repeats
-from sparekeep.llm.suffix_index import SuffixIndex, SuffixSampling
+from sparekeep.llm.suffix_index import PLACE, SuffixIndex, SuffixSampling
 from sparekeep.llm.texts import Texts
 from tests.llm.corpora import docs_frame, in_order, prose, runs, with_clashing_columns
 
@@ -75,7 +75,7 @@ def test_crowded_keys_and_batches_out_of_order(spark, tmp_path, cluster_like):
     index = SuffixIndex(spark, tmp_path, 3, SuffixSampling(30, 9))
     index.add(docs.where("doc_id > 150"))
     index.add(docs.where("doc_id <= 150"))
-    found = remove_matches(docs, index.matches(), 30, per_task=12)
+    found = remove_matches(docs, index.matches(), index.sampling, per_task=12)
     assert in_order(found.collect()) == brute_force(DOCUMENTS, 30)
 
 
@@ -89,14 +89,15 @@ def test_levels_merge_like_a_binary_counter_and_serve_later_batches(spark, tmp_p
         sizes.append([level.size // 400 for level in index.levels])
     assert sizes == [[1], [2], [2, 1], [4], [4, 1]] and index.partitions == 2
 
-    found = remove_matches(docs, index.matches(since=4), 50).where("doc_id = 4")
+    found = remove_matches(docs, index.matches(since=4), index.sampling).where("doc_id = 4")
     assert found.collect() == [(4, 400, [(0, 400)], b"")]
 
 
 def test_every_window_picks_one_suffix_inside_it():
     data = prose(1, 2000).encode()
     suffixes = SuffixSampling().suffixes(np.array([7]), Texts.of(pa.array([data])))
-    windows = [(key, start + n) for key, _, start, count in suffixes.tolist() for n in range(count)]
+    places = zip(suffixes["key"], suffixes["place"].view(PLACE).tolist())
+    windows = [(key, start + n) for key, (_, count, start) in places for n in range(count)]
     assert [at for _, at in windows] == list(range(len(data) - 49))
     assert all(key in data[at : at + 50] for key, at in windows)
     assert len(suffixes) < len(data) / 12
