@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparekeep.llm.components import linked_components
-from sparekeep.llm.rows import DOCUMENT, attach, document_key, document_texts, stored_alone
+from sparekeep.llm.rows import (
+    DOCUMENT,
+    attach,
+    document_key,
+    document_texts,
+    hash_joined,
+    stored_alone,
+)
 from sparekeep.llm.shingles import Shingling, with_prefixes, with_shingles
 from sparekeep.operators.components import with_component_totals
 from sparekeep.operators.joins import lookup
@@ -159,7 +166,7 @@ class JaccardJoin:
         )
 
         needed = self._rows.join(_ends(survivors), "node", "semi").select("node", "size", *DOCUMENT)
-        texts = self._texts.join(_hashed(materialize(needed)), DOCUMENT)
+        texts = self._texts.join(hash_joined(materialize(needed)), DOCUMENT)
         sets = with_shingles(_one_row_per(texts, DOCUMENT), self._shingling)
         common = F.size(F.array_intersect("one.shingles", "other.shingles")).cast("long")
         jaccard = common / (F.col("one.size") + F.col("other.size") - common)
@@ -200,13 +207,8 @@ def _ends(pairs: DataFrame) -> DataFrame:
 def _with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add the rows of `nodes` for `left` and `right`, as the structs `one` and `other`."""
     packed = nodes.select("node", F.struct(*nodes.drop("node").columns))
-    pairs = lookup(_hashed(pairs), packed.toDF("left", "one"), "left", "right", "inner")
-    return pairs.join(_hashed(packed.toDF("right", "other")), "right")
-
-
-def _hashed(rows: DataFrame) -> DataFrame:
-    """Ask for a shuffled hash join: wide rows aren't sorted, and nothing that grows is broadcast."""
-    return rows.hint("shuffle_hash")
+    pairs = lookup(hash_joined(pairs), packed.toDF("left", "one"), "left", "right", "inner")
+    return pairs.join(hash_joined(packed.toDF("right", "other")), "right")
 
 
 def _one_row_per(rows: DataFrame, key: list[str]) -> DataFrame:

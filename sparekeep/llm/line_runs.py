@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparekeep.llm.line_suffixes import SUFFIX, line_suffix_array
-from sparekeep.llm.rows import DOCUMENT, document_texts, spans_of, stored_alone
+from sparekeep.llm.rows import DOCUMENT, document_texts, hash_joined, spans_of, stored_alone
 from sparekeep.operators.joins import lookup
 from sparekeep.operators.ordering import with_running_totals
 from sparekeep.sources.scratch import materialize
@@ -36,7 +36,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     # As the argument of a lambda, the array is built once per row and not once per lookup.
     gone = F.transform(F.array(counted), lambda counted: pick(F.col("places"), counted))[0]
     return (
-        texts.join(repeats, DOCUMENT, "left")
+        texts.join(hash_joined(repeats), DOCUMENT, "left")
         .withColumn("gone", F.coalesce(gone, F.array()))
         .select(
             "doc_id",

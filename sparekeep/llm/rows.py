@@ -30,6 +30,11 @@ def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
         return store(compute(), target)
 
 
+def hash_joined(rows: DataFrame) -> DataFrame:
+    """Ask for a shuffled hash join: no wide rows get sorted, and nothing that grows is broadcast."""
+    return rows.hint("shuffle_hash")
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of `struct` as a column, replacing one of the same name."""
     name = unused_name("fields", rows)
