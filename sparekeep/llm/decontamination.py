@@ -213,7 +213,9 @@ def _sharing_fingerprints(texts: DataFrame, items: DataFrame, winnowing: Winnowi
     of_texts = fingerprints(
         texts, "key", lambda words: [winnowing.fingerprints(words, window) for window in windows]
     )
-    of_items = fingerprints(items, "item", lambda words: winnowing.item_fingerprints(words).values())
+    of_items = fingerprints(
+        items, "item", lambda words: winnowing.item_fingerprints(words).values()
+    )
     return of_texts.join(of_items, "print").select("key", "item").distinct()
 
 

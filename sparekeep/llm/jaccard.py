@@ -58,7 +58,8 @@ class JaccardJoin:
 
         A large group of near copies has quadratically many links; `components` doesn't need them.
         """
-        links = self._verified(self._pairs_across(self._postings.withColumn("label", F.col("node"))))
+        each_alone = self._postings.withColumn("label", F.col("node"))
+        links = self._verified(self._pairs_across(each_alone))
         for end in ("left", "right"):
             ids = self._sets.select("node", "first_id").toDF(end, f"{end}_id")
             links = links.join(ids, end)

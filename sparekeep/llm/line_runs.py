@@ -66,7 +66,8 @@ def _repeats(lines: DataFrame, min_lines: int) -> DataFrame:
     intervals = materialize(with_running_totals(repeated, {"intervals": opens}, ["rank"]))
     suffix = F.struct(*SUFFIX)
     earliest = intervals.groupBy("running_intervals").agg(F.min(suffix).alias("earliest"))
-    covered = F.when(suffix != F.col("earliest"), F.sequence("place", F.col("place") + min_lines - 1))
+    opening = F.sequence("place", F.col("place") + min_lines - 1)
+    covered = F.when(suffix != F.col("earliest"), opening)
     return (
         lookup(intervals, earliest, "running_intervals", spread_by="rank")
         .groupBy(DOCUMENT)

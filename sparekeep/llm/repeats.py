@@ -119,7 +119,7 @@ def _remove_at(
 
 
 def _stretches(batch: pa.RecordBatch, sampling: SuffixSampling, buckets: int = 1) -> pa.RecordBatch:
-    """For each of the `places`, the `stretch` of text under its windows, sorted by its key's `bucket`."""
+    """The `stretch` of text under the windows of each place, sorted by its key's `bucket`."""
     texts, owners = Texts.of(batch["text"]), batch["places"].value_parent_indices().to_numpy()
     places = batch["places"].flatten().to_numpy().view(PLACE)
     begins = texts.offsets[owners] + places["start"]

@@ -31,7 +31,7 @@ def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
 
 
 def hash_joined(rows: DataFrame) -> DataFrame:
-    """Ask for a shuffled hash join: no wide rows get sorted, and nothing that grows is broadcast."""
+    """Ask for a shuffled hash join: wide rows aren't sorted, and what grows isn't broadcast."""
     return rows.hint("shuffle_hash")
 
 

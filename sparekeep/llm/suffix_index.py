@@ -129,9 +129,10 @@ class SuffixIndex:
             .applyInArrow(lambda pieces: task.merge_scan(pieces), _PIECES)
         )
         batch = uuid.uuid4().hex
+        target = self._folder / batch
         with releasing_shuffles(self._spark):
-            scanned.write.parquet((self._folder / batch).uri, partitionBy="role", compression="none")
-        self._written[batch] = self._folder / batch / "role=level"
+            scanned.write.parquet(target.uri, partitionBy="role", compression="none")
+        self._written[batch] = target / "role=level"
         self._commit([*self.batches, batch], [*staying, Level(batch, size)])
         for level in merging:
             if made := self._written.pop(level.batch, None):

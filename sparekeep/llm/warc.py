@@ -41,7 +41,7 @@ def file_system(uri: str) -> tuple[FileSystem, str]:
 def write_warc(
     pages: DataFrame, folder: str | Location, captured_at: datetime, level: int = 1
 ) -> DataFrame:
-    """Archive `(page_id, url, html)` rows in a new folder, and return each `file` with its `records`.
+    """Archive `(page_id, url, html)` rows in a new folder; return each `file` with its `records`.
 
     Each partition becomes one file of resource records, compressed at the gzip `level`. A file gets
     its name only when it is complete, so a task can be lost and run again. A null page is an empty
@@ -99,11 +99,12 @@ def scan_warc(
                 while some := list(itertools.islice(rows, 4096)):
                     yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
+    name = F.substr("path", F.lit(len(uri) + 2))
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     return (
         spark.read.load(uri, "binaryFile", recursiveFileLookup=True)
         .where(F.col("length") > 0)
-        .select(F.substr("path", F.lit(len(uri) + 2)).alias("file"), F.explode(starts).alias("start"))
+        .select(name.alias("file"), F.explode(starts).alias("start"))
         .repartition(shuffle_tasks(spark), "file", "start")
         .mapInArrow(scan, schema)
     )
@@ -179,7 +180,10 @@ class _Archive:
 
     def _record_at(self, offset: int) -> tuple[int, dict[str, str]] | None:
         """The end and the header fields of the record that begins here, if one does."""
-        stop, head = self._inflate(offset) if self.zipped else (0, self._read(offset, _HEADER_BYTES))
+        if self.zipped:
+            stop, head = self._inflate(offset)
+        else:
+            head = self._read(offset, _HEADER_BYTES)
         if not (header := _HEADER.match(head)):
             return None
         lines = (line.partition(":") for line in header[1].decode(errors="replace").split("\r\n"))

@@ -52,11 +52,13 @@ def brute_force(doc_id, text, window):
 
 
 @pytest.mark.parametrize(
-    "winnowing, broadcast_bytes", [(Winnowing(), 1 << 20), (Winnowing(), 0), (Winnowing(4, 2), 9999)]
+    "winnowing, broadcast_bytes",
+    [(Winnowing(), 1 << 20), (Winnowing(), 0), (Winnowing(4, 2), 9999)],
 )
 def test_hits_equal_brute_force(spark, winnowing, broadcast_bytes):
     docs = with_clashing_columns(docs_frame(spark, DOCUMENTS))
-    marked = with_contamination(docs, docs_frame(spark, BENCHMARK, ITEMS), winnowing, broadcast_bytes)
+    benchmark = docs_frame(spark, BENCHMARK, ITEMS)
+    marked = with_contamination(docs, benchmark, winnowing, broadcast_bytes)
     found = marked.select("doc_id", "n_words", "hit_words", "hit_spans", "item_ids").collect()
     assert in_order(found) == in_order(brute_force(*row, winnowing.window) for row in DOCUMENTS)
 

@@ -48,7 +48,9 @@ def test_pages_come_back_from_their_offsets(original, trusted):
     for row in trusted.level(0).collect():
         record = gzip.decompress(files[row.file][row.offset : row.offset + row.length])
         found.append((row.target_uri, record.partition(b"\r\n\r\n")[2][:-4].decode()))
-    written = [((url or "about:blank").replace("\r\n", "%0D%0A"), html or "") for _, url, html in PAGES]
+    written = [
+        ((url or "about:blank").replace("\r\n", "%0D%0A"), html or "") for _, url, html in PAGES
+    ]
     assert sorted(found) == sorted(written)
 
 

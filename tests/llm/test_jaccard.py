@@ -44,7 +44,8 @@ DOCUMENTS = drifting_texts() + [
 
 def shingles(text, size):
     own = (text or "").encode().lower().split()
-    return frozenset(tuple(own[at : at + size]) for at in range(max(len(own) - size + 1, bool(own))))
+    starts = range(max(len(own) - size + 1, bool(own)))
+    return frozenset(tuple(own[at : at + size]) for at in starts)
 
 
 def brute_force(shingling):
@@ -65,7 +66,9 @@ def brute_force(shingling):
         (doc_id, len(own), doc_id and min(map(first.get, group.get(own, [])), default=doc_id))
         for doc_id, own in rows
     ]
-    links = [(first[one], first[other], len(one & other) / len(one | other)) for one, other in pairs]
+    links = [
+        (first[one], first[other], len(one & other) / len(one | other)) for one, other in pairs
+    ]
     members = [(doc_id, doc_id and first.get(own, doc_id)) for doc_id, own in rows]
     return map(in_order, (components, links, members))
 

@@ -35,7 +35,8 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(spark):
         list(itertools.takewhile(lambda line: counts[line] > 1, docs[row.doc_id][row.place :]))
         for row in found
     ]
-    assert len({(row.doc_id, row.place) for row in found}) == sum(n for n in counts.values() if n > 1)
+    repeated = [row[:3] for row in rows if counts[row[3]] > 1]
+    assert sorted(row[:3] for row in found) == repeated
     assert [row.rank for row in found] == list(range(1, len(found) + 1))
     assert suffixes == sorted(suffixes)
     assert [row.lcp for row in found] == [0, *map(shared, suffixes, suffixes[1:])]

@@ -36,9 +36,10 @@ def test_weights_cycle_in_code_point_order(spark):
 
 
 def test_copies_follow_the_rate_and_reruns_agree(spark, cluster_like):
-    rows = [(number, "x", [None, "thin", "whole", "unlisted"][number % 4]) for number in range(8000)]
+    sources = [None, "thin", "whole", "unlisted"]
+    rows = [(number, "x", sources[number % 4]) for number in range(8000)]
     docs = with_clashing_columns(docs_frame(spark, rows, SOURCED))
-    rates = docs_frame(spark, [(None, 1.5), ("thin", 0.25), ("whole", 2)], "source string, rate double")
+    rates = docs_frame(spark, zip(sources, [1.5, 0.25, 2]), "source string, rate double")
     mixed = mixing.mix(docs, rates)
     assert mixed.columns == docs.columns
 

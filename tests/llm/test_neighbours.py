@@ -18,8 +18,9 @@ def test_recall_against_brute_force(spark, spread_of_norms):
     matrix *= generator.lognormal(0, spread_of_norms, (3000, 1))
     vectors = docs_frame(spark, list(enumerate(matrix.tolist())), VECTORS)
     method = CollisionCounting(block_rows=900)
+    neighbours = nearest_neighbours(vectors.where("vec_id < 950"), vectors, 20, method)
     found = defaultdict(list)
-    for row in sorted(nearest_neighbours(vectors.where("vec_id < 950"), vectors, 20, method).collect()):
+    for row in sorted(neighbours.collect()):
         found[row.query_id].append(row)
 
     scores = matrix @ matrix.T

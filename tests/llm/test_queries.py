@@ -71,7 +71,8 @@ def test_token_counts_equal_the_library(run, documents):
 def test_lines_go_where_a_pair_of_them_stood_earlier(run, documents):
     seen, expected = set(), []
     for lines in documents.text.str.split("\n"):
-        counted = [(at, line.strip(" \t\r")) for at, line in enumerate(lines) if line.strip(" \t\r")]
+        trimmed = [line.strip(" \t\r") for line in lines]
+        counted = [(at, line) for at, line in enumerate(trimmed) if line]
         gone = set()
         for places, pair in (zip(*neighbours) for neighbours in zip(counted, counted[1:])):
             gone.update(places if pair in seen else [])

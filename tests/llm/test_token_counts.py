@@ -29,7 +29,8 @@ def expected(count):
 
 
 def test_counts_equal_the_libraries_and_are_kept_apart_by_tokenizer(spark, tmp_path):
-    docs, cache = with_clashing_columns(docs_frame(spark, DOCUMENTS)), TokenCountCache(spark, tmp_path)
+    docs = with_clashing_columns(docs_frame(spark, DOCUMENTS))
+    cache = TokenCountCache(spark, tmp_path)
     folder = os.environ["TOKENIZER_DIR"]
     byte_level = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     pieces = SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
