@@ -95,7 +95,7 @@ def excess_stock(
     """Parts holding whole units beyond their reorder point plus `cover_days` of mean demand.
 
     All the stock of a part without net demand is excess, and its `days_of_cover` is null. A part
-    that sells but has no reorder point is listed with a null excess if it holds more than the cover.
+    that sells but has no reorder point is listed, with a null excess, if it exceeds the cover.
     """
     demand = F.when(F.col("mean_daily_demand") > 0, F.col("mean_daily_demand"))
     needed = F.zeroifnull(F.zeroifnull("reorder_point") + demand * cover_days)

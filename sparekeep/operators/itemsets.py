@@ -120,7 +120,8 @@ def _meetings(members: DataFrame, min_count: int, narrow: int, min_share_pct: in
     offered = materialize(in_wide.drop("width").join(held, ["basket", "item"], "anti"))
 
     met = _pair_up(in_narrow, in_narrow, ["basket"])
-    met = materialize(met.unionByName(_pair_up_in_tiles(offered, ["basket"], narrow)).where(possible))
+    met = met.unionByName(_pair_up_in_tiles(offered, ["basket"], narrow))
+    met = materialize(met.where(possible))
     return met.unionByName(_probe_held_baskets(met, held, in_wide, min_count))
 
 

@@ -38,12 +38,15 @@ def merge_duplicate_parts(warehouse: Warehouse, settings: PolicySettings) -> Dat
 def _add_redirects(table: Table, removed: DataFrame) -> None:
     """Earlier redirects follow their survivor if that is now removed in turn."""
     onward = removed.selectExpr("part_id AS survivor_id", "survivor_id AS final_id")
-    earlier = lookup(table.read().join(removed, "part_id", "anti"), onward, "survivor_id", "part_id")
+    earlier = table.read().join(removed, "part_id", "anti")
+    earlier = lookup(earlier, onward, "survivor_id", spread_by="part_id")
     earlier = earlier.withColumn("survivor_id", F.coalesce("final_id", "survivor_id"))
     table.replace(earlier.select(PART_REDIRECTS.names).union(removed.select(PART_REDIRECTS.names)))
 
 
-def _effects(members: DataFrame, moved: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+def _effects(
+    members: DataFrame, moved: DataFrame, before: DataFrame, after: DataFrame
+) -> DataFrame:
     def figures(policy: DataFrame, key: str, side: str) -> DataFrame:
         return policy.select("part_id", "total_value", "abc_class", "reorder_point").toDF(
             key, f"{side}_value", f"{side}_class", f"{side}_reorder_point"

@@ -78,7 +78,8 @@ def _post_to_facts(warehouse: Warehouse) -> None:
     """Append what `file_sales` has gained. The fact table commits how far it has got with it."""
     posted, version = warehouse.sales.properties().get(_POSTED, 0), warehouse.file_sales.version()
     gained = warehouse.file_sales.read_between(posted, version)
-    keyed = with_row_numbers(gained, "sale_id", ["record_id", *_FILE], warehouse.sales.highest_key())
+    after = warehouse.sales.highest_key()
+    keyed = with_row_numbers(gained, "sale_id", ["record_id", *_FILE], after)
     warehouse.sales.append(keyed, {_POSTED: version})
 
 

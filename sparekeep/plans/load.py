@@ -64,7 +64,8 @@ def load_parts(
         return finished
     if strict:
         _refuse_rejected(checked)
-    stored_again = checked.lines.where(is_loaded()).join(warehouse.parts.read(), "part_code", "semi")
+    loadable = checked.lines.where(is_loaded())
+    stored_again = loadable.join(warehouse.parts.read(), "part_code", "semi")
     refuse_any(stored_again.select("line_no", "part_code"), "Some codes are stored already")
     quarantine(warehouse.quarantined_parts, checked.lines.where(~is_loaded()), load_id)
     return _append(warehouse.parts, checked, warehouse.parts.highest_key(), load_id)

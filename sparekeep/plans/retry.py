@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparekeep.operators.joins import lookup
 from sparekeep.operators.ordering import with_row_numbers
 from sparekeep.plans.merge import merge_id, on_same_days, unpaired
 from sparekeep.plans.steps import fingerprint, quarantine

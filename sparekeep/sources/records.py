@@ -57,11 +57,11 @@ def read_records(
     lines = with_line_numbers(placed.withColumn("file_id", F.xxhash64("_path")))
     if found["open_lines"]:
         spanning = materialize(_multiline_records(lines, sep))
-        in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
         rejoined = (
             lines.join(spanning, "line_no")
             .groupBy("file_id", "first")
-            .agg(F.min("block").alias("block"), F.array_join(in_order["value"], "\n").alias("value"))
+            .agg(F.min("block").alias("block"), F.array_join(in_order, "\n").alias("value"))
             .withColumnRenamed("first", "line_no")
         )
         lines = lines.join(spanning, "line_no", "anti").unionByName(materialize(rejoined))

@@ -90,9 +90,10 @@ class Table:
 
         Folders of partitions that `keep_partition` turns down are not even listed.
         """
-        folders = self._current().folders
         return self._rows_in(
-            folder for folder in folders if folder.partition is None or keep_partition(folder.partition)
+            folder
+            for folder in self._current().folders
+            if folder.partition is None or keep_partition(folder.partition)
         )
 
     def read_between(self, after: int, through: int) -> DataFrame:

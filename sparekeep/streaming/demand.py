@@ -113,7 +113,8 @@ def weekly_revenue_job(sales: DataFrame, warehouse: Warehouse) -> StreamJob:
         categories = warehouse.parts.read().select("part_id", "category")
         part_days = daily_demand(batch).join(categories, "part_id", "left").drop("part_id")
         days = part_days.transform(adding_up("category", "sale_date"))
-        table.fold(days.withColumn("period_end", F.explode(period_ends)).drop("sale_date"), batch_id)
+        periods = days.withColumn("period_end", F.explode(period_ends)).drop("sale_date")
+        table.fold(periods, batch_id)
 
     return StreamJob(sales, apply_batch, table)
 
@@ -151,7 +152,8 @@ def _moment_changes(changes: DataFrame, days: FoldedTable) -> DataFrame:
     before = materialize(days.read_keys(changes.select("part_id", "sale_date")))
     after = demand_moments(days.combine(before.unionByName(changes)))
     sums = ("total_quantity", "total_value", "squares", "selling_days")
-    return after.unionByName(demand_moments(before).withColumns({name: -F.col(name) for name in sums}))
+    undone = demand_moments(before).withColumns({name: -F.col(name) for name in sums})
+    return after.unionByName(undone)
 
 
 def _first_alerts(days: DataFrame, watched: DataFrame) -> DataFrame:

@@ -84,5 +84,7 @@ def adding_up(*keys: str) -> Transform:
 def keeping_latest(key: str, version: str) -> Transform:
     """Combine rows by keeping the one with the highest `version`."""
     return lambda rows: (
-        rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), version).alias("row")).select("row.*")
+        rows.groupBy(key)
+        .agg(F.max_by(F.struct(*rows.columns), version).alias("row"))
+        .select("row.*")
     )

@@ -92,11 +92,12 @@ def test_any_mix_of_quotes_is_paired_like_a_sequential_reader(spark, tmp_path):
         (tmp_path / f"{number}.csv").write_text("\n".join(lines))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         found = plain(read_records(spark, str(tmp_path)), "record_id", "record_text")
-    assert [text for _, text in found] == [text for lines in made for text in sequential_records(lines)]
+    expected = [text for lines in made for text in sequential_records(lines)]
+    assert [text for _, text in found] == expected
 
 
 def test_tabs_and_two_byte_characters(spark, tmp_path):
-    text = "﻿" + "\r\n".join([HEADER, 'Ó1,d,1,2,"a\nb"']).replace(",", "\t")
+    text = "\ufeff" + "\r\n".join([HEADER, 'Ó1,d,1,2,"a\nb"']).replace(",", "\t")
     (tmp_path / "VENDAS.csv").write_bytes(text.encode("utf-16-le"))
     layout = ExtractLayout(csv_options={"sep": "\t", "encoding": "UTF-16LE"})
     lines = Extract(spark, tmp_path, layout).sale_lines()

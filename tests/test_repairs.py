@@ -34,7 +34,7 @@ def test_corrections_apply_once_and_leave_nothing_to_reconcile(spark, warehouse)
         (5, "inserted", None, "2.00"),
     ]
     sales = warehouse.sales.read()
-    assert plain(sales, "sale_id", "quantity") == [(1, "1.00"), (2, "1.00"), (3, "3.00"), (5, "2.00")]
+    assert sorted(sales.select("sale_id", "quantity").collect()) == [(1, 1), (2, 1), (3, 3), (5, 2)]
     assert reconcile(lines, warehouse.parts.read(), sales, january).isEmpty()
     assert plain(warehouse.quarantined_sales.read(), "reason") == [("unknown_code",)]
 
@@ -50,7 +50,8 @@ def test_a_stopped_retry_loses_and_doubles_nothing(spark, warehouse):
     day = "2026-01-05"
     warehouse.parts.replace(parts_frame(spark, [7]))
     warehouse.sales.replace(sales_frame(spark, [(1, day, 1), (1, day, 1)]))
-    texts = [("p-1", day), ("P1", "05/01/2026"), ("P1", day), ("NEW", day), ("NEW", "soon"), ("X", day)]
+    texts = [("p-1", day), ("P1", "05/01/2026"), ("P1", day)]
+    texts += [("NEW", day), ("NEW", "soon"), ("X", day)]
     lines = lines_frame(spark, schemas.SALE_LINES, [(*text, "1", "1") for text in texts])
     catalog = lines_frame(spark, schemas.PART_LINES, [("NEW", "New")])
     suggestions = suggest_parts(lines, warehouse.parts.read(), catalog)
@@ -60,7 +61,8 @@ def test_a_stopped_retry_loses_and_doubles_nothing(spark, warehouse):
     with crashing_at("quarantined_sales"):
         retry_quarantine(warehouse, lines, suggestions)
     outcomes = dict(plain(retry_quarantine(warehouse, lines, suggestions), "line_no", "outcome"))
-    assert outcomes == dict.fromkeys([1, 2, 4], "already_stored") | {5: "invalid", 6: "unknown_code"}
+    stored = dict.fromkeys([1, 2, 4], "already_stored")
+    assert outcomes == stored | {5: "invalid", 6: "unknown_code"}
     assert plain(warehouse.sales.read(), "sale_id", "part_id") == [(1, 1), (2, 1), (3, 1), (4, 2)]
     assert plain(warehouse.quarantined_sales.read(), "date_text", "reason") == [
         (day, "unknown_code"),

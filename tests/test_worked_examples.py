@@ -111,7 +111,10 @@ def test_turnover_follows_the_stock_from_the_first_count(run):
         stock_counts=numbered((1, "2025-12-28", 6), (2, "2024-05-01", 0)),
         deliveries=numbered(receipt(1, TODAY, 10)),
     )
-    assert found == [(1, "C", 4, 1, 5, "10.00", 182.5, 10), (2, None, 365, 365, 0, "0.00", None, None)]
+    assert found == [
+        (1, "C", 4, 1, 5, "10.00", 182.5, 10),
+        (2, None, 365, 365, 0, "0.00", None, None),
+    ]
 
 
 def test_the_cheapest_lot_balances_ordering_and_holding(run):
@@ -143,8 +146,8 @@ def test_lines_without_a_known_supplier_are_held_against_all_deliveries(run):
         return 1, supplier, date(2025, 12, 31) - timedelta(days), None, 1
 
     waits = [("Fast", 2), ("FAST", 3), (None, 10), (None, 11), ("New", 11)]
-    deliveries = numbered(*[waiting(*wait) for wait in waits], timed(1, "Fast", 2), timed(1, "Slow", 10))
-    found = run("overdue_deliveries", "delivery_id", "supplier", "usual_days", deliveries=deliveries)
+    lines = numbered(*[waiting(*wait) for wait in waits], timed(1, "Fast", 2), timed(1, "Slow", 10))
+    found = run("overdue_deliveries", "delivery_id", "supplier", "usual_days", deliveries=lines)
     assert found == [(2, "fast", 2), (4, None, 10), (5, "new", 10)]
 
 
@@ -212,7 +215,8 @@ def test_the_four_extract_checks(run):
     missing = [("codigo_peca", 2, 3), ("data_venda", 1, 3), ("descricao", 1, 4)]
     assert len(nulls) == 6 and [row for row in nulls if row[1]] == missing
     assert run("check_unique", **tables) == [("N", 3, 0, 2, 2), ("P1", 1, 1, 1, 1)]
-    assert run("check_foreign_key", **tables) == [("N", 1, 2, "2.02", True), (None, 2, 3, "3.00", False)]
+    orphans = run("check_foreign_key", **tables)
+    assert orphans == [("N", 1, 2, "2.02", True), (None, 2, 3, "3.00", False)]
     assert run("check_types", "line_no", "column_name", "problem", **tables) == [
         (1, "data_venda", "not_a_date"),
         (1, "line_total", "overflow"),
@@ -257,7 +261,7 @@ def test_the_rollup_tells_subtotals_from_unknown_categories(run):
 
 
 def test_intermittent_demand_smooths_sizes_and_gaps(run):
-    sales = [(1, "2024-01-10", 4), (1, "2024-01-15", 1), (1, "2024-01-15", -1), (1, "2024-01-30", 14)]
+    sales = [(1, f"2024-01-{day}", sold) for day, sold in [(10, 4), (15, 1), (15, -1), (30, 14)]]
     (found,) = run("intermittent_demand_forecast", sales=sales)
     assert found == pytest.approx((1, 2, 5, 11, 5 / 11))
 
