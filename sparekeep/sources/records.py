@@ -113,18 +113,20 @@ def bind_records(records: DataFrame, headers: DataFrame, sep: str = ",") -> Data
     defect = F.when(has_unclosed_quote(text, sep), UNCLOSED_QUOTE).when(
         F.size("fields") > F.col("width"), TOO_MANY_FIELDS
     )
-    written = {
+    values = {
         name: F.when(F.isnull("defect"), F.try_element_at("fields", F.col("places")[name]))
         for name in headers.schema["places"].dataType.names
     }
+    # The lambda also keeps Spark from fusing this step with the checks that follow it, which would
+    # make a method too large for the JVM to compile.
+    fields = F.transform(split_record(text, sep), field_value)
     return (
         lookup(records.where(text != ""), headers, "file_id", spread_by="record_id", how="inner")
         .where(F.col("record_id") != F.col("header_id"))
-        .withColumn("fields", split_record(text, sep))
+        .withColumn("fields", fields)
         .withColumn("defect", defect)
-        .withColumns(written)
-        .withColumns({name: field_value(F.col(name)) for name in written})
-        .select(*records.columns, *written, "defect")
+        .withColumns(values)
+        .select(*records.columns, *values, "defect")
     )
 
 
