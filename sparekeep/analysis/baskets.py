@@ -10,7 +10,7 @@ from sparekeep.operators.components import (
     with_component_totals,
 )
 from sparekeep.operators.frames import rows_of
-from sparekeep.operators.itemsets import frequent_pairs, frequent_sets
+from sparekeep.operators.itemsets import frequent_sets, supported_pairs
 from sparekeep.sources.scratch import materialize
 
 
@@ -28,7 +28,7 @@ def parts_sold_together(sales: DataFrame, min_orders: int = 5) -> DataFrame:
     both_ways = rows_of({"part": left, "companion": right}, {"part": right, "companion": left})
     all_orders = members.agg(F.count_distinct("basket")).scalar()
     confidence = ratio("count", "part.orders")
-    pairs = frequent_pairs(members, min_orders).select("count", both_ways)
+    pairs = supported_pairs(members, min_orders).select("count", both_ways)
     return pairs.select(
         F.col("part.id").alias("part_id"),
         F.col("companion.id").alias("companion_id"),
@@ -44,7 +44,7 @@ def part_families(sales: DataFrame, min_orders: int = 3, min_share_pct: int = 10
     Two parts are linked if they share `min_orders` orders, and these make up `min_share_pct`
     percent of each one's own. A family is named by its lowest part id.
     """
-    pairs = frequent_pairs(_order_members(sales), min_orders, min_share_pct=min_share_pct)
+    pairs = supported_pairs(_order_members(sales), min_orders, min_share_pct)
     links = materialize(pairs.select("left", "right"))
     families = with_component_totals(
         connected_components(links),

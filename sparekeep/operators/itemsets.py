@@ -22,13 +22,17 @@ NARROW_BASKET = 128
 _PAIR = ["left", "right", "left_support", "right_support"]
 
 
-def frequent_pairs(
-    members: DataFrame, min_count: int, narrow: int = NARROW_BASKET, min_share_pct: int = 0
+def frequent_pairs(members: DataFrame, min_count: int, narrow: int = NARROW_BASKET) -> DataFrame:
+    """`(left, right, count)` for the items `left` < `right` that share `min_count` baskets."""
+    return supported_pairs(members, min_count, narrow=narrow).select("left", "right", "count")
+
+
+def supported_pairs(
+    members: DataFrame, min_count: int, min_share_pct: int = 0, narrow: int = NARROW_BASKET
 ) -> DataFrame:
-    """The items `left` < `right` that share `min_count` baskets, and that `count`.
+    """The `frequent_pairs` that share `min_share_pct` percent of each item's own baskets.
 
-    The shared baskets must also make up `min_share_pct` percent of each item's own, whose numbers
-    are `left_support` and `right_support`.
+    The numbers of those are added as `left_support` and `right_support`.
     """
     pairs = _frequent(_meetings(members, min_count, narrow, min_share_pct), _PAIR, min_count)
     return pairs.where(_is_share(F.col("count"), min_share_pct))

@@ -7,6 +7,7 @@ slice and group. The cuts affect only the balance, never the result.
 `order` must leave no ties within a group.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,11 +73,15 @@ def with_row_numbers(rows: DataFrame, name: str, order: Order, after: int = 0) -
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = materialize(in_order.withColumns(marks))
-    slices = placed.groupBy("_slice").agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
-    through = F.sum("rows").over(Window.orderBy("_slice"))
-    shifts = slices.select("_slice", (through - F.col("last") + after).alias("_shift"))
-    numbered = placed.join(F.broadcast(shifts), "_slice")
-    return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+    # One count per shuffle partition is collected, however many rows or files there are.
+    slices = sorted(placed.groupBy("_slice").agg(F.count("*"), F.max("_place")).collect())
+    shifts = [0] * (slices[-1]["_slice"] + 1 if slices else 0)
+    for number, count, last_place in slices:
+        after += count
+        shifts[number] = after - last_place
+    # As JSON the shifts reach the JVM in one call instead of one per element.
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_slice")]
+    return placed.withColumn(name, F.col("_place") + shift).drop(*marks)
 
 
 def number_by_block(rows: DataFrame, name: str, block: str, order: str, after: int) -> DataFrame:

@@ -34,7 +34,7 @@ def apply_corrections(
     those days lines are only inserted. Returns the changes, which are committed together and also
     go to the `change_log`. A second run finds nothing to change.
     """
-    checked = store_checked(check_sales(lines, warehouse.parts.read(), date_formats), SALE_OUTCOMES)
+    checked = store_checked(check_sales(lines, warehouse.part_codes(), date_formats), SALE_OUTCOMES)
     usable = usable_sales(checked.lines)
     fresh = unpaired(usable, on_same_days(warehouse.sales, usable), "line_no")
     stale = unpaired(warehouse.sales_between(*complete), usable, "sale_id")

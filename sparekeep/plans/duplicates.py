@@ -17,7 +17,8 @@ def merge_duplicate_parts(warehouse: Warehouse, settings: PolicySettings) -> Dat
     """Keep the lowest id of each group, move the others' sales to it, and republish the policy.
 
     Returns the parts that were in a group or whose class changed, with their published figures
-    before and their survivor's after. `part_redirects` keeps the id and code of each removed part.
+    before and their survivor's after. `part_redirects` keeps the id and code of each removed part,
+    so that later sales under such a code go to the survivor too.
 
     The groups follow from the dimension, which is changed last. So no reader meets a sale of a
     removed part, and a run that was stopped can be started again.

@@ -53,7 +53,7 @@ def load_files_strictly(
     table = warehouse.file_sales
     headers = materialize(read_headers(records, mapping, sep))
     lines = bind_records(records, headers, sep).drop("record_text")
-    checked = materialize(check_sales(lines, warehouse.parts.read(), date_formats, "record_id"))
+    checked = materialize(check_sales(lines, warehouse.part_codes(), date_formats, "record_id"))
     files = materialize(_file_statuses(headers, checked))
 
     stored_files = table.read().select(_FILE).distinct()

@@ -65,7 +65,7 @@ def load_parts(
     if strict:
         _refuse_rejected(checked)
     loadable = checked.lines.where(is_loaded())
-    stored_again = loadable.join(warehouse.parts.read(), "part_code", "semi")
+    stored_again = loadable.join(warehouse.part_codes(), "part_code", "semi")
     refuse_any(stored_again.select("line_no", "part_code"), "Some codes are stored already")
     quarantine(warehouse.quarantined_parts, checked.lines.where(~is_loaded()), load_id)
     return _append(warehouse.parts, checked, warehouse.parts.highest_key(), load_id)
@@ -81,7 +81,7 @@ def load_sales(
     `strict`, an invalid line of a known part refuses the whole load.
     """
     load_id = load_id or new_load_id()
-    lines = check_sales(extract.sale_lines(), warehouse.parts.read(), extract.layout.date_formats)
+    lines = check_sales(extract.sale_lines(), warehouse.part_codes(), extract.layout.date_formats)
     checked = store_checked(lines, SALE_OUTCOMES)
     if finished := _committed_outcomes(warehouse.sales, checked, load_id):
         return finished

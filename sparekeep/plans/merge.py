@@ -42,6 +42,7 @@ def merge_parts(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Upsert catalog lines into the dimension, keeping stored keys, lead times and active flags.
 
     Returns each part's `action`: `inserted`, `updated`, `unchanged`, or `absent` from the extract.
+    A code that was merged into another part doesn't come back.
     """
     checked, _, fingerprint = store_checked(check_parts(lines), PART_OUTCOMES)
 
@@ -49,8 +50,9 @@ def merge_parts(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         catalog, edited = F.struct(*_CATALOG_COLUMNS), F.struct(*_EDITED_COLUMNS)
         return rows.select("part_code", key, catalog.alias(name), edited.alias(f"{name}_edited"))
 
+    offered = checked.where(is_loaded()).join(warehouse.part_redirects.read(), "part_code", "anti")
     both = side(warehouse.parts.read(), "stored", "part_id").join(
-        side(checked.where(is_loaded()), "fresh", "line_no"), "part_code", "full"
+        side(offered, "fresh", "line_no"), "part_code", "full"
     )
     new_codes_first = [F.asc_nulls_first("part_id"), "line_no"]
     after = warehouse.parts.highest_key()
@@ -87,7 +89,7 @@ def merge_sales(
     If a line is stored s times, its first s copies in the extract are skipped and the rest are
     appended, so true repeats survive.
     """
-    checked = check_sales(lines, warehouse.parts.read(), date_formats)
+    checked = check_sales(lines, warehouse.part_codes(), date_formats)
     checked, _, fingerprint = store_checked(checked, SALE_OUTCOMES)
     quarantine(warehouse.quarantined_sales, checked.where(~is_loaded()), merge_id(fingerprint))
     return append_unstored(warehouse, usable_sales(checked))

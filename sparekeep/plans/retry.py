@@ -38,7 +38,7 @@ def retry_quarantine(
     everything = waiting.withColumn("retried", F.lit(True)).unionByName(
         settled.withColumn("retried", F.lit(False)), allowMissingColumns=True
     )
-    codes = _with_repairs(warehouse.parts.read(), suggestions)
+    codes = _with_repairs(warehouse.part_codes(), suggestions)
     checked = materialize(check_sales(everything, codes, date_formats))
 
     usable = checked.where(is_loaded()).select("retried", "line_no", *SALE_COLUMNS)
@@ -59,9 +59,8 @@ def retry_quarantine(
     return fared.withColumn("outcome", outcome)
 
 
-def _with_repairs(parts: DataFrame, suggestions: DataFrame) -> DataFrame:
+def _with_repairs(stored: DataFrame, suggestions: DataFrame) -> DataFrame:
     """The stored codes, and the mistyped ones that can only mean one part."""
     safe = suggestions.where((F.col("distance") == 0) & (F.col("candidate_count") == 1))
     repairs = safe.selectExpr("orphan_code AS part_code", "suggested_part_id AS part_id")
-    stored = parts.select("part_code", "part_id")
     return materialize(stored.unionByName(repairs.join(stored, "part_code", "anti")))

@@ -39,7 +39,7 @@ def store_checked(checked: DataFrame, outcomes: Sequence[str]) -> CheckedExtract
 def text_hash(lines: DataFrame) -> Column:
     """A hash of what a line says, as it stood in the extract."""
     names = [name for name in (*PART_FIELDS, *SALE_FIELDS, "record_text") if name in lines.columns]
-    return F.xxhash64(*[F.coalesce(name, F.lit("")) for name in names])
+    return F.xxhash64(F.array_join(F.array(*names), "\0", null_replacement=""))
 
 
 def fingerprint(lines: DataFrame) -> Column:

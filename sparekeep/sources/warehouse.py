@@ -67,6 +67,11 @@ class Warehouse:
         for table in (self.parts, self.sales, self.policy):
             table.create()
 
+    def part_codes(self) -> DataFrame:
+        """Every `part_code` that a sale may carry, with its `part_id`; merged codes still count."""
+        merged = self.part_redirects.read().select("part_code", "survivor_id")
+        return self.parts.read().select("part_code", "part_id").union(merged)
+
     def sales_between(self, first: date, last: date | None = None) -> DataFrame:
         """The sales from `first` on, through `last` if given, reading only those months."""
         period = Period(first, last or date.max)

@@ -131,7 +131,7 @@ def reorder_alert_job(
     table = reorder_alerts_table(warehouse)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = check_sales(batch, warehouse.parts.read())
+        checked = check_sales(batch, warehouse.part_codes())
         sold = daily_demand(checked.where(is_loaded() & (F.col("sale_date") > stock_date)))
         changes = materialize(sold.join(watched, "part_id", "semi"))
         days.fold(changes, batch_id)

@@ -49,7 +49,7 @@ def sales_load_job(
     table = warehouse.table("live_sales", LIVE_SALES, by_month("sale_date"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(check_sales(batch.distinct(), warehouse.parts.read(), date_formats))
+        checked = materialize(check_sales(batch.distinct(), warehouse.part_codes(), date_formats))
         quarantine(warehouse.quarantined_sales, checked.where(~is_loaded()), f"stream-{batch_id}")
         usable = usable_sales(checked)
         append_once(table, usable.join(on_same_days(table, usable), "line_no", "anti"), batch_id)

@@ -86,3 +86,7 @@ def test_merging_duplicates_never_shows_an_orphan_and_resumes(spark, warehouse):
     assert plain(warehouse.part_redirects.read()) == [(3, "a1", 1), (4, "Q", 1)]
     assert plain(warehouse.policy.read(), "part_id", "total_value") == [(1, "7.00"), (2, "2.00")]
     assert warehouse.parts.highest_key() == 4
+
+    merge.merge_parts(warehouse, lines_frame(spark, schemas.PART_LINES, [("a1", "Fan belt")]))
+    late = lines_frame(spark, schemas.SALE_LINES, [("a1", "2026-01-06", "1", "1")])
+    assert plain(merge.merge_sales(warehouse, late), "part_id") == [(1,)]
