@@ -2,7 +2,8 @@
 
 Two sets that link share a prefix token under every order of the tokens. So candidates come from an
 inverted index on the first order, must share a token under each other order as well, and only then
-have their whole sets fetched and compared.
+have their whole sets fetched and compared. Texts that merely share a long passage pass every order,
+so a few bits per shingle are checked before the fetch (Sandes, Teodoro and Melo, 2020).
 
 Words lie between ASCII white space, with A-Z in lower case. Documents with equal sets are one
 `node` from the start. A null or wordless text has an empty set and links with nothing, and so does
@@ -24,7 +25,7 @@ from sparekeep.llm.rows import (
     hash_joined,
     stored_alone,
 )
-from sparekeep.llm.shingles import Shingling, with_prefixes, with_shingles
+from sparekeep.llm.shingles import Shingling, least_difference, with_prefixes, with_shingles
 from sparekeep.operators.components import with_component_totals
 from sparekeep.operators.joins import lookup
 from sparekeep.operators.tasks import shuffle_tasks
@@ -105,12 +106,14 @@ class JaccardJoin:
     def _shared_postings(self) -> DataFrame:
         """The prefix tokens that several sets hold; `rest` counts a set's tokens from there on."""
         postings = (
-            self._rows.join(self._sets, "node", "semi")
+            self._rows.join(hash_joined(self._sets), "node", "semi")
             .select("node", "size", F.posexplode("prefix_0").alias("place", "token"))
             .select("token", "node", "size", (F.col("size") - F.col("place")).alias("rest"))
         )
+        # Counting `size` keeps both branches on the same columns, so they share the shuffle above.
+        shared = postings.groupBy("token").agg(F.count("size").alias("sets")).where("sets > 1")
         # Nothing after this join needs a token's rows together, so Spark splits the hot ones.
-        return postings.join(postings.groupBy("token").count().where("count > 1"), "token", "semi")
+        return postings.join(shared, "token", "semi")
 
     def _pairs_across(self, postings: DataFrame) -> DataFrame:
         """The postings `one` and `other` that have the same token and different labels.
@@ -160,9 +163,11 @@ class JaccardJoin:
 
         filters = [f"prefix_{order}" for order in range(1, self._shingling.orders)]
         shared = [F.arrays_overlap(f"one.{name}", f"other.{name}") for name in filters]
+        apart = least_difference(F.col("one.parity"), F.col("other.parity"))
+        close_enough = self._reaches((F.col("one.size") + F.col("other.size") - apart) / 2)
         survivors = materialize(
-            _with_both_ends(candidates, self._rows.select("node", "size", *filters))
-            .where(reduce(and_, shared, F.lit(True)))
+            _with_both_ends(candidates, self._rows.select("node", "size", "parity", *filters))
+            .where(reduce(and_, [*shared, close_enough]))
             .select("left", "right")
         )
 

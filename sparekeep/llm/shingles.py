@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sparekeep.llm.arrays import list_array, offsets_of, ranges, scramble, window_starts
 from sparekeep.llm.texts import SPLIT_AT_SPACE, Texts, limit_arrow_batches, with_text_results
@@ -55,7 +56,7 @@ def with_shingles(docs: DataFrame, shingling: Shingling) -> DataFrame:
 
 
 def with_prefixes(docs: DataFrame, shingling: Shingling) -> DataFrame:
-    """Add the set's `size`, its 128-bit `digest`, and `prefix_0`, `prefix_1` and so on.
+    """Add the set's `size`, 128-bit `digest` and `parity`, and `prefix_0`, `prefix_1` and so on.
 
     A prefix holds the set's first tokens under one order, just so many that two linked sets must
     share one. The later orders only filter, so their tokens are cut to 32 bits.
@@ -67,7 +68,11 @@ def with_prefixes(docs: DataFrame, shingling: Shingling) -> DataFrame:
         sizes = np.diff(offsets)
         lengths = np.minimum(sizes * (100 - shingling.percent) // 100 + 1, sizes)
         leading = commonness[shingles >> (64 - shingling.sketch_bits)].astype(np.uint64) << 58
-        found = {"size": sizes, "digest": _digests(shingles, offsets)}
+        found = {
+            "size": sizes,
+            "digest": _digests(shingles, offsets),
+            "parity": _parities(shingles, sizes),
+        }
         for order in range(shingling.orders):
             tokens = leading | (scramble(shingles + order) >> 6)
             _sort_each(tokens, offsets)
@@ -76,10 +81,24 @@ def with_prefixes(docs: DataFrame, shingling: Shingling) -> DataFrame:
         return found
 
     filters = "".join(f", prefix_{order} array<int>" for order in range(1, shingling.orders))
-    columns = f"size long, digest binary, prefix_0 array<long>{filters}"
+    columns = f"size long, digest binary, parity array<long>, prefix_0 array<long>{filters}"
     return with_text_results(docs, compute, columns)
 
 
+def least_difference(one: Column, other: Column) -> Column:
+    """From two `parity` arrays: at least so many shingles are in only one of the two sets.
+
+    Shared shingles flip the same bit in both, once the longer array is folded to the shorter.
+    """
+    both, length = F.concat(one, other), F.least(F.size(one), F.size(other))
+    folded = F.aggregate(
+        F.sequence(F.lit(1), F.size(both), length),
+        F.array_repeat(F.lit(0).cast("long"), length),
+        lambda bits, at: F.zip_with(bits, F.slice(both, at, length), lambda a, b: a.bitwiseXOR(b)),
+    )
+    return F.aggregate(folded, F.lit(0), lambda count, bits: count + F.bit_count(bits))
+
+
 def _commonness(docs: DataFrame, shingling: Shingling) -> np.ndarray:
     """Per sketch counter, the binary logarithm of how far it stands out from the usual count."""
     bits = shingling.sketch_bits
@@ -130,3 +149,13 @@ def _digests(shingles: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     ]
     data = np.column_stack(sums).view(np.uint8).ravel()
     return Texts(data, np.arange(len(offsets)) * 16).to_arrow()
+
+
+def _parities(shingles: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Per set a power of two of bits, two to four per shingle, of which each shingle flips one."""
+    lengths = 1 << np.ceil(np.log2(np.maximum(sizes / 32, 1))).astype(np.int64)
+    offsets, hashes = offsets_of(lengths), shingles.view(np.int64)
+    places = np.repeat(offsets[:-1], sizes) + ((hashes >> 6) & np.repeat(lengths - 1, sizes))
+    bits = np.zeros(offsets[-1], np.int64)
+    np.bitwise_xor.at(bits, places, 1 << (hashes & 63))
+    return list_array(offsets, bits)
