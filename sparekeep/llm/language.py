@@ -106,10 +106,11 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The rows whose language scores at least `min_score`, unchanged.
 
-    A model that has learned nothing rejects only the texts without a letter.
+    By default a text that is evenly split between two languages stays. A model that has learned
+    nothing rejects only the texts without a letter.
     """
     if model.network is None:
         return docs.where(_has_letter())
