@@ -13,16 +13,16 @@ a row with a null id. Rows that share an id are each judged by their own text.
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparekeep.llm.components import linked_components
 from sparekeep.llm.rows import (
     DOCUMENT,
-    attach,
     document_key,
     document_texts,
     hash_joined,
+    one_row_per,
     stored_alone,
 )
 from sparekeep.llm.shingles import Shingling, least_difference, with_prefixes, with_shingles
@@ -173,7 +173,7 @@ class JaccardJoin:
 
         needed = self._rows.join(_ends(survivors), "node", "semi").select("node", "size", *DOCUMENT)
         texts = self._texts.join(hash_joined(materialize(needed)), DOCUMENT)
-        sets = with_shingles(_one_row_per(texts, DOCUMENT), self._shingling)
+        sets = with_shingles(one_row_per(texts, DOCUMENT), self._shingling)
         common = F.size(F.array_intersect("one.shingles", "other.shingles")).cast("long")
         jaccard = common / (F.col("one.size") + F.col("other.size") - common)
         return materialize(
@@ -196,10 +196,10 @@ def near_duplicate_groups(docs: DataFrame, shingling: Shingling = Shingling()) -
 def drop_near_duplicates(docs: DataFrame, shingling: Shingling = Shingling()) -> DataFrame:
     """Of each group the row with the smallest id, unchanged. Repeated rows stay once."""
     dropped = _components(docs, shingling).where("component_id != doc_id")
-    dropped = dropped.select(F.struct(*DOCUMENT).alias("key"), "component_id").distinct()
+    dropped = dropped.select(F.struct(*DOCUMENT).alias("document"))
     keyed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    kept = attach(keyed, F.col("document"), dropped).where(F.isnull("component_id"))
-    return _one_row_per(kept, ["document"]).select("row.*")
+    kept = keyed.join(hash_joined(dropped), "document", "anti")
+    return one_row_per(kept, ["document"]).select("row.*")
 
 
 def _components(docs: DataFrame, shingling: Shingling) -> DataFrame:
@@ -214,9 +214,5 @@ def _with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add the rows of `nodes` for `left` and `right`, as the structs `one` and `other`."""
     packed = nodes.select("node", F.struct(*nodes.drop("node").columns))
     pairs = lookup(hash_joined(pairs), packed.toDF("left", "one"), "left", "right", "inner")
+    # As the last join of its step, this one has its hot keys split by Spark.
     return pairs.join(hash_joined(packed.toDF("right", "other")), "right")
-
-
-def _one_row_per(rows: DataFrame, key: list[str]) -> DataFrame:
-    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    return rows.withColumn("copy", copy).where("copy = 1").drop("copy")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparekeep.operators.frames import unused_name
@@ -35,6 +35,13 @@ def hash_joined(rows: DataFrame) -> DataFrame:
     return rows.hint("shuffle_hash")
 
 
+def one_row_per(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Any one row of each key. After a join on that key this needs no shuffle."""
+    name = unused_name("number", rows)
+    number = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return rows.withColumn(name, number).where(F.col(name) == 1).drop(name)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of `struct` as a column, replacing one of the same name."""
     name = unused_name("fields", rows)

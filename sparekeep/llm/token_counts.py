@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparekeep.llm.rows import attach
+from sparekeep.llm.rows import attach, one_row_per
 from sparekeep.llm.texts import Texts, limit_arrow_batches
 from sparekeep.llm.vocabulary import Vocabulary
 from sparekeep.sources.location import Location
@@ -72,8 +72,8 @@ def _encode(docs: DataFrame, misses: DataFrame, vocabulary: Vocabulary) -> DataF
     limit_arrow_batches(docs.sparkSession)
     return (
         docs.select(_digest(), _copy().alias("copy"), "text")
-        .join(misses, ["digest", "copy"], "semi")
+        .join(misses, misses.columns, "semi")
+        .transform(one_row_per, misses.columns)
         .mapInArrow(count, "digest binary, n_tokens long")
-        .distinct()
         .withColumn("tokenizer", F.lit(vocabulary.version()))
     )
