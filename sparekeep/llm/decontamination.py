@@ -20,6 +20,7 @@ from sparekeep.llm.arrays import (
     portions,
     ranges,
     run_starts,
+    scramble,
     window_minima,
     window_starts,
 )
@@ -52,6 +53,7 @@ class Winnowing:
         for window in np.unique(windows[windows > 0]).tolist():
             hashes, positions = self.fingerprints(words, window)
             own = np.flatnonzero(windows[owners_of(positions, words.offsets)] == window)
+            own = own[_distinct_surroundings(words, positions[own], window)]
             own = own[np.argsort(hashes[own])]
             by_window[window] = hashes[own], positions[own]
         return by_window
@@ -98,6 +100,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return with_contamination(wrapped, benchmark).where(F.size("hit_words") == 0).select("row.*")
 
 
+def _distinct_surroundings(words: Words, positions: np.ndarray, window: int) -> np.ndarray:
+    """Picks one of the positions of a text that have the same words around them.
+
+    They would all extend alike, which makes a repetitive item costly against a repetitive text.
+    """
+    owners = owners_of(positions, words.offsets)
+    hashes = owners.astype(np.uint64)
+    for at in (positions + shift for shift in range(1 - window, window)):
+        inside = (words.offsets[owners] <= at) & (at < words.offsets[owners + 1])
+        hashes = scramble(hashes + 1) + words.hashes.take(at, mode="clip") * inside
+    return np.unique(hashes, return_index=True)[1]
+
+
 class _ItemIndex:
     """The words and sorted fingerprints of as many benchmark items as fit in a task."""
 
