@@ -240,3 +240,10 @@ def test_command_line_writes_a_named_query(spark, awkward_folder, tmp_path):
     arguments = ["query", "sales_date_bounds", awkward_folder, "--as-of", "2026-01-01"]
     assert main([*arguments, "--output", output]) == 0
     assert spark.read.parquet(output).first().first_day == date(2025, 1, 1)
+
+
+def test_command_line_writes_the_whole_export_manifest(spark, tmp_path):
+    wide = spark.range(1).selectExpr(*[f"id AS column_{number}" for number in range(45)])
+    wide.write.parquet(f"{tmp_path}/source/wide.parquet")
+    assert main(["export", f"{tmp_path}/source", f"{tmp_path}/extract"]) == 0
+    assert spark.read.csv(f"{tmp_path}/extract/manifest/columns.csv", header=True).count() == 45
