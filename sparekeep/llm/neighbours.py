@@ -62,30 +62,32 @@ def nearest_neighbours(
     query_blocks, vector_blocks = (
         rows.count() // method.block_rows + 1 for rows in (queries, vectors)
     )
-    tasks = min(query_blocks * vector_blocks, shuffle_tasks(vectors.sparkSession))
+    cells = query_blocks * vector_blocks
+    tasks = min(cells, shuffle_tasks(vectors.sparkSession))
 
     def dealt(rows: DataFrame, own: str, owned: int, other: str, others: int):
         """Each row lies in one block of its own side and meets every block of the other."""
         cell = F.col("query_block").cast("long") * vector_blocks + F.col("vector_block")
+        # A task takes consecutive cells, which mostly hold the same queries.
+        task = F.floor(cell * tasks / cells).cast("int")
         return (
             rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), owned).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-            .withColumns({"task": (cell % tasks).cast("int"), "dimension": F.size("embedding")})
+            .withColumns({"task": task, "dimension": F.size("embedding")})
             .repartitionById(tasks, F.col("task"))
-            .groupBy("task", "dimension", "query_block", "vector_block")
+            .groupBy("task", "query_block", "vector_block")
         )
 
     def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
         return _search_block(asked, indexed, count, method)
 
+    # Spark applies the limit on the rank before the shuffle too, so a task sends `count` rows per
+    # query however many blocks it has searched.
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         dealt(queries, "query_block", query_blocks, "vector_block", vector_blocks)
         .cogroup(dealt(vectors, "vector_block", vector_blocks, "query_block", query_blocks))
         .applyInArrow(search, "query_id long, vec_id long, score double")
-        .repartition("query_id")
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= count)
     )
@@ -168,17 +170,25 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _search_block(
     queries: pa.Table, vectors: pa.Table, count: int, method: CollisionCounting
 ) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(queries) and len(vectors):
-        index = CollisionIndex(*_ids_and_matrix(vectors), method)
+    """The best of one block for each query id, with every pair of ids once."""
+    best = {}
+    for dimension in np.intersect1d(queries["dimension"], vectors["dimension"]):
+        index = CollisionIndex(*_ids_and_matrix(vectors, dimension), method)
         radius = index.first_radius(count)
-        for query_id, query in zip(*_ids_and_matrix(queries)):
-            ids, scores = index.search(query_id, query, count, radius)
-            found.append((np.full(len(ids), query_id), ids, scores))
+        for query_id, query in zip(*_ids_and_matrix(queries, dimension)):
+            nearest = index.search(query_id, query, count, radius)
+            if query_id in best:
+                nearest = _best(*map(np.concatenate, zip(best[query_id], nearest)), count)
+            best[query_id] = nearest
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for query_id, (ids, scores) in best.items():
+        found.append((np.full(len(ids), query_id), ids, scores))
     return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
 
 
-def _ids_and_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _ids_and_matrix(rows: pa.Table, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of one length in id order, so that a task that is run again probes the same."""
+    rows = rows.filter(rows["dimension"].to_numpy() == dimension).sort_by("vec_id")
     components = rows["embedding"].combine_chunks().flatten().to_numpy()
     return rows["vec_id"].to_numpy(), components.astype(np.float64).reshape(len(rows), -1)
 

@@ -78,3 +78,23 @@ def test_no_candidates(spark):
     nothing, one = (docs_frame(spark, rows, VECTORS) for rows in ([], [(1, [1.0])]))
     for queries, vectors in [(nothing, nothing), (one, nothing), (one, one)]:
         assert nearest_neighbours(queries, vectors, 5).isEmpty()
+
+
+def test_a_pair_of_repeated_ids_counts_once_with_its_best_score(spark):
+    rows = [(1, [1, 0]), (1, [0, 3]), (1, [1, 1, 1]), (2, [2, 1]), (2, [1, 1, 2]), (3, [5, 1])]
+    vectors = docs_frame(spark, rows, VECTORS)
+    found = nearest_neighbours(vectors.where("vec_id = 1"), vectors, 20)
+    assert in_order(found.collect()) == [(1, 1, 3, 5), (1, 2, 2, 4)]
+
+
+def test_tasks_send_only_their_best_and_row_order_changes_nothing(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(1500, 24)).tolist()))
+
+    def search(rows):
+        vectors = docs_frame(spark, rows, VECTORS)
+        method = CollisionCounting(block_rows=500)
+        return nearest_neighbours(vectors.where("vec_id < 200"), vectors, 5, method)
+
+    found = search(rows)
+    assert "5, Partial" in found._jdf.queryExecution().executedPlan().toString()
+    assert in_order(found.collect()) == in_order(search(rows[::-1]).collect())
