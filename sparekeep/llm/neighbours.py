@@ -19,6 +19,9 @@ from sparekeep.operators.tasks import shuffle_tasks
 # So many rows of a block are compared with all its others, to pick the first radius.
 _PROBES = 16
 
+# Counting one row into a window costs about as much as comparing so many places with its ends.
+_SCATTER_COST = 32
+
 
 @dataclass(frozen=True)
 class CollisionCounting:
@@ -110,6 +113,9 @@ class CollisionIndex:
         projected = self.directions @ self.points.T
         order = np.argsort(projected, axis=1)
         self.rows = order.ravel().astype(np.min_scalar_type(len(ids)))
+        self.places = np.empty(order.shape, self.rows.dtype)
+        np.put_along_axis(self.places, order, np.arange(len(ids)), 1)
+        self.origins = np.arange(method.projections) * len(ids)
         # Shifted apart, the sorted arrays make one, so one search serves all projections.
         self.extent = math.sqrt(self.points.shape[1]) + 1
         self.shifts = 3 * self.extent * np.arange(method.projections)
@@ -128,32 +134,51 @@ class CollisionIndex:
         """Ids and scores of the best `count`, widening until the last of them is within reach."""
         norm = _norms(query[None])[0]
         centres = self.directions[:, :-1] @ (query / norm)
-        low = high = self._places(centres)
-        collisions = np.zeros(len(self.ids), np.int64)
-        unseen = self.ids != query_id
+        windows = self.windows(centres, 0)
+        collisions = np.zeros(len(self.ids), np.min_scalar_type(self.method.projections))
+        threshold, unseen = self.method.threshold(), self.ids != query_id
         ids, scores = np.empty(0, np.int64), np.empty(0)
         while unseen.any():
-            reach = self.method.reach * radius
-            lower, higher = self._places(centres - reach), self._places(centres + reach)
-            gained = zip(np.append(lower, high).tolist(), np.append(low, higher).tolist())
-            entering = np.concatenate([self.rows[start:end] for start, end in gained])
-            np.add.at(collisions, entering, 1)
-            low, high = lower, higher
-
-            fresh = np.flatnonzero(unseen & (collisions >= self.method.threshold()))
+            wider = self.windows(centres, self.method.reach * radius)
+            collisions, windows = self.widened(collisions, windows, wider), wider
+
+            fresh = np.flatnonzero(unseen & (collisions >= threshold))
             unseen[fresh] = False
             self.verified += len(fresh)
             # Summed row by row, equal vectors get equal scores wherever they lie.
             exact = np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), query)
-            ids, scores = _best(np.append(ids, self.ids[fresh]), np.append(scores, exact), count)
+            if len(ids) == count:
+                contending = exact >= scores[-1]
+                fresh, exact = fresh[contending], exact[contending]
+            if len(fresh):
+                ids, scores = np.append(ids, self.ids[fresh]), np.append(scores, exact)
+                ids, scores = _best(ids, scores, count)
             needed = _chord(scores[-1] / norm / self.scale) if len(ids) == count else math.inf
             if needed <= radius:
                 break
             radius = min(radius * self.method.growth, needed)
         return ids, scores
 
-    def _places(self, values: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.keys, values.clip(-self.extent, self.extent) + self.shifts)
+    def windows(self, centres: np.ndarray, reach: float) -> np.ndarray:
+        """Where each projection's window starts in `keys`, and under that where it ends."""
+        ends = np.array([centres - reach, centres + reach]).clip(-self.extent, self.extent)
+        return self.keys.searchsorted(ends + self.shifts)
+
+    def widened(self, collisions: np.ndarray, windows: np.ndarray, wider: np.ndarray) -> np.ndarray:
+        """Each vector's collisions in the `wider` windows, given those in `windows`.
+
+        Few entering rows are counted one by one. If they are many, it is quicker to compare every
+        row's places with the ends of the windows, which gives the same counts.
+        """
+        (low, high), (lower, higher) = windows, wider
+        if (low - lower + higher - high).sum() * _SCATTER_COST > self.places.size:
+            starts, ends = (wider - self.origins).astype(self.places.dtype)[:, :, None]
+            # Places are unsigned, so one before the start wraps around to beyond the end.
+            inside = self.places - starts < ends - starts
+            return inside.view(np.uint8).sum(axis=0, dtype=collisions.dtype)
+        gained = zip(np.append(lower, high).tolist(), np.append(low, higher).tolist())
+        entering = np.concatenate([self.rows[start:end] for start, end in gained])
+        return collisions + np.bincount(entering, minlength=len(self.ids)).astype(collisions.dtype)
 
 
 def _usable(rows: DataFrame) -> DataFrame:

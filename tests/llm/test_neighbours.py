@@ -98,3 +98,16 @@ def test_tasks_send_only_their_best_and_row_order_changes_nothing(spark):
     found = search(rows)
     assert "5, Partial" in found._jdf.queryExecution().executedPlan().toString()
     assert in_order(found.collect()) == in_order(search(rows[::-1]).collect())
+
+
+@pytest.mark.parametrize("rows", [255, 256, 1000])
+def test_collisions_equal_brute_force_after_short_and_long_steps(rows):
+    matrix = np.random.default_rng(4).normal(size=(rows, 16))
+    index = CollisionIndex(np.arange(rows), matrix, CollisionCounting())
+    centres = index.directions[:, 0]
+    distances = np.abs(index.points @ index.directions.T - centres)
+    collisions, windows = np.zeros(rows, np.uint8), index.windows(centres, 0)
+    for reach in (0.01, 0.02, 0.9, 0.91, 2, 99):
+        wider = index.windows(centres, reach)
+        collisions, windows = index.widened(collisions, windows, wider), wider
+        assert collisions.tolist() == (distances < reach).sum(axis=1).tolist()
