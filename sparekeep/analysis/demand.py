@@ -6,7 +6,7 @@ included. Returns are negative lines and net off.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparekeep.functions.aggregates import collect_map
@@ -62,17 +62,14 @@ def combine_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_demand_stats(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def with_demand_stats(moments: DataFrame, calendar_days: Column | None = None) -> DataFrame:
     """Add `calendar_days`, `mean_daily_demand` and `std_daily_demand` to `demand_moments`.
 
-    `by` tells apart a few analysis periods, each with its own calendar. `moments` are read twice.
+    Unless the `calendar_days` are given, `moments` are read a second time to find them.
     """
-    days = days_spanned(F.min("first_day"), F.max("last_day")).alias("calendar_days")
-    if by:
-        moments = moments.join(F.broadcast(moments.groupBy(*by).agg(days)), list(by))
-    else:
-        moments = moments.withColumn("calendar_days", moments.agg(days).scalar())
-    return moments.withColumns(
+    if calendar_days is None:
+        calendar_days = moments.agg(days_spanned(F.min("first_day"), F.max("last_day"))).scalar()
+    return moments.withColumn("calendar_days", calendar_days).withColumns(
         {
             "mean_daily_demand": ratio("total_quantity", "calendar_days"),
             "std_daily_demand": sample_deviation("total_quantity", "squares", "calendar_days"),

@@ -21,7 +21,7 @@ from sparekeep.analysis.demand import (
     demand_moments,
     with_demand_stats,
 )
-from sparekeep.functions.dates import Period
+from sparekeep.functions.dates import Period, days_spanned
 from sparekeep.functions.numeric import count_true, without_float_noise
 from sparekeep.operators.frames import constant_frame, rows_of
 from sparekeep.operators.pareto import CLASSES, pareto
@@ -43,8 +43,10 @@ def policy_from_moments(
     moments: DataFrame, parts: DataFrame, settings: PolicySettings, by: Sequence[str] = ()
 ) -> DataFrame:
     """The unrounded policy from `demand_moments`, one for each group of `by`."""
-    classified = pareto(moments, by=by, limits=settings.class_limits)
-    stats = with_lead_time(with_demand_stats(classified, by), parts)
+    calendar = {"first_day": F.min, "last_day": F.max}
+    classified = pareto(moments, by=by, limits=settings.class_limits, extremes=calendar)
+    calendar_days = days_spanned("overall_first_day", "overall_last_day")
+    stats = with_lead_time(with_demand_stats(classified, calendar_days), parts)
     return with_reorder_point(stats, settings.z).select(*by, *POLICY_COLUMNS)
 
 

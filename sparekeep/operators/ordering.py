@@ -8,7 +8,7 @@ slice and group. The cuts affect only the balance, never the result.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,28 +17,42 @@ from sparekeep.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# Column names, each with the function `min` or `max`.
+Extremes = Mapping[str, Callable[[str], Column]]
+
 _PIECE = ["_slice", "_group"]
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 def with_running_totals(
-    rows: DataFrame, amounts: Mapping[str, Column], order: Order, by: Sequence[str] = ()
+    rows: DataFrame,
+    amounts: Mapping[str, Column],
+    order: Order,
+    by: Sequence[str] = (),
+    extremes: Extremes | None = None,
 ) -> DataFrame:
     """Add two sums of each never-null amount within the groups of `by`.
 
     `running_<name>` goes up to and including the row; `overall_<name>` covers the whole group.
+    Each of the `extremes` gets an `overall_<name>` too, at no extra pass.
     """
+    extremes = extremes or {}
+    combiners = {**dict.fromkeys(amounts, F.sum), **extremes}
     sliced = _sliced(rows, order, by)
     pieces = Window.partitionBy("_group").orderBy("_slice")
     earlier, everywhere = pieces.rowsBetween(_START, -1), pieces.rowsBetween(_START, _END)
+    overall = [combine(name).over(everywhere).alias(name) for name, combine in combiners.items()]
     seams = (
         sliced.groupBy(_PIECE)
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+        .agg(
+            *[F.sum(amount).alias(name) for name, amount in amounts.items()],
+            *[extreme(name).alias(name) for name, extreme in extremes.items()],
+        )
         .select(
             *_PIECE,
             F.count("*").over(everywhere).alias("_pieces"),
             F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts]).alias("_before"),
-            F.struct(*[F.sum(name).over(everywhere).alias(name) for name in amounts]).alias("_all"),
+            F.struct(*overall).alias("_all"),
         )
         .where(F.col("_pieces") > 1)
     )
@@ -48,6 +62,9 @@ def with_running_totals(
         so_far, whole = (F.sum(amount).over(piece.rowsBetween(_START, end)) for end in (0, _END))
         sums[f"running_{name}"] = so_far + F.zeroifnull(f"_before.{name}")
         sums[f"overall_{name}"] = F.coalesce(f"_all.{name}", whole)
+    for name, extreme in extremes.items():
+        whole = extreme(name).over(piece.rowsBetween(_START, _END))
+        sums[f"overall_{name}"] = F.coalesce(f"_all.{name}", whole)
     return _with_seams(sliced, seams).withColumns(sums).select(*rows.columns, *sums)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sparekeep.functions.numeric import ratio
-from sparekeep.operators.ordering import with_running_totals
+from sparekeep.operators.ordering import Extremes, with_running_totals
 from sparekeep.schemas import TOTAL
 from sparekeep.settings import CLASS_LIMITS
 
@@ -23,15 +23,16 @@ def pareto(
     tie_break: str = "part_id",
     by: Sequence[str] = (),
     limits: tuple[float, float] = CLASS_LIMITS,
+    extremes: Extremes | None = None,
 ) -> DataFrame:
     """Rank the rows of each group by `value`, largest first, and classify them.
 
     Adds `value_rank`, `running_value`, `cumulative_pct` and `abc_class`. A row's share includes its
     own value, so the row that crosses a limit falls into the next class. If a group's values add up
-    to zero, its shares are null and all its rows are C.
+    to zero, its shares are null and all its rows are C. For `extremes`, see `with_running_totals`.
     """
     ranked = with_running_totals(
-        rows, {"value": F.col(value), "rows": F.lit(1)}, [F.desc(value), tie_break], by
+        rows, {"value": F.col(value), "rows": F.lit(1)}, [F.desc(value), tie_break], by, extremes
     )
     running, overall = F.col("running_value"), F.col("overall_value")
     # Shares are compared without dividing, so that one exactly on a limit stays within it.
@@ -39,6 +40,7 @@ def pareto(
     within = [scaled_share <= F.abs(overall) * Decimal(str(limit)) for limit in limits]
     return ranked.select(
         *rows.columns,
+        *[f"overall_{name}" for name in extremes or {}],
         F.col("running_rows").alias("value_rank"),
         running.cast(TOTAL).alias("running_value"),
         ratio(running * 100, overall).alias("cumulative_pct"),

@@ -39,6 +39,12 @@ def test_the_policy_scans_the_sales_once_pruned_and_filtered(spark, shop_folder,
     assert not any(unused in scan for unused in ("sale_id", "unit_price", "order_ref"))
 
 
+def test_the_policy_shuffles_its_ranked_parts_once(spark, shop_folder):
+    shop = Snapshot(spark, shop_folder)
+    plan = plan_of(inventory_policy(shop.sales(), shop.parts(), PolicySettings(date(2025, 12, 31))))
+    assert plan.count("REPARTITION_BY_NUM") == 1 and "Subquery" not in plan
+
+
 @pytest.mark.parametrize(
     "name",
     [
