@@ -35,16 +35,17 @@ def audit(parts: DataFrame, sales: DataFrame, as_of: date) -> DataFrame:
         "never_sold": F.isnull("matched"),
     }
     # Lines that no rule can tell apart are counted together before they meet the dimension.
-    alike = (
+    alike = materialize(
         sales.withColumns(line_rules)
         .groupBy("part_id", "unit_price", *line_rules)
         .agg(F.count("*").alias("rows"), F.min("sale_id").alias("id"))
-        .join(parts.withColumn("matched", F.lit(True)), "part_id", "left")
     )
-    sold = sales.select("part_id").distinct().withColumn("matched", F.lit(True))
+    known = parts.select("part_id", "unit_cost", "active", F.lit(True).alias("matched"))
+    lines = lookup(alike, known, "part_id", spread_by="id")
+    sold = alike.select("part_id").distinct().withColumn("matched", F.lit(True))
     catalog = parts.join(sold, "part_id", "left").selectExpr("*", "1 AS rows", "part_id AS id")
     sale_rules = {name: F.col(name) for name in line_rules} | price_rules
-    return _tally(catalog, part_rules).unionByName(_tally(alike, sale_rules))
+    return _tally(catalog, part_rules).unionByName(_tally(lines, sale_rules))
 
 
 def repeated_sale_lines(sales: DataFrame) -> DataFrame:
