@@ -1,5 +1,12 @@
 """How work is divided over tasks."""
 
+import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,3 +22,26 @@ def spread_for_expansion(rows: DataFrame, key: str) -> DataFrame:
     Left to itself, Spark would merge the partitions by their size before the expansion.
     """
     return rows.repartition(shuffle_tasks(rows.sparkSession), key)
+
+
+@contextmanager
+def alongside(spark: SparkSession, work: Callable[[], DataFrame]) -> Iterator[Future[DataFrame]]:
+    """Run the jobs of `work` while the block runs its own, in the same scratch scope.
+
+    If the block ends first, as it does when it fails, those jobs are cancelled.
+    """
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+
+    @inheritable_thread_target(spark)
+    def tagged() -> DataFrame:
+        context.addJobTag(tag)
+        return work()
+
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(copy_context().run, tagged)
+        try:
+            yield future
+        finally:
+            while not future.done():
+                context.cancelJobsWithTag(tag)
+                wait([future], timeout=0.2)

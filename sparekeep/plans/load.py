@@ -7,11 +7,14 @@ number of extract lines per outcome.
 """
 
 import logging
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparekeep.errors import LoadRefused
 from sparekeep.operators.ordering import number_by_block
+from sparekeep.operators.tasks import alongside
 from sparekeep.plans.steps import (
     CheckedExtract,
     Outcomes,
@@ -36,17 +39,22 @@ from sparekeep.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def load_warehouse(
     warehouse: Warehouse, extract: Extract, load_id: str | None = None, strict: bool = False
 ) -> dict[str, Outcomes]:
-    """Create missing tables, commit the parts, and then load the sales against the stored keys."""
+    """Create missing tables, commit the parts, and then load the sales against the stored keys.
+
+    The catalog is too small to keep a cluster busy, so the sales files are read meanwhile.
+    """
     load_id = load_id or new_load_id()
     log.info("Starting load %s", load_id)
     warehouse.create()
-    return {
-        "dim_part": load_parts(warehouse, extract, load_id, strict),
-        "fact_sales": load_sales(warehouse, extract, load_id, strict),
-    }
+    with alongside(warehouse.spark, extract.sale_lines) as reading:
+        parts = load_parts(warehouse, extract, load_id, strict)
+        lines = reading.result()
+    sales = _load_sale_lines(warehouse, lines, extract.layout.date_formats, load_id, strict)
+    return {"dim_part": parts, "fact_sales": sales}
 
 
 @scratch_scope()
@@ -80,9 +88,14 @@ def load_sales(
     Lines that are stored already load again; `merge.merge_sales` is for overlapping extracts. With
     `strict`, an invalid line of a known part refuses the whole load.
     """
-    load_id = load_id or new_load_id()
-    lines = check_sales(extract.sale_lines(), warehouse.part_codes(), extract.layout.date_formats)
-    checked = store_checked(lines, SALE_OUTCOMES)
+    lines, date_formats = extract.sale_lines(), extract.layout.date_formats
+    return _load_sale_lines(warehouse, lines, date_formats, load_id or new_load_id(), strict)
+
+
+def _load_sale_lines(
+    warehouse: Warehouse, lines: DataFrame, date_formats: Sequence[str], load_id: str, strict: bool
+) -> Outcomes:
+    checked = store_checked(check_sales(lines, warehouse.part_codes(), date_formats), SALE_OUTCOMES)
     if finished := _committed_outcomes(warehouse.sales, checked, load_id):
         return finished
     if strict:

@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,10 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
 
+# Per session, how many writes are releasing their shuffles, and the setting before the first.
+_releasing: dict[SparkSession, tuple[int, str]] = {}
+_releasing_lock = threading.Lock()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -79,11 +84,19 @@ def store(rows: DataFrame, folder: Location) -> DataFrame:
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop the shuffle files of a write when it ends, not at a later garbage collection.
 
-    A job of many steps then needs the disk of its largest step only.
+    A job of many steps then needs the disk of its largest step only. Where the writes of several
+    threads overlap, the last one to end puts the session's setting back.
     """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    with _releasing_lock:
+        writes, before = _releasing.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        _releasing[spark] = writes + 1, before
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        with _releasing_lock:
+            writes, before = _releasing.pop(spark)
+            if writes > 1:
+                _releasing[spark] = writes - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
