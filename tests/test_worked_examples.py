@@ -282,3 +282,167 @@ def test_fast_movers_and_the_count_sample(run):
     drawn = run("cycle_count_sample", "part_id", "abc_class", sales=sales)
     assert all(label == "ABC"[(key >= 1600) + (key >= 1900)] for key, label in drawn)
     assert len(drawn) == pytest.approx(800 + 60 + 5, abs=80)
+
+
+def test_the_audit_counts_each_rule_and_lets_nulls_pass(run):
+    found = run(
+        "audit_warehouse",
+        dim_part=[part(1), part(2, -1, None, active=None), part(3, active=False), part(4, None)],
+        sales=[
+            (1, TODAY, 1, 2),
+            (1, "2026-01-01", -1, "1.99"),
+            (2, TODAY, 1, 0),
+            (3, TODAY, 1, 5),
+            (3, TODAY, 1, 5),
+            (9, TODAY, 1, -1),
+        ],
+    )
+    assert found == [
+        ("below_cost", 6, 1, 2),
+        ("future_date", 6, 1, 2),
+        ("inactive_sold", 6, 2, 4),
+        ("missing_cost", 4, 1, 2),
+        ("negative_lead_time", 4, 1, 2),
+        ("negative_quantity", 6, 1, 2),
+        ("never_sold", 4, 1, 4),
+        ("orphan", 6, 1, 6),
+        ("price_not_positive", 6, 2, 3),
+        ("wrong_line_total", 6, 0, None),
+    ]
+
+
+def test_empirical_points_count_the_idle_runs(run):
+    # Of part 1's 356 ten-day runs, 336 sell nothing, ten sell 3 and ten sell 5. Only the last of
+    # part 2's 359 runs holds its sale.
+    sales = [(1, "2025-03-01", 3), (1, "2025-06-01", 5), (2, TODAY, 9), (3, TODAY, 1)]
+    assert run("empirical_reorder_point", sales=sales, dim_part=[part(1, 10), part(3, 0)]) == [
+        (1, 10, "0.00", "3.00", "5.00"),
+        (2, 7, "0.00", "0.00", "0.00"),
+    ]
+
+
+def test_a_run_is_short_only_above_the_reorder_point(run):
+    # One unit a day and a lead time of 2 give a reorder point of 2.
+    steady = [(key, day, 1) for key in (1, 2) for day in Period.of_years(2024).dates()]
+    sales = [*steady, (1, "2025-01-01", 3), (1, "2025-03-01", 2), (1, "2025-06-01", 4)]
+    assert run("service_level_backtest", sales=sales, dim_part=[part(1, 2), part(2, 2)]) == [
+        (1, "2.00", 364, 3, "4.00", pytest.approx(361 / 364)),
+        (2, "2.00", 364, 0, "0.00", 1.0),
+    ]
+
+
+def test_duplicate_parts_are_chained_by_code_and_description(run):
+    catalog = numbered(
+        ("ab-1", "Filter"),
+        ("AB 1", "Óleo  fino"),
+        ("X", " óleo\nFINO"),
+        ("Y", "Oleo fino"),
+        ("--", " "),
+        ("..", "\t"),
+    )
+    sales = [(1, TODAY, 2), (3, "2024-12-31", 5), (3, "2024-12-30", 50)]
+    assert run("duplicate_part_groups", dim_part=catalog, sales=sales) == [
+        (1, 1, 3, "2.00", "7.00"),
+        (2, 1, 3, "0.00", "7.00"),
+        (3, 1, 3, "5.00", "7.00"),
+    ]
+
+
+def test_only_the_shared_days_that_differ_are_reconciled(run):
+    days = ["2025-12-17", "2025-12-18", "2025-12-20", "2025-12-20", TODAY, "2026-01-01"]
+    found = run(
+        "reconcile_extract",
+        *("sale_date", "extract_lines", "stored_lines", "extract_value", "stored_value", "status"),
+        dim_part=[part(1)],
+        raw_sales=numbered(*[("P1", day, "1", "2") for day in days], ("P1", "2025-12-19", "x", "2")),
+        sales=[(1, "2025-12-19", 1, 2), (1, "2025-12-20", 2, 2), (1, TODAY, 1, 2)],
+    )
+    assert found == [
+        ("2025-12-18", 1, 0, "2.00", "0.00", "only_extract"),
+        ("2025-12-19", 0, 1, "0.00", "2.00", "only_stored"),
+        ("2025-12-20", 2, 1, "4.00", "4.00", "different"),
+    ]
+
+
+def test_supplier_lead_times_ignore_case_and_outer_spaces(run):
+    deliveries = numbered(
+        *[timed(1, name, days) for name, days in [("Ás", 4), ("ÁS ", 7), ("ás", 10), ("ás", -1)]],
+        (1, " ", TODAY, None),
+        (1, None, None, TODAY),
+    )
+    assert run("supplier_lead_times", deliveries=deliveries) == [
+        ("ás", 0, 1, 3, 7.0, 3.0, 7, 10, pytest.approx(1 / 3)),
+        (None, 1, 1, 0, None, None, None, None, None),
+    ]
+
+
+def test_classes_on_their_limits_and_their_moves_between_years(run):
+    last_year = [(1, "2024-06-01", 15), (2, "2024-06-01", 80), (4, "2024-06-01", 5)]
+    sales = [*last_year, (1, TODAY, 80), (2, TODAY, 15), (3, TODAY, 5)]
+    classes = run("abc_classify", "part_id", "cumulative_pct", "abc_class", sales=sales)
+    assert classes == [(1, 80, "A"), (2, 95, "B"), (3, 100, "C")]
+    assert run("abc_migration", sales=sales) == [
+        ("A", "B", 1, "80.00", "15.00"),
+        ("B", "A", 1, "15.00", "80.00"),
+        ("C", "none", 1, "5.00", "0.00"),
+        ("none", "C", 1, "0.00", "5.00"),
+    ]
+
+
+def test_suppliers_are_ranked_with_their_top_part(run):
+    catalog = [part(1, supplier="A"), part(2, supplier=" a"), part(3, supplier=" ")]
+    sales = [(1, TODAY, 40), (2, TODAY, 40), (3, TODAY, 5), (9, TODAY, 15)]
+    assert run("supplier_abc", sales=sales, dim_part=catalog) == [
+        ("a", 2, "80.00", 1, "40.00", 80, "A"),
+        (None, 2, "20.00", 9, "15.00", 100, "C"),
+    ]
+
+
+def test_steadiness_counts_idle_months_as_zero(run):
+    months = [date(2025, month, 1) for month in range(1, 13)]
+    sales = [(1, day, 2) for day in months] + [(2, day, 3) for day in months[:8]]
+    columns = ("part_id", "mean_monthly_demand", "variation", "xyz_class")
+    assert run("abc_xyz", *columns, sales=[*sales, (3, TODAY, 12), (4, TODAY, -12)]) == [
+        (1, 2, 0, "X"),
+        (2, 2, pytest.approx((24 / 11) ** 0.5 / 2), "Y"),
+        (3, 1, pytest.approx(12**0.5), "Z"),
+        (4, -1, None, "Z"),
+    ]
+
+
+def test_any_line_in_the_window_keeps_a_part_from_being_dead_stock(run):
+    found = run(
+        "dead_stock",
+        *("part_id", "last_sale_date", "idle_days", "past_value"),
+        dim_part=[part(key) for key in (1, 2, 3, 4)],
+        sales=[(1, "2024-12-31", 0), (2, "2024-12-30", 3), (3, "2026-01-02", -1)],
+    )
+    assert found == [(2, "2024-12-30", 366, "3.00"), (4, None, None, "0.00")]
+
+
+def test_a_rising_and_a_flat_trend(run):
+    weeks = list(enumerate(Period(date(2025, 1, 2), date(2025, 12, 31)).dates()[::7], 1))
+    sales = [(1, day, 2 * week) for week, day in weeks] + [(2, day, 3) for _, day in weeks]
+    rising, flat = run("demand_trend", sales=[*sales, (3, "2025-01-01", 1)])
+    assert rising == pytest.approx((1, 53, 2, 106, 1))
+    assert flat[:4] == pytest.approx((2, 3, 0, 3)) and flat[4] is None
+
+
+def test_tied_smoothing_weights_go_to_the_lowest(run):
+    # Part 1's only error is its last week, whatever the weight. Part 2 gains from following fast.
+    sales = [(1, TODAY, 20), (2, "2025-12-24", 8), (2, TODAY, 10)]
+    tied, following = run("smoothed_demand", sales=sales)
+    assert tied == pytest.approx((1, 0.05, 1, 2))
+    assert following == pytest.approx((2, 0.5, 7, 1))
+
+
+def test_dates_are_read_by_declared_layouts_only(run):
+    texts = [" 2026-01-05 10:00:00", "03/04/2026", "03/04/26", "2026-02-30", "2026-1-5", " "]
+    assert run("parse_sale_dates", raw_sales=numbered(*[("P1", text) for text in texts])) == [
+        (1, "iso", "2026-01-05"),
+        (2, "day_first", "2026-04-03"),
+        (3, "short_year", "2026-03-04"),
+        (4, "invalid", None),
+        (5, "invalid", None),
+        (6, "missing", None),
+    ]
