@@ -19,6 +19,7 @@ from sparekeep.analysis import (
     report,
     returns,
     stock,
+    stockouts,
     suppliers,
     workshop,
 )
@@ -302,6 +303,12 @@ def stock_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
     return stock.stock_shrinkage(shop.stock_counts(), shop.deliveries(), shop.sales(), shop.parts())
 
 
+def stockout_losses(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
+    """How long each part was logged as out of stock in the year, and the sales that this cost."""
+    shop, year = Snapshot(spark, folder), Period(date(as_of.year, 1, 1), as_of)
+    return stockouts.stockout_losses(shop.stockouts(), shop.sales(), year)
+
+
 def inventory_turnover(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
     """How fast each part's stock turned over in the year, what it tied up, and its empty days."""
     shop = Snapshot(spark, folder)

@@ -163,6 +163,7 @@ DELIVERIES = table_schema(
     unit_cost=AMOUNT,
 )
 STOCK_COUNTS = table_schema(count_id=LONG, part_id=LONG, counted_on=DATE, counted_quantity=AMOUNT)
+STOCKOUTS = table_schema(stockout_id=LONG, part_id=LONG, first_day=DATE, last_day=DATE)
 SERVICE_ORDERS = table_schema(
     order_ref=TEXT, vehicle_id=LONG, workshop_id=LONG, opened_at=TIMESTAMP
 )

@@ -58,6 +58,9 @@ class Snapshot:
     def stock_counts(self) -> DataFrame:
         return self._read("stock_counts", schemas.STOCK_COUNTS)
 
+    def stockouts(self) -> DataFrame:
+        return self._read("stockouts", schemas.STOCKOUTS)
+
     def service_orders(self) -> DataFrame:
         return self._read("service_orders", schemas.SERVICE_ORDERS)
 

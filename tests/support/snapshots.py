@@ -20,6 +20,7 @@ TABLES = {
     "stock_counts": schemas.STOCK_COUNTS,
     "service_orders": schemas.SERVICE_ORDERS,
     "lift_events": schemas.LIFT_EVENTS,
+    "stockouts": schemas.STOCKOUTS,
 }
 
 AWKWARD_TEXTS = [
@@ -67,6 +68,7 @@ def awkward_tables(seed=1):
         "stock_counts": _numbered(rng, [_count(rng) for _ in range(400)]),
         "service_orders": _service_orders(rng),
         "lift_events": _lift_events(rng),
+        "stockouts": _numbered(rng, [_stockout(rng) for _ in range(200)]),
     }
 
 
@@ -212,6 +214,13 @@ def _count(rng):
     return _mostly(rng, _part_id(rng), [None]), counted_on, rng.choice([None, -1, 0, 2.5, 30, 900])
 
 
+def _stockout(rng):
+    first_day = _day(rng)
+    last_day = first_day + timedelta(days=rng.choice([-3, 0, 14, 50, 400]))
+    part_id = _mostly(rng, _part_id(rng), [None, _UNKNOWN_PART])
+    return part_id, _mostly(rng, first_day, [None]), _mostly(rng, last_day, [None])
+
+
 def _service_orders(rng):
     orders = [(f"O{number}", rng.choice([None, 1, 1, 2, 3, 4, 5])) for number in range(250)]
     listed_again = [(order_ref, rng.choice([None, 1])) for order_ref, _ in orders[:60]]

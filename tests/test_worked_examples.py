@@ -446,3 +446,20 @@ def test_dates_are_read_by_declared_layouts_only(run):
         (5, "invalid", None),
         (6, "missing", None),
     ]
+
+
+def test_overlapping_stockouts_count_once_and_are_priced_at_the_rate_in_stock(run):
+    log = numbered(
+        (1, "2024-12-01", "2025-01-03"),
+        (1, "2025-01-02", "2025-01-04"),
+        (1, TODAY, None),
+        (2, "2024-06-01", None),
+        (3, "2025-05-02", "2025-05-01"),
+        (3, None, TODAY),
+        (None, TODAY, TODAY),
+    )
+    sales = [(1, "2025-06-01", 720, 3), (1, "2025-01-04", 1, 3), (3, TODAY, 1)]
+    assert run("stockout_losses", sales=sales, stockouts=log) == [
+        (1, 5, pytest.approx(360 / 365), 2, 9, 27),
+        (2, 365, 0, None, None, None),
+    ]
