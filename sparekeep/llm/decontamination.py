@@ -26,6 +26,7 @@ from sparekeep.llm.arrays import (
 )
 from sparekeep.llm.rows import attach, spans_of
 from sparekeep.llm.texts import SPLIT_AT_PUNCTUATION, Texts, Words, with_text_results
+from sparekeep.operators.joins import lookup
 from sparekeep.sources.scratch import materialize
 
 _ROW_OVERHEAD_BYTES = 16
@@ -38,6 +39,10 @@ class Winnowing:
     window: int = 10
     gram: int = 5
 
+    def __post_init__(self) -> None:
+        if self.window < 1 or self.gram < 1:
+            raise ValueError(f"window and gram must be positive: {self}")
+
     def fingerprints(self, words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes and positions of the k-grams that stand for all runs of `window` words."""
         gram = min(self.gram, window)
@@ -173,15 +178,16 @@ class _ItemIndex:
 
 
 def _match_by_shuffle(docs: DataFrame, items: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """Join fingerprints as rows, then extend the hits of each text and item that share one."""
+    """Join fingerprints as rows, then extend the hits of each text and item that share one.
+
+    Copies of a text are matched once. Fingerprints and items that many texts hold are salted.
+    """
     digest = F.unhex(F.sha2("text", 256))
     texts = materialize(docs.select(digest.alias("key"), "text").dropDuplicates(["key"]))
     items = materialize(items.distinct().withColumn("item", F.monotonically_increasing_id()))
-    pairs = (
-        _sharing_fingerprints(texts, items, winnowing)
-        .join(items, "item")
-        .join(texts.withColumnRenamed("text", "document"), "key")
-    )
+    pairs = materialize(_sharing_fingerprints(texts, items, winnowing))
+    pairs = lookup(pairs, items, "item", spread_by="key", how="inner")
+    pairs = pairs.join(texts.withColumnRenamed("text", "document"), "key")
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(pa.table, batches):
@@ -231,7 +237,8 @@ def _sharing_fingerprints(texts: DataFrame, items: DataFrame, winnowing: Winnowi
     of_items = fingerprints(
         items, "item", lambda words: winnowing.item_fingerprints(words).values()
     )
-    return of_texts.join(of_items, "print").select("key", "item").distinct()
+    shared = lookup(of_texts, materialize(of_items), "print", spread_by="key", how="inner")
+    return shared.select("key", "item").distinct()
 
 
 def _with_word_counts(docs: DataFrame) -> DataFrame:

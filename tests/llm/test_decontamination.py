@@ -80,3 +80,18 @@ def test_empty_tables(spark, broadcast_bytes):
 
     assert marked([], BENCHMARK) == []
     assert marked([(1, "two words")], []) == [(2, [], [])]
+
+
+def test_a_passage_in_a_third_of_the_documents_is_found_by_the_join(spark, cluster_like):
+    leaked = " ".join(PASSAGE[10:28])
+    rows = [(key, f"{prose(key, 15)} {leaked * (key % 3 == 0)}") for key in range(100, 1000)]
+    benchmark = docs_frame(spark, BENCHMARK, ITEMS)
+    marked = with_contamination(docs_frame(spark, rows), benchmark, broadcast_bytes=0)
+    found = marked.select("doc_id", "n_words", "hit_words", "hit_spans", "item_ids").collect()
+    assert in_order(found) == in_order(brute_force(*row, 10) for row in rows)
+    assert sum("2" in row.item_ids for row in found) == 300
+
+
+def test_a_window_without_words_is_refused():
+    with pytest.raises(ValueError, match="positive"):
+        Winnowing(window=0)
