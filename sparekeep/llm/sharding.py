@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparekeep.errors import SourceError
-from sparekeep.llm.rows import attach
+from sparekeep.llm.rows import uniform_hash
+from sparekeep.operators.frames import unused_name
+from sparekeep.operators.tasks import shuffle_tasks
 from sparekeep.sources.location import Location
+from sparekeep.sources.scratch import materialize
 from sparekeep.sources.table import Table
 
+# With few tasks, it takes many more ranges than tasks for hashing to deal them evenly.
+_FEWEST_RUNS = 256
+
 
 class _Layout(NamedTuple):
     shard_of: list[int]
@@ -141,20 +147,26 @@ def balanced_slots(
     return [owner[slot] for slot in range(len(sizes))]
 
 
-def with_positions(sharded: DataFrame, runs: int = 256) -> DataFrame:
-    """Add each row's `position` in its `shard`: from 0, without gaps, in the order of an id hash.
+def with_positions(sharded: DataFrame, runs: int | None = None) -> DataFrame:
+    """Add each row's `position` in its `shard`: from 0, without gaps, in the order of a hash.
 
-    A shard is numbered in `runs` pieces, each by a task of its own, and the pieces' counts give
-    their offsets. Repeated rows get consecutive positions.
+    A shard is numbered in `runs` ranges of that hash, by default at least one per shuffle
+    partition, and the ranges' counts give their offsets. Positions don't depend on `runs`, so
+    every cluster arrives at the same. Rows that share an id, null included, are spread by their
+    texts; repeated rows get consecutive positions.
     """
-    order = F.xxhash64("doc_id", F.lit("position"))
-    piece = F.struct("shard", F.pmod(order, runs).alias("run"))
-    counts = sharded.groupBy(piece.alias("key")).count()
-    through = F.sum("count").over(Window.partitionBy("key.shard").orderBy("key.run"))
-    offsets = counts.select("key", (through - F.col("count")).alias("position"))
-    within = F.row_number().over(Window.partitionBy(piece).orderBy(order, "virtual_slot", "size"))
-    placed = attach(sharded, piece, F.broadcast(offsets))
-    return placed.withColumn("position", F.col("position") + within - 1)
+    runs = runs or max(shuffle_tasks(sharded.sparkSession), _FEWEST_RUNS)
+    identity = ["doc_id", "virtual_slot", "size"]
+    order = uniform_hash(*identity, F.lit("position"))
+    run, offset = unused_name("run", sharded), unused_name("offset", sharded)
+    cut = sharded.withColumn(run, F.col("shard").cast("long") * runs + F.floor(order * runs))
+    through = F.sum("count").over(Window.partitionBy("shard").orderBy(run))
+    counts = cut.groupBy("shard", run).count()
+    offsets = materialize(counts.select(run, (through - F.col("count")).alias(offset)))
+    # Offsets that are too many to broadcast are joined in the shuffle that the numbering needs.
+    within = F.row_number().over(Window.partitionBy(run).orderBy(order, *identity))
+    placed = cut.join(offsets, run, "left").withColumn("position", F.col(offset) + within - 1)
+    return placed.drop(run, offset)
 
 
 def _row_size() -> Column:

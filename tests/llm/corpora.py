@@ -11,7 +11,7 @@ FULL_DOCS = "doc_id long, text string, lang string, source string"
 CLASHING = [
     *("key", "key_", "values", "fields", "row", "salt", "count", "copy", "copies", "rate", "size"),
     *("score", "rank", "shard", "position", "variant", "node", "digest", "lines", "hit_words"),
-    *("document", "component_id", "spans", "place", "dimension", "odd.name"),
+    *("document", "component_id", "spans", "place", "dimension", "run", "offset", "odd.name"),
 ]
 
 

@@ -60,6 +60,34 @@ def test_positions_have_no_gaps_with_odd_rows(spark, tmp_path, cluster_like):
     assert sizes == [(None, 1), (None, 1), (1, 3), (1, 3), (2, 1_000_001)]
 
 
+def test_positions_are_the_same_however_finely_a_shard_is_cut(spark, tmp_path):
+    docs, shard_map = docs_frame(spark, DOCUMENTS), ShardMap(spark, tmp_path)
+    shard_map.rebalance(docs, 3)
+    sharded = shard_map.assign(docs)
+    whole, *cut = (in_order(with_positions(sharded, runs).collect()) for runs in (1, 7, None))
+    assert cut == [whole, whole]
+
+
+def test_rows_without_an_id_are_numbered_by_many_tasks(spark, tmp_path, cluster_like):
+    docs = docs_frame(spark, [(None, text) for _, text in DOCUMENTS])
+    shard_map = ShardMap(spark, tmp_path)
+    shard_map.rebalance(docs, 1)
+    numbered = with_positions(shard_map.assign(docs))
+    positions, tasks = zip(*numbered.selectExpr("position", "spark_partition_id()").collect())
+    assert sorted(positions) == list(range(len(DOCUMENTS)))
+    assert max(Counter(tasks).values()) < len(DOCUMENTS) / 3
+
+
+def test_numbering_shuffles_the_texts_once_without_a_broadcast(
+    spark, tmp_path, cluster_like, capsys
+):
+    docs, shard_map = docs_frame(spark, DOCUMENTS), ShardMap(spark, tmp_path)
+    shard_map.rebalance(docs, 3)
+    with_positions(shard_map.assign(docs)).explain()
+    # One exchange is that of the texts, and the other that of the offsets.
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_no_documents_still_give_a_map(spark, tmp_path):
     docs, shard_map = docs_frame(spark, []), ShardMap(spark, tmp_path, slots=16)
     with pytest.raises(SourceError, match="no version"):
