@@ -8,7 +8,7 @@ changes no branch but its own.
 A tree is small and can be built next to its replica. An audit reads trees, never the archives.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparekeep.errors import SourceError
@@ -20,6 +20,7 @@ _FILE_GROUPS = 4096
 _ROOT_LEVEL = len(_RANGE_BYTES) + 3
 
 _ADDRESS = ["file", "offset"]
+_SIDES = ("expected", "found")
 
 
 class MerkleTree:
@@ -54,11 +55,14 @@ class MerkleTree:
 def audit(trusted: MerkleTree, replica: MerkleTree) -> DataFrame:
     """Where a replica differs from the trusted one, found by descending only branches that differ.
 
-    One row per `file` and `offset`. Its `status` is `altered` if other bytes begin there, `missing`
-    if nothing does, and `unexpected` if only the replica has something there. `length`, `record_id`
-    and `target_uri` describe the trusted record, or else the unexpected one, and `readable` says
-    whether the replica's bytes still make a record. Bytes that were inserted or lost shift the rest
-    of their file, which is then reported in full. Equal replicas give no rows.
+    One row per record that differs, with its `file` and `offset`. Its `status` is `altered` if
+    other bytes took its place, `missing` if none did, and `unexpected` if only the replica has it.
+    `length`, `record_id` and `target_uri` describe the trusted record, or else the unexpected one,
+    and `readable` says whether the replica's bytes make a record. Equal replicas give no rows.
+
+    Bytes that were inserted or lost shift the rest of their file. Records there that are otherwise
+    intact are `moved`, and `moved_to` is their offset in the replica, so only the other rows need
+    repair. Equal records in one file are paired in the order of their offsets.
     """
     if trusted.root() == replica.root():
         return _findings(_mismatches(trusted.level(0).limit(0), replica.level(0).limit(0)))
@@ -90,22 +94,45 @@ def _parent(level: int) -> Column:
 def _mismatches(trusted: DataFrame, replica: DataFrame) -> DataFrame:
     expected, found = (
         nodes.select(*_ADDRESS, F.struct(*nodes.drop("parent", *_ADDRESS).columns).alias(name))
-        for nodes, name in ((trusted, "expected"), (replica, "found"))
+        for nodes, name in zip((trusted, replica), _SIDES)
     )
     both = expected.join(found, _ADDRESS, "full")
     return both.where(~F.equal_null("expected.digest", "found.digest"))
 
 
+def _paired_by_content(differing: DataFrame) -> DataFrame:
+    """The records of both sides, each with its `offset`, on one row where their bytes are equal."""
+    content = ["file", "digest"]
+    copy = F.row_number().over(Window.partitionBy(content).orderBy("offset"))
+    expected, found = (
+        differing.where(F.isnotnull(side))
+        .withColumn("digest", F.col(side)["digest"])
+        .withColumns({"copy": copy, side: F.col(side).withField("offset", F.col("offset"))})
+        .select(*content, "copy", side)
+        for side in _SIDES
+    )
+    return expected.join(found, [*content, "copy"], "full")
+
+
 def _findings(differing: DataFrame) -> DataFrame:
+    moved = F.isnotnull("expected") & F.isnotnull("found")
+    record = F.coalesce("expected", "found")
+    # Records without an equal on the other side meet again at their offset.
+    pairs = (
+        _paired_by_content(differing)
+        .groupBy("file", record["offset"].alias("offset"), moved.alias("moved"))
+        .agg(*[F.first(side, ignorenulls=True).alias(side) for side in _SIDES])
+    )
     status = (
-        F.when(F.isnull("found"), "missing")
+        F.when(F.col("moved"), "moved")
+        .when(F.isnull("found"), "missing")
         .when(F.isnull("expected"), "unexpected")
         .otherwise("altered")
     )
-    record = F.coalesce("expected", "found")
-    return differing.select(
+    return pairs.select(
         *_ADDRESS,
         status.alias("status"),
         *[record[name].alias(name) for name in ("length", "record_id", "target_uri")],
         F.coalesce("found.readable", F.lit(False)).alias("readable"),
+        F.when(F.col("moved"), F.col("found.offset")).alias("moved_to"),
     )

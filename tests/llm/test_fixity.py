@@ -74,8 +74,8 @@ def test_a_flipped_bit_is_found_along_one_branch(spark, original, trusted, tmp_p
 
     monkeypatch.setattr(fixity, "_mismatches", watched)
     (finding,) = audit(trusted, tree_of(spark, copy)).collect()
-    where = (victim.file, victim.offset)
-    assert finding == (*where, "altered", victim.length, victim.record_id, victim.target_uri, False)
+    record = (victim.length, victim.record_id, victim.target_uri)
+    assert finding == (victim.file, victim.offset, "altered", *record, False, None)
     assert compared[-1] < len(PAGES) / 2
 
 
@@ -99,6 +99,33 @@ def test_plain_files_that_are_edited_cut_lost_or_new(spark, tmp_path):
     ]
 
 
+def test_shifted_records_are_told_from_the_damage_that_shifted_them(spark, tmp_path):
+    one, two, six = (plain_record(body) for body in (b"one", b"two", b"six"))
+    size = len(one)
+    good = one + two + six + six
+    bad = {
+        "grown.warc": one + plain_record(b"two!") + six + six,
+        "lost.warc": two + six + six,
+        "noise.warc": one + two + b"???" + six + six,
+    }
+    for name, files in {"good": dict.fromkeys(bad, good), "bad": bad}.items():
+        (tmp_path / name).mkdir()
+        for file, data in files.items():
+            (tmp_path / name / file).write_bytes(data)
+    findings = audit(tree_of(spark, tmp_path / "good"), tree_of(spark, tmp_path / "bad"))
+    assert in_order(findings.select("file", "offset", "status", "moved_to").collect()) == [
+        ("grown.warc", size, "altered", None),
+        ("grown.warc", 2 * size, "moved", 2 * size + 1),
+        ("grown.warc", 3 * size, "moved", 3 * size + 1),
+        ("lost.warc", 0, "missing", None),
+        ("lost.warc", size, "moved", 0),
+        ("lost.warc", 3 * size, "moved", size),
+        ("noise.warc", 2 * size, "moved", 2 * size + 3),
+        ("noise.warc", 2 * size, "unexpected", None),
+        ("noise.warc", 3 * size, "moved", 3 * size + 3),
+    ]
+
+
 def test_an_empty_replica_misses_everything(spark, original, trusted, tmp_path):
     nothing = docs_frame(spark, [], PAGE_SCHEMA)
     assert write_warc(nothing, tmp_path / "empty", WHEN).isEmpty()
