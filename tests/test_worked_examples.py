@@ -463,3 +463,97 @@ def test_overlapping_stockouts_count_once_and_are_priced_at_the_rate_in_stock(ru
         (1, 5, pytest.approx(360 / 365), 2, 9, 27),
         (2, 365, 0, None, None, None),
     ]
+
+
+def in_category(part_id, category):
+    return part_id, f"P{part_id}", f"Part {part_id}", category
+
+
+def test_each_category_has_its_own_curve(run):
+    categories = {1: "Oil", 2: "Oil", 3: "Oil", 4: "oil", 5: None}
+    quantities = {1: 15, 2: 80, 3: 5, 4: 1000, 5: 3, 6: -3}
+    found = run(
+        "abc_by_category",
+        *("part_id", "category", "category_rank", "cumulative_pct", "abc_class"),
+        sales=[(key, TODAY, quantity) for key, quantity in quantities.items()],
+        dim_part=[in_category(*entry) for entry in categories.items()],
+    )
+    assert found == [
+        (1, "Oil", 2, 95.0, "B"),
+        (2, "Oil", 1, 80.0, "A"),
+        (3, "Oil", 3, 100.0, "C"),
+        (4, "oil", 1, 100.0, "C"),
+        (5, None, 1, None, "C"),
+        (6, None, 2, None, "C"),
+    ]
+
+
+def test_margin_and_frequency_reveal_what_revenue_underrates(run):
+    sales = [(1, TODAY, 1, 80), (2, TODAY, 1, 15), *[(3, TODAY, 1, 1)] * 8, (3, TODAY, -3, 1)]
+    parts = [part(1, cost=77), part(2, cost=3), part(3, cost=None)]
+    assert run("abc_by_margin", sales=sales, dim_part=parts) == [
+        (1, "80.00", "3.00", 1, "A", "C", "B"),
+        (2, "15.00", "12.00", 1, "B", "A", "C"),
+        (3, "5.00", None, 8, "C", None, "A"),
+    ]
+
+
+def test_seasons_pool_two_years_with_their_leap_day(run):
+    sales = [(1, "2024-02-29", 100), (2, "2025-02-01", 14), (1, TODAY, 617), (1, "2023-12-31", 9)]
+    parts = [in_category(1, " ÓLEO "), in_category(2, "óleo")]
+    found = run("category_seasonality", sales=sales, dim_part=parts)
+    assert [row[:2] for row in found] == [("óleo", month) for month in range(1, 13)]
+    assert found[0][2:] == ("0.00", 0, 0)
+    assert found[1][2:] == ("114.00", 2, pytest.approx(2))
+    assert found[11][2:] == ("617.00", pytest.approx(617 / 62), pytest.approx(617 / 62))
+
+
+def test_a_spike_lies_strictly_above_three_deviations_of_seven_selling_days(run):
+    def after(part_id, selling_days, quantity):
+        before = [date(2025, 12, 31) - timedelta(back + 1) for back in range(selling_days)]
+        return [*[(part_id, day, 4) for day in before], (part_id, TODAY, quantity)]
+
+    sales = [*after(1, 28, 4), *after(2, 28, "4.01"), *after(3, 6, 99), *after(4, 7, 99)]
+    assert run("demand_spikes", sales=sales) == [
+        (2, TODAY, "4.01", 4, 0),
+        (4, TODAY, "99.00", 1, pytest.approx((84 / 27) ** 0.5)),
+    ]
+
+
+def test_a_pause_is_suspect_once_seven_selling_days_were_due(run):
+    def pausing(part_id, idle):
+        days = [*range(7), *range(7 + idle, 14 + idle)]
+        return [(part_id, date(2025, 3, 1) + timedelta(day), 2) for day in days]
+
+    sales = [*pausing(1, 14), (1, "2025-03-10", -1), *pausing(2, 13)]
+    assert run("suspected_stockouts", sales=sales) == [(1, "2025-03-08", "2025-03-21", 14, 14)]
+
+
+def test_the_matrix_tells_idle_days_from_days_outside_the_calendar(run):
+    sales = [(1, "2025-02-27", 2), (1, "2025-02-27", 3), (2, "2025-03-01", -1)]
+    columns = ("part_id", "sale_month", "d01", "d02", "d27", "d28", "d29")
+    assert run("demand_matrix", *columns, sales=sales) == [
+        (1, "2025-02-01", None, None, "5.00", "0.00", None),
+        (1, "2025-03-01", "0.00", None, None, None, None),
+        (2, "2025-02-01", None, None, "0.00", "0.00", None),
+        (2, "2025-03-01", "-1.00", None, None, None, None),
+    ]
+
+
+def test_companions_share_five_orders_not_five_lines(run):
+    orders = [[1, 2, 2, 3, 3]] * 4 + [[1, 2]] + [[1]] * 5 + [[4]] * 10
+    sales = [(key, TODAY, 1, 1, f"O{number}") for number, keys in enumerate(orders) for key in keys]
+    sales += [(3, TODAY, -1, 1, "O4"), (1, TODAY, 1), (3, TODAY, 1)]
+    assert run("parts_sold_together", sales=sales) == [(1, 2, 5, 0.5, 2), (2, 1, 5, 1, 2)]
+
+
+def test_the_budget_prices_only_parts_with_a_cost_and_a_lead_time(run):
+    # Sales of 0, 2 and 4 on the three days have a mean and a deviation of 2.
+    sales = [(1, "2025-12-30", 2, 10), (1, TODAY, 4, 15), (2, "2025-12-29", 15), (3, TODAY, 5)]
+    parts = [part(1, lead_time=9, cost=10), part(2, cost=None), part(3, lead_time=-1)]
+    found = run("stock_budget", sales=sales, dim_part=parts)
+    assert found[:3] == [
+        ("A", level, 1, 0, pytest.approx(value), pytest.approx(180))
+        for level, value in [(90, 76.8), (95, 99), (99, 139.8)]
+    ]
+    assert found[3:] == [(name, level, 0, 1, 0, 0) for name in "BC" for level in (90, 95, 99)]
