@@ -81,6 +81,7 @@ def _post_to_facts(warehouse: Warehouse) -> None:
     after = warehouse.sales.highest_key()
     keyed = with_row_numbers(gained, "sale_id", ["record_id", *_FILE], after)
     warehouse.sales.append(keyed, {_POSTED: version})
+    warehouse.sales.merge_small_writes()
 
 
 def _file_statuses(headers: DataFrame, checked: DataFrame) -> DataFrame:

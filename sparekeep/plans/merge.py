@@ -100,6 +100,7 @@ def append_unstored(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     unseen = unpaired(lines, on_same_days(warehouse.sales, lines), "line_no")
     appended = with_row_numbers(unseen, "sale_id", ["line_no"], warehouse.sales.highest_key())
     warehouse.sales.append(appended)
+    warehouse.sales.merge_small_writes()
     return appended.select("line_no", *FACT_SALES.names)
 
 

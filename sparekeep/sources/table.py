@@ -161,19 +161,33 @@ class Table:
         kept = [folder for folder in base.folders if folder.partition not in partitions]
         self._commit(base, kept + written, properties)
 
-    def merge_small_writes(self, rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        """Store the newest appends of an unpartitioned table as one, if they have piled up.
+    def merge_small_writes(
+        self, rewrite: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """In each partition of the last write, store the newest appends as one if they pile up.
 
         A folder is rewritten only once those after it are three times its size. So there are few
-        folders, and a row is rewritten only logarithmically often.
+        folders, and a row is rewritten only logarithmically often. Not for a table that is followed
+        by `read_between`, which would take the rewritten rows for new ones.
         """
         base = self._current()
-        sizes = [self._place(folder).size() for folder in base.folders]
+        if not base.folders:
+            return
+        last_write = base.folders[-1].path.rpartition("/")[0]
+        touched = {each.partition for each in base.folders if each.path.startswith(last_write)}
+        piled = []
+        for partition in touched:
+            piled += self._piled_up([each for each in base.folders if each.partition == partition])
+        if piled:
+            _, merged = self._write(rewrite(self._rows_in(piled)))
+            self._commit(base, [each for each in base.folders if each not in piled] + merged)
+
+    def _piled_up(self, folders: list[_Folder]) -> list[_Folder]:
+        sizes = [self._place(folder).size() for folder in folders] if len(folders) > 1 else []
         for first, size in enumerate(sizes[:-1]):
             if 3 * size <= sum(sizes[first + 1 :]):
-                _, merged = self._write(rewrite(self._rows_in(base.folders[first:])))
-                self._commit(base, base.folders[:first] + merged)
-                return
+                return folders[first:]
+        return []
 
     def _place(self, folder: _Folder) -> Location:
         is_own = folder.path.startswith("data/")

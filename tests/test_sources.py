@@ -17,6 +17,7 @@ from sparekeep.sources.databases import CatalogDatabase, JdbcDatabase, ParquetFo
 from sparekeep.sources.records import file_paths, read_records
 from sparekeep.sources.scratch import materialize, scratch_folder, scratch_scope
 from sparekeep.sources.table import Partitioning, Table
+from tests.support.crashes import crashing_at
 from tests.support.frames import frame, plain, sales_frame
 from tests.support.sessions import configured
 from tests.support.snapshots import AWKWARD_TEXTS
@@ -77,6 +78,33 @@ def test_small_appends_are_merged_but_a_large_one_is_left_alone(spark, table):
     assert table.read().count() == 50_010
 
 
+def test_appends_are_merged_within_their_partition(spark, tmp_path):
+    spark.range(2).write.parquet(f"{tmp_path}/earlier")
+    table = Table(spark, tmp_path / "table", IDS, Partitioning("odd", "id % 2"), key="id")
+    table.adopt(f"{tmp_path}/earlier")
+    table.append(spark.range(3, 4), {"step": 1})
+    untouched = set(table.read().inputFiles())
+    for number in range(10, 28, 2):
+        table.append(spark.range(number, number + 1))
+        table.merge_small_writes()
+    files = set(table.read().inputFiles())
+    assert untouched < files and len(files - untouched) < 6
+    assert plain(table.read()) == [(number,) for number in (0, 1, 3, *range(10, 28, 2))]
+    assert plain(table.read(lambda odd: odd == "1")) == [(0,), (1,), (3,)]
+    assert (table.highest_key(), table.properties()["step"]) == (26, 1)
+
+
+def test_a_merge_of_appends_that_stops_loses_and_doubles_nothing(spark, tmp_path):
+    table = Table(spark, tmp_path / "table", IDS, Partitioning("odd", "id % 2"))
+    table.append(spark.range(2))
+    table.append(spark.range(2, 5000))
+    with crashing_at("table"):
+        table.merge_small_writes()
+    assert table.read().count() == 5000
+    table.merge_small_writes()
+    assert (table.read().count(), len(table.read().inputFiles())) == (5000, 2)
+
+
 def test_a_location_that_looks_like_a_pattern_is_refused(spark, tmp_path):
     with pytest.raises(SourceError, match="pattern"):
         Table(spark, tmp_path / "copy[1]", IDS)
