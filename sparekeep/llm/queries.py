@@ -81,8 +81,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of two or more lines that stand earlier in the corpus."""
-    return remove_repeated_lines(read_table(spark, folder, "documents")).select(
+    """Each document without the lines, alone or in runs, that stand earlier in the corpus."""
+    return remove_repeated_lines(read_table(spark, folder, "documents"), min_lines=1).select(
         "doc_id",
         "text",
         "n_lines",

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from sparekeep.llm import queries
 from sparekeep.sql import sql_for
 from tests.llm import test_repeats
-from tests.llm.corpora import in_order
+from tests.llm.corpora import docs_frame, in_order, prose
 
 
 @pytest.fixture(scope="module")
@@ -68,17 +68,33 @@ def test_token_counts_equal_the_library(run, documents):
     assert list(found.over_limit) == [count > 512 for count in expected]
 
 
-def test_lines_go_where_a_pair_of_them_stood_earlier(run, documents):
+def test_lines_go_wherever_they_stood_earlier(run, documents):
     seen, expected = set(), []
     for lines in documents.text.str.split("\n"):
-        trimmed = [line.strip(" \t\r") for line in lines]
-        counted = [(at, line) for at, line in enumerate(trimmed) if line]
-        gone = set()
-        for places, pair in (zip(*neighbours) for neighbours in zip(counted, counted[1:])):
-            gone.update(places if pair in seen else [])
-            seen.add(pair)
-        expected.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
-    assert list(run(queries.line_deduplication).text) == expected
+        kept = []
+        for line in lines:
+            trimmed = line.strip(" \t\r")
+            if not trimmed or trimmed not in seen:
+                kept.append(line)
+            seen.add(trimmed)
+        expected.append(("\n".join(kept), len(lines) - len(kept)))
+    found = run(queries.line_deduplication)
+    assert list(zip(found.text, found.n_removed)) == expected
+
+
+def test_a_repeated_line_goes_whatever_stands_around_it(spark, tmp_path):
+    # All of this text is made up for the test.
+    passage, whole, notice = prose(1, 60), prose(2, 20), "All rights reserved."
+    texts = [f"a\n{passage}\nb", f"c\n{passage}\nd", whole, whole, f"e\n{notice}", f"{notice}\nf"]
+    docs_frame(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    assert in_order(queries.line_deduplication(spark, str(tmp_path)).collect()) == [
+        (0, texts[0], 3, 0, 0, 1),
+        (1, "c\nd", 3, 1, 1, 1),
+        (2, whole, 1, 0, 0, 1),
+        (3, "", 1, 1, 1, 1),
+        (4, texts[4], 2, 0, 0, 1),
+        (5, "f", 2, 1, 1, 1),
+    ]
 
 
 def test_repeated_passages_equal_brute_force(spark, shop_folder, documents):
