@@ -22,29 +22,29 @@ _PROBES = 16
 # Counting one row into a window costs about as much as comparing so many places with its ends.
 _SCATTER_COST = 32
 
+# So many random offsets from a query are projected, to pick the collision threshold.
+_TRIALS = 8192
+
 
 @dataclass(frozen=True)
 class CollisionCounting:
     """The shape of the index.
 
     At radius r a window reaches `reach` standard deviations of the projected distance r to either
-    side, and r grows by at most `growth` a step. The collision threshold lies `margin` standard
-    deviations under the count expected at distance r; a larger margin verifies more vectors and
-    misses fewer. A task indexes about `block_rows` vectors and answers as many queries.
+    side, and r grows by at most `growth` a step. The collision threshold is set for each
+    dimension so that a vector at distance r stays under it with about `miss_chance` at most. A
+    search ends only once r covers all true neighbours, so none is more likely than that to be
+    missed; a smaller chance verifies more vectors. A task indexes about `block_rows` vectors and
+    answers as many queries.
     """
 
     projections: int = 64
     reach: float = 1.0
     growth: float = 1.2
-    margin: float = 0.9
+    miss_chance: float = 0.05
     block_rows: int = 8192
     seed: int = 0
 
-    def threshold(self) -> int:
-        chance = math.erf(self.reach / math.sqrt(2))
-        expected = self.projections * chance
-        return max(int(expected - self.margin * math.sqrt(expected * (1 - chance))), 1)
-
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -110,6 +110,7 @@ class CollisionIndex:
         lift = np.sqrt(np.maximum(1 - (norms / self.scale) ** 2, 0))
         self.points = np.column_stack([vectors / self.scale, lift])
         self.directions = _directions(self.points.shape[1], method)
+        self.threshold = _threshold(self.directions, method)
         projected = self.directions @ self.points.T
         order = np.argsort(projected, axis=1)
         self.rows = order.ravel().astype(np.min_scalar_type(len(ids)))
@@ -136,13 +137,13 @@ class CollisionIndex:
         centres = self.directions[:, :-1] @ (query / norm)
         windows = self.windows(centres, 0)
         collisions = np.zeros(len(self.ids), np.min_scalar_type(self.method.projections))
-        threshold, unseen = self.method.threshold(), self.ids != query_id
+        unseen = self.ids != query_id
         ids, scores = np.empty(0, np.int64), np.empty(0)
         while unseen.any():
             wider = self.windows(centres, self.method.reach * radius)
             collisions, windows = self.widened(collisions, windows, wider), wider
 
-            fresh = np.flatnonzero(unseen & (collisions >= threshold))
+            fresh = np.flatnonzero(unseen & (collisions >= self.threshold))
             unseen[fresh] = False
             self.verified += len(fresh)
             # Summed row by row, equal vectors get equal scores wherever they lie.
@@ -232,6 +233,21 @@ def _directions(dimension: int, method: CollisionCounting) -> np.ndarray:
     return np.vstack(sets)[: method.projections] * math.sqrt(dimension)
 
 
+def _threshold(directions: np.ndarray, method: CollisionCounting) -> int:
+    """The most collisions that all but `miss_chance` of random offsets of length 1 reach.
+
+    The less of the space the directions span, the more the count varies. An offset is drawn in
+    their span; of its other components only the sum of squares matters.
+    """
+    generator = np.random.default_rng([method.seed, 1])
+    spanned = np.linalg.qr(directions.T, mode="r")
+    offsets = generator.normal(size=(_TRIALS, len(spanned)))
+    outside = generator.gamma((directions.shape[1] - len(spanned)) / 2, 2, _TRIALS)
+    lengths = np.sqrt((offsets**2).sum(axis=1) + outside)
+    collisions = (np.abs(offsets @ spanned) < method.reach * lengths[:, None]).sum(axis=1)
+    return int(np.quantile(collisions, method.miss_chance, method="lower"))
+
+
 def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The `count` distinct ids with the highest scores, in order."""
     order = np.argsort(-scores)

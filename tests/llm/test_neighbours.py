@@ -34,6 +34,29 @@ def test_recall_against_brute_force(spark, spread_of_norms):
     assert len(found) == 950 and recalled >= 0.9 * 950 * 20
 
 
+@pytest.mark.parametrize("dimension", [384, 1536])
+def test_recall_holds_on_wide_vectors(dimension):
+    matrix = np.random.default_rng(5).normal(size=(3000, dimension))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    index = CollisionIndex(np.arange(3000), matrix, CollisionCounting())
+    radius, recalled = index.first_radius(20), 0
+    for query_id, scores in enumerate(matrix[:150] @ matrix.T):
+        ids, _ = index.search(query_id, matrix[query_id], 20, radius)
+        recalled += len({*ids} & {*np.argsort(-scores)[1:21]})
+    assert recalled >= 0.94 * 150 * 20
+
+
+@pytest.mark.parametrize("dimension", [3, 16, 64, 384])
+@pytest.mark.parametrize("miss_chance", [0.01, 0.05])
+def test_vectors_at_the_radius_are_missed_as_rarely_as_asked(dimension, miss_chance):
+    method = CollisionCounting(miss_chance=miss_chance)
+    index = CollisionIndex(np.arange(1), np.ones((1, dimension)), method)
+    offsets = np.random.default_rng(6).normal(size=(20_000, dimension + 1))
+    offsets /= np.linalg.norm(offsets, axis=1, keepdims=True)
+    collisions = (np.abs(offsets @ index.directions.T) < method.reach).sum(axis=1)
+    assert np.mean(collisions < index.threshold) <= miss_chance + 0.005
+
+
 def test_few_vectors_are_verified_where_neighbours_are_near():
     generator = np.random.default_rng(2)
     matrix = np.repeat(generator.normal(size=(100, 32)), 40, axis=0)
