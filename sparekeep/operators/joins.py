@@ -12,8 +12,8 @@ from sparekeep.operators.tasks import shuffle_tasks
 # Any key outside this many commonest ones holds under 0.2% of the rows, and is joined unsalted.
 _COMMONEST_KEYS = 512
 
-# Keys are counted on this share of the rows. That decides only what is salted, never the result.
-_SAMPLED_SHARE = 0.05
+# Keys are counted on one row in this many. That decides only what is salted, never the result.
+_SAMPLE_ONE_IN = 20
 
 
 def lookup(
@@ -31,7 +31,7 @@ def lookup(
         return rows.join(table, keys, how)
     tasks = shuffle_tasks(rows.sparkSession)
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    hot = _hot_values(rows, key_hash, tasks)
+    hot = hot_values(rows, key_hash, tasks, spread_by)
     if not hot:
         return rows.join(table, keys, how)
     pieces = F.when(key_hash.isin(hot), tasks).otherwise(1)
@@ -41,14 +41,17 @@ def lookup(
     return salted.join(replicated, [*keys, salt], how).drop(salt)
 
 
+def hot_values(rows: DataFrame, value: Column, tasks: int, row_id: str) -> list[int]:
+    """The values that would fill more than one of `tasks` tasks, going by a sample.
+
+    The sample is a filter on `row_id`, so the other rows are dropped before they are parsed.
+    """
+    sample = rows.where(F.xxhash64(row_id) % _SAMPLE_ONE_IN == 0).select(value.alias("value"))
+    row_count, counts = sample.agg(F.count("*"), commonest("value", _COMMONEST_KEYS)).first()
+    return [item for item, count in counts if count * tasks > row_count]
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner will broadcast the table of its own accord."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
-    """The values that would fill more than one of `tasks` tasks, going by a sample."""
-    sample = rows.select(value.alias("value")).sample(_SAMPLED_SHARE, seed=0)
-    row_count, counts = sample.agg(F.count("*"), commonest("value", _COMMONEST_KEYS)).first()
-    return [item for item, count in counts if count * tasks > row_count]

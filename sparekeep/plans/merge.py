@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparekeep.analysis.suppliers import with_observed_lead_times
 from sparekeep.functions.dates import Period
-from sparekeep.operators.joins import lookup
+from sparekeep.operators.frames import union_all, union_labelled
+from sparekeep.operators.joins import hot_values
 from sparekeep.operators.ordering import with_row_numbers, with_running_totals
+from sparekeep.operators.tasks import shuffle_tasks
 from sparekeep.plans.steps import quarantine, refuse_any, store_checked
 from sparekeep.quality.constraints import duplicate_keys
 from sparekeep.quality.lines import (
@@ -32,6 +34,9 @@ _EDITED_COLUMNS = ("lead_time_days", "active")
 # Sale lines have no id in the legacy system, so these values are what makes two lines the same.
 _SALE_IDENTITY = ("part_id", "sale_date", "quantity", "unit_price", "order_ref")
 
+# A day's sales are summed up in at most this many words of 64 bits, however many they are.
+_WORDS_PER_DAY = 512
+
 
 def merge_id(fingerprint: str) -> str:
     """A merge is named by its extract, so only the same extract again replaces its quarantine."""
@@ -95,9 +100,11 @@ def merge_sales(
     return append_unstored(warehouse, usable_sales(checked))
 
 
-def append_unstored(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """The step of `merge_sales` that follows the checks; `lines` are typed already."""
-    unseen = unpaired(lines, on_same_days(warehouse.sales, lines), "line_no")
+def append_unstored(
+    warehouse: Warehouse, lines: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
+    """The step of `merge_sales` that follows the checks; the arguments are those of `unstored`."""
+    unseen = unstored(warehouse.sales, lines, earlier)
     appended = with_row_numbers(unseen, "sale_id", ["line_no"], warehouse.sales.highest_key())
     warehouse.sales.append(appended)
     warehouse.sales.merge_small_writes()
@@ -121,28 +128,96 @@ def usable_sales(checked: DataFrame) -> DataFrame:
     return checked.where(is_loaded()).select("line_no", *SALE_COLUMNS)
 
 
+def in_same_months(table: Table, lines: DataFrame) -> DataFrame:
+    """A monthly table's rows in the months of `lines`; adopted files may add later ones."""
+    months = table.partitions_of(lines)
+    start = F.lit(min(months, default=None)).cast("date")
+    return table.read(lambda month: month in months).where(F.col("sale_date") >= start)
+
+
 def on_same_days(table: Table, lines: DataFrame) -> DataFrame:
     """The rows of a monthly table on the days that `lines` mention.
 
     Going by days, not by their range, keeps one mistyped year from pulling in all history.
     """
-    months = table.partitions_of(lines)
     # The calendar bounds this list.
     days = lines.select("sale_date").distinct()
-    return table.read(lambda month: month in months).join(F.broadcast(days), "sale_date", "semi")
+    return in_same_months(table, lines).join(F.broadcast(days), "sale_date", "semi")
+
+
+def unstored(facts: Table, lines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The typed `lines` of a feed that the fact table lacks, counting the feed's `earlier` ones.
+
+    On a day for which the table holds the earlier lines and nothing else, all `lines` are new. Only
+    the other days are compared line by line.
+    """
+    offered = lines if earlier is None else lines.unionByName(earlier)
+    stored = in_same_months(facts, offered)
+    # The calendar bounds this list.
+    days = F.broadcast(materialize(_differing_days(stored, earlier)))
+    doubtful = materialize(offered.join(days, "sale_date", "semi"))
+    return lines.join(days, "sale_date", "anti").unionByName(unpaired(doubtful, stored, "line_no"))
+
+
+def resembling(rows: DataFrame, sales: DataFrame) -> DataFrame:
+    """All `rows` that equal one of `sales`, and some of the same days that don't; no shuffle.
+
+    Each sale sets one bit of its day, so a late line doesn't pull in all else that was sold then.
+    Parts aren't compared, which lets extract lines be sifted before their codes are resolved.
+    """
+    compared = ("quantity", "unit_price", "order_ref")
+    digest = F.xxhash64(*[F.col(name).cast(SALE_COLUMNS[name]) for name in compared])
+    # For a key that may be null, Spark would parse the rows a second time to filter them.
+    day = F.coalesce(F.unix_date("sale_date"), F.lit(0)).cast("long")
+    word = (day * _WORDS_PER_DAY + F.pmod(digest, _WORDS_PER_DAY)).alias("_word")
+    place = F.shiftrightunsigned(digest, 58).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    words = sales.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    return (
+        rows.select("*", word)
+        .join(F.broadcast(words), "_word")
+        .where(F.bit_get("_bits", place) == 1)
+        .select(rows.columns)
+    )
 
 
 def unpaired(sales: DataFrame, others: DataFrame, *order: str) -> DataFrame:
-    """The `sales` that are left when each of `others` takes the first equal one by `order`."""
-    # As a struct, two lines without an order number still match.
-    identity = F.struct(*_SALE_IDENTITY).alias("identity")
-    partners = others.groupBy(identity).agg(F.count("*").alias("partners"))
-    matched = materialize(
-        lookup(sales.select("*", identity), partners, "identity", order[-1]).drop("identity")
+    """The `sales` that are left when each of `others` takes the first equal one by `order`.
+
+    Equal sales are counted up from minus the number of their partners; those above zero are left.
+    `sales` are read several times.
+    """
+    partners = resembling(others, sales).groupBy(*_SALE_IDENTITY)
+    # With the hash as its first key, the sort seldom has to compare the values themselves.
+    digest = F.xxhash64(*_SALE_IDENTITY)
+    ledger = union_all(
+        [sales.withColumn("copies", F.lit(1)), partners.agg((-F.count("*")).alias("copies"))]
+    ).withColumn("digest", digest)
+    in_turn = ["copies", *order]
+    equal = Window.partitionBy("digest", *_SALE_IDENTITY).orderBy(in_turn)
+    running = F.sum("copies").over(equal.rowsBetween(Window.unboundedPreceding, 0))
+
+    # Only a sale with too many copies for one task is worth cutting into slices.
+    hot = hot_values(sales, digest, shuffle_tasks(sales.sparkSession), order[-1])
+    is_hot = F.col("digest").isin(hot)
+    counted = [ledger.where(~is_hot).withColumn("running_copies", running)]
+    if hot:
+        copies = {"copies": F.col("copies")}
+        counted.append(with_running_totals(ledger.where(is_hot), copies, in_turn, _SALE_IDENTITY))
+    return materialize(union_all(counted).where(F.col("running_copies") > 0).select(sales.columns))
+
+
+def _differing_days(sales: DataFrame, others: DataFrame | None) -> DataFrame:
+    """The days on which two lists of sales differ in their count or their sum of 64-bit hashes."""
+    if others is None:
+        return sales.select("sale_date").distinct()
+    digest, sign = F.xxhash64(*_SALE_IDENTITY), F.col("sign")
+    # Summed in halves, the hashes don't overflow.
+    terms = (1, F.shiftright(digest, 32), digest.bitwiseAND(0xFFFFFFFF))
+    return (
+        union_labelled("sign", {1: sales, -1: others})
+        .groupBy("sale_date")
+        .agg(F.greatest(*[F.sum(sign * term) != 0 for term in terms]).alias("differs"))
+        .where("differs")
+        .select("sale_date")
     )
-    # Only the sales that have a partner at all need to know which copy they are.
-    known = matched.where(F.isnotnull("partners"))
-    copies = with_running_totals(known, {"copies": F.lit(1)}, order, by=_SALE_IDENTITY)
-    surplus = copies.where(F.col("running_copies") > F.col("partners"))
-    unknown = matched.where(F.isnull("partners"))
-    return unknown.select(sales.columns).unionByName(surplus.select(sales.columns))

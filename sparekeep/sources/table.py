@@ -32,7 +32,7 @@ class Partitioning(NamedTuple):
     expression: str
 
     def value(self) -> Column:
-        return F.expr(self.expression).cast("string")
+        return F.expr(self.expression)
 
 
 class _Folder(NamedTuple):
@@ -114,8 +114,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall into."""
-        values = rows.select(self.partitioning.value()).distinct()
-        return {value for (value,) in values.collect()}
+        values = rows.select(self.partitioning.value().alias("value")).distinct()
+        return {value for (value,) in values.select(F.col("value").cast("string")).collect()}
 
     def unused_folders(self) -> list[str]:
         """Data that was replaced or never committed, for a retention job to expire.

@@ -52,10 +52,12 @@ def sales_load_job(
         checked = materialize(check_sales(batch.distinct(), warehouse.part_codes(), date_formats))
         quarantine(warehouse.quarantined_sales, checked.where(~is_loaded()), f"stream-{batch_id}")
         usable = usable_sales(checked)
-        append_once(table, usable.join(on_same_days(table, usable), "line_no", "anti"), batch_id)
+        version, earlier = table.version(), on_same_days(table, usable)
+        append_once(table, usable.join(earlier, "line_no", "anti"), batch_id)
+        arrived = table.read_between(version, table.version())
         table.merge_small_writes()
         if to_facts:
-            append_unstored(warehouse, materialize(on_same_days(table, usable)))
+            append_unstored(warehouse, arrived, earlier if version else None)
 
     return StreamJob(lines, apply_batch, table)
 

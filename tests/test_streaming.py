@@ -11,6 +11,7 @@ from sparekeep.streaming import demand, ingest, workshop
 from sparekeep.streaming.job import read_inbox
 from tests.support.crashes import crashing_at
 from tests.support.frames import frame, lines_frame, parts_frame, plain, sales_frame
+from tests.support.writes import counting_written_rows
 
 
 @pytest.fixture
@@ -82,6 +83,22 @@ def test_streamed_lines_reach_the_fact_table_once(spark, warehouse, deliver):
     assert plain(warehouse.policy.read(), "total_value") == [("6.00",)]
 
 
+def test_a_batch_does_not_rework_the_lines_before_it(spark, warehouse, deliver):
+    lines = [("P1", "2026-01-05", "1", "2", f"O{order}") for order in range(300)]
+    deliver(sale_lines(spark, 1, *lines), ingest.sales_load_job)
+    with counting_written_rows() as written:
+        deliver(sale_lines(spark, 301, lines[0]), ingest.sales_load_job)
+    assert warehouse.sales.read().count() == 301 and max(written) == 1
+
+
+def test_a_day_with_as_many_other_sales_is_still_compared(spark, warehouse, deliver):
+    day = "2026-01-05"
+    warehouse.sales.replace(sales_frame(spark, [(2, day, 1, 2)]))
+    deliver(sale_lines(spark, 1, ("P1", day, "1", "2")), ingest.sales_load_job, to_facts=False)
+    deliver(sale_lines(spark, 2, ("P2", day, "1", "2")), ingest.sales_load_job)
+    assert plain(warehouse.sales.read(), "sale_id", "part_id") == [(1, 2), (2, 1)]
+
+
 def sale_row(number):
     return number, number % 50, date(2025, 1, 1) + timedelta(number % 300), 1, 1, 1
 
