@@ -5,16 +5,18 @@ Categories and suppliers are taken as written; unknown parts count under null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparekeep.functions.aggregates import commonest, distinct_sketch
 from sparekeep.functions.dates import month_of
 from sparekeep.functions.numeric import total
 from sparekeep.operators.frames import union_all
-from sparekeep.operators.joins import lookup
+from sparekeep.operators.joins import hot_values, lookup
+from sparekeep.operators.tasks import tasks_for
 
 _ROLLUP_KEYS = ("sale_month", "category", "supplier")
+_DEPTHS = range(len(_ROLLUP_KEYS) + 1)
 
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
@@ -32,43 +34,46 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
 def sales_rollup(sales: DataFrame, parts: DataFrame) -> DataFrame:
     """Sales by month, category and supplier with subtotals; `depth` counts the keys in use.
 
-    Parts and orders are counted in separate branches. Two distinct counts in one rollup would copy
-    every sale line twelve times.
+    Parts and orders are counted where they first appear, so their counts add up like the amounts,
+    and only the finest groups are rolled up. A distinct count in a rollup would hold every order in
+    memory once per depth.
     """
     lines = sales.withColumn("sale_month", month_of("sale_date"))
     labels = parts.select("part_id", "category", "supplier")
-    depth = (len(_ROLLUP_KEYS) - F.bit_count(F.grouping_id())).alias("depth")
-    amounts = (
+    tasks = tasks_for(sales)
+    sums = [total(name).alias(name) for name in ("quantity", "line_total")]
+    part_months = (
         lines.groupBy("sale_month", "part_id")
-        .agg(
-            F.count("*").alias("lines"),
-            total("quantity").alias("quantity"),
-            total("line_total").alias("value"),
-        )
+        .agg(F.count("*").alias("lines"), *sums)
         .join(labels, "part_id", "left")
-        .rollup(*_ROLLUP_KEYS)
-        .agg(
-            depth,
-            F.sum("lines").alias("lines"),
-            F.count_distinct("part_id").alias("parts"),
-            total("quantity").alias("quantity"),
-            total("value").alias("value"),
-        )
-    )
-    orders = (
-        lookup(lines.where(F.col("order_ref").isNotNull()), labels, "part_id", spread_by="sale_id")
-        .rollup(*_ROLLUP_KEYS)
-        .agg(depth, F.count_distinct("order_ref").alias("orders"))
     )
+    amounts = _first_seen(part_months, "part_id", tasks, F.sum("lines").alias("lines"), *sums)
+    orders = _first_seen(_order_groups(lines, labels, tasks), "order_ref", tasks)
+
+    depth = len(_ROLLUP_KEYS) - F.bit_count(F.grouping_id())
+
+    def distinct(column: str) -> Column:
+        return F.zeroifnull(F.array(*[F.sum(f"{column}_{each}") for each in _DEPTHS])[depth])
+
     return (
         union_all([amounts, orders])
-        .groupBy("depth", *_ROLLUP_KEYS)
+        .rollup(*_ROLLUP_KEYS)
         .agg(
+            depth.alias("depth"),
             F.sum("lines").alias("line_count"),
-            F.sum("parts").alias("part_count"),
-            F.zeroifnull(F.sum("orders")).alias("order_count"),
+            distinct("part_id").alias("part_count"),
+            distinct("order_ref").alias("order_count"),
             total("quantity").alias("total_quantity"),
-            total("value").alias("total_value"),
+            total("line_total").alias("total_value"),
+        )
+        .select(
+            "depth",
+            *_ROLLUP_KEYS,
+            "line_count",
+            "part_count",
+            "order_count",
+            "total_quantity",
+            "total_value",
         )
     )
 
@@ -135,5 +140,37 @@ def estimate_fast_movers(sales: DataFrame, min_share: float = 0.002) -> DataFram
     )
 
 
+def _order_groups(lines: DataFrame, labels: DataFrame, tasks: int) -> DataFrame:
+    """Each line's order and rollup keys; an order too large for a task lists each group once."""
+    ordered = lines.where(F.isnotnull("order_ref"))
+    labelled = lookup(ordered, labels, "part_id", spread_by="sale_id")
+    groups = labelled.select("order_ref", *_ROLLUP_KEYS)
+    order_hash = F.xxhash64("order_ref")
+    hot = hot_values(ordered, order_hash, tasks, "sale_id")
+    is_hot = order_hash.isin(hot)
+    return groups.where(~is_hot).union(groups.where(is_hot).distinct()) if hot else groups
+
+
+def _first_seen(rows: DataFrame, column: str, tasks: int, *aggregates: Column) -> DataFrame:
+    """Per finest group, any `aggregates`, and its share of the distinct values of `column`.
+
+    `<column>_<depth>` counts the values that are in no earlier group with the same first `depth`
+    keys.
+    """
+    # Order numbers all begin alike, which makes them slower to sort by than their hashes.
+    in_order = Window.partitionBy("digest", column).orderBy(*_ROLLUP_KEYS)
+    is_new = [F.lag(column).over(in_order).isNull()]
+    for key in _ROLLUP_KEYS:
+        is_new.append(is_new[-1] | ~F.col(key).eqNullSafe(F.lag(key).over(in_order)))
+    firsts = {f"{column}_{depth}": is_new[depth] & F.isnotnull(column) for depth in _DEPTHS}
+    return (
+        rows.repartition(tasks, column)
+        .withColumn("digest", F.xxhash64(column))
+        .withColumns(firsts)
+        .groupBy(*_ROLLUP_KEYS)
+        .agg(*[F.count_if(name).alias(name) for name in firsts], *aggregates)
+    )
+
+
 def _with_category(sales: DataFrame, parts: DataFrame) -> DataFrame:
     return lookup(sales, parts.select("part_id", "category"), "part_id", spread_by="sale_id")

@@ -1,5 +1,6 @@
 """How work is divided over tasks."""
 
+import math
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
@@ -9,6 +10,9 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Sorting this many narrow rows takes about a hundred megabytes.
+ROWS_PER_TASK = 750_000
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with, before small ones are merged."""
@@ -16,6 +20,16 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Enough tasks to use every core and to give each at most `ROWS_PER_TASK` of these rows.
+
+    Spark sizes partitions by their compressed bytes, of which narrow rows have very few, and never
+    makes more of them than the session's setting. The rows are counted, so pass a plain scan.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def spread_for_expansion(rows: DataFrame, key: str) -> DataFrame:
     """Partition by `key` over all tasks, for rows that are about to multiply.
 
