@@ -13,6 +13,7 @@ from sparekeep.analysis.policy import POLICY_COLUMNS
 from sparekeep.analysis.report import label_parts, report_lines
 from sparekeep.functions.dates import Period, month_ends
 from sparekeep.operators.frames import rows_of
+from sparekeep.operators.tasks import alongside
 from sparekeep.plans import (
     corrections,
     duplicates,
@@ -131,9 +132,14 @@ def reprocess_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """What becomes of each quarantined sale line when it is retried after the catalog's merge."""
     shop = Snapshot(spark, folder)
     warehouse = shop.working_copy()
-    merge.merge_sales(warehouse, shop.sale_lines())
-    merge.merge_parts(warehouse, shop.part_lines())
-    suggestions = suggest_parts(shop.sale_lines(), shop.parts(), shop.part_lines())
+
+    def suggest() -> DataFrame:
+        return materialize(suggest_parts(shop.sale_lines(), shop.parts(), shop.part_lines()))
+
+    with alongside(spark, suggest) as suggesting:
+        merge.merge_sales(warehouse, shop.sale_lines())
+        merge.merge_parts(warehouse, shop.part_lines())
+        suggestions = suggesting.result()
     return retry.retry_quarantine(warehouse, shop.sale_lines(), suggestions)
 
 

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparekeep.operators.frames import union_labelled
 from sparekeep.operators.ordering import with_row_numbers
-from sparekeep.plans.merge import merge_id, on_same_days, unpaired
+from sparekeep.plans.merge import in_same_months, merge_id, resembling, unpaired, usable_sales
 from sparekeep.plans.steps import fingerprint, quarantine
 from sparekeep.quality.extracts import DATE_LAYOUTS
-from sparekeep.quality.lines import REJECTED, check_sales, is_loaded
-from sparekeep.schemas import SALE_COLUMNS, SALE_FIELDS
+from sparekeep.quality.lines import REJECTED, check_sales, is_loaded, with_sale_values
+from sparekeep.schemas import SALE_FIELDS
 from sparekeep.sources.scratch import materialize
 from sparekeep.sources.warehouse import Warehouse
 
@@ -34,18 +35,18 @@ def retry_quarantine(
     waiting = warehouse.quarantined_sales.read(lambda load: load == load_id)
     defect = F.when(F.isnotnull("record_text"), F.col("reason")).alias("defect")
     waiting = waiting.select("line_no", *SALE_FIELDS, "record_text", defect)
-    settled = lines.select("line_no", *SALE_FIELDS).join(waiting, "line_no", "anti")
-    everything = waiting.withColumn("retried", F.lit(True)).unionByName(
-        settled.withColumn("retried", F.lit(False)), allowMissingColumns=True
-    )
     codes = _with_repairs(warehouse.part_codes(), suggestions)
-    checked = materialize(check_sales(everything, codes, date_formats))
+    retried = materialize(check_sales(waiting, codes, date_formats))
+    recovered = usable_sales(retried)
 
-    usable = checked.where(is_loaded()).select("retried", "line_no", *SALE_COLUMNS)
-    unseen = unpaired(usable, on_same_days(warehouse.sales, usable), "retried", "line_no")
+    # Only a line like a recovered one can compete with it for a stored row.
+    alike = resembling(with_sale_values(lines, date_formats), recovered)
+    settled = materialize(alike.select("line_no", *SALE_FIELDS)).join(waiting, "line_no", "anti")
+    rivals = usable_sales(check_sales(settled, codes, date_formats))
+    usable = materialize(union_labelled("retried", {False: rivals, True: recovered}))
+    unseen = unpaired(usable, in_same_months(warehouse.sales, usable), "retried", "line_no")
     after = warehouse.sales.highest_key()
     appended = with_row_numbers(unseen.where("retried"), "sale_id", ["line_no"], after)
-    retried = checked.where("retried")
     warehouse.sales.append(appended)
     quarantine(warehouse.quarantined_sales, retried.where(~is_loaded()), load_id)
 

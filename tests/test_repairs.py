@@ -12,6 +12,7 @@ from sparekeep.quality.catalog import suggest_parts
 from sparekeep.quality.extracts import reconcile
 from tests.support.crashes import crashing_at
 from tests.support.frames import frame, lines_frame, parts_frame, plain, sales_frame
+from tests.support.writes import counting_written_rows
 
 
 def test_corrections_apply_once_and_leave_nothing_to_reconcile(spark, warehouse):
@@ -70,6 +71,19 @@ def test_a_stopped_retry_loses_and_doubles_nothing(spark, warehouse):
     ]
 
 
+def test_a_retry_does_not_rework_the_lines_that_loaded(spark, warehouse):
+    warehouse.parts.replace(parts_frame(spark, [7]))
+    texts = [("P1", "2026-01-05", "1", "1", f"O{order}") for order in range(300)]
+    lines = lines_frame(spark, schemas.SALE_LINES, [("P1", "05/01/2026", "1.0", "1", "O7"), *texts])
+    catalog = lines_frame(spark, schemas.PART_LINES, [])
+    suggestions = suggest_parts(lines, warehouse.parts.read(), catalog)
+    merge.merge_sales(warehouse, lines)
+    with counting_written_rows() as written:
+        fared = retry_quarantine(warehouse, lines, suggestions)
+    assert plain(fared, "line_no", "outcome", "sale_id") == [(1, "loaded", 301)]
+    assert max(written) == 2
+
+
 def test_merging_duplicates_never_shows_an_orphan_and_resumes(spark, warehouse):
     parts = [(1, "A-1", "Belt"), (2, "Z", "Hose"), (3, "a1", "Fan belt"), (4, "Q", "FAN  belt")]
     warehouse.parts.replace(frame(spark, schemas.DIM_PART, parts))
