@@ -7,7 +7,7 @@ found in the sales themselves, and stock records only serve as supporting eviden
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparekeep.analysis.demand import daily_demand, demand_moments, with_demand_stats
@@ -16,6 +16,7 @@ from sparekeep.analysis.workshop import WAITING
 from sparekeep.functions.dates import days_spanned
 from sparekeep.functions.numeric import ratio, sample_deviation
 from sparekeep.operators.frames import union_all
+from sparekeep.operators.tasks import tasks_for
 from sparekeep.settings import SERVICE_LEVELS
 from sparekeep.sources.scratch import materialize
 
@@ -60,8 +61,17 @@ def find_stockouts(
 
     Pass the whole sales history, and `clip` the result to the period of interest.
     """
-    part = Window.partitionBy("part_id").orderBy("day")
-    around = part.rowsBetween(-_NEIGHBOURS, _NEIGHBOURS + 1)
+    # In the order of `_selling_days`, so that the days aren't sorted again.
+    part = Window.partitionBy("part_id").orderBy("day_no")
+    ever = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def at_last_neighbour(name: str) -> Column:
+        return F.coalesce(F.lead(name, _NEIGHBOURS + 1).over(part), F.last(name).over(ever))
+
+    def nearby(running: str) -> Column:
+        return at_last_neighbour(running) - F.zeroifnull(F.lag(running, _NEIGHBOURS + 1).over(part))
+
+    first_neighbour = F.coalesce(F.lag("day", _NEIGHBOURS).over(part), F.first("day").over(ever))
     resumed_on = F.lead("day").over(part)
     last_missing = F.when(resumed_on.isNull(), F.col("last_missing_ever")).otherwise(
         F.lead("last_missing_before").over(part)
@@ -73,9 +83,9 @@ def find_stockouts(
         F.coalesce(F.date_sub(resumed_on, 1), F.lit(as_of)).alias("last_day"),
         resumed_on.isNotNull().alias("ended"),
         F.coalesce(confirmed, F.lit(False)).alias("confirmed"),
-        F.count("*").over(around).alias("nearby_sales"),
-        F.sum("quantity").over(around).alias("nearby_quantity"),
-        days_spanned(F.min("day").over(around), F.max("day").over(around)).alias("nearby_span"),
+        nearby("running_sales").alias("nearby_sales"),
+        nearby("running_quantity").alias("nearby_quantity"),
+        days_spanned(first_neighbour, at_last_neighbour("day")).alias("nearby_span"),
     )
 
     days = days_spanned("first_day", "last_day")
@@ -152,24 +162,29 @@ def correct_for_stockouts(
 
 
 def _selling_days(sales: DataFrame, signs: DataFrame) -> DataFrame:
-    """Each part's selling days, with the signs of shortage that lie around them."""
+    """Each part's selling days, with running totals and the signs of shortage around them."""
     sold = sales.where(F.col("quantity") > 0).selectExpr("part_id", "sale_date AS day", "quantity")
-    part = Window.partitionBy("part_id")
-    by_day = part.orderBy(F.unix_date("day"))
+    entries = union_all([sold, signs])
+    by_day = Window.partitionBy("part_id").orderBy("day_no")
+    ever = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     lately = by_day.rangeBetween(-_RESTOCK_DAYS, 0)
     missing_on = F.when(F.col("missing"), F.col("day"))
     return (
-        union_all([sold, signs])
-        .groupBy("part_id", "day")
+        entries.groupBy("part_id", "day")
         .agg(
             F.sum("quantity").alias("quantity"),
             F.bool_or("missing").alias("missing"),
             F.bool_or("restocked").alias("restocked"),
         )
+        .repartition(tasks_for(entries), "part_id")
+        .withColumn("day_no", F.unix_date("day"))
         .withColumns(
             {
-                "last_missing_ever": F.max(missing_on).over(part),
+                "running_sales": F.count("quantity").over(so_far),
+                "running_quantity": F.sum("quantity").over(so_far),
+                "last_missing_ever": F.max(missing_on).over(ever),
                 "last_missing_before": F.max(missing_on).over(earlier),
                 "just_restocked": F.bool_or("restocked").over(lately),
             }

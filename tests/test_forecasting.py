@@ -1,6 +1,7 @@
 """Learned models: accuracy on data that they haven't seen, and no leaks from the future."""
 
 import random
+import re
 from datetime import date, timedelta
 
 import numpy as np
@@ -217,6 +218,27 @@ def test_two_short_bursts_are_not_one_long_stockout(spark):
     assert plain(corrected, "stockouts", "lost_quantity", "doubtful_pauses") == [(0, 0, 1)]
 
 
+@pytest.mark.parametrize(("before", "after"), [(40, 40), (21, 21), (20, 22), (5, 30), (30, 5)])
+def test_a_pause_is_valued_at_the_pace_of_its_neighbours(spark, before, after):
+    days = list(YEAR.dates())
+    selling = days[:before] + days[before + 30 : before + 30 + after]
+    sales = sales_frame(spark, [(1, day, quantity) for quantity, day in enumerate(selling, 1)])
+    nearby = range(max(before - 20, 1), before + min(after, 21) + 1)
+    (pause,) = lost_demand.find_stockouts(sales, signs_from(spark), YEAR.last).collect()
+    assert pause.lost_quantity == pytest.approx(30 * sum(nearby) / len(nearby))
+
+
+def test_selling_days_are_sorted_once_in_as_many_tasks_as_they_need(spark, capsys):
+    tasks = spark.sparkContext.defaultParallelism + 3
+    sales = spark.range(tasks * 750_000).selectExpr(
+        "id AS part_id", "date_from_unix_date(int(id % 9)) AS sale_date", "1.00 AS quantity"
+    )
+    lost_demand.find_stockouts(sales, signs_from(spark), YEAR.last).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("- Sort ") == 1
+    assert re.search(rf"hashpartitioning\(part_id#\d+L, {tasks}\)", plan)
+
+
 def signs_from(spark, counts=(), deliveries=(), events=()):
     return lost_demand.shortage_signs(
         frame(spark, schemas.STOCK_COUNTS, counts),
