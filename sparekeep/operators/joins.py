@@ -30,6 +30,9 @@ def lookup(
     if _fits_broadcast(table):
         return rows.join(table, keys, how)
     tasks = shuffle_tasks(rows.sparkSession)
+    if _fits_broadcast(table, pieces=tasks):
+        # Each task can hold its share of the table, which saves sorting the rows.
+        table = table.hint("shuffle_hash")
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     hot = hot_values(rows, key_hash, tasks, spread_by)
     if not hot:
@@ -51,7 +54,7 @@ def hot_values(rows: DataFrame, value: Column, tasks: int, row_id: str) -> list[
     return [item for item, count in counts if count * tasks > row_count]
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner will broadcast the table of its own accord."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _fits_broadcast(table: DataFrame, pieces: int = 1) -> bool:
+    """Whether the planner would broadcast the table, or one of so many `pieces`, unasked."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold() * pieces
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

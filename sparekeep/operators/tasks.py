@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Sorting this many narrow rows takes about a hundred megabytes.
 ROWS_PER_TASK = 750_000
 
+Result = TypeVar("Result")
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with, before small ones are merged."""
@@ -39,7 +42,7 @@ def spread_for_expansion(rows: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def alongside(spark: SparkSession, work: Callable[[], DataFrame]) -> Iterator[Future[DataFrame]]:
+def alongside(spark: SparkSession, work: Callable[[], Result]) -> Iterator[Future[Result]]:
     """Run the jobs of `work` while the block runs its own, in the same scratch scope.
 
     If the block ends first, as it does when it fails, those jobs are cancelled.
@@ -47,7 +50,7 @@ def alongside(spark: SparkSession, work: Callable[[], DataFrame]) -> Iterator[Fu
     context, tag = spark.sparkContext, uuid.uuid4().hex
 
     @inheritable_thread_target(spark)
-    def tagged() -> DataFrame:
+    def tagged() -> Result:
         context.addJobTag(tag)
         return work()
 

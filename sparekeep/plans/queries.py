@@ -156,8 +156,10 @@ def nightly_refresh(
     """How each part's class and reorder point move when the extracts are merged in."""
     shop = Snapshot(spark, folder)
     warehouse = shop.working_copy()
-    publish.publish_policy(warehouse, PolicySettings(last_run))
-    return runs.nightly_refresh(warehouse, shop.export_extract(), PolicySettings(as_of))
+    with alongside(spark, shop.export_extract) as exporting:
+        publish.publish_policy(warehouse, PolicySettings(last_run))
+        extract = exporting.result()
+    return runs.nightly_refresh(warehouse, extract, PolicySettings(as_of))
 
 
 def update_lead_times(spark: SparkSession, folder: str) -> DataFrame:

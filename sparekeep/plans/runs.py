@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from sparekeep.analysis.policy import policy_changes
+from sparekeep.operators.tasks import alongside
 from sparekeep.plans.load import load_warehouse
 from sparekeep.plans.merge import merge_parts, merge_sales
 from sparekeep.plans.publish import analyse
@@ -30,11 +31,12 @@ def nightly_refresh(warehouse: Warehouse, extract: Extract, settings: PolicySett
     """Every later run: merge both extracts, republish, and return what changed for each part.
 
     Each stage is all or nothing and harmless to repeat, so a stopped run is simply started again.
+    The catalog is too small to keep a cluster busy, so the sales files are read meanwhile.
     """
     old_policy = warehouse.policy.read()
     warehouse.create()
-    with scratch_scope():
+    with scratch_scope(), alongside(warehouse.spark, extract.sale_lines) as reading:
         merge_parts(warehouse, extract.part_lines())
-        merge_sales(warehouse, extract.sale_lines(), extract.layout.date_formats)
+        merge_sales(warehouse, reading.result(), extract.layout.date_formats)
     analyse(warehouse, settings)
     return policy_changes(old_policy, warehouse.policy.read(), warehouse.parts.read())

@@ -15,6 +15,7 @@ from sparekeep.functions.csv_fields import (
     has_unclosed_quote,
     split_record,
 )
+from sparekeep.functions.text import null_if_empty
 from sparekeep.operators.joins import lookup
 from sparekeep.operators.ordering import with_running_totals
 from sparekeep.settings import SALE_HEADERS
@@ -113,13 +114,15 @@ def bind_records(records: DataFrame, headers: DataFrame, sep: str = ",") -> Data
     defect = F.when(has_unclosed_quote(text, sep), UNCLOSED_QUOTE).when(
         F.size("fields") > F.col("width"), TOO_MANY_FIELDS
     )
+    places = F.col("places")
     values = {
-        name: F.when(F.isnull("defect"), F.try_element_at("fields", F.col("places")[name]))
+        name: F.when(F.isnull("defect"), null_if_empty(F.try_element_at("fields", places[name])))
         for name in headers.schema["places"].dataType.names
     }
-    # The lambda also keeps Spark from fusing this step with the checks that follow it, which would
-    # make a method too large for the JVM to compile.
-    fields = F.transform(split_record(text, sep), field_value)
+    # The lambda is slow, so records without quotes skip it. It also keeps Spark from fusing this
+    # step with the checks after it, which would make a method too large for the JVM to compile.
+    written = split_record(text, sep)
+    fields = F.when(text.contains('"'), F.transform(written, field_value)).otherwise(written)
     return (
         lookup(records.where(text != ""), headers, "file_id", spread_by="record_id", how="inner")
         .where(F.col("record_id") != F.col("header_id"))

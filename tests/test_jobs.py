@@ -1,6 +1,7 @@
 """Loading, merging and publishing, from CSV files. The extracts are made up for the test."""
 
 import json
+import threading
 from datetime import date
 from pathlib import Path
 
@@ -135,6 +136,24 @@ def test_a_nightly_refresh_can_stop_at_any_stage(warehouse, extract):
     assert list(reports(warehouse)) == ["abc_report_2026-01-31.md"]
 
 
+def test_a_nightly_refresh_reads_the_sales_while_the_catalog_merges(
+    warehouse, extract, monkeypatch
+):
+    both_begun = threading.Barrier(2, timeout=20)
+
+    def when_both_have_begun(read):
+        def wait_and_read():
+            both_begun.wait()
+            return read()
+
+        return wait_and_read
+
+    for name in ("part_lines", "sale_lines"):
+        monkeypatch.setattr(extract, name, when_both_have_begun(getattr(extract, name)))
+    runs.nightly_refresh(warehouse, extract, SETTINGS)
+    assert stored_sales(warehouse) == LOADED_SALES
+
+
 def test_merging_parts_keeps_edits_and_is_repeatable(spark, warehouse):
     warehouse.parts.replace(parts_frame(spark, [30, None]))
     lines = lines_frame(spark, schemas.PART_LINES, [("N", "New"), ("P2", "Renamed")])

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrameWriter
 
 from sparekeep import PolicySettings
 from sparekeep.analysis.policy import inventory_policy
+from sparekeep.operators.joins import lookup
 from sparekeep.registry import named_queries
 from sparekeep.sources.snapshot import Snapshot
+from tests.support.sessions import configured
 
 SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
@@ -45,6 +47,14 @@ def test_the_policy_shuffles_its_ranked_parts_once(spark, shop_folder):
     assert plan.count("REPARTITION_BY_NUM") == 1 and "Subquery" not in plan
 
 
+@pytest.mark.parametrize(("keys", "join"), [(300, "ShuffledHashJoin"), (3000, "SortMergeJoin")])
+def test_a_lookup_sorts_only_if_the_tasks_cannot_hold_the_table(spark, keys, join):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "1000", "spark.sql.shuffle.partitions": "5"}
+    with configured(spark, settings):
+        rows = spark.range(6000).selectExpr("id AS row_id", "id % 3000 AS id")
+        assert join in plan_of(lookup(rows, spark.range(keys), "id", "row_id"))
+
+
 @pytest.mark.parametrize(
     "name",
     [
