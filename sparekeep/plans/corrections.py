@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparekeep.functions.dates import Period
+from sparekeep.operators.frames import union_all
+from sparekeep.operators.joins import lookup
 from sparekeep.operators.ordering import with_row_numbers, with_running_totals
-from sparekeep.plans.merge import merge_id, on_same_days, unpaired, usable_sales
+from sparekeep.plans.merge import merge_id, unpaired, unstored, usable_sales
 from sparekeep.plans.steps import quarantine, store_checked
 from sparekeep.quality.lines import SALE_OUTCOMES, check_sales, is_loaded
 from sparekeep.schemas import AMOUNT_COLUMNS, FACT_SALES, SALE_CHANGES
@@ -36,9 +38,9 @@ def apply_corrections(
     """
     checked = store_checked(check_sales(lines, warehouse.part_codes(), date_formats), SALE_OUTCOMES)
     usable = usable_sales(checked.lines)
-    fresh = unpaired(usable, on_same_days(warehouse.sales, usable), "line_no")
-    stale = unpaired(warehouse.sales_between(*complete), usable, "sale_id")
-    changes = materialize(_changes(stale, fresh, warehouse.sales.highest_key()))
+    fresh = unstored(warehouse.sales, usable)
+    stale = unpaired(warehouse.sales_between(*complete), usable.where(complete.holds()), "sale_id")
+    changes = _changes(stale, fresh, warehouse.sales.highest_key())
 
     unusable = checked.lines.where(~is_loaded())
     quarantine(warehouse.quarantined_sales, unusable, merge_id(checked.fingerprint))
@@ -49,7 +51,9 @@ def apply_corrections(
         new_rows = changes.where(F.col("action") != "voided").withColumnsRenamed(
             {f"new_{name}": name for name in AMOUNT_COLUMNS}
         )
-        warehouse.exchange_sales(changes, new_rows.select(FACT_SALES.names), {_APPLIED: run})
+        # Storing these apart tells the planner when they are few enough to broadcast.
+        old_rows = materialize(changes.where("action != 'inserted'").select("sale_id", "sale_date"))
+        warehouse.exchange_sales(old_rows, new_rows.select(FACT_SALES.names), {_APPLIED: run})
     return changes
 
 
@@ -60,23 +64,34 @@ def change_log(warehouse: Warehouse) -> DataFrame:
 
 
 def _changes(stale: DataFrame, fresh: DataFrame, highest_key: int) -> DataFrame:
+    """The changes, read from scratch tables. Only lines that may correct a row wait their turn."""
+
     def side(rows: DataFrame, key: str, prefix: str) -> DataFrame:
-        turns = with_running_totals(rows, {"turn": F.lit(1)}, [key], by=_SALE)
         amounts = [F.col(name).alias(f"{prefix}_{name}") for name in AMOUNT_COLUMNS]
-        return turns.select(F.struct(*_SALE).alias("sale"), "running_turn", key, *amounts)
+        return rows.select(F.struct(*_SALE).alias("sale"), key, *amounts)
 
-    action = (
-        F.when(F.isnull("sale_id"), "inserted")
-        .when(F.isnull("line_no"), "voided")
-        .otherwise("corrected")
-    )
-    paired = side(stale, "sale_id", "old").join(
-        side(fresh, "line_no", "new"), ["sale", "running_turn"], "full"
+    def in_turns(rows: DataFrame, key: str) -> DataFrame:
+        turns = with_running_totals(rows, {"turn": F.lit(1)}, [key], by=["sale"])
+        return turns.drop("overall_turn")
+
+    old, new = side(stale, "sale_id", "old"), side(fresh, "line_no", "new")
+    open_sales = old.select("sale").distinct()
+    candidates = materialize(lookup(new, open_sales, "sale", "line_no", how="semi"))
+    unrelated = lookup(new, open_sales, "sale", "line_no", how="anti")
+    paired = materialize(
+        in_turns(old, "sale_id").join(
+            in_turns(candidates, "line_no"), ["sale", "running_turn"], "full"
+        )
     )
-    inserted_first = [F.asc_nulls_first("sale_id"), "line_no"]
+    left_over = union_all([unrelated, paired.where(F.isnull("sale_id")).select(new.columns)])
+    inserted = with_row_numbers(left_over, "sale_id", ["line_no"], highest_key)
+    action = F.when(F.isnull("line_no"), "voided").otherwise("corrected")
+    changes = [
+        paired.where(F.isnotnull("sale_id")).withColumn("action", action),
+        inserted.withColumn("action", F.lit("inserted")),
+    ]
     return (
-        with_row_numbers(paired, "next_id", inserted_first, highest_key)
-        .withColumns({"action": action, "sale_id": F.coalesce("sale_id", "next_id")})
+        union_all(changes)
         .select("*", "sale.*")
         .select([name for name in SALE_CHANGES.names if name != "run"])
     )

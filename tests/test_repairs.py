@@ -40,6 +40,21 @@ def test_corrections_apply_once_and_leave_nothing_to_reconcile(spark, warehouse)
     assert plain(warehouse.quarantined_sales.read(), "reason") == [("unknown_code",)]
 
 
+def test_lines_that_correct_nothing_are_not_stored_again_and_again(spark, warehouse):
+    day = "2026-01-05"
+    warehouse.parts.replace(parts_frame(spark, [7]))
+    warehouse.sales.replace(sales_frame(spark, [(1, day, 1)]))
+    texts = [("P1", "2026-01-06", "1", "1", f"O{order}") for order in range(300)]
+    texts = [("P1", day, "2", "1"), ("P1", day, "3", "1"), *texts]
+    lines = lines_frame(spark, schemas.SALE_LINES, texts)
+    with counting_written_rows() as written:
+        changes = apply_corrections(warehouse, lines, Period.of_month(2026, 1))
+    inserted = [(key, "inserted", key) for key in range(2, 303)]
+    assert plain(changes, "sale_id", "action", "line_no") == [(1, "corrected", 1), *inserted]
+    # Checked, numbered, logged and committed.
+    assert sum(count >= 300 for count in written) == 4
+
+
 def test_the_key_of_a_removed_sale_is_not_used_again(spark, warehouse):
     sales = sales_frame(spark, [(1, "2026-01-05", 1), (1, "2026-02-05", 1)])
     warehouse.sales.replace(sales)
