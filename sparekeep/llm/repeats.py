@@ -2,6 +2,7 @@
 
 A byte goes if a window of `min_bytes` covers it that also occurs in a document with a smaller id.
 The suffix index names the windows that may be such, and their bytes are then compared exactly.
+Texts, matched places and spans are each shuffled by document once, and stay in those buckets.
 """
 
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ from sparekeep.llm.suffix_index import PLACE, SuffixIndex, SuffixSampling, key_h
 from sparekeep.llm.texts import Texts, with_text_results
 from sparekeep.operators.joins import lookup
 from sparekeep.operators.tasks import shuffle_tasks
+from sparekeep.sources.buckets import Buckets
 from sparekeep.sources.scratch import materialize, scratch_folder
 
 _TEXT_PER_PARTITION = 16 << 20
@@ -36,24 +38,25 @@ def remove_repeats(
     docs: DataFrame, sampling: SuffixSampling = SuffixSampling(), batches: int = 6
 ) -> DataFrame:
     """Index a whole corpus in `batches` of consecutive ids, then `remove_matches`."""
-    spark = docs.sparkSession
+    spark, doc_id = docs.sparkSession, F.col("doc_id")
+    shares = [(batch + 1) / batches for batch in range(batches)]
+    size, cuts = docs.agg(
+        F.sum(F.octet_length("text")), F.percentile_approx(doc_id, shares)
+    ).first()
+    partitions = max(shuffle_tasks(spark), (size or 0) // _TEXT_PER_PARTITION)
+    by_id = Buckets(spark, "doc_id", partitions)
 
     def find_places() -> DataFrame:
-        doc_id = F.col("doc_id")
-        shares = [(batch + 1) / batches for batch in range(batches)]
-        size, cuts = docs.agg(
-            F.sum(F.octet_length("text")), F.percentile_approx(doc_id, shares)
-        ).first()
-        partitions = max(shuffle_tasks(spark), (size or 0) // _TEXT_PER_PARTITION)
         index = SuffixIndex(spark, scratch_folder(spark), partitions, sampling)
         rest = docs
         for cut in sorted(set(cuts or []))[:-1]:
             index.add(rest.where(doc_id <= cut))
             rest = docs.where(doc_id > cut)
         index.add(rest)
-        return _places_per_document(index.matches(), _SUFFIXES_PER_TASK)
+        return _places_per_document(index.matches(), by_id, _SUFFIXES_PER_TASK)
 
-    return _remove_at(docs, stored_alone(spark, find_places), sampling, _SUFFIXES_PER_TASK)
+    places = stored_alone(spark, find_places, by_id)
+    return _remove_at(docs, places, by_id, sampling, _SUFFIXES_PER_TASK)
 
 
 def remove_matches(
@@ -74,29 +77,31 @@ def remove_matches(
     A null text is empty. A row with a null id neither loses bytes nor makes others lose any. Rows
     that share an id don't count as earlier than each other.
     """
-    places = stored_alone(docs.sparkSession, lambda: _places_per_document(matches, per_task))
-    return _remove_at(docs, places, sampling, per_task)
+    spark = docs.sparkSession
+    by_id = Buckets(spark, "doc_id", shuffle_tasks(spark))
+    places = stored_alone(spark, lambda: _places_per_document(matches, by_id, per_task), by_id)
+    return _remove_at(docs, places, by_id, sampling, per_task)
 
 
-def _places_per_document(matches: DataFrame, per_task: int) -> DataFrame:
+def _places_per_document(matches: DataFrame, by_id: Buckets, per_task: int) -> DataFrame:
     """Each document's matched `places`, in one row for ordinary and one for `crowded` keys."""
     matches = materialize(matches)
     crowded = materialize(matches.groupBy("key").count().where(F.col("count") > per_task))
     return (
-        lookup(matches, crowded, "key", spread_by="doc_id")
-        .repartition("doc_id")
+        by_id.deal(lookup(matches, crowded, "key", spread_by="doc_id"))
         .groupBy("doc_id", F.isnotnull("count").alias("crowded"))
         .agg(F.collect_set("place").alias("places"))
     )
 
 
 def _remove_at(
-    docs: DataFrame, places: DataFrame, sampling: SuffixSampling, per_task: int
+    docs: DataFrame, places: DataFrame, by_id: Buckets, sampling: SuffixSampling, per_task: int
 ) -> DataFrame:
     # A text's rank among those of its id is nearly always 1, so unlike a hash it compresses away.
     rank = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("variant"))
     everything = document_texts(docs)
-    texts = everything.where(F.isnotnull("doc_id")).withColumn("variant", rank)
+    with_id = by_id.deal(everything.where(F.isnotnull("doc_id")))
+    texts = by_id.store(with_id, scratch_folder(docs.sparkSession)).withColumn("variant", rank)
 
     def find_spans() -> DataFrame:
         ordinary, crowded = places.where("NOT crowded"), places.where("crowded")
@@ -106,9 +111,9 @@ def _remove_at(
         if not crowded.isEmpty():
             spans = spans.union(_spans_by_window(texts.join(crowded, "doc_id"), sampling))
         covering = F.collect_list(F.struct("start", "end")).alias("spans")
-        return spans.repartition("doc_id").groupBy(*DOCUMENT).agg(covering)
+        return by_id.deal(spans).groupBy(*DOCUMENT).agg(covering)
 
-    spans = stored_alone(docs.sparkSession, find_spans).withColumnRenamed("variant", "owner")
+    spans = stored_alone(docs.sparkSession, find_spans, by_id).withColumnRenamed("variant", "owner")
     # Joined on the id alone, the texts keep the partitioning in which they were ranked.
     is_own = (texts["doc_id"] == spans["doc_id"]) & (F.col("variant") - F.col("owner") == 0)
     marked = texts.join(spans, is_own, "left").select(texts["doc_id"], "text", "spans")

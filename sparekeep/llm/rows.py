@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparekeep.operators.frames import unused_name
 from sparekeep.operators.joins import lookup
+from sparekeep.sources.buckets import Buckets
 from sparekeep.sources.scratch import scratch_folder, scratch_scope, store
 
 # The document key. `variant` hashes the text, to tell rows apart that share an id.
@@ -23,11 +24,16 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), "text").select("key.*", "text")
 
 
-def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Store the result of `compute`, and free the scratch space that it used on the way."""
+def stored_alone(
+    spark: SparkSession, compute: Callable[[], DataFrame], buckets: Buckets | None = None
+) -> DataFrame:
+    """Store the result of `compute`, and free the scratch space that it used on the way.
+
+    A result that is dealt into `buckets` stays in them.
+    """
     target = scratch_folder(spark)
     with scratch_scope():
-        return store(compute(), target)
+        return buckets.store(compute(), target) if buckets else store(compute(), target)
 
 
 def hash_joined(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ scanned and merged without the text.
 A new batch gets a suffix array and is merge-scanned against each level for suffixes that begin
 alike. It then merges with the levels of about its size, so there are only logarithmically many.
 All arrays are divided into the same partitions, and a task handles one partition of them all.
+Levels are stored with a bucket per partition, so only the suffixes of the new batch are shuffled.
 """
 
 import json
@@ -32,10 +33,11 @@ from sparekeep.llm.arrays import (
 )
 from sparekeep.llm.texts import Texts, limit_arrow_batches
 from sparekeep.operators.frames import union_all
+from sparekeep.sources.buckets import Buckets
 from sparekeep.sources.location import Location
-from sparekeep.sources.scratch import releasing_shuffles
 
 _PIECES = "partition int, role string, suffixes binary"
+_STORED = "partition int, suffixes binary"
 _MATCHES = "key int, doc_id long, place long"
 
 # Where a suffix lies in its text, in eight bytes: it was picked by so many consecutive `windows`
@@ -75,10 +77,14 @@ class SuffixSampling:
 
 
 class Level(NamedTuple):
-    """A suffix array: the `batch` that wrote it, and the `size` of the text behind it in bytes."""
+    """A suffix array: the `batch` that wrote it, and the `size` of the text behind it in bytes.
+
+    One that is not `bucketed` is shuffled with every new batch until it has been merged.
+    """
 
     batch: str
     size: int
+    bucketed: bool = False
 
 
 class SuffixIndex:
@@ -105,6 +111,7 @@ class SuffixIndex:
         self.sampling = SuffixSampling(**stored["sampling"]) if stored else sampling
         self.batches: list[str] = stored.get("batches", [])
         self.levels = [Level(*level) for level in stored.get("levels", [])]
+        self._buckets = Buckets(spark, "bucket", self.partitions)
 
     def add(self, docs: DataFrame) -> None:
         """Index a batch and record its matches. Rows without an id or a text add nothing."""
@@ -118,22 +125,20 @@ class SuffixIndex:
         limit_arrow_batches(self._spark)
         task = _Task(self.sampling, self.partitions)
         pieces = [
-            docs.mapInArrow(task.deal, _PIECES),
-            self._read([level.batch for level in staying], "level", "staying"),
-            self._read([level.batch for level in merging], "level", "merging"),
+            self._buckets.deal(self._with_bucket(docs.mapInArrow(task.deal, _PIECES))),
+            *self._read_levels(staying, "staying"),
+            *self._read_levels(merging, "merging"),
         ]
-        scanned = (
+        scanned = self._with_bucket(
             union_all(pieces)
-            .repartitionById(self.partitions, F.col("partition"))
-            .groupBy("partition")
+            .groupBy("bucket", "partition")
             .applyInArrow(lambda pieces: task.merge_scan(pieces), _PIECES)
         )
         batch = uuid.uuid4().hex
         target = self._folder / batch
-        with releasing_shuffles(self._spark):
-            scanned.write.parquet(target.uri, partitionBy="role", compression="none")
+        self._buckets.write(scanned, target, partitionBy="role", compression="none")
         self._written[batch] = target / "role=level"
-        self._commit([*self.batches, batch], [*staying, Level(batch, size)])
+        self._commit([*self.batches, batch], [*staying, Level(batch, size, bucketed=True)])
         for level in merging:
             if made := self._written.pop(level.batch, None):
                 made.file_system.delete(made.hadoop_path, True)
@@ -151,14 +156,30 @@ class SuffixIndex:
         )
         return everything.join(recent.select("key").distinct(), "key") if since else everything
 
+    def _with_bucket(self, pieces: DataFrame) -> DataFrame:
+        return self._buckets.with_key_for(pieces, "partition")
+
+    def _read_levels(self, levels: list[Level], role: str) -> Iterator[DataFrame]:
+        """The pieces of each level, with every partition in the task of its bucket."""
+        for level in levels:
+            for folder in self._folders([level.batch], "level"):
+                if level.bucketed:
+                    pieces = self._buckets.read(folder, f"{_STORED}, bucket long")
+                    yield pieces.withColumn("role", F.lit(role))
+                else:
+                    pieces = self._read([level.batch], "level", role)
+                    yield self._buckets.deal(self._with_bucket(pieces))
+
     def _read(self, batches: list[str], stored_as: str, role: str) -> DataFrame:
+        paths = [folder.uri for folder in self._folders(batches, stored_as)]
+        return self._spark.read.schema(_STORED).parquet(*paths).withColumn("role", F.lit(role))
+
+    def _folders(self, batches: list[str], stored_as: str) -> list[Location]:
         folders = [self._folder / batch for batch in batches]
         for folder in folders:
             folder.require()
         # The folder of a batch is empty if there was nothing to index yet.
-        paths = [(folder / f"role={stored_as}").uri for folder in folders if folder.names()]
-        pieces = self._spark.read.schema("partition int, suffixes binary").parquet(*paths)
-        return pieces.withColumn("role", F.lit(role))
+        return [folder / f"role={stored_as}" for folder in folders if folder.names()]
 
     def _commit(self, batches: list[str], levels: list[Level]) -> None:
         shape = {"partitions": self.partitions, "sampling": asdict(self.sampling)}

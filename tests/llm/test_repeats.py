@@ -1,3 +1,4 @@
+import json
 import random
 
 import numpy as np
@@ -8,6 +9,7 @@ from sparekeep.llm.repeats import remove_matches, remove_repeats
 from sparekeep.llm.suffix_index import PLACE, SuffixIndex, SuffixSampling
 from sparekeep.llm.texts import Texts
 from tests.llm.corpora import docs_frame, in_order, prose, runs, with_clashing_columns
+from tests.support.costs import counting_costs
 
 
 def spliced_texts():
@@ -93,6 +95,52 @@ def test_levels_merge_like_a_binary_counter_and_serve_later_batches(spark, tmp_p
     assert found.collect() == [(4, 400, [(0, 400)], b"")]
 
 
+def noise(count, size):
+    """Made-up texts that neither repeat nor shrink in a shuffle."""
+    return [(number, random.Random(number).randbytes(size // 2).hex()) for number in range(count)]
+
+
+def test_a_new_batch_does_not_shuffle_the_stored_levels(spark, tmp_path):
+    rows = noise(40, 5000)
+    index = SuffixIndex(spark, tmp_path / "it's an index", partitions=4)
+    with counting_costs(spark) as large:
+        index.add(docs_frame(spark, rows))
+    with counting_costs(spark) as small:
+        index.add(docs_frame(spark, [(99, rows[7][1][:500])]))
+    assert 0 < small["shuffled_bytes"] < large["shuffled_bytes"] / 20
+    assert {row.doc_id for row in index.matches().collect()} == {7, 99}
+    assert len(list(tmp_path.glob(f"*/{index.batches[0]}/role=level/*.parquet"))) == 4
+    assert not spark.catalog.listTables("default", "sparekeep_*")
+
+
+def test_the_texts_are_shuffled_once(spark, tmp_path, cluster_like):
+    rows = noise(40, 5000)
+    rows += [(100 + copy, "ab" * 40) for copy in range(20)] + [(99, rows[7][1][:80])]
+    docs, index = docs_frame(spark, rows), SuffixIndex(spark, tmp_path, partitions=2)
+    index.add(docs)
+    with counting_costs(spark) as costs:
+        found = remove_matches(docs, index.matches(), index.sampling, per_task=12).collect()
+    assert in_order(found) == brute_force(rows)
+    assert costs["shuffled_bytes"] < 1.5 * 40 * 5000
+
+
+def test_levels_without_buckets_and_empty_batches(spark, tmp_path):
+    docs, index = docs_frame(spark, DOCUMENTS), SuffixIndex(spark, tmp_path / "new", 3)
+    index.add(docs.where("doc_id > 150"))
+    ((batch, size, _),), plain = index.levels, tmp_path / "plain"
+    pieces = spark.read.parquet(str(tmp_path / "new" / batch)).drop("bucket")
+    pieces.write.parquet(str(plain / batch), partitionBy="role")
+    manifest = {"partitions": 3, "sampling": {}, "batches": [batch], "levels": [[batch, size]]}
+    (plain / "manifests").mkdir()
+    (plain / "manifests/0000000001.json").write_text(json.dumps(manifest))
+
+    index = SuffixIndex(spark, plain, 3)
+    for rows in ("doc_id < 140", "doc_id IS NULL", "doc_id BETWEEN 140 AND 150", "false"):
+        index.add(docs.where(rows))
+    found = remove_matches(docs, index.matches(), index.sampling)
+    assert in_order(found.collect()) == brute_force(DOCUMENTS)
+
+
 def test_every_window_picks_one_suffix_inside_it():
     data = prose(1, 2000).encode()
     suffixes = SuffixSampling().suffixes(np.array([7]), Texts.of(pa.array([data])))
