resume_load: skip the lines that a load will not write

Symptom: A restart checked and stored the committed catalog again, and a refused load read the whole sales extract for nothing.
Evidence: With 1.48 million sale lines, the refused load made three passes over them, and the restart parsed the catalog twice only to compare its fingerprint.
Fix: Look at what is committed first: hash those lines in one pass without checking them, and let the sales wait while a new catalog may still be refused for stored codes.
Effect: at 1 GB of input CPU 1255 -> 1130 s, shuffle 3.91 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 6.28 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5763 -> 4205 s, shuffle 23.51 -> 22.83 GB, spill 0.00 -> 0.00 GB, read 44.20 -> 37.70 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1255 -> 1484 s, shuffle 3.86 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 6.17 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -18,6 +18,7 @@ from sparekeep.operators.tasks import alongside
 from sparekeep.plans.steps import (
     CheckedExtract,
     Outcomes,
+    fingerprint,
     new_load_id,
     quarantine,
     refuse_any,
@@ -45,14 +46,20 @@ def load_warehouse(
 ) -> dict[str, Outcomes]:
     """Create missing tables, commit the parts, and then load the sales against the stored keys.
 
-    The catalog is too small to keep a cluster busy, so the sales files are read meanwhile.
+    The catalog is too small to keep a cluster busy, so the sales files are read meanwhile. They
+    wait only for a new catalog that meets stored parts, because that one may well be refused.
     """
     load_id = load_id or new_load_id()
     log.info("Starting load %s", load_id)
     warehouse.create()
-    with alongside(warehouse.spark, extract.sale_lines) as reading:
+    is_restart = f"load {load_id}" in warehouse.parts.properties()
+    if is_restart or not warehouse.part_codes().inputFiles():
+        with alongside(warehouse.spark, extract.sale_lines) as reading:
+            parts = load_parts(warehouse, extract, load_id, strict)
+            lines = reading.result()
+    else:
         parts = load_parts(warehouse, extract, load_id, strict)
-        lines = reading.result()
+        lines = extract.sale_lines()
     sales = _load_sale_lines(warehouse, lines, extract.layout.date_formats, load_id, strict)
     return {"dim_part": parts, "fact_sales": sales}
 
@@ -66,10 +73,10 @@ def load_parts(
     A code that is stored already refuses the whole load; `merge.merge_parts` is for updates. With
     `strict`, so does any rejected line.
     """
-    load_id = load_id or new_load_id()
-    checked = store_checked(check_parts(extract.part_lines()), PART_OUTCOMES)
-    if finished := _committed_outcomes(warehouse.parts, checked, load_id):
+    lines, load_id = extract.part_lines(), load_id or new_load_id()
+    if finished := _committed_outcomes(warehouse.parts, lines, load_id):
         return finished
+    checked = store_checked(check_parts(lines), PART_OUTCOMES)
     if strict:
         _refuse_rejected(checked)
     loadable = checked.lines.where(is_loaded())
@@ -95,9 +102,9 @@ def load_sales(
 def _load_sale_lines(
     warehouse: Warehouse, lines: DataFrame, date_formats: Sequence[str], load_id: str, strict: bool
 ) -> Outcomes:
-    checked = store_checked(check_sales(lines, warehouse.part_codes(), date_formats), SALE_OUTCOMES)
-    if finished := _committed_outcomes(warehouse.sales, checked, load_id):
+    if finished := _committed_outcomes(warehouse.sales, lines, load_id):
         return finished
+    checked = store_checked(check_sales(lines, warehouse.part_codes(), date_formats), SALE_OUTCOMES)
     if strict:
         _refuse_rejected(checked)
     quarantine(warehouse.quarantined_sales, checked.lines.where(~is_loaded()), load_id)
@@ -110,9 +117,11 @@ def _refuse_rejected(checked: CheckedExtract) -> None:
         refuse_any(rejected.select("line_no", "reason"), "A strict load takes no invalid lines")
 
 
-def _committed_outcomes(table: Table, checked: CheckedExtract, load_id: str) -> Outcomes | None:
+def _committed_outcomes(table: Table, lines: DataFrame, load_id: str) -> Outcomes | None:
+    """The counts that this load has committed, if any. Its lines are then hashed, not checked."""
     properties = table.properties()
-    if properties.get(f"extract {load_id}", checked.fingerprint) != checked.fingerprint:
+    committed = properties.get(f"extract {load_id}")
+    if committed and committed != lines.agg(fingerprint(lines)).first()[0]:
         raise LoadRefused(f"The load id {load_id} was used for another extract.")
     return properties.get(f"load {load_id}")
 
