@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparekeep.analysis.suppliers import with_observed_lead_times
@@ -37,6 +37,9 @@ _SALE_IDENTITY = ("part_id", "sale_date", "quantity", "unit_price", "order_ref")
 # A day's sales are summed up in at most this many words of 64 bits, however many they are.
 _WORDS_PER_DAY = 512
 
+# Distinct dates as `unix_date` counts them. The calendar bounds such a list.
+Days = Sequence[int]
+
 
 def merge_id(fingerprint: str) -> str:
     """A merge is named by its extract, so only the same extract again replaces its quarantine."""
@@ -101,10 +104,13 @@ def merge_sales(
 
 
 def append_unstored(
-    warehouse: Warehouse, lines: DataFrame, earlier: DataFrame | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    earlier: DataFrame | None = None,
+    days: Days | None = None,
 ) -> DataFrame:
     """The step of `merge_sales` that follows the checks; the arguments are those of `unstored`."""
-    unseen = unstored(warehouse.sales, lines, earlier)
+    unseen = unstored(warehouse.sales, lines, earlier, days)
     appended = with_row_numbers(unseen, "sale_id", ["line_no"], warehouse.sales.highest_key())
     warehouse.sales.append(appended)
     warehouse.sales.merge_small_writes()
@@ -135,28 +141,34 @@ def in_same_months(table: Table, lines: DataFrame) -> DataFrame:
     return table.read(lambda month: month in months).where(F.col("sale_date") >= start)
 
 
-def on_same_days(table: Table, lines: DataFrame) -> DataFrame:
-    """The rows of a monthly table on the days that `lines` mention.
+def on_same_days(table: Table, days: Days) -> DataFrame:
+    """The rows of a monthly table on the given `days`.
 
     Going by days, not by their range, keeps one mistyped year from pulling in all history.
     """
-    # The calendar bounds this list.
-    days = lines.select("sale_date").distinct()
-    return in_same_months(table, lines).join(F.broadcast(days), "sale_date", "semi")
+    dates = F.expr(f"array({_sql_dates(days)})").cast("array<date>")
+    listed = table.spark.tvf.explode(dates).toDF("sale_date").coalesce(1)
+    return in_same_months(table, listed).where(_sold_on(days))
 
 
-def unstored(facts: Table, lines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def unstored(
+    facts: Table, lines: DataFrame, earlier: DataFrame | None = None, days: Days | None = None
+) -> DataFrame:
     """The typed `lines` of a feed that the fact table lacks, counting the feed's `earlier` ones.
 
     On a day for which the table holds the earlier lines and nothing else, all `lines` are new. Only
-    the other days are compared line by line.
+    the other days are read again and compared line by line. Naming the `days` of all these lines
+    saves a pass over them.
     """
     offered = lines if earlier is None else lines.unionByName(earlier)
-    stored = in_same_months(facts, offered)
-    # The calendar bounds this list.
-    days = F.broadcast(materialize(_differing_days(stored, earlier)))
-    doubtful = materialize(offered.join(days, "sale_date", "semi"))
-    return lines.join(days, "sale_date", "anti").unionByName(unpaired(doubtful, stored, "line_no"))
+    stored = in_same_months(facts, offered) if days is None else on_same_days(facts, days)
+    found = _differing_days(stored, earlier).select(F.unix_date("sale_date")).collect()
+    differing = [day for (day,) in found]
+    if not differing:
+        return lines
+    doubtful = materialize(offered.where(_sold_on(differing)))
+    left_over = unpaired(doubtful, on_same_days(facts, differing), "line_no")
+    return lines.where(~_sold_on(differing)).unionByName(left_over)
 
 
 def resembling(rows: DataFrame, sales: DataFrame) -> DataFrame:
@@ -207,6 +219,16 @@ def unpaired(sales: DataFrame, others: DataFrame, *order: str) -> DataFrame:
     return materialize(union_all(counted).where(F.col("running_copies") > 0).select(sales.columns))
 
 
+def _sold_on(days: Days) -> Column:
+    """Unlike a join, this filter reaches the scan, which skips data outside the days' range."""
+    return F.expr(f"sale_date IN ({_sql_dates(days)})") if days else F.lit(False)
+
+
+def _sql_dates(days: Days) -> str:
+    """As SQL the dates reach the JVM in one call instead of several for each."""
+    return ", ".join(f"date_from_unix_date({day})" for day in days)
+
+
 def _differing_days(sales: DataFrame, others: DataFrame | None) -> DataFrame:
     """The days on which two lists of sales differ in their count or their sum of 64-bit hashes."""
     if others is None:

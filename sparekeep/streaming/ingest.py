@@ -11,7 +11,7 @@ from sparekeep.plans.steps import quarantine
 from sparekeep.quality.lines import check_sales, is_loaded
 from sparekeep.schemas import LONG, REQUIRED_SALE_COLUMNS, SALE_COLUMNS, TEXT, table_schema
 from sparekeep.settings import ISO_DATE
-from sparekeep.sources.scratch import materialize
+from sparekeep.sources.scratch import materialize_measuring
 from sparekeep.sources.warehouse import Warehouse, by_month
 from sparekeep.streaming.job import StreamJob
 from sparekeep.streaming.sinks import FoldedTable, append_once
@@ -49,15 +49,18 @@ def sales_load_job(
     table = warehouse.table("live_sales", LIVE_SALES, by_month("sale_date"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(check_sales(batch.distinct(), warehouse.part_codes(), date_formats))
+        checked, found = materialize_measuring(
+            check_sales(batch.distinct(), warehouse.part_codes(), date_formats),
+            days=F.collect_set(F.when(is_loaded(), F.unix_date("sale_date"))),
+        )
         quarantine(warehouse.quarantined_sales, checked.where(~is_loaded()), f"stream-{batch_id}")
-        usable = usable_sales(checked)
-        version, earlier = table.version(), on_same_days(table, usable)
+        usable, days = usable_sales(checked), found["days"]
+        version, earlier = table.version(), on_same_days(table, days)
         append_once(table, usable.join(earlier, "line_no", "anti"), batch_id)
         arrived = table.read_between(version, table.version())
         table.merge_small_writes()
         if to_facts:
-            append_unstored(warehouse, arrived, earlier if version else None)
+            append_unstored(warehouse, arrived, earlier if version else None, days)
 
     return StreamJob(lines, apply_batch, table)
 

@@ -9,6 +9,7 @@ from sparekeep import PolicySettings, schemas
 from sparekeep.cli import main
 from sparekeep.streaming import demand, ingest, workshop
 from sparekeep.streaming.job import read_inbox
+from tests.support.costs import counting_costs
 from tests.support.crashes import crashing_at
 from tests.support.frames import frame, lines_frame, parts_frame, plain, sales_frame
 from tests.support.writes import counting_written_rows
@@ -91,6 +92,29 @@ def test_a_batch_does_not_rework_the_lines_before_it(spark, warehouse, deliver):
     assert warehouse.sales.read().count() == 301 and max(written) == 1
 
 
+def test_a_batch_reads_agreeing_days_only_to_compare_their_sums(spark, warehouse, deliver):
+    lines = [("P1", "2026-01-05", "1", "2", f"O{order}") for order in range(300)]
+    warehouse.sales.replace(sales_frame(spark, [(1, "2025-03-01", 1, 2)]))
+    deliver(sale_lines(spark, 1, *lines), ingest.sales_load_job)
+    batch = sale_lines(spark, 301, lines[0], ("P1", "2025-03-01", "1", "2", None))
+    with counting_costs(spark) as costs:
+        deliver(batch, ingest.sales_load_job)
+    assert warehouse.sales.read().count() == 302
+    # The earlier lines for their numbers and for their sums, and the fact table for its sums.
+    assert 3 * 300 < costs["rows_read"] < 4 * 300
+
+
+def test_batches_without_usable_lines_and_with_odd_days(spark, warehouse, deliver):
+    warehouse.sales.replace(sales_frame(spark, [(1, "1926-01-05", 1, 2)]))
+    unusable = sale_lines(spark, 1, (None, "2026-01-05", "1", "2"), ("P1", None, "1", "2"))
+    assert not deliver(unusable, ingest.sales_load_job).count()
+    days = ["1926-01-05", "9026-01-05", "1926-01-05"]
+    odd = sale_lines(spark, 3, *[("P1", day, "1", "2") for day in days])
+    for _ in range(2):
+        deliver(odd.union(odd), ingest.sales_load_job)
+    assert plain(warehouse.sales.read(), "sale_id", "sale_date") == list(enumerate(days, 1))
+
+
 def test_a_day_with_as_many_other_sales_is_still_compared(spark, warehouse, deliver):
     day = "2026-01-05"
     warehouse.sales.replace(sales_frame(spark, [(2, day, 1, 2)]))
